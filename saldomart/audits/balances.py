@@ -93,23 +93,16 @@ def check_layer_totals(spark: SparkSession, source: str) -> DataFrame:
         "plan": (COST_PLAN, books.plan_costs(), views.PLAN_ACTUAL_VIEW),
     }
     layers = ("staged", "dropped", "fact", "view")
-    parts = [constant_rows(spark, ["dataset"], [(name,) for name in chains])]
+    parts = []
     for name, (dataset, fact, view) in chains.items():
         staged = books.staged(dataset)
         for layer, rows in zip(layers, (staged, _dropped(staged, dataset), fact, view.plan(books))):
-            parts.append(
-                rows.selectExpr(
-                    f"'{name}' as dataset",
-                    f"'{layer}' as layer",
-                    "row_count" if layer == "dropped" else "1L as row_count",
-                    f"cast({dataset.measure} as {money.TOTAL_TYPE}) as amount",
-                )
-            )
-    measures = []
-    for layer in layers:
-        measures.append(F.expr(f"sum(if(layer = '{layer}', row_count, 0)) as {layer}_rows"))
-        measures.append(money.total("amount", F.col("layer") == layer).alias(f"{layer}_amount"))
-    return union_all(parts).groupBy("dataset").agg(*measures)
+            count = "sum(row_count)" if layer == "dropped" else "count(*)"
+            about = [f"'{name}' as dataset", f"'{layer}' as layer"]
+            parts.append(rows.selectExpr(*about, f"{count} as n", f"sum({dataset.measure}) as amount"))
+    side_by_side = union_all(parts).groupBy("dataset").pivot("layer", list(layers))
+    totals = side_by_side.agg(F.sum("n").alias("rows"), money.total("amount").alias("amount"))
+    return totals.fillna(0)
 
 
 def _dropped(staged: DataFrame, dataset: Dataset) -> DataFrame:

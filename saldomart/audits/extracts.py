@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saldomart.functions.cleaning import clean_amount, clean_date, strip
 from saldomart.functions.names import normalized_name
 from saldomart.operators.joins import lookup
-from saldomart.operators.rows import constant_rows, union_all
+from saldomart.operators.rows import constant_rows, stack, union_all
 from saldomart.sources.datasets import AMOUNT, DATASETS, DATE, SERVICES
 from saldomart.sources.landing import Landing
 from saldomart.sources.pages import page_records
@@ -66,7 +66,7 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
             if field.kind in _JUDGED_KINDS
         ]
         if cells:
-            stacked = f"stack({len(cells)}, {', '.join(cells)}) as (column_name, raw, value_kind)"
+            stacked = stack(cells, "column_name, raw, value_kind")
             tables.append(landing.raw(dataset).selectExpr(f"'{dataset.source}' table_name", stacked))
 
     raw = F.col("raw")

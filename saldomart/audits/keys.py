@@ -10,6 +10,7 @@ from saldomart.plans.dimensions import MEMBER_USES
 from saldomart.sources import datasets
 from saldomart.sources.datasets import Dataset, Role
 from saldomart.sources.landing import Landing
+from saldomart.storage.scratch import materialize
 
 _MEMBER_KINDS = {
     "vendor": datasets.VENDORS,
@@ -23,22 +24,29 @@ _BLOCK_BITS = 16
 def check_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """The keys that several staged rows hold. More than one version means that they disagree."""
     books = open_books(spark, source)
+    key = ["table_name", "entry_no", "member_no"]
 
-    def repeats(dataset: Dataset) -> DataFrame:
-        keyed = books.staged(dataset).where(f"{dataset.key} is not null")
-        versions = keyed.groupBy(*dataset.columns).agg(
-            F.count("*").alias("copies"), F.min("row_no").alias("row_no")
+    def keyed(dataset: Dataset) -> DataFrame:
+        is_ledger = dataset.role is Role.LEDGER
+        return books.staged(dataset).selectExpr(
+            f"'{dataset.table}' as table_name",
+            f"bigint({dataset.key if is_ledger else 'null'}) as entry_no",
+            f"string({'null' if is_ledger else dataset.key}) as member_no",
+            "row_no",
+            f"to_json(struct({', '.join(dataset.columns)})) as version",
         )
-        key = F.col(dataset.key).alias("entry_no" if dataset.role is Role.LEDGER else "member_no")
-        keys = versions.groupBy(key).agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
+
+    # Repeats are few, so they are found by their keys alone before any whole rows are compared.
+    rows = union_all(map(keyed, datasets.SERVICES)).dropna(how="all", subset=key[1:])
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1"))
+    return (
+        lookup(rows, repeated, key, "left_semi")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("version").alias("version_count"),
             F.min("row_no").alias("first_row_no"),
         )
-        return keys.where("row_count > 1").withColumn("table_name", F.lit(dataset.table))
-
-    return union_all(map(repeats, datasets.SERVICES)).select(
-        "table_name", "entry_no", "member_no", "row_count", "version_count", "first_row_no"
     )
 
 

@@ -48,6 +48,11 @@ def statement(name: str) -> str:
     )
 
 
+def names() -> set[str]:
+    """The jobs and intermediate tables that have a statement."""
+    return set(_files())
+
+
 def exact_results() -> set[str]:
     """The names whose statement gives the whole result."""
     return {name for name, text in _files().items() if not text.startswith(_PARTIAL)}

@@ -17,19 +17,22 @@ WHITE_SPACE = (
 TRUE_WORDS = ("true", "1", "yes", "ja", "y")
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
 # Zero, written with an exponent too extreme for a decimal cast.
-_VANISHING_NUMBER = rf"^(?:{_MANTISSA}[eE]-\d{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE]\+?\d++)\z"
+_VANISHING_NUMBER = rf"{_MANTISSA}[eE]-\d{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE]\+?\d++"
 
 # The years 1678 to 2261. Dates outside them are placeholders or typing errors.
-_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_ISO_DATE = rf"^{_YEAR}-\d\d(?:-\d\d(?:\z|[T ])|\z)"
-# The other accepted spellings, each with its rewrite to yyyy-M-d. The first match wins.
+_YEAR = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
+_USUAL_DATE = r"20\d\d-\d\d-\d\d"
+# The accepted spellings, with groups for year, month and day. The first that matches counts.
 _DATE_SPELLINGS = (
-    (rf"^{_YEAR}(\d\d)(\d\d)\z", "$1-$2-$3"),
-    (rf"^(0?\d|1[0-2])[./](\d\d?)[./]{_YEAR}\z", "$3-$1-$2"),
-    (rf"^(\d\d)[./](\d\d?)[./]{_YEAR}\z", "$3-$2-$1"),
+    rf"(?<y1>{_YEAR})-(?<m1>\d\d)(?:-(?<d1>\d\d)(?:[T ].*+)?)?",
+    rf"(?<y2>{_YEAR})(?<m2>\d\d)(?<d2>\d\d)",
+    rf"(?<m3>0?\d|1[0-2])[./](?<d3>\d\d?)[./](?<y3>{_YEAR})",
+    rf"(?<d4>\d\d)[./](?<m4>\d\d?)[./](?<y4>{_YEAR})",
 )
+# Groups of the spellings that did not match are empty.
+_ISO_DATE = "${y1}${y2}${y3}${y4}-${m1}${m2}${m3}${m4}-${d1}${d2}${d3}${d4}"
 
 
 def strip(raw: Column) -> Column:
@@ -44,12 +47,12 @@ def clean_text(raw: Column) -> Column:
 
 def clean_amount(raw: Column) -> Column:
     """A plain or scientific ASCII number in cents, halves going away from zero."""
-    return _number_text(raw).try_cast(AMOUNT_TYPE)
+    return _decimal(raw, AMOUNT_TYPE)
 
 
 def clean_integer(raw: Column, integer_type: str = "bigint") -> Column:
     """A number cut toward zero, so that ``2026.0`` and ``12.9`` are read as 2026 and 12."""
-    return _number_text(raw).try_cast("decimal(38,19)").try_cast(integer_type)
+    return _decimal(raw, "decimal(38,19)").try_cast(integer_type)
 
 
 def clean_date(raw: Column) -> Column:
@@ -58,10 +61,9 @@ def clean_date(raw: Column) -> Column:
     Dots and slashes are read month first unless the first number exceeds 12. A timestamp
     gives the day as written, whatever its offset.
     """
-    text = strip(raw)
-    iso = F.when(raw.rlike(_ISO_DATE), raw).when(text.rlike(_ISO_DATE), text)
-    for spelling, rewrite in _DATE_SPELLINGS:
-        iso = iso.when(text.rlike(spelling), F.regexp_replace(text, spelling, rewrite))
+    spellings = _padded("|".join(_DATE_SPELLINGS))
+    rewritten = F.rtrim(F.regexp_replace(raw, spellings, _ISO_DATE), F.lit("-"))
+    iso = F.when(raw.rlike(_exactly(_USUAL_DATE)), raw).when(raw.rlike(spellings), rewritten)
     return iso.try_cast("date")
 
 
@@ -75,11 +77,17 @@ def clean_option(raw: Column) -> Column:
     return clean_text(raw).isNotNull()
 
 
-def _number_text(raw: Column) -> Column:
-    """The text if it is a number. Nearly all values match before they need stripping."""
-    text = strip(raw)
-    return (
-        F.when(raw.rlike(_NUMBER), raw)
-        .when(text.rlike(_NUMBER), text)
-        .when(text.rlike(_VANISHING_NUMBER), "0")
-    )
+def _decimal(raw: Column, decimal_type: str) -> Column:
+    number = F.when(raw.rlike(_exactly(_NUMBER)), raw).when(raw.rlike(_padded(_NUMBER)), strip(raw))
+    zero = F.when(raw.rlike(_padded(_VANISHING_NUMBER)), 0)
+    return F.coalesce(number.try_cast(decimal_type), zero)
+
+
+def _exactly(pattern: str) -> str:
+    """A whole value. Nearly all values match like this, and so are spared the stripping."""
+    return rf"^(?:{pattern})\z"
+
+
+def _padded(pattern: str) -> str:
+    """A whole value, in any white space."""
+    return rf"(?s)^\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"

@@ -47,7 +47,7 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
     alone = [[table] for table in schema.DIMENSIONS if table not in chained]
     side_by_side(spark, write_dimensions, [chained, *alone])
 
-    displaced = facts.find_displaced(spark, books, schema.FACTS)
+    displaced = facts.find_displaced(books, schema.FACTS)
     side_by_side(spark, lambda fact: write(fact, facts.plan_fact(books, fact, displaced)), schema.FACTS)
 
     broken = constraints.key_violations(draft).where("violating_rows > 0").collect()
@@ -67,7 +67,7 @@ def replace_mart_table(
     """
     books = open_books(spark, source, use_mart=False)
     if table in schema.FACTS:
-        rows = facts.plan_fact(books, table, facts.find_displaced(spark, books, [table]))
+        rows = facts.plan_fact(books, table, facts.find_displaced(books, [table]))
     else:
         rows = books.dimension(table)
     return table.project(Warehouse(spark, target).replace(table.name, rows, table.partition_by))

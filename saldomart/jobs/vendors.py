@@ -18,6 +18,7 @@ from saldomart.sources.datasets import VENDORS
 from saldomart.sources.landing import Landing, as_staged
 from saldomart.sources.pages import service_records
 from saldomart.sources.runs import judge_runs
+from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Warehouse
 
 TRACKED = ("vendor_name", "post_code", "phone_no", "blocked")
@@ -45,10 +46,12 @@ def upsert_vendor_dimension(
     if DIM_VENDOR.name not in warehouse.current().tables:
         dim_vendor(spark, source, warehouse.root)
     applied = last_run(warehouse.current(), DIM_VENDOR.name)
-    for run_date in judge_runs(pages_between(pages, applied, None)).complete:
+    run_dates = judge_runs(pages_between(pages, applied, None)).complete
+    incoming = checkpoint(_run_rows(pages, run_dates))
+    for run_date in run_dates:
         draft = warehouse.draft()
-        merged = merge_vendor_run(draft.read(DIM_VENDOR.name), _run_rows(pages, [run_date]))
-        draft.replace(DIM_VENDOR.name, merged)
+        own_rows = incoming.where(F.col("run_date") == run_date)
+        draft.replace(DIM_VENDOR.name, merge_vendor_run(draft.read(DIM_VENDOR.name), own_rows))
         draft.marks[last_run_mark(DIM_VENDOR.name)] = run_date.isoformat()
         draft.publish()
     return _with_run_columns(warehouse.current().read(DIM_VENDOR.name))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from saldomart.operators.joins import lookup
 from saldomart.operators.ordering import with_position
+from saldomart.operators.rows import stack
 from saldomart.plans.books import open_books
 from saldomart.storage.scratch import checkpoint, materialize
 
@@ -61,8 +62,8 @@ def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def _surprises(entries: DataFrame) -> DataFrame:
     """The ``points`` of each ``habit``, ``owner`` and ``trait`` that earns any."""
-    cases = ", ".join(f"'{habit}', {owner}, {trait}" for habit, (owner, trait) in HABITS.items())
-    seen = entries.selectExpr(f"stack({len(HABITS)}, {cases}) as (habit, owner, trait)")
+    cases = [f"'{habit}', {owner}, {trait}" for habit, (owner, trait) in HABITS.items()]
+    seen = entries.selectExpr(stack(cases, "habit, owner, trait"))
     counts = materialize(seen.where("owner is not null").groupBy("habit", "owner", "trait").count())
     commonest = counts.groupBy("habit", "owner").agg(F.max("count").alias("most"))
     return (

@@ -9,26 +9,28 @@ from pyspark.sql import functions as F
 from saldomart.operators.joins import lookup
 from saldomart.storage.scratch import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every node of a forest given as ``(node, parent)``.
 
-    Roots have no row on either side. Each pass lets a node jump to the ancestor of its ancestor,
-    and nodes that have reached their root are not rewritten.
+    A root has no row of its own. In each pass a node jumps on from the farthest ancestor it knows
+    to the farthest that one knows, several times. Nodes that have arrived are not rewritten.
     """
     climbing = materialize(parents.selectExpr("node", "parent as root", "1 as depth"))
     climbing = climbing.withColumn("settled", F.lit(False))
     settled = climbing.limit(0)
     while not climbing.isEmpty():
         above = climbing.unionByName(settled).toDF("root", "next_root", "next_depth", "next_settled")
-        jumped = materialize(
-            lookup(climbing, above, "root").selectExpr(
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = lookup(climbing, above, "root").selectExpr(
                 "node",
                 "coalesce(next_root, root) as root",
                 "depth + coalesce(next_depth, 0) as depth",
                 "coalesce(next_settled, true) as settled",
             )
-        )
+        jumped = materialize(climbing)
         settled = settled.unionByName(jumped.where("settled"))
         climbing = jumped.where("not settled")
     return settled.drop("settled")

@@ -29,13 +29,19 @@ def with_member_ids(members: DataFrame, key: str, id_column: str) -> DataFrame:
     )
 
 
-def displaced_members(dimension: DataFrame, key: str, id_column: str) -> DataFrame | None:
-    """The members whose id does not follow from their number, or ``None`` if there are none.
+def crowded_dimensions(numbers: DataFrame) -> set[str]:
+    """Of rows ``(dimension, number)``, the dimensions in which two numbers share a hash."""
+    members = numbers.dropna().distinct()
+    hashes = members.groupBy("dimension", _first_id("number")).count()
+    return {name for (name,) in hashes.where("count > 1").select("dimension").distinct().collect()}
+
+
+def displaced_members(dimension: DataFrame, key: str, id_column: str) -> DataFrame:
+    """The members whose id does not follow from their number.
 
     They are written out, so that Spark plans their lookup by their true size.
     """
-    displaced = dimension.where(F.col(id_column) != _first_id(key)).select(key, id_column)
-    return materialize(displaced) if displaced.count() else None
+    return materialize(dimension.where(F.col(id_column) != _first_id(key)).select(key, id_column))
 
 
 def attach_member_id(

@@ -25,35 +25,36 @@ def with_position(
     the order is cut into evenly filled slices, each slice is numbered on its own, and a group
     that spans several slices is given the totals of its earlier ones.
     """
-    addends = {name: F.lit(1), **{new: F.col(old) for new, old in (running or {}).items()}}
-    carries = {column: f"_carried_{column}" for column in addends}
+    addends = {name: F.lit(1)} | {new: F.zeroifnull(old) for new, old in (running or {}).items()}
     piece = ["_slice", *group_by]
 
-    # The slice borders come from a sample, so both readers below must share one evaluation.
+    # The slice borders come from a sample, so all readers below must share one evaluation.
     sliced = checkpoint(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     )
+    slice_count = sliced.rdd.getNumPartitions()
 
-    earlier = (
-        Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local_sums = {column: F.sum(addend).over(so_far) for column, addend in addends.items()}
+    if slice_count <= 1:
+        # Spark has measured the rows and found them few enough for one task.
+        return sliced.coalesce(1).withColumns(local_sums).drop("_slice")
+
+    # Hashing would put several slices into one task and leave other tasks idle.
+    local = sliced.repartitionById(slice_count, "_slice").withColumns(local_sums)
+
+    carries = {column: f"_carried_{column}" for column in addends}
+    earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)
         .agg(*(F.sum(addend).alias(column) for column, addend in addends.items()))
         .select(*piece, *(F.sum(own).over(earlier).alias(carry) for own, carry in carries.items()))
         .dropna(subset=[carries[name]])
     )
-
-    so_far = (
-        Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    local = sliced.withColumns({own: F.sum(addend).over(so_far) for own, addend in addends.items()})
-
     # Only the first group of a slice can continue an earlier one: at most one row per slice.
     joined = lookup(local, F.broadcast(carried), piece)
-    return joined.withColumns(
-        {own: F.zeroifnull(own) + F.zeroifnull(carry) for own, carry in carries.items()}
-    ).drop("_slice", *carries.values())
+    totals = {own: F.col(own) + F.zeroifnull(carry) for own, carry in carries.items()}
+    return joined.withColumns(totals).drop("_slice", *carries.values())
 
 
 def top_per_group(

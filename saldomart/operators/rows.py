@@ -1,7 +1,6 @@
 """Combining and choosing rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,17 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) == 1:
+        return frames[0]
+    # Every union analyses all that is below it; by halves, that is less than one after another.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
+
+
+def stack(rows: Sequence[str], columns: str) -> str:
+    """An expression for ``selectExpr`` that turns each row into ``rows``, each a list of values."""
+    return f"stack({len(rows)}, {', '.join(rows)}) as ({columns})"
 
 
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
@@ -41,6 +50,10 @@ def matching(rows: DataFrame, **choices) -> DataFrame:
     """The rows whose columns hold the chosen value, or one of a list; ``None`` allows any."""
     for column, choice in choices.items():
         if choice is not None:
-            values = choice if isinstance(choice, (list, tuple, set)) else [choice]
-            rows = rows.where(F.col(column).isin(list(values)))
+            rows = rows.where(F.col(column).isin(as_list(choice)))
     return rows
+
+
+def as_list(choice) -> list:
+    """The values of a filter that was given as one value or as several."""
+    return list(choice) if isinstance(choice, (list, tuple, set)) else [choice]

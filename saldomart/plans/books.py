@@ -4,6 +4,7 @@
 ``PublishedBooks`` answers the same questions from a stored mart, where that work is already done.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
@@ -35,6 +36,7 @@ from saldomart.storage.warehouse import Release, Warehouse
 START_DATE_MARK = "start_date"
 
 _MASTERS = {
+    schema.DIM_GL_ACCOUNT: PNL_LAYOUT,
     schema.DIM_VENDOR: VENDORS,
     schema.DIM_CUSTOMER: CUSTOMERS,
     schema.DIM_PROJECT: PROJECTS,
@@ -64,17 +66,43 @@ class Books:
     def __init__(self, staged: dimensions.Staged, start_date: date = START_DATE):
         self.staged = cache(staged)
         self.start_date = start_date
-        self._dimensions: dict[MartTable, DataFrame] = {}
-
-    def dimension(self, table: MartTable) -> DataFrame:
-        """A dimension table. Spark skips the work for member ids if they are not read."""
-        if table not in self._dimensions:
-            self._dimensions[table] = table.project(self._plan_dimension(table))
-        return self._dimensions[table]
+        self._planned: dict[MartTable, DataFrame] = {}
+        self._stored: dict[MartTable, DataFrame] = {}
 
     def use_dimension(self, table: MartTable, stored: DataFrame) -> None:
         """From now on read a dimension from its stored copy."""
-        self._dimensions[table] = stored
+        self._stored[table] = stored
+
+    def dimension(self, table: MartTable) -> DataFrame:
+        """A dimension table. Spark skips the work for member ids if they are not read."""
+        if table in self._stored:
+            return self._stored[table]
+        if table not in self._planned:
+            self._planned[table] = table.project(self._plan_dimension(table))
+        return self._planned[table]
+
+    def member_details(self, table: MartTable) -> DataFrame:
+        """The names and attributes of a dimension's members, for labelling rows.
+
+        It may lack ids, and members of which only the number is known; that spares reading the
+        ledgers for projects and cost centers.
+        """
+        if table is schema.DIM_GL_ACCOUNT:
+            return dimensions.accounts(self.staged)
+        if table in schema.PARTY_DIMENSIONS.values():
+            return self.dimension(table)
+        cards = dimensions.cards(self.staged(_MASTERS[table]), _MASTERS[table])
+        return cards.withColumnRenamed("description", "project_name")
+
+    def member_numbers(self, tables: Sequence[MartTable]) -> DataFrame:
+        """The members of some dimensions as ``(dimension, number)``, with nulls and repeats."""
+        if all(table in self._stored for table in tables):
+            return union_all(
+                self._stored[table].selectExpr(f"'{table.name}' dimension", f"{table.natural_key} number")
+                for table in tables
+            )
+        masters = {table.name: _MASTERS[table] for table in tables}
+        return dimensions.member_numbers(self.staged, masters)
 
     def gl_entries(self) -> DataFrame:
         """One row per general ledger entry, with its date, account, document, text and amount."""
@@ -168,6 +196,9 @@ class StagedBooks(Books):
 class PublishedBooks(StagedBooks):
     """Books read from the mart of one release. A filter on ``posting_year`` prunes partitions."""
 
+    def member_details(self, table: MartTable) -> DataFrame:
+        return self.dimension(table)
+
     def gl_entries(self) -> DataFrame:
         return self._fact(schema.FACT_GL)
 

@@ -4,14 +4,15 @@ Master data supplies the details and transactions add the members it lacks, so n
 posted to is ever lost. Each function takes ``staged``, which gives a dataset's staging table.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
-from saldomart.operators.rows import first_per_key, union_all
+from saldomart.operators.rows import first_per_key, stack, union_all
 from saldomart.sources.datasets import (
     COST_CENTERS,
     COST_PLAN,
@@ -39,6 +40,7 @@ MEMBER_USES = {
         VENDOR_LEDGER: ["global_dimension_2_code"],
         CUSTOMER_LEDGER: ["global_dimension_2_code"],
     },
+    PNL_LAYOUT: {GL_ENTRIES: ["gl_account_no"]},
     COST_CENTERS: {ledger: ["global_dimension_1_code"] for ledger in LEDGERS},
 }
 
@@ -80,12 +82,9 @@ def members(staged: Staged, master: Dataset) -> DataFrame:
     key, name = master.key, NAME_COLUMNS[master]
     mentions = []
     for dataset, columns in MEMBER_USES[master].items():
+        numbers = columns[0] if len(columns) == 1 else f"explode(array({', '.join(columns)}))"
         spoken_name = name if columns == [key] else "string(null)"
-        mentions.append(
-            staged(dataset).selectExpr(
-                f"explode(array({', '.join(columns)})) as {key}", f"{spoken_name} as spoken_name"
-            )
-        )
+        mentions.append(staged(dataset).selectExpr(f"{numbers} {key}", f"{spoken_name} spoken_name"))
     rows = staged(master)
     details = [column for column in master.columns if column not in (key, name)]
     card = f"struct({name} is null as unnamed, {', '.join([name, *load_order(rows), *details])})"
@@ -99,6 +98,18 @@ def members(staged: Staged, master: Dataset) -> DataFrame:
     )
 
 
+def member_numbers(staged: Staged, masters: Mapping[str, Dataset]) -> DataFrame:
+    """Every mention of a member as ``(dimension, number)``, reading each staging table once."""
+    cells = defaultdict(list)
+    for dimension, master in masters.items():
+        for dataset, columns in {master: [master.key], **MEMBER_USES[master]}.items():
+            cells[dataset] += [f"'{dimension}', {column}" for column in columns]
+    return union_all(
+        staged(dataset).selectExpr(stack(own, "dimension, number"))
+        for dataset, own in cells.items()
+    )
+
+
 def accounts(staged: Staged) -> DataFrame:
     """All accounts, with whether they are ``in_layout``. The layout alone names those that are."""
     listed = staged(PNL_LAYOUT).selectExpr("gl_account_no", "gl_account_name", "true in_layout")

@@ -2,29 +2,29 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
 from saldomart.operators.joins import lookup
-from saldomart.operators.member_ids import attach_member_id, displaced_members
+from saldomart.operators.member_ids import attach_member_id, crowded_dimensions, displaced_members
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.schema import MartTable
-from saldomart.session import side_by_side
 
-Displaced = Mapping[MartTable, DataFrame | None]
+Displaced = Mapping[MartTable, DataFrame]
 
 
-def find_displaced(spark: SparkSession, books: Books, facts: Iterable[MartTable]) -> Displaced:
-    """For the member dimensions of ``facts``, the members whose id has to be looked up."""
+def find_displaced(books: Books, facts: Iterable[MartTable]) -> Displaced:
+    """The members whose id ``facts`` have to look up, by dimension. Usually there are none."""
     used = {dimension for fact in facts for dimension in fact.foreign_keys.values()}
-    tables = list(used - {schema.DIM_DATE, schema.DIM_PNL_STRUCTURE})
-
-    def search(table: MartTable) -> DataFrame | None:
-        return displaced_members(books.dimension(table), table.natural_key, table.primary_key)
-
-    return dict(zip(tables, side_by_side(spark, search, tables)))
+    tables = [table for table in schema.MEMBER_DIMENSIONS if table in used]
+    crowded = crowded_dimensions(books.member_numbers(tables))
+    return {
+        table: displaced_members(books.dimension(table), table.natural_key, table.primary_key)
+        for table in tables
+        if table.name in crowded
+    }
 
 
 def plan_fact(books: Books, fact: MartTable, displaced: Displaced) -> DataFrame:
@@ -33,8 +33,8 @@ def plan_fact(books: Books, fact: MartTable, displaced: Displaced) -> DataFrame:
     for column, dimension in fact.foreign_keys.items():
         if dimension is schema.DIM_DATE:
             rows = rows.withColumn(column, calendar.date_id(column.removesuffix("_id")))
-        elif dimension in displaced:
-            rows = attach_member_id(rows, dimension.natural_key, column, displaced[dimension])
+        elif dimension in schema.MEMBER_DIMENSIONS:
+            rows = attach_member_id(rows, dimension.natural_key, column, displaced.get(dimension))
     return rows.withColumn("loaded_at", F.current_timestamp()).selectExpr(*fact.stored_columns)
 
 

@@ -29,9 +29,8 @@ def layout_paths(layout: DataFrame) -> DataFrame:
 
 def numbered_paths(layout: DataFrame, plan: DataFrame) -> DataFrame:
     """The layout's paths and the lines that only the plan knows, with ``pnl_structure_id``."""
-    known = layout_paths(layout)
-    planned = plan.select(*PLAN_LINE).distinct().dropna(how="all")
-    paths = union_all([known, lookup(planned, known, PLAN_LINE, "left_anti")])
+    plan_only = lookup(plan.select(*PLAN_LINE), layout, PLAN_LINE, "left_anti")
+    paths = union_all([layout.select(*LEVELS), plan_only]).where(HAS_PATH).distinct()
     return with_position(paths, "pnl_structure_id", path_order())
 
 

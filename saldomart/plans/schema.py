@@ -142,15 +142,8 @@ FACT_PLAN = MartTable(
     measure="plan_amount",
 )
 
-DIMENSIONS = (
-    DIM_DATE,
-    DIM_PNL_STRUCTURE,
-    DIM_GL_ACCOUNT,
-    DIM_VENDOR,
-    DIM_CUSTOMER,
-    DIM_PROJECT,
-    DIM_COST_CENTER,
-)
+MEMBER_DIMENSIONS = (DIM_GL_ACCOUNT, DIM_VENDOR, DIM_CUSTOMER, DIM_PROJECT, DIM_COST_CENTER)
+DIMENSIONS = (DIM_DATE, DIM_PNL_STRUCTURE, *MEMBER_DIMENSIONS)
 FACTS = (FACT_GL, FACT_VENDOR, FACT_CUSTOMER, FACT_PLAN)
 MART_TABLES = DIMENSIONS + FACTS
 

@@ -4,7 +4,7 @@ select
 from (
     select date_trunc('month', posting_date)::date as month_start, pnl_structure_id, vendor_no, amount
     from pnl_entries
-    where vendor_no is not null
+    where vendor_no is not null and posting_date >= date '2024-01-01'
     union all by name
     select date_trunc('month', plan_date)::date as month_start, *
     from resolved_plan_values

@@ -16,16 +16,15 @@ from saldomart.plans.schema import MartTable
 _LABELS = {
     schema.DIM_GL_ACCOUNT: ["gl_account_name"],
     schema.DIM_VENDOR: ["vendor_name"],
-    schema.DIM_CUSTOMER: ["customer_id", "customer_name", "phone_no as customer_phone_no"],
+    schema.DIM_CUSTOMER: ["customer_name", "phone_no as customer_phone_no"],
     schema.DIM_PROJECT: [
-        "project_id",
         "project_name",
         "status as project_status",
         "project_manager_name",
         "starting_date as project_starting_date",
         "ending_date as project_ending_date",
     ],
-    schema.DIM_COST_CENTER: ["cost_center_id", "cost_center_name"],
+    schema.DIM_COST_CENTER: ["cost_center_name"],
 }
 
 
@@ -51,11 +50,15 @@ class View:
         return rows.sparkSession.table(self.name)
 
 
-def with_labels(rows: DataFrame, books: Books, *tables: MartTable) -> DataFrame:
-    """Add the names and attributes of the members that ``rows`` name by number."""
+def with_labels(rows: DataFrame, books: Books, *tables: MartTable, ids: bool = False) -> DataFrame:
+    """Add the names and attributes, and optionally the ids, of the members that ``rows`` name."""
     for table in tables:
-        labels = books.dimension(table).selectExpr(table.natural_key, *_LABELS[table])
-        rows = lookup(rows.drop(*labels.columns[1:]), labels, table.natural_key)
+        key, shown = table.natural_key, _LABELS[table]
+        if ids:
+            labels = books.dimension(table).selectExpr(key, table.primary_key, *shown)
+        else:
+            labels = books.member_details(table).selectExpr(key, *shown)
+        rows = lookup(rows.drop(*shown), labels, key)
     return rows
 
 
@@ -76,13 +79,14 @@ def _gl_rows(books: Books) -> DataFrame:
     return books.with_path(labelled).withColumns(posted)
 
 
-def _party_rows(books: Books, party: str) -> DataFrame:
+def _party_rows(books: Books, party: str, ids: bool = False) -> DataFrame:
     labelled = with_labels(
         books.party_entries(party),
         books,
         schema.PARTY_DIMENSIONS[party],
         schema.DIM_PROJECT,
         schema.DIM_COST_CENTER,
+        ids=ids,
     )
     shared = ("date_id", "quarter", "month", "month_name", "year_month")
     posted = calendar.attributes("posting_date", *shared, prefix="posting_")
@@ -129,7 +133,7 @@ VENDOR_VIEW = View(
 )
 CUSTOMER_VIEW = View(
     "v_customer_ledger_entries",
-    lambda books: _party_rows(books, "customer"),
+    lambda books: _party_rows(books, "customer", ids=True),
     """customer_ledger_entry_id posting_date_id posting_date posting_year posting_quarter
     posting_month posting_month_name posting_year_month
     due_date_id due_date due_year due_month due_month_name due_year_month

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from saldomart.defaults import EXTRACT_DATE
 from saldomart.functions import calendar, money
-from saldomart.operators.rows import matching
+from saldomart.operators.rows import as_list, matching
 from saldomart.plans import plan_actual
 from saldomart.plans.books import Books, open_books
+from saldomart.plans.pnl_paths import LEVELS
 from saldomart.plans.schema import DIM_VENDOR
 from saldomart.plans.views import with_labels
 
@@ -19,14 +20,16 @@ _STATUS_COUNTS = {
 }
 
 
-def selected_lines(books: Books, year=None, month=None, vendor=None, **levels) -> DataFrame:
+def selected_lines(books: Books, year=None, month=None, vendor=None, pnl_line=None) -> DataFrame:
     """The compared lines behind the page.
 
-    Each filter is a value or a list; ``levels`` choose by path, as in ``pnl_level_1="Travel"``.
+    Each filter is a value or a list. A ``pnl_line`` is a label at any level of the path.
     """
     period = calendar.attributes("month", "year", "month", prefix="analysis_")
     lines = plan_actual.compared_lines(books).withColumns(period)
-    return matching(lines, analysis_year=year, analysis_month=month, vendor_no=vendor, **levels)
+    if pnl_line is not None:
+        lines = lines.where(F.arrays_overlap(F.array(*LEVELS), F.lit(as_list(pnl_line))))
+    return matching(lines, analysis_year=year, analysis_month=month, vendor_no=vendor)
 
 
 def plan_actual_page(spark: SparkSession, source: str, **filters) -> DataFrame:

@@ -38,16 +38,15 @@ def conform_records(records: DataFrame, dataset: Dataset, keep: Sequence[str] =
 
     A record is a pair of arrays: the normalized ``names`` and the raw ``values``.
     """
-    filled = records.selectExpr(
-        *keep, "values", "zip_with(names, values, (name, raw) -> if(raw is null, null, name)) names"
+    fields = dataset.fields
+    feeds = ", ".join(
+        f"'{name}', {number}" for number, field in enumerate(fields) for name in field.spellings
     )
-    merged = filled.selectExpr(*keep, *map(_first_value, dataset.fields))
-    return _clean(merged, dataset, keep, already_typed=set())
-
-
-def _first_value(field: Field) -> str:
-    places = ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in field.spellings)
-    return f"try_element_at(values, int(least({places}, null))) as `{field.name}`"
+    fed = f"zip_with(names, values, (name, raw) -> if(raw is null, null, map({feeds})[name]))"
+    first = f"transform(sequence(0, {len(fields) - 1}), n -> get(values, int(array_position(fed, n)) - 1))"
+    chosen = records.selectExpr(*keep, "values", f"{fed} as fed").selectExpr(*keep, f"{first} as raw")
+    merged = (f"get(raw, {number}) as `{field.name}`" for number, field in enumerate(fields))
+    return _clean(chosen.selectExpr(*keep, *merged), dataset, keep, already_typed=set())
 
 
 def _clean(

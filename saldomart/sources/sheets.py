@@ -36,8 +36,10 @@ def sheet_records(sheets: DataFrame, dataset: Dataset) -> DataFrame:
     headed = sheets.withColumn("names", F.transform(header, normalized_name))
     lines = F.regexp_extract_all("content", F.lit(_RECORD), 0)
     records = headed.select("file_id", "names", F.posexplode(lines).alias("record_no", "line"))
-    body = records.where("record_no > 0").withColumn("values", _cells(F.col("line")))
-    return conform_records(body, dataset, keep=["file_id", "record_no"])
+    # Nearly all the work is per record, so the records of a large sheet are spread out first.
+    spread = records.where("record_no > 0").repartition("file_id", "record_no")
+    split = spread.withColumn("values", _cells(F.col("line")))
+    return conform_records(split, dataset, keep=["file_id", "record_no"])
 
 
 def _cells(line: Column) -> Column:

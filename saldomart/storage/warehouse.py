@@ -29,6 +29,7 @@ class StoredTable:
 
     columns: dict[str, str]
     folders: list[str]
+    partition_by: str | None = None
 
 
 @dataclass
@@ -108,7 +109,7 @@ class Draft(Release):
         if partition_by:
             children = files.list_names(self.spark, location)
             written = [f"{folder}/{child}" for child in children if child.startswith(partition_by)]
-        self.tables[name] = StoredTable(dict(rows.dtypes), kept + written)
+        self.tables[name] = StoredTable(dict(rows.dtypes), kept + written, partition_by)
 
 
 class Warehouse:
@@ -147,6 +148,11 @@ class Warehouse:
         return draft.publish().read(name)
 
 
+def written_for_release(folder: str) -> int:
+    """The number of the release for which a table's folder was written."""
+    return int(folder.removeprefix("write=r").partition("-")[0])
+
+
 def _release_file(root: str, number: int) -> str:
     return f"{root}/{_RELEASES}/{number:010d}.json"
 

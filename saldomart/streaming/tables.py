@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldomart.operators.joins import lookup
-from saldomart.operators.rows import first_per_key, no_rows
+from saldomart.operators.rows import first_per_key
 from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Draft
 
@@ -42,7 +42,7 @@ class KeyedTable:
         offered = first_per_key(arrivals.dropna(subset=[self.key]), [self.key], best_first)
         offered = checkpoint(offered.withColumn(BUCKET, bucket))
         if self.name not in draft.tables:
-            draft.replace(self.name, offered, BUCKET)
+            draft.replace(self.name, _in_few_files(offered), BUCKET)
             return offered.withColumn("sign", F.lit(1))
 
         nearby = draft.read(self.name, _buckets(offered))
@@ -57,7 +57,7 @@ class KeyedTable:
         reopened = _buckets(displaced)
         kept = lookup(draft.read(self.name, reopened), displaced.select(self.key), self.key, "left_anti")
         added = changes.where("sign = 1").drop("sign")
-        draft.append(self.name, kept.unionByName(added), BUCKET, replacing=reopened)
+        draft.append(self.name, _in_few_files(kept.unionByName(added)), BUCKET, replacing=reopened)
         return changes
 
 
@@ -78,10 +78,10 @@ class TotalsTable:
         """Fold rows of signed amounts into the totals, and return the partitions that changed."""
         delta = checkpoint(self._fold(amounts))
         touched = _buckets(delta)
-        stored = no_rows(draft.spark, dict(delta.dtypes))
+        totals = delta
         if self.name in draft.tables:
-            stored = draft.read(self.name, touched)
-        draft.append(self.name, self._fold(stored.unionByName(delta)), BUCKET, replacing=touched)
+            totals = self._fold(draft.read(self.name, touched).unionByName(delta))
+        draft.append(self.name, _in_few_files(totals), BUCKET, replacing=touched)
         return touched
 
     def _fold(self, rows: DataFrame) -> DataFrame:
@@ -93,6 +93,11 @@ class TotalsTable:
         return folded.withColumn(BUCKET, F.expr(self.bucket))
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather each partition's rows, lest every task write to every partition; large ones are split."""
+    return rows.hint("rebalance", BUCKET)
+
+
 def _buckets(rows: DataFrame) -> set[int]:
     """The partitions of ``rows``: at most ``BUCKET_COUNT``, or one per calendar month."""
     return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}

@@ -39,8 +39,10 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"unexpected {surplus}, missing {missing}"
 
 
-def assert_matches_sql(actual: DataFrame, name: str, landing: str) -> None:
+def assert_matches_sql(actual: DataFrame, name: str, landing: str) -> int:
+    """Compare a result with its statement, and return the number of rows."""
     columns, rows = expected_rows(name, landing)
     if name in expected_sql.exact_results():
         assert actual.columns == columns
     assert_same_rows(actual.select(*columns), rows)
+    return len(rows)

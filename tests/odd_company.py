@@ -65,6 +65,15 @@ def write_odd_company(folder: Path, seed: int = 1) -> str:
     tables = {
         name: [_row(dice, name, _EXTRACT_DAY) for _ in range(size)] for name, size in _SIZES.items()
     }
+    tables["vendor_ledger"] += [
+        {**row, "entry_no": 1000 + number} for number, row in enumerate(tables["vendor_ledger"][:30])
+    ]
+    tables["pnl_layout"].append({"sachkonto": "60000", "level_00": "A first", "level_3": "Own line"})
+    tables["cost_plan"] += [
+        {"level_3": "Own line", "kreditor": vendor, "datum": f"2026-0{month}", "betrag": "2"}
+        for vendor in ("V1", "V2", "V3", "V4", "V5")
+        for month in (4, 5, 6, 7)
+    ]
     for rows in tables.values():
         rows += [*dice.sample(rows, 3), {}]
     return write_landing(folder, **tables, service_pages=_pages(dice))
