@@ -33,13 +33,14 @@ def cost_center_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def total_members(chart: DataFrame) -> DataFrame:
-    """Each total's ``cost_center_code`` with every ``member`` it reaches that is not itself a total.
+    """Each total's ``cost_center_code`` with every ``member`` it reaches that is no total.
 
     A ``totaling`` such as ``1110|2110..2140`` names single codes and ranges. Those may be other
     totals, to any depth and in cycles.
     """
     terms = chart.select(
-        F.col("cost_center_code").alias("start"), F.explode(F.split("totaling", r"\|")).alias("term")
+        F.col("cost_center_code").alias("start"),
+        F.explode(F.split("totaling", r"\|")).alias("term"),
     )
     bounds = F.split(strip(F.col("term")), r"\.\.", 2)
     ranges = terms.select("start", bounds[0].alias("low"), F.element_at(bounds, -1).alias("high"))

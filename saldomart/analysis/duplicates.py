@@ -72,5 +72,7 @@ def vendor_links(vendors: DataFrame) -> DataFrame:
         F.col("vendor_no").alias("one"), F.explode(F.array(phone, address)).alias("trait")
     )
     traits = checkpoint(candidates.dropna())
-    holders = traits.groupBy("trait").agg(F.min("one").alias("other"), F.count("*").alias("holders"))
+    holders = traits.groupBy("trait").agg(
+        F.min("one").alias("other"), F.count("*").alias("holders")
+    )
     return lookup(traits, holders.where("holders > 1"), "trait", "inner").select("one", "other")

@@ -29,7 +29,10 @@ def approx_distinct_activity(spark: SparkSession, source: str) -> DataFrame:
     month = calendar.month_start("posting_date").alias("month")
     months = books.with_members(books.pnl_entries()).groupBy(month, "pnl_level_0").agg(
         F.count("*").alias("entries"),
-        *(F.hll_sketch_agg(each, _HLL_REGISTER_BITS).alias(name) for name, each in _COUNTED.items()),
+        *(
+            F.hll_sketch_agg(each, _HLL_REGISTER_BITS).alias(name)
+            for name, each in _COUNTED.items()
+        ),
     )
     periods = months.withColumn("period", calendar.month_and_year("month"))
     return periods.groupBy("period", "pnl_level_0").agg(
@@ -47,7 +50,8 @@ def approx_invoice_quantiles(spark: SparkSession, source: str) -> DataFrame:
     invoices = entries.where("document_type = 'Invoice' and amount_lcy is not null")
     cents = (F.abs("amount_lcy") * 100).cast("bigint")
     groups = invoices.groupBy("ledger", "posting_year", "currency_code").agg(
-        F.count("*").alias("invoice_count"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sizes")
+        F.count("*").alias("invoice_count"),
+        F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sizes"),
     )
     estimates = {
         name: F.kll_sketch_get_quantile_bigint("sizes", F.lit(rank)).cast("decimal(20)") / 100

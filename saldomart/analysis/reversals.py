@@ -21,7 +21,10 @@ def reversal_chains(spark: SparkSession, source: str) -> DataFrame:
         ledger.selectExpr("source_entry_no as node", "reversed_entry_no as parent", "amount")
     )
     targets = entries.selectExpr("node as parent", "amount as parent_amount")
-    links = materialize(lookup(entries.where("parent < node"), targets, "parent", "inner"))
+    # Most entries name 0, for none. Ruling out numbers below the first keeps them out of the join.
+    first_number = F.lit(entries.agg(F.min("node")).first()[0])
+    claims = entries.where("parent < node").where(F.col("parent") >= first_number)
+    links = materialize(lookup(claims, targets, "parent", "inner"))
 
     reversals = links.join(find_roots(links), "node")
     roots = reversals.where("depth = 1").selectExpr("root", "root", "0", "parent_amount")

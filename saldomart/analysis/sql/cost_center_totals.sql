@@ -9,7 +9,8 @@ named as (
     select code, cost_center_code as target
     from terms
     join cost_center_chart on if(
-        dots = 0, cost_center_code = term, cost_center_code between term[:dots - 1] and term[dots + 2:]
+        dots = 0, cost_center_code = term,
+        cost_center_code between term[:dots - 1] and term[dots + 2:]
     )
 ),
 reach as (

@@ -16,5 +16,6 @@ select
     (credit.posting_date - charge.posting_date)::int as days_to_pay
 from stretches charge
 join stretches credit
-    on credit.customer_no = charge.customer_no and credit.low < charge.high and charge.low < credit.high
+    on credit.customer_no = charge.customer_no and credit.low < charge.high
+        and charge.low < credit.high
 where charge.amount_lcy > 0 and credit.amount_lcy < 0

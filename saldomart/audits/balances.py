@@ -9,7 +9,13 @@ from saldomart.functions import calendar, money
 from saldomart.operators.rows import constant_rows, union_all
 from saldomart.plans import views
 from saldomart.plans.books import open_books
-from saldomart.sources.datasets import COST_PLAN, CUSTOMER_LEDGER, GL_ENTRIES, VENDOR_LEDGER, Dataset
+from saldomart.sources.datasets import (
+    COST_PLAN,
+    CUSTOMER_LEDGER,
+    GL_ENTRIES,
+    VENDOR_LEDGER,
+    Dataset,
+)
 from saldomart.sources.landing import load_order
 
 # The general ledger accounts that mirror each subledger.
@@ -26,7 +32,9 @@ def check_gl_balance(spark: SparkSession, source: str) -> DataFrame:
         money.debit().alias("debit"),
         money.credit().alias("credit"),
     )
-    twice = months.withColumn("period", F.explode(F.array(calendar.year_month("month"), F.lit("all"))))
+    twice = months.withColumn(
+        "period", F.explode(F.array(calendar.year_month("month"), F.lit("all")))
+    )
     even_if_empty = constant_rows(spark, ["period"], [("all",)])
     periods = union_all([twice, even_if_empty]).groupBy("period").agg(
         *(F.zeroifnull(F.sum(count)).alias(count) for count in ("entry_count", "null_amounts")),
@@ -61,11 +69,15 @@ def check_subledger_vs_gl(
         F.when(account.isin(list(payables_accounts)), "vendor"),
         F.when(account.isin(list(receivables_accounts)), "customer"),
     )
-    control = books.gl_entries().select(F.explode(mirrored).alias("ledger"), "document_no", "amount")
+    control = books.gl_entries().select(
+        F.explode(mirrored).alias("ledger"), "document_no", "amount"
+    )
     lines = union_all(
         [
             control.where("ledger is not null").withColumn("in_gl", F.lit(True)),
-            books.subledger_entries().selectExpr("ledger", "document_no", "amount_lcy", "false in_gl"),
+            books.subledger_entries().selectExpr(
+                "ledger", "document_no", "amount_lcy", "false in_gl"
+            ),
         ]
     )
     documents = lines.groupBy("ledger", "document_no").agg(
@@ -99,7 +111,9 @@ def check_layer_totals(spark: SparkSession, source: str) -> DataFrame:
         for layer, rows in zip(layers, (staged, _dropped(staged, dataset), fact, view.plan(books))):
             count = "sum(row_count)" if layer == "dropped" else "count(*)"
             about = [f"'{name}' as dataset", f"'{layer}' as layer"]
-            parts.append(rows.selectExpr(*about, f"{count} as n", f"sum({dataset.measure}) as amount"))
+            parts.append(
+                rows.selectExpr(*about, f"{count} as n", f"sum({dataset.measure}) as amount")
+            )
     side_by_side = union_all(parts).groupBy("dataset").pivot("layer", list(layers))
     totals = side_by_side.agg(F.sum("n").alias("rows"), money.total("amount").alias("amount"))
     return totals.fillna(0)

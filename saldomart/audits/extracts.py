@@ -7,6 +7,7 @@ from saldomart.functions.cleaning import clean_amount, clean_date, strip
 from saldomart.functions.names import normalized_name
 from saldomart.operators.joins import lookup
 from saldomart.operators.rows import constant_rows, stack, union_all
+from saldomart.plans.books import open_books
 from saldomart.sources.datasets import AMOUNT, DATASETS, DATE, SERVICES
 from saldomart.sources.landing import Landing
 from saldomart.sources.pages import page_records
@@ -52,6 +53,25 @@ def source_field_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def check_column_fill(spark: SparkSession, source: str) -> DataFrame:
+    """How many rows of each staging column hold a value.
+
+    A column that is empty throughout usually means that its source field was renamed. ``source``
+    may also be a warehouse.
+    """
+    books = open_books(spark, source)
+    return union_all(
+        books.staged(dataset).selectExpr(
+            f"'{dataset.table}' as table_name",
+            stack(
+                [f"'{column}', count(*), count({column})" for column in dataset.columns],
+                "column_name, row_count, filled_rows",
+            ),
+        )
+        for dataset in DATASETS
+    )
+
+
 def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     """The dates and amounts of a Parquet extract that cleaning turns into null, with their counts.
 
@@ -60,14 +80,15 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     landing = Landing(spark, source)
     tables = []
     for dataset in DATASETS:
-        cells = [
-            f"'{field.extract_columns[0]}', {field.extract_columns[0]}, '{_JUDGED_KINDS[field.kind]}'"
-            for field in dataset.fields
-            if field.kind in _JUDGED_KINDS
-        ]
+        judged = {
+            field.extract_columns[0]: _JUDGED_KINDS.get(field.kind) for field in dataset.fields
+        }
+        cells = [f"'{column}', {column}, '{kind}'" for column, kind in judged.items() if kind]
         if cells:
             stacked = stack(cells, "column_name, raw, value_kind")
-            tables.append(landing.raw(dataset).selectExpr(f"'{dataset.source}' table_name", stacked))
+            tables.append(
+                landing.raw(dataset).selectExpr(f"'{dataset.source}' table_name", stacked)
+            )
 
     raw = F.col("raw")
     is_date = F.col("value_kind") == "date"

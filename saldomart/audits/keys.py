@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saldomart.functions import money
+from saldomart.operators.joins import lookup
 from saldomart.operators.ordering import with_position
 from saldomart.operators.rows import union_all
 from saldomart.plans.books import open_books
 from saldomart.plans.dimensions import MEMBER_USES
+from saldomart.plans.pnl_paths import PLAN_LINE
 from saldomart.sources import datasets
 from saldomart.sources.datasets import Dataset, Role
 from saldomart.sources.landing import Landing
@@ -26,21 +29,29 @@ def check_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     books = open_books(spark, source)
     key = ["table_name", "entry_no", "member_no"]
 
-    def keyed(dataset: Dataset) -> DataFrame:
+    def keyed(dataset: Dataset, rows: DataFrame, *more: str) -> DataFrame:
         is_ledger = dataset.role is Role.LEDGER
-        return books.staged(dataset).selectExpr(
+        return rows.selectExpr(
             f"'{dataset.table}' as table_name",
             f"bigint({dataset.key if is_ledger else 'null'}) as entry_no",
             f"string({'null' if is_ledger else dataset.key}) as member_no",
-            "row_no",
-            f"to_json(struct({', '.join(dataset.columns)})) as version",
+            *more,
         )
 
     # Repeats are few, so they are found by their keys alone before any whole rows are compared.
-    rows = union_all(map(keyed, datasets.SERVICES)).dropna(how="all", subset=key[1:])
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1"))
+    keys = union_all(keyed(dataset, books.staged(dataset)) for dataset in datasets.SERVICES)
+    counts = keys.dropna(how="all", subset=key[1:]).groupBy(*key).count()
+    repeated = materialize(counts.where("count > 1"))
+
+    def versions(dataset: Dataset) -> DataFrame:
+        column = "entry_no" if dataset.role is Role.LEDGER else "member_no"
+        own = repeated.where(F.col("table_name") == dataset.table).select(column).toDF(dataset.key)
+        rows = lookup(books.staged(dataset), own, dataset.key, "left_semi")
+        version = f"to_json(struct({', '.join(dataset.columns)})) as version"
+        return keyed(dataset, rows, "row_no", version)
+
     return (
-        lookup(rows, repeated, key, "left_semi")
+        union_all(map(versions, datasets.SERVICES))
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
@@ -50,6 +61,18 @@ def check_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def check_repeated_plan_values(spark: SparkSession, source: str) -> DataFrame:
+    """Budget values that are in the plan more than once, and by how much that inflates it.
+
+    The plan has no key, so the mart keeps and adds up all copies.
+    """
+    plan = open_books(spark, source).staged(datasets.COST_PLAN).where("plan_amount != 0")
+    values = plan.groupBy(*PLAN_LINE, "vendor_no", "plan_date", "plan_amount")
+    copies = values.agg(F.count("*").alias("row_count")).where("row_count > 1")
+    surplus = F.col("plan_amount") * (F.col("row_count") - 1)
+    return copies.withColumn("surplus_amount", money.as_total(surplus))
+
+
 def check_missing_master_keys(spark: SparkSession, source: str) -> DataFrame:
     """The vendors, customers, projects and cost centers that are in use but have no card."""
     books = open_books(spark, source)

@@ -9,7 +9,7 @@ from saldomart.operators.rows import union_all
 from saldomart.plans import dimensions, pnl_paths
 from saldomart.plans.books import open_books
 from saldomart.plans.entries import CODE_ORIGINS, leading_row_candidate
-from saldomart.plans.pnl_paths import HAS_PATH, PLAN_LINE
+from saldomart.plans.pnl_paths import HAS_PATH, LEVELS, PLAN_LINE
 from saldomart.sources.datasets import COST_PLAN, PNL_LAYOUT, SUBLEDGERS
 
 
@@ -31,8 +31,22 @@ def unmapped_gl_accounts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def ambiguous_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """The accounts that the layout puts under several paths, and the one that gets the postings."""
+    books = open_books(spark, source)
+    listed = books.staged(PNL_LAYOUT).where(HAS_PATH).groupBy("gl_account_no")
+    rivals = listed.agg(F.count_distinct(F.struct(*LEVELS)).alias("path_count"))
+    chosen = books.account_paths().join(rivals.where("path_count > 1"), "gl_account_no")
+    postings = (
+        books.gl_entries()
+        .groupBy("gl_account_no")
+        .agg(F.count("*").alias("entry_count"), money.total("amount").alias("amount_total"))
+    )
+    return chosen.join(postings, "gl_account_no", "left").fillna(0)
+
+
 def ambiguous_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The documents that name several vendors or customers, and the one that gets all their lines."""
+    """The documents that name several vendors or customers, and the one that gets all lines."""
     books = open_books(spark, source)
 
     def shared_documents(party: str) -> DataFrame:
@@ -52,7 +66,7 @@ def ambiguous_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gl_attribution_sources(spark: SparkSession, source: str) -> DataFrame:
-    """How much of the result gets its project and cost center directly, by document or not at all."""
+    """How much of the result gets project and cost center directly, by document or not at all."""
     books = open_books(spark, source, use_mart=False)
     entries = books.with_members(books.pnl_entries())
     pairs = entries.groupBy(

@@ -9,7 +9,8 @@ from (
         union all by name
         select 'vendor_ledger' as table_name, columns('_date|amount|_amt') from vendor_ledger
         union all by name
-        select 'customer_ledger' as table_name, columns('_date|amount|_amt|sales') from customer_ledger
+        select 'customer_ledger' as table_name, columns('_date|amount|_amt|sales')
+        from customer_ledger
         union all by name
         select 'project_master' as table_name, starting_date, ending_date from project_master
         union all by name

@@ -55,6 +55,7 @@ LOADS = (
 )
 
 REPORTS = (
+    budget.draft_budget_changes,
     budget.plan_actual_page,
     budget.plan_actual_outlook,
     budget.plan_actual_status_counts,
@@ -86,15 +87,18 @@ AUDITS = (
     balances.check_unbalanced_documents,
     balances.check_layer_totals,
     balances.check_subledger_vs_gl,
+    extracts.check_column_fill,
     extracts.check_extract_runs,
     extracts.source_field_audit,
     extracts.unreadable_values,
     increments.check_incremental_vs_full,
     increments.refresh_change_audit,
     keys.check_repeated_keys,
+    keys.check_repeated_plan_values,
     keys.check_missing_master_keys,
     keys.check_entry_number_gaps,
     mappings.unmapped_gl_accounts,
+    mappings.ambiguous_accounts,
     mappings.ambiguous_documents,
     mappings.gl_attribution_sources,
     mappings.plan_path_matches,

@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--start-date", type=date.fromisoformat, default=START_DATE)
     load.add_argument("--setup", action="store_true", help="first publish all tables empty")
     load.add_argument("--row-cap", type=int, help="load only the first rows of each service")
-    load.add_argument("--today", type=date.fromisoformat, help="apply no run after this day")
+    load.add_argument("--today", type=date.fromisoformat, help="day of the extract or last run")
     load.add_argument("--window-days", type=int, default=WINDOW_DAYS)
 
     run = command("run", _run)
@@ -92,7 +92,9 @@ def _list(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> int:
     """Refresh staging, rebuild the mart and show the control totals."""
-    settings = LoadSettings(**{key: value for key, value in vars(options).items() if key != "command"})
+    settings = LoadSettings(
+        **{key: value for key, value in vars(options).items() if key != "command"}
+    )
     result = run_load(_session(), settings)
     totals = published_objects(result.release).orderBy("layer", "object_name")
     totals.show(len(result.release.tables) * 2, truncate=False)
@@ -133,7 +135,8 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that no recent release needs."""
-    for folder in upkeep.unused_folders(Warehouse(_session(), options.warehouse), options.keep_releases):
+    warehouse = Warehouse(_session(), options.warehouse)
+    for folder in upkeep.unused_folders(warehouse, options.keep_releases):
         print(folder)
 
 

@@ -63,7 +63,9 @@ def _assemble(name: str, replaced: dict[str, str]) -> str:
 
     def resolve(step: str) -> str:
         text = _files()[step]
-        inputs = [other for _, swaps in _APPLICATION.findall(text) for other in _pairs(swaps).values()]
+        inputs = [
+            other for _, swaps in _APPLICATION.findall(text) for other in _pairs(swaps).values()
+        ]
         for table in _TABLE.findall(text) + inputs:
             if table in _files() and table not in steps and table not in replaced:
                 steps[table] = resolve(table)

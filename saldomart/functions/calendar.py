@@ -48,7 +48,7 @@ def year_month(day: Column | str) -> Column:
 
 
 def month_and_year(day: Column | str) -> Column:
-    """Two rows, with the labels of both periods that the day counts in: ``yyyy-MM`` and ``yyyy``."""
+    """Two rows, for both periods that the day counts in: ``yyyy-MM`` and ``yyyy``."""
     return F.explode(F.array(year_month(day), F.date_format(day, "yyyy")))
 
 

@@ -19,7 +19,8 @@ def normalize_name(name: str) -> str:
 
 def normalized_name(name: Column) -> Column:
     """Normalize names that arrive as data: the keys of a record or the header of a sheet."""
-    name = strip(name)
-    for old, new in (_ETAG, *((separator, "_") for separator in _SEPARATORS)):
-        name = F.replace(name, F.lit(old), F.lit(new))
+    name = F.replace(strip(name), *map(F.lit, _ETAG))
+    underscore = F.lit("_")
+    for separator in _SEPARATORS:
+        name = F.replace(name, F.lit(separator), underscore)
     return F.lower(name)

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldomart.jobs.staging import last_run_mark
 from saldomart.operators.ordering import with_position
 from saldomart.plans import constraints, facts, schema
 from saldomart.plans.books import StagedBooks, open_books
@@ -17,10 +17,6 @@ from saldomart.storage.warehouse import Release, Warehouse
 log = logging.getLogger(__name__)
 
 
-class KeyViolationError(RuntimeError):
-    """A newly built mart breaks one of its key constraints and was not published."""
-
-
 def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None = None) -> Release:
     """Rebuild all eleven tables from stored staging, check their keys and publish them together.
 
@@ -30,29 +26,24 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
     spark, draft = warehouse.spark, warehouse.draft()
     books = StagedBooks(draft)
 
-    def write(table: MartTable, rows: DataFrame) -> None:
-        draft.replace(table.name, rows, table.partition_by)
-        draft.marks.pop(last_run_mark(table.name), None)
+    def write(table: MartTable, displaced: facts.Displaced | None = None) -> None:
+        if table in schema.FACTS:
+            draft.replace(table.name, facts.plan_fact(books, table, displaced), table.partition_by)
+        else:
+            draft.replace(table.name, books.dimension(table))
+            books.use_dimension(table, draft.read(table.name))
         log.info("Wrote %s.", table.name)
         if on_written:
             on_written(table.name)
 
-    def write_dimensions(tables: list[MartTable]) -> None:
-        for table in tables:
-            write(table, books.dimension(table))
-            books.use_dimension(table, draft.read(table.name))
-
-    # Accounts point to paths; all other dimensions are independent of each other.
-    chained = [schema.DIM_PNL_STRUCTURE, schema.DIM_GL_ACCOUNT]
-    alone = [[table] for table in schema.DIMENSIONS if table not in chained]
-    side_by_side(spark, write_dimensions, [chained, *alone])
-
-    displaced = facts.find_displaced(books, schema.FACTS)
-    side_by_side(spark, lambda fact: write(fact, facts.plan_fact(books, fact, displaced)), schema.FACTS)
+    # Accounts and facts wait for the path ids, and facts for the search for displaced members.
+    waiting = [schema.DIM_GL_ACCOUNT, *schema.FACTS]
+    search = partial(facts.find_displaced, books, schema.FACTS)
+    ready = [partial(write, table) for table in schema.DIMENSIONS if table not in waiting]
+    displaced, *_ = side_by_side(spark, [search, *ready])
+    side_by_side(spark, (partial(write, table, displaced) for table in waiting))
 
-    broken = constraints.key_violations(draft).where("violating_rows > 0").collect()
-    if broken:
-        raise KeyViolationError("; ".join("{}.{} {}: {} rows".format(*rule) for rule in broken))
+    constraints.enforce_keys(draft)
     return draft.publish()
 
 
@@ -67,7 +58,11 @@ def replace_mart_table(
     """
     books = open_books(spark, source, use_mart=False)
     if table in schema.FACTS:
-        rows = facts.plan_fact(books, table, facts.find_displaced(books, [table]))
+        groundwork = [partial(facts.find_displaced, books, [table])]
+        if "pnl_structure_id" in table.columns:
+            groundwork.append(partial(books.dimension, schema.DIM_PNL_STRUCTURE))
+        displaced, *_ = side_by_side(spark, groundwork)
+        rows = facts.plan_fact(books, table, displaced)
     else:
         rows = books.dimension(table)
     return table.project(Warehouse(spark, target).replace(table.name, rows, table.partition_by))
@@ -133,7 +128,7 @@ def fact_plan_costs(spark: SparkSession, source: str, target: str | None = None)
 
 
 def gl_dense_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Number the general ledger entries 1, 2, 3 by entry number, for consumers that need no gaps."""
+    """Number the general ledger entries 1, 2, 3 by entry number, for tools that allow no gaps."""
     staged = open_books(spark, source).staged(GL_ENTRIES)
     numbers = staged.selectExpr("entry_no as source_entry_no").dropna().distinct()
     numbered = with_position(numbers, "gl_entry_id", ["source_entry_no"])

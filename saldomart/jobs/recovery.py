@@ -1,4 +1,4 @@
-"""A rehearsal of recovery from a stopped load, to be run on the storage a warehouse will live on."""
+"""A rehearsal of recovery from a stopped load, for trying out a warehouse's storage."""
 
 from contextlib import suppress
 
@@ -16,7 +16,9 @@ class _Stopped(Exception):
     """Ends the rehearsed load."""
 
 
-def etl_restart_after_stop(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def etl_restart_after_stop(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Stop an incremental load in its mart build, restart it, and show what readers saw each time.
 
     The monthly plan and actual totals of phase ``after_stop`` are still those of the preceding

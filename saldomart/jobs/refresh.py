@@ -7,6 +7,7 @@ the ERP disappear. That is safe only for a complete run: any other is refused.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def window_start(today: date, window_days: int) -> date:
 
 def last_run(release: Release, table: str) -> date:
     """The date of the last run applied to a table; ``date.min`` if there was none."""
-    mark = release.marks.get(staging.last_run_mark(table))
+    mark = release.marks.get(table)
     return date.fromisoformat(mark) if mark else date.min
 
 
@@ -74,10 +75,10 @@ def apply_run(
             replace_window(draft, dataset, start, incoming)
         else:
             staging.replace_table(draft, dataset, incoming)
-        draft.marks[staging.last_run_mark(dataset.table)] = run_date.isoformat()
+        draft.marks[dataset.table] = run_date.isoformat()
 
     behind = [dataset for dataset in chosen if last_run(draft, dataset.table) < run_date]
-    side_by_side(warehouse.spark, load, behind)
+    side_by_side(warehouse.spark, (partial(load, dataset) for dataset in behind))
     return draft.publish()
 
 
@@ -106,7 +107,7 @@ def catch_up(
 def refresh_gl_window(
     spark: SparkSession, source: str, target: str | None = None, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Refresh the stored general ledger run by run, and list its rows with the run that loaded each."""
+    """Refresh the stored general ledger run by run, and list its rows with the run of each."""
     release = _refresh(spark, source, target, [GL_ENTRIES], window_days)
     return release.read(GL_ENTRIES.table).select(
         "run_date", "entry_no", "posting_date", "document_no", "gl_account_no", "amount", "reversed"

@@ -29,7 +29,8 @@ from (
         union all
         select
             'fact_customer_ledger_entries',
-            unnest(['posting_date_id', 'due_date_id', 'customer_id', 'project_id', 'cost_center_id']),
+            unnest(['posting_date_id', 'due_date_id', 'customer_id', 'project_id',
+                'cost_center_id']),
             unnest([list(posting_date_id::varchar), list(due_date_id::varchar), list(customer_no),
                 list(project_no), list(cost_center_code)])
         from fact_customer_ledger_entries

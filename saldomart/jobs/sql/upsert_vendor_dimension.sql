@@ -2,7 +2,8 @@
 select
     vendor_no,
     arg_max(
-        columns(['vendor_name', 'search_name', 'post_code', 'country_region_code', 'phone_no', 'blocked']),
+        columns(['vendor_name', 'search_name', 'post_code', 'country_region_code', 'phone_no',
+            'blocked']),
         coalesce(run_date, '-infinity')
     ),
     max(run_date) as last_run_date, count(*) = count(run_date) as is_new

@@ -9,6 +9,7 @@ target it writes to a temporary warehouse.
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from saldomart.defaults import START_DATE
 from saldomart.functions import calendar
 from saldomart.operators.rows import union_all
-from saldomart.plans.books import START_DATE_MARK
+from saldomart.plans.books import START_DATE_MARK, start_date_of
 from saldomart.session import side_by_side
 from saldomart.sources import datasets
 from saldomart.sources.datasets import DATASETS, SERVICES, Dataset, Role
@@ -38,7 +39,9 @@ def stored_columns(dataset: Dataset) -> dict[str, str]:
 def stamped(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Cleaned rows in the ``stored_columns``, with their origin, load time and partition."""
     added = {
-        name: F.lit(None).cast(kind) for name, kind in LOAD_ORDER.items() if name not in rows.columns
+        name: F.lit(None).cast(kind)
+        for name, kind in LOAD_ORDER.items()
+        if name not in rows.columns
     }
     added |= {"source_system": F.lit(dataset.source_system), "loaded_at": F.current_timestamp()}
     if dataset.role is Role.LEDGER:
@@ -46,33 +49,35 @@ def stamped(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumns(added).selectExpr(*stored_columns(dataset))
 
 
-def last_run_mark(table: str) -> str:
-    """The name of the mark that holds the date of the last run applied to a table."""
-    return f"{table}.last_run"
-
-
 def replace_table(draft: Draft, dataset: Dataset, rows: DataFrame) -> None:
     """Make cleaned ``rows`` the whole content of a staging table."""
     partition_by = PERIOD if dataset.role is Role.LEDGER else None
     draft.replace(dataset.table, stamped(rows, dataset), partition_by)
-    draft.marks.pop(last_run_mark(dataset.table), None)
 
 
 def load_staging(
     landing: Landing,
     warehouse: Warehouse,
     chosen: Iterable[Dataset] = DATASETS,
-    start_date: date = START_DATE,
+    start_date: date | None = None,
     row_cap: int | None = None,
+    extract_date: date | None = None,
 ) -> Release:
-    """Replace staging tables from the full extract and publish them together."""
+    """Replace staging tables from the full extract and publish them together.
+
+    Without a ``start_date`` the warehouse keeps its own. Runs up to the ``extract_date`` count as
+    applied.
+    """
     draft = warehouse.draft()
+    start_date = start_date or start_date_of(draft)
     draft.marks[START_DATE_MARK] = start_date.isoformat()
 
     def load(dataset: Dataset) -> None:
-        replace_table(draft, dataset, landing.staged(dataset, start_date, row_cap))
+        replace_table(draft, dataset, landing.staged(dataset, start_date, row_cap, spread=True))
+        if extract_date:
+            draft.marks[dataset.table] = extract_date.isoformat()
 
-    side_by_side(warehouse.spark, load, chosen)
+    side_by_side(warehouse.spark, (partial(load, dataset) for dataset in chosen))
     return draft.publish()
 
 

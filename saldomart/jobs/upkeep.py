@@ -7,12 +7,14 @@ from saldomart.storage.warehouse import Release, Warehouse, written_for_release
 
 
 def compact(warehouse: Warehouse, tables: Iterable[str]) -> Release:
-    """Rewrite tables into few, evenly sized files. Their rows stay the same."""
+    """Rewrite tables into few, evenly sized files. Their rows and marks stay the same."""
     draft = warehouse.draft()
+    marks = dict(draft.marks)
     for name in tables:
         rows, partition_by = draft.read(name), draft.tables[name].partition_by
         even = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
         draft.replace(name, even, partition_by)
+    draft.marks = marks
     return draft.publish()
 
 

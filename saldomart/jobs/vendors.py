@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from saldomart.defaults import EXTRACT_DATE
 from saldomart.jobs.mart import dim_vendor
 from saldomart.jobs.refresh import last_run, pages_between
-from saldomart.jobs.staging import last_run_mark
 from saldomart.operators.joins import upsert
 from saldomart.operators.member_ids import with_member_ids
 from saldomart.operators.rows import union_all
@@ -52,7 +51,7 @@ def upsert_vendor_dimension(
         draft = warehouse.draft()
         own_rows = incoming.where(F.col("run_date") == run_date)
         draft.replace(DIM_VENDOR.name, merge_vendor_run(draft.read(DIM_VENDOR.name), own_rows))
-        draft.marks[last_run_mark(DIM_VENDOR.name)] = run_date.isoformat()
+        draft.marks[DIM_VENDOR.name] = run_date.isoformat()
         draft.publish()
     return _with_run_columns(warehouse.current().read(DIM_VENDOR.name))
 

@@ -1,5 +1,7 @@
 """Ledger entries that break the habits of their account, business partner or clerk."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from saldomart.operators.joins import lookup
 from saldomart.operators.ordering import with_position
 from saldomart.operators.rows import stack
 from saldomart.plans.books import open_books
+from saldomart.session import side_by_side
 from saldomart.storage.scratch import checkpoint, materialize
 
 # Each habit: whose it is, and the trait in which it shows.
@@ -46,12 +49,16 @@ def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
             "string(int(signum(amount) * ceil(log2(abs(amount) + 1)))) as size_class",
         )
     )
-    surprises = _surprises(entries)
-    for habit, (owner, trait) in HABITS.items():
-        own = surprises.where(F.col("habit") == habit).drop("habit").toDF(owner, trait, habit)
-        entries = lookup(entries, own, [owner, trait])
+    cases = [f"'{habit}', {owner}, {trait}" for habit, (owner, trait) in HABITS.items()]
+    seen = entries.selectExpr(stack(cases, "habit, owner, trait")).where("owner is not null")
+    counts = materialize(seen.groupBy("habit", "owner", "trait").count())
+    tables = side_by_side(spark, (partial(_points, counts, habit) for habit in HABITS))
+    for table, key in zip(tables, HABITS.values()):
+        entries = lookup(entries, table, key)
 
-    strongest = ", ".join(f"named_struct('points', {habit}, 'habit', '{habit}')" for habit in HABITS)
+    strongest = ", ".join(
+        f"named_struct('points', {habit}, 'habit', '{habit}')" for habit in HABITS
+    )
     scored = entries.fillna(0.0, list(HABITS)).selectExpr(
         *_SHOWN,
         f"{' + '.join(HABITS)} as anomaly_score",
@@ -60,14 +67,13 @@ def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     return with_position(scored, "anomaly_rank", [F.desc("anomaly_score"), "source_entry_no"])
 
 
-def _surprises(entries: DataFrame) -> DataFrame:
-    """The ``points`` of each ``habit``, ``owner`` and ``trait`` that earns any."""
-    cases = [f"'{habit}', {owner}, {trait}" for habit, (owner, trait) in HABITS.items()]
-    seen = entries.selectExpr(stack(cases, "habit, owner, trait"))
-    counts = materialize(seen.where("owner is not null").groupBy("habit", "owner", "trait").count())
-    commonest = counts.groupBy("habit", "owner").agg(F.max("count").alias("most"))
-    return (
-        lookup(counts, commonest, ["habit", "owner"])
-        .where("count < most")
-        .selectExpr("habit", "owner", "trait", "log2(most / count) as points")
-    )
+def _points(counts: DataFrame, habit: str) -> DataFrame:
+    """A habit's owners and traits that earn points, with the points in a column of its name.
+
+    The table is written out, so that Spark sees whether it is small enough to broadcast.
+    """
+    own = counts.where(F.col("habit") == habit)
+    commonest = own.groupBy("owner").agg(F.max("count").alias("most"))
+    rare = lookup(own, commonest, "owner").where("count < most")
+    points = rare.selectExpr("owner", "trait", "log2(most / count)")
+    return materialize(points.toDF(*HABITS[habit], habit))

@@ -2,7 +2,7 @@
 
 Two years of a single group are few and noisy data, so every estimate is trusted only as far as it
 stands out from the noise: a group's growth is pulled toward the company's, and its season toward
-none. The entries are reduced to one row per group and month at once; all windows are over those.
+none. The entries are reduced to a few rows per group and month at once; windows are over those.
 """
 
 import math
@@ -37,8 +37,10 @@ def forecast_pnl_months(
         raise ValueError("A forecast begins on the first of a month and covers at least one.")
     entries = open_books(spark, source).pnl_entries().dropna(subset=[GROUP])
     step = F.months_between(calendar.month_start("posting_date"), F.lit(first_month)).cast("int")
+    # Entries of about equal size share a band, which is all that is needed to spot one-offs.
+    band = F.ceil(F.log2(F.abs("amount")))
     bands = checkpoint(
-        entries.groupBy(GROUP, step.alias("step"), F.ceil(F.log2(F.abs("amount"))).alias("band")).agg(
+        entries.groupBy(GROUP, step.alias("step"), band.alias("band")).agg(
             money.result().alias("result"),
             F.count("amount").alias("entries"),
             (-F.sum(F.signum("amount"))).alias("net_signs"),
@@ -54,7 +56,7 @@ def forecast_pnl_months(
         calendar.year_month(F.add_months(F.lit(first_month), F.col("step"))).alias("year_month"),
         money.as_total("actual").alias("actual_amount"),
         money.as_total("prior").alias("prior_year_amount"),
-        F.col("forecast").alias("forecast_amount"),
+        F.round("forecast", 2).alias("forecast_amount"),
     )
 
 
@@ -90,7 +92,8 @@ def _with_trend(series: DataFrame) -> DataFrame:
     rated = changes.withColumns(
         {"growth": F.avg("change").over(group), "weight": 1 / (uncertainty + _GROWTH_SPREAD**2)}
     )
-    common = rated.where("step = 0").selectExpr("sum(growth * weight) / sum(weight)").first()[0] or 0
+    groups = rated.where("step = 0")
+    common = groups.selectExpr("sum(growth * weight) / sum(weight)").first()[0] or 0
 
     own = (F.col("growth") - common) * F.col("weight") * _GROWTH_SPREAD**2
     years = (F.col("step") - (F.min("step").over(group) - 1) / 2) / 12
@@ -99,7 +102,7 @@ def _with_trend(series: DataFrame) -> DataFrame:
 
 
 def _with_forecast(series: DataFrame) -> DataFrame:
-    """Add ``forecast``: the trend times a level, a yearly wave and the calendar month's own quirk."""
+    """Add ``forecast``: the trend times the sum of a level, a yearly wave and the month's quirk."""
     group = Window.partitionBy(GROUP)
     same_month = Window.partitionBy(GROUP, F.pmod("step", F.lit(12)))
     flat = F.col("observed") / F.col("trend")
@@ -113,7 +116,8 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     )
     angle = F.col("step") * math.tau / 12
     cosine, sine = (
-        2 * F.avg(F.col("swing") * curve).over(group) * curve for curve in (F.cos(angle), F.sin(angle))
+        2 * F.avg(F.col("swing") * curve).over(group) * curve
+        for curve in (F.cos(angle), F.sin(angle))
     )
     waved = centered.withColumn("wave", cosine + sine)
     parts = waved.withColumn("quirk", F.avg(F.col("swing") - F.col("wave")).over(same_month))

@@ -15,7 +15,7 @@ from saldomart.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class RuleVoting:
-    """``rules`` holds ``feature``, ``label`` and ``confidence``; ``fallback`` is the commonest label."""
+    """Rules as ``(feature, label, confidence)``, and the commonest label for rows without any."""
 
     rules: DataFrame
     fallback: str | None
@@ -29,8 +29,8 @@ class RuleVoting:
         ``1 / min_confidence`` rules.
         """
         # The null feature, which every example has, counts the labels themselves.
-        features = F.explode(F.array_append("features", F.lit(None).cast("string"))).alias("feature")
-        pairs = examples.dropna(subset=["label"]).select("label", features)
+        features = "explode(array_append(features, null)) as feature"
+        pairs = examples.dropna(subset=["label"]).selectExpr("label", features)
         counts = materialize(pairs.groupBy("feature", "label").count())
 
         commonest = counts.where("feature is null").orderBy(F.desc("count"), "label").first()
@@ -40,13 +40,15 @@ class RuleVoting:
         rules = lookup(counts, support, "feature", "inner").select(
             "feature", "label", confidence.alias("confidence")
         )
-        return cls(rules.where(F.col("confidence") >= min_confidence), commonest and commonest.label)
+        return cls(
+            rules.where(F.col("confidence") >= min_confidence), commonest and commonest.label
+        )
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Put the suggested label, as ``name``, in place of the ``features`` of distinct rows."""
         identity = [column for column in rows.columns if column != "features"]
         clues = rows.select(*identity, F.explode_outer("features").alias("feature"))
         votes = clues.join(self.rules, "feature", "left").groupBy(*identity, "label")
-        ballot = F.struct((-F.zeroifnull(F.sum("confidence"))).alias("rank"), "label").alias("ballot")
+        ballot = F.expr("struct(-zeroifnull(sum(confidence)), label) as ballot")
         winner = F.coalesce(F.min("ballot").label, F.lit(self.fallback))
         return votes.agg(ballot).groupBy(*identity).agg(winner.alias(name))

@@ -22,7 +22,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     climbing = climbing.withColumn("settled", F.lit(False))
     settled = climbing.limit(0)
     while not climbing.isEmpty():
-        above = climbing.unionByName(settled).toDF("root", "next_root", "next_depth", "next_settled")
+        above = climbing.unionByName(settled).toDF(
+            "root", "next_root", "next_depth", "next_settled"
+        )
         for _ in range(_JUMPS_PER_PASS):
             climbing = lookup(climbing, above, "root").selectExpr(
                 "node",

@@ -24,6 +24,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def lookup_optional(rows: DataFrame, table: DataFrame, code: str, row_id: str) -> DataFrame:
+    """A left ``lookup`` on a cleaned code that many rows lack, and that ``table`` never does.
+
+    Those rows are salted with their ``row_id``, so that a shuffle deals them out evenly. The
+    salted key matches nothing, because cleaned text never begins with a blank.
+    """
+    salted = rows.withColumn("_code", F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)"))
+    return lookup(salted, table.withColumnRenamed(code, "_code"), "_code").drop("_code")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Insert unknown keys and update known ones; a null never replaces a stored value.
 

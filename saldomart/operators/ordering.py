@@ -44,7 +44,8 @@ def with_position(
     local = sliced.repartitionById(slice_count, "_slice").withColumns(local_sums)
 
     carries = {column: f"_carried_{column}" for column in addends}
-    earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*group_by).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)
         .agg(*(F.sum(addend).alias(column) for column, addend in addends.items()))

@@ -11,7 +11,7 @@ _CHUNK = 4096
 
 
 def values_in_ranges(ranges: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Each distinct row of ``ranges`` with every row of ``values`` from its ``low`` to its ``high``.
+    """Each distinct row of ``ranges`` with all ``values`` from its ``low`` to its ``high``.
 
     ``column`` is unique and not null in ``values``. Spark would compare every range with every
     value. Here the values and the bounds are counted off in one order, which turns each range into
@@ -38,7 +38,9 @@ def values_in_ranges(ranges: DataFrame, values: DataFrame, column: str) -> DataF
         .where("first <= last")
     )
     # A wide range is cut into chunks, which are spread out before they are unrolled.
-    chunks = stretches.selectExpr("range", "last", f"explode(sequence(first, last, {_CHUNK})) first")
+    chunks = stretches.selectExpr(
+        "range", "last", f"explode(sequence(first, last, {_CHUNK})) first"
+    )
     wanted = chunks.repartition("range", "first").selectExpr(
         "range", f"explode(sequence(first, least(first + {_CHUNK - 1}, last))) as position"
     )

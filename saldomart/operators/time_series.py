@@ -16,7 +16,8 @@ def fill_months(monthly: DataFrame, group_by: Sequence[str], common_start: bool)
     ``common_start`` at the first month of any group.
     """
     monthly = checkpoint(monthly.where("month is not null"))
-    first, last = (F.lit(day).cast("date") for day in monthly.agg(F.min("month"), F.max("month")).first())
+    span = monthly.agg(F.min("month"), F.max("month")).first()
+    first, last = (F.lit(month).cast("date") for month in span)
 
     timeline = Window.partitionBy(*group_by).orderBy("month")
     is_first = F.lag("month").over(timeline).isNull()
@@ -26,5 +27,7 @@ def fill_months(monthly: DataFrame, group_by: Sequence[str], common_start: bool)
 
     measures = [column for column in monthly.columns if column not in (*group_by, "month")]
     return spans.withColumn("_month", calendar.each_month("_since", "_until")).selectExpr(
-        *group_by, "_month as month", *(f"if(_month = month, {each}, 0) {each}" for each in measures)
+        *group_by,
+        "_month as month",
+        *(f"if(_month = month, {each}, 0) {each}" for each in measures),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saldomart.defaults import START_DATE
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import lookup, lookup_optional
 from saldomart.operators.member_ids import with_member_ids
 from saldomart.operators.rows import union_all
 from saldomart.plans import dimensions, entries, pnl_paths, schema
@@ -44,6 +44,11 @@ _MASTERS = {
 }
 
 
+def start_date_of(release: Release) -> date:
+    """The start date with which a warehouse was loaded, or the default if it never was."""
+    return date.fromisoformat(release.marks.get(START_DATE_MARK, START_DATE.isoformat()))
+
+
 def open_books(spark: SparkSession, source: str, use_mart: bool = True) -> "Books":
     """The books in ``source``, which is either a warehouse or a landing folder of raw extracts.
 
@@ -66,20 +71,17 @@ class Books:
     def __init__(self, staged: dimensions.Staged, start_date: date = START_DATE):
         self.staged = cache(staged)
         self.start_date = start_date
-        self._planned: dict[MartTable, DataFrame] = {}
-        self._stored: dict[MartTable, DataFrame] = {}
-
-    def use_dimension(self, table: MartTable, stored: DataFrame) -> None:
-        """From now on read a dimension from its stored copy."""
-        self._stored[table] = stored
+        self._dimensions: dict[MartTable, DataFrame] = {}
 
     def dimension(self, table: MartTable) -> DataFrame:
         """A dimension table. Spark skips the work for member ids if they are not read."""
-        if table in self._stored:
-            return self._stored[table]
-        if table not in self._planned:
-            self._planned[table] = table.project(self._plan_dimension(table))
-        return self._planned[table]
+        if table not in self._dimensions:
+            self._dimensions[table] = table.project(self._plan_dimension(table))
+        return self._dimensions[table]
+
+    def use_dimension(self, table: MartTable, stored: DataFrame) -> None:
+        """From now on read a dimension from its stored copy."""
+        self._dimensions[table] = stored
 
     def member_details(self, table: MartTable) -> DataFrame:
         """The names and attributes of a dimension's members, for labelling rows.
@@ -96,11 +98,6 @@ class Books:
 
     def member_numbers(self, tables: Sequence[MartTable]) -> DataFrame:
         """The members of some dimensions as ``(dimension, number)``, with nulls and repeats."""
-        if all(table in self._stored for table in tables):
-            return union_all(
-                self._stored[table].selectExpr(f"'{table.name}' dimension", f"{table.natural_key} number")
-                for table in tables
-            )
         masters = {table.name: _MASTERS[table] for table in tables}
         return dimensions.member_numbers(self.staged, masters)
 
@@ -118,8 +115,8 @@ class Books:
 
     def with_vendor(self, gl_entries: DataFrame) -> DataFrame:
         """Add the ``vendor_no`` of each entry's document."""
-        vendors = self.document_bridge("vendor").select("document_no", "vendor_row.vendor_no")
-        return lookup(gl_entries, vendors, "document_no")
+        vendors = self.document_vendors()
+        return lookup_optional(gl_entries, vendors, "document_no", "source_entry_no")
 
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``."""
@@ -147,13 +144,19 @@ class Books:
     def plan_costs(self) -> DataFrame:
         """Every plan value that has an amount, with all five levels of its path."""
         values = self.staged(COST_PLAN).where("plan_amount is not null")
-        dated = values.withColumn("plan_date", calendar.within_calendar("plan_date", self.start_date))
+        dated = values.withColumn(
+            "plan_date", calendar.within_calendar("plan_date", self.start_date)
+        )
         return pnl_paths.complete_plan_paths(dated, self.staged(PNL_LAYOUT))
 
     def document_bridge(self, *parties: str) -> DataFrame:
         """Per document, the row that speaks for it in each of the parties' ledgers."""
         return entries.document_bridge({party: self.staged(SUBLEDGERS[party]) for party in parties})
 
+    def document_vendors(self) -> DataFrame:
+        """The ``vendor_no`` of each document in the vendor ledger."""
+        return self.document_bridge("vendor").select("document_no", "vendor_row.vendor_no")
+
     def account_paths(self) -> DataFrame:
         """The accounts that reach a profit-and-loss line, with its levels."""
         return pnl_paths.account_paths(self.staged(PNL_LAYOUT))
@@ -177,7 +180,9 @@ class Books:
         if table is schema.DIM_PNL_STRUCTURE:
             return pnl_paths.numbered_paths(self.staged(PNL_LAYOUT), self.staged(COST_PLAN))
         if table is schema.DIM_GL_ACCOUNT:
-            rows = lookup(dimensions.accounts(self.staged), self.account_path_ids(), "gl_account_no")
+            rows = lookup(
+                dimensions.accounts(self.staged), self.account_path_ids(), "gl_account_no"
+            )
         else:
             rows = dimensions.members(self.staged, _MASTERS[table])
             rows = rows.withColumnRenamed("description", "project_name")
@@ -188,8 +193,7 @@ class StagedBooks(Books):
     """Books derived from the staging tables of a warehouse, whatever its mart holds."""
 
     def __init__(self, release: Release):
-        start_date = date.fromisoformat(release.marks.get(START_DATE_MARK, START_DATE.isoformat()))
-        super().__init__(lambda dataset: release.read(dataset.table), start_date)
+        super().__init__(lambda dataset: release.read(dataset.table), start_date_of(release))
         self.release = release
 
 

@@ -54,7 +54,7 @@ NAME_COLUMNS = {
 
 
 def calendar_days(staged: Staged, start_date: date) -> DataFrame:
-    """Every day from the earliest to the latest posting, due or plan date, from the start date on."""
+    """Every day in the span of all posting, due and plan dates, from ``start_date`` on."""
     spans = []
     for dataset in (*LEDGERS, COST_PLAN):
         days = ", ".join(field.name for field in dataset.fields if field.kind is DATE)
@@ -84,12 +84,16 @@ def members(staged: Staged, master: Dataset) -> DataFrame:
     for dataset, columns in MEMBER_USES[master].items():
         numbers = columns[0] if len(columns) == 1 else f"explode(array({', '.join(columns)}))"
         spoken_name = name if columns == [key] else "string(null)"
-        mentions.append(staged(dataset).selectExpr(f"{numbers} {key}", f"{spoken_name} spoken_name"))
+        mentions.append(
+            staged(dataset).selectExpr(f"{numbers} {key}", f"{spoken_name} spoken_name")
+        )
     rows = staged(master)
     details = [column for column in master.columns if column not in (key, name)]
     card = f"struct({name} is null as unnamed, {', '.join([name, *load_order(rows), *details])})"
     # Choosing among texts needs a sort, so the mentions are first thinned out by hashing.
-    candidates = union_all([rows.selectExpr(key, f"{card} as card"), union_all(mentions).distinct()])
+    candidates = union_all(
+        [rows.selectExpr(key, f"{card} as card"), union_all(mentions).distinct()]
+    )
     chosen = candidates.groupBy(key).agg(
         F.min("card").alias("card"), F.max("spoken_name").alias("spoken_name")
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import lookup_optional
 from saldomart.operators.rows import first_per_key, union_all
 from saldomart.sources.landing import load_order
 
@@ -60,4 +60,5 @@ def attribute(entries: DataFrame, bridge: DataFrame) -> DataFrame:
     """Give general ledger entries their vendor, customer, project and cost center."""
     resolved = {code: F.coalesce(*origins.values()) for code, origins in CODE_ORIGINS.items()}
     parties = {f"{party}_no": F.col(f"{party}_row.{party}_no") for party in ("vendor", "customer")}
-    return lookup(entries, bridge, "document_no").withColumns(parties | resolved)
+    bridged = lookup_optional(entries, bridge, "document_no", "source_entry_no")
+    return bridged.withColumns(parties | resolved)

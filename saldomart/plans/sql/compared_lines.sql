@@ -2,7 +2,8 @@ select
     month_start, pnl_structure_id, vendor_no, max(frequency) as frequency,
     total(amount) as actual_amount, total(plan_amount) as plan_amount
 from (
-    select date_trunc('month', posting_date)::date as month_start, pnl_structure_id, vendor_no, amount
+    select date_trunc('month', posting_date)::date as month_start, pnl_structure_id, vendor_no,
+        amount
     from pnl_entries
     where vendor_no is not null and posting_date >= date '2024-01-01'
     union all by name

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import lookup, lookup_optional
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.plan_actual import compared_lines
@@ -52,13 +53,15 @@ class View:
 
 def with_labels(rows: DataFrame, books: Books, *tables: MartTable, ids: bool = False) -> DataFrame:
     """Add the names and attributes, and optionally the ids, of the members that ``rows`` name."""
+    are_entries = "source_entry_no" in rows.columns
+    join = partial(lookup_optional, row_id="source_entry_no") if are_entries else lookup
     for table in tables:
         key, shown = table.natural_key, _LABELS[table]
         if ids:
             labels = books.dimension(table).selectExpr(key, table.primary_key, *shown)
         else:
             labels = books.member_details(table).selectExpr(key, *shown)
-        rows = lookup(rows.drop(*shown), labels, key)
+        rows = join(rows.drop(*shown), labels, key)
     return rows
 
 

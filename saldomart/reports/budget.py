@@ -1,16 +1,19 @@
-"""The plan-versus-actual page and the year-end outlook."""
+"""The plan-versus-actual page, the year-end outlook and next year's draft budget."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.defaults import EXTRACT_DATE
 from saldomart.functions import calendar, money
-from saldomart.operators.rows import as_list, matching
+from saldomart.operators.rows import as_list, matching, union_all
 from saldomart.plans import plan_actual
 from saldomart.plans.books import Books, open_books
 from saldomart.plans.pnl_paths import LEVELS
 from saldomart.plans.schema import DIM_VENDOR
 from saldomart.plans.views import with_labels
+from saldomart.sources.datasets import COST_PLAN
+from saldomart.sources.landing import Landing
+from saldomart.sources.sheets import sheet_records
 
 _STATUS_COUNTS = {
     "both_lines": plan_actual.BOTH,
@@ -108,3 +111,23 @@ def plan_actual_outlook(
         variance.alias("outlook_variance"),
         "first_overrun_month",
     )
+
+
+def draft_budget_changes(
+    spark: SparkSession, source: str, year: int = EXTRACT_DATE.year + 1
+) -> DataFrame:
+    """The draft sheets' budget for ``year`` against the year before, per vendor and cost type.
+
+    ``source`` is a landing folder, since drafts are not loaded into the warehouse.
+    """
+    landing = Landing(spark, source)
+    drafts = sheet_records(landing.plan_sheets(), COST_PLAN).where(F.col("plan_year") == year)
+    current = landing.staged(COST_PLAN).where(F.col("plan_year") == year - 1)
+    values = union_all([drafts.withColumnRenamed("plan_amount", "draft_amount"), current])
+    sums = values.groupBy("vendor_no", "pnl_level_1").agg(
+        money.total("plan_amount").alias("plan_amount"),
+        money.total("draft_amount").alias("draft_amount"),
+    )
+    change = money.difference("draft_amount", "plan_amount")
+    percent = money.variance_percent(change, F.col("plan_amount"))
+    return sums.withColumns({"change_amount": change, "change_percent": percent})

@@ -118,7 +118,9 @@ def open_items_aging(spark: SparkSession, source: str, as_of: date = EXTRACT_DAT
     )
 
 
-def cash_flow_by_due_week(spark: SparkSession, source: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def cash_flow_by_due_week(
+    spark: SparkSession, source: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """Expected receipts and payments per week. Overdue and undated items are expected at once."""
     items = open_books(spark, source).subledger_entries().where("open")
     week_start = F.trunc(F.greatest("due_date", F.lit(as_of)), "week")

@@ -55,7 +55,7 @@ def pnl_subtotals(spark: SparkSession, source: str, **filters) -> DataFrame:
 
 
 def pnl_by_filter(spark: SparkSession, source: str) -> DataFrame:
-    """The monthly result of each block for every customer, vendor and project that can be chosen."""
+    """The monthly result of each block for every choice of customer, vendor or project."""
     books = open_books(spark, source)
     choices = books.with_members(selected_entries(books)).selectExpr(
         """stack(3, 'customer', customer_no, 'vendor', vendor_no, 'project', project_no)
@@ -107,7 +107,10 @@ def kpi_ebitda(
     )
     year_so_far = Window.partitionBy(F.year("month")).orderBy("month")
     to_date = months.withColumns(
-        {f"{name}_ytd": money.as_total(F.sum(name).over(year_so_far)) for name in ("revenue", "ebitda")}
+        {
+            f"{name}_ytd": money.as_total(F.sum(name).over(year_so_far))
+            for name in ("revenue", "ebitda")
+        }
     )
     return to_date.select(
         calendar.year_month("month").alias("year_month"),

@@ -49,7 +49,7 @@ def vendor_spend_abc(
 
 
 def top_customers_by_year(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
-    """Each year's ``top`` customers by net sales, with their share and their sales a year before."""
+    """Each year's largest customers by net sales, with their share and the prior year's sales."""
     books = open_books(spark, source)
     key = ["posting_year", "customer_no"]
     entries = books.party_entries("customer").where("customer_no is not null")

@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With over 2,000 partitions, block sizes are otherwise averaged, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -24,12 +28,12 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("saldomart").config(map=SETTINGS)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """``action(item)`` for a few independent items at once, so that small jobs fill idle cores.
+def side_by_side(spark: SparkSession, actions: Iterable[Callable]) -> list:
+    """Run a few independent actions at once, so that small jobs fill idle cores; list the results.
 
     All actions end before the first error is raised, so none is left writing in the background.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
+        running = [pool.submit(action) for action in inheriting]
     return [future.result() for future in running]

@@ -21,13 +21,13 @@ def conform_table(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) ->
     The columns in ``keep`` pass through untouched.
     """
     available = [(normalize_name(name), _quoted(name), kind) for name, kind in raw.dtypes]
-    merged, already_typed = [], set()
+    merged, already_typed = [], []
     for field in dataset.fields:
         feeds = {column: kind for name, column, kind in available if name in field.spellings}
         merge_type = "string"
         if field.kind is NUMBER and set(feeds.values()) == {field.data_type}:
             merge_type = field.data_type
-            already_typed.add(field.name)
+            already_typed.append(field.name)
         values = ", ".join(f"cast({column} as {merge_type})" for column in feeds or ["null"])
         merged.append(f"coalesce({values}) as `{field.name}`")
     return _clean(raw.selectExpr(*keep, *merged), dataset, keep, already_typed)
@@ -38,28 +38,30 @@ def conform_records(records: DataFrame, dataset: Dataset, keep: Sequence[str] =
 
     A record is a pair of arrays: the normalized ``names`` and the raw ``values``.
     """
-    fields = dataset.fields
-    feeds = ", ".join(
-        f"'{name}', {number}" for number, field in enumerate(fields) for name in field.spellings
-    )
+    fields = list(enumerate(dataset.fields))
+    feeds = ", ".join(f"'{name}', {number}" for number, field in fields for name in field.spellings)
     fed = f"zip_with(names, values, (name, raw) -> if(raw is null, null, map({feeds})[name]))"
-    first = f"transform(sequence(0, {len(fields) - 1}), n -> get(values, int(array_position(fed, n)) - 1))"
-    chosen = records.selectExpr(*keep, "values", f"{fed} as fed").selectExpr(*keep, f"{first} as raw")
-    merged = (f"get(raw, {number}) as `{field.name}`" for number, field in enumerate(fields))
-    return _clean(chosen.selectExpr(*keep, *merged), dataset, keep, already_typed=set())
+    # These searches stay outside the lambda: inside it, Spark would work out ``fed`` for each.
+    places = ", ".join(f"array_position(fed, {number})" for number, _ in fields)
+    chosen = f"transform(array({places}), place -> get(values, int(place) - 1))"
+    merged = (
+        records.selectExpr(*keep, "values", f"{fed} as fed")
+        # Filters on cleaned columns stop at this explode, instead of repeating all that is below.
+        .selectExpr(*keep, f"explode(array({chosen})) as chosen")
+        .selectExpr(*keep, *(f"chosen[{number}] as `{field.name}`" for number, field in fields))
+    )
+    return _clean(merged, dataset, keep, already_typed=[])
 
 
 def _clean(
-    merged: DataFrame, dataset: Dataset, keep: Sequence[str], already_typed: set[str]
+    merged: DataFrame, dataset: Dataset, keep: Sequence[str], already_typed: Sequence[str]
 ) -> DataFrame:
-    typed = merged.select(
-        *keep, *(each.name if each.name in already_typed else _typed(each) for each in dataset.fields)
-    )
+    cleaned = [_typed(field) for field in dataset.fields if field.name not in already_typed]
     layout = (
         f"{each.expression} as `{each.name}`" if isinstance(each, Derived) else f"`{each.name}`"
         for each in dataset.layout
     )
-    return typed.selectExpr(*keep, *layout)
+    return merged.select(*keep, *already_typed, *cleaned).selectExpr(*keep, *layout)
 
 
 @cache

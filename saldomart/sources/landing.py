@@ -19,6 +19,7 @@ PLAN_SHEETS = "plan_sheets"
 LOAD_ORDER = {"run_date": "date", "page_id": "bigint", "row_no": "bigint"}
 
 _FORMATS = ("parquet", "json", "csv")
+_ROWS_PER_BLOCK = 8192
 
 
 def load_order(staged: DataFrame) -> list[str]:
@@ -61,12 +62,19 @@ class Landing:
         schema = ", ".join([dataset.extract_schema, *more])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{dataset.source}.parquet")
 
-    def cleaned(self, dataset: Dataset) -> DataFrame:
-        """Every row of a dataset's full extract, in its staging columns."""
+    def cleaned(self, dataset: Dataset, spread: bool = False) -> DataFrame:
+        """Every row of a dataset's full extract, in its staging columns.
+
+        ``spread`` is for jobs that need all columns: a ledger whose files are too few to keep the
+        cores busy is then dealt out to them before it is cleaned.
+        """
         location = self.locate(dataset.source)
         is_sheet = dataset.role is Role.SHEET
         if location.endswith(".parquet"):
-            return conform_table(self.raw(dataset), dataset, keep=[] if is_sheet else ["row_no"])
+            raw = self.raw(dataset)
+            if spread and dataset.role is Role.LEDGER:
+                raw = _spread(raw)
+            return conform_table(raw, dataset, keep=[] if is_sheet else ["row_no"])
         if location.endswith(".csv") and is_sheet:
             records = sheets.sheet_records(sheets.read_sheet_files(self.spark, location), dataset)
             return records.select(*dataset.columns)
@@ -76,7 +84,11 @@ class Landing:
         raise ValueError(f"{location} is not in a format that {dataset.source} can be read from.")
 
     def staged(
-        self, dataset: Dataset, start_date: date = START_DATE, row_cap: int | None = None
+        self,
+        dataset: Dataset,
+        start_date: date = START_DATE,
+        row_cap: int | None = None,
+        spread: bool = False,
     ) -> DataFrame:
         """What a full load stages: ledgers from ``start_date`` on, all rows of anything else.
 
@@ -84,7 +96,7 @@ class Landing:
         """
         if row_cap is not None and row_cap <= 0:
             raise ValueError(f"The row cap must be positive, not {row_cap}.")
-        rows = self.cleaned(dataset)
+        rows = self.cleaned(dataset, spread)
         if dataset.role is Role.LEDGER:
             rows = rows.where(F.col("posting_date") >= start_date)
         if row_cap is not None and dataset.role is not Role.SHEET:
@@ -106,6 +118,13 @@ class Landing:
         return self.spark.read.schema(sheets.SHEET_SCHEMA).parquet(location)
 
 
+def _spread(ledger: DataFrame) -> DataFrame:
+    """Deal out blocks of neighbouring rows, which mostly share their posting month."""
+    if 2 * ledger.rdd.getNumPartitions() >= ledger.sparkSession.sparkContext.defaultParallelism:
+        return ledger
+    return ledger.repartition(F.expr(f"row_no div {_ROWS_PER_BLOCK}"))
+
+
 def _all_readable(extract: DataFrame) -> DataFrame:
     """The pages of a full extract. It has no retries, so an unreadable page fails the load."""
     message = F.format_string("Page %s of a full extract is unreadable.", "page_id")

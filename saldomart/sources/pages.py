@@ -16,7 +16,7 @@ PAGE_SCHEMA = (
     "page_id bigint, run_date date, service string, request_id bigint, page_no int, body string"
 )
 
-_LINK = "`@odata.nextLink`"
+_ENVELOPE = "page struct<value: string, `@odata.nextLink`: string>, closed boolean, flaw string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,7 +41,10 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     pages = texts.withColumns({"page_id": number.try_cast("bigint"), "body": F.col("value")})
     declared = (column.split() for column in PAGE_SCHEMA.split(", "))
     return pages.selectExpr(
-        *(f"cast({name if name in pages.columns else 'null'} as {kind}) {name}" for name, kind in declared)
+        *(
+            f"cast({name if name in pages.columns else 'null'} as {kind}) {name}"
+            for name, kind in declared
+        )
     )
 
 
@@ -50,8 +53,8 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     return _with_page(pages, F.col("body")).selectExpr(
         *pages.columns,
         "page is not null as readable",
-        f"coalesce(page.{_LINK} != '', false) as continues",
-        "coalesce(array_size(filter(page.value, item -> startswith(item, '{'))), 0) as record_count",
+        "coalesce(page.`@odata.nextLink` != '', false) as continues",
+        "zeroifnull(array_size(filter(items, item -> startswith(item, '{')))) as record_count",
     )
 
 
@@ -71,7 +74,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     about = [column for column in pages.columns if column != "body"]
     # An inner explode would make Spark infer a filter that parses every page again.
     items = _with_page(pages.dropDuplicates(["page_id"]), body).selectExpr(
-        *about, "posexplode_outer(page.value) as (place, item)"
+        *about, "posexplode_outer(items) as (place, item)"
     )
     return items.where("startswith(item, '{')").selectExpr(
         *about, "place + 1 as record_no", "from_json(item, 'map<string, string>') as record"
@@ -93,21 +96,15 @@ def service_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _with_page(pages: DataFrame, body: Column) -> DataFrame:
-    """Add the parsed body as ``page``, null if it is not exactly one JSON object.
+    """Add the parsed ``page``, null unless the body is one JSON object, and the ``items`` it lists.
 
     Spark's parser ignores what follows its first value, so the body is placed ahead of a closing
-    field that the parser reaches only if nothing trails the page. A page that fails gets a second
-    look without its ``value``: one that is no array leaves the page readable, but empty.
+    field that the parser reaches only if nothing trails the page. The page's own fields are first
+    taken as text, so that nothing but broken JSON counts as a flaw.
     """
     wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-
-    def parse(fields: str) -> Column:
-        schema = f"page struct<{fields}>, closed boolean, flaw string"
-        return F.from_json(wrapped, schema, _STRICT_JSON)
-
-    def page_of(parsed: Column) -> Column:
-        return F.when(parsed["flaw"].isNull() & parsed["closed"], parsed["page"])
-
-    valueless = page_of(parse(f"{_LINK}: string")).withField("value", F.expr("array(string(null))"))
-    parsed = pages.withColumn("parsed", parse(f"{_LINK}: string, value: array<string>"))
-    return parsed.withColumn("page", F.coalesce(page_of(F.col("parsed")), valueless))
+    return pages.withColumn("parsed", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).selectExpr(
+        "*",
+        "if(parsed.flaw is null and parsed.closed, parsed.page, null) as page",
+        "from_json(page.value, 'array<string>') as items",
+    )

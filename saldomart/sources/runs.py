@@ -39,11 +39,16 @@ def run_status(pages: DataFrame) -> DataFrame:
         F.expr("max(if(readable, page_no, null)) as highest_page"),
         F.expr("min(if(readable and not continues, page_no, null)) as closing_page"),
     )
-    whole = "page_numbers = readable_pages and highest_page <=> readable_pages and closing_page <=> readable_pages"
+    whole = """page_numbers = readable_pages
+        and highest_page <=> readable_pages
+        and closing_page <=> readable_pages"""
     services = requests.groupBy("run_date", "service").agg(
         F.count("*").alias("request_count"),
         F.count_if(~F.expr(whole)).alias("broken_requests"),
-        *(F.sum(name).alias(name) for name in ("readable_pages", "unreadable_pages", "record_count")),
+        *(
+            F.sum(name).alias(name)
+            for name in ("readable_pages", "unreadable_pages", "record_count")
+        ),
     )
     run = Window.partitionBy("run_date")
     asked = F.count_if(F.col("service").isin([dataset.source for dataset in SERVICES])).over(run)

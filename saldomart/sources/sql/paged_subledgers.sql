@@ -1,4 +1,5 @@
-select * replace (as_integer(entry_no) as entry_no, as_integer(dimension_set_id) as dimension_set_id)
+select * replace (as_integer(entry_no) as entry_no,
+    as_integer(dimension_set_id) as dimension_set_id)
 from (
     select
         row_no, service, first_field('entry_no') as entry_no,

@@ -8,7 +8,7 @@ file, so a job that stops earlier has changed nothing. No data is overwritten or
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,29 +34,36 @@ class StoredTable:
 
 @dataclass
 class Release:
-    """All tables at one moment, with the marks in which jobs note how far they have come."""
+    """All tables at one moment, with the marks in which jobs note how far they have come.
+
+    A mark that has the name of a table lapses when that table is replaced.
+    """
 
     spark: SparkSession
     root: str
     number: int
     tables: dict[str, StoredTable]
     marks: dict[str, str | int | None]
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
         if name not in self.tables:
             raise LookupError(f"No table {name} is published in {self.root}.")
         columns = self.tables[name].columns
-        paths = [
+        paths = tuple(
             f"{self.root}/{name}/{folder}"
             for folder in self.tables[name].folders
             if partitions is None or _partition_of(folder) in partitions
-        ]
+        )
         if not paths:
             return no_rows(self.spark, columns)
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*paths).drop("write")
+        # Folders never change, so they need to be listed only once.
+        if paths not in self._opened:
+            schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            self._opened[paths] = reader.parquet(*paths).drop("write")
+        return self._opened[paths]
 
     def partitions(self, name: str) -> set[int]:
         """The partitions of a partitioned table that hold rows."""
@@ -72,10 +79,12 @@ class Draft(Release):
 
     def create(self, name: str, columns: dict[str, str]) -> None:
         """Make the table an empty one with the given column types."""
+        self.marks.pop(name, None)
         self.tables[name] = StoredTable(columns, [])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
+        self.marks.pop(name, None)
         self._write(name, rows, partition_by, kept=[])
 
     def append(
@@ -92,14 +101,14 @@ class Draft(Release):
         self._write(name, rows, partition_by, kept)
 
     def publish(self) -> Release:
-        """Show all writes and marks to readers in one step."""
+        """Show all writes and marks to readers in one step. The draft is then used up."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
         content = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
         try:
             files.create_text(self.spark, _release_file(self.root, self.number), content)
         except FileExistsError as error:
             raise ConcurrentPublishError(f"Release {self.number} of {self.root} exists.") from error
-        return Release(self.spark, self.root, self.number, dict(self.tables), dict(self.marks))
+        return Release(self.spark, self.root, self.number, self.tables, self.marks, self._opened)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         folder = f"write=r{self.number}-{uuid.uuid4().hex[:12]}"

@@ -56,9 +56,10 @@ def stream_gl_fact_load(
     """Keep a general ledger fact current: cleaned, deduplicated and with all codes resolved."""
     books = Books(Landing(spark, source).staged)
     bridge = checkpoint(books.document_bridge(*SUBLEDGERS))
-    attributed = attribute(ledger_stream(spark, source, GL_ENTRIES, pace), bridge)
+    entries = ledger_stream(spark, source, GL_ENTRIES, pace)
+    attributed = attribute(entries.withColumnRenamed("entry_no", "source_entry_no"), bridge)
     arrivals = lookup(attributed, books.account_path_ids(), "gl_account_no").select(
-        F.col("entry_no").alias("source_entry_no"),
+        "source_entry_no",
         calendar.date_id("posting_date").alias("posting_date_id"),
         "pnl_structure_id",
         "gl_account_no",
@@ -114,7 +115,7 @@ def stream_budget_overruns(
         .agg(money.total("plan_amount").alias("plan_amount"))
         .where("plan_amount > 0")
     )
-    vendors = checkpoint(books.document_bridge("vendor").select("document_no", "vendor_row.vendor_no"))
+    vendors = checkpoint(books.document_vendors())
     entries = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), vendors, "document_no")
     mapped = lookup(entries, books.account_path_ids(), "gl_account_no")
     arrivals = _monthly(mapped, "pnl_structure_id", "vendor_no")
@@ -152,7 +153,9 @@ def stream_document_match(
     candidate = leading_row_candidate(vendor_rows, "vendor").alias("vendor_row")
     arrivals = union_all(
         [
-            lines.selectExpr("entry_no", "row_no", "document_no", "if(in_pnl, amount, null) amount"),
+            lines.selectExpr(
+                "entry_no", "row_no", "document_no", "if(in_pnl, amount, null) amount"
+            ),
             vendor_rows.select("document_no", candidate),
         ]
     )

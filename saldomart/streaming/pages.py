@@ -1,6 +1,7 @@
 """Streams over service pages as they land, without waiting for their run to be complete."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +50,11 @@ def stream_page_ingest(
         unseen = SEEN_PAGES.merge(draft, landed.drop("body"), ["page_id"])
         pages = lookup(landed, unseen.select("page_id"), "page_id", "left_semi")
 
-        def append(dataset: Dataset | None) -> None:
-            if dataset is None:
-                draft.append(UNREADABLE_PAGES, unreadable_pages(pages))
-            else:
-                draft.append(landed_table(dataset), service_records(pages, dataset))
+        def append(dataset: Dataset) -> None:
+            draft.append(landed_table(dataset), service_records(pages, dataset))
 
-        side_by_side(spark, append, [*SERVICES, None])
+        set_aside = partial(draft.append, UNREADABLE_PAGES, unreadable_pages(pages))
+        side_by_side(spark, [set_aside, *(partial(append, dataset) for dataset in SERVICES)])
 
     release = run_stream(Warehouse(spark, target), "page_ingest", arrivals, absorb, pace)
     return _landed_totals(release)

@@ -32,7 +32,9 @@ class KeyedTable:
     name: str
     key: str
 
-    def merge(self, draft: Draft, arrivals: DataFrame, best_first: Sequence[Column | str]) -> DataFrame:
+    def merge(
+        self, draft: Draft, arrivals: DataFrame, best_first: Sequence[Column | str]
+    ) -> DataFrame:
         """Keep the best version of each key, and return what changed.
 
         The result has the rows that came in with ``sign`` 1 and those they displaced with -1. New
@@ -47,7 +49,9 @@ class KeyedTable:
 
         nearby = draft.read(self.name, _buckets(offered))
         holders = lookup(nearby, offered.select(self.key), self.key, "left_semi")
-        rivals = offered.withColumn("sign", F.lit(1)).unionByName(holders.withColumn("sign", F.lit(-1)))
+        rivals = offered.withColumn("sign", F.lit(1)).unionByName(
+            holders.withColumn("sign", F.lit(-1))
+        )
         # Two rows per key at most; in a tie the stored one stays.
         place = F.row_number().over(Window.partitionBy(self.key).orderBy(*best_first, "sign"))
         decided = rivals.withColumn("wins", place == 1)
@@ -55,7 +59,9 @@ class KeyedTable:
 
         displaced = changes.where("sign = -1")
         reopened = _buckets(displaced)
-        kept = lookup(draft.read(self.name, reopened), displaced.select(self.key), self.key, "left_anti")
+        kept = lookup(
+            draft.read(self.name, reopened), displaced.select(self.key), self.key, "left_anti"
+        )
         added = changes.where("sign = 1").drop("sign")
         draft.append(self.name, _in_few_files(kept.unionByName(added)), BUCKET, replacing=reopened)
         return changes
@@ -94,7 +100,7 @@ class TotalsTable:
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows, lest every task write to every partition; large ones are split."""
+    """Gather each partition's rows, splitting large ones, so that tasks write to few of them."""
     return rows.hint("rebalance", BUCKET)
 
 

@@ -16,7 +16,9 @@ _NAMES = ["Alpha AG", "alpha  ag", "Beta", "Ärger KG", "商会", "😀 Ltd", "
 _FLAGS = ["true", "TRUE", "Ja", "y", "1", "false", "Nein", "1.0"]
 _AMOUNTS = ["0", "-0.004", "1.005", "-1.005", "+3", ".5", "7.", "1250e-2", "25000", "-50000.00"]
 _BAD_AMOUNTS = ["12,50", "12.50 EUR", "NaN", "inf", "1e16", "١٢", "1 000"]
-_DATES = ["20250131", "2025-02", "01.02.2026", "31.12.2025", "3/15/2024", "2026-01-31T23:30:00+02:00"]
+_DATES = [
+    "20250131", "2025-02", "01.02.2026", "31.12.2025", "3/15/2024", "2026-01-31T23:30:00+02:00"
+]
 _BAD_DATES = ["2023-12-31", "0001-01-01", "9999-12-31", "2025-02-30", "45000", "tbd", "2025-1-5"]
 
 _POOLS = {
@@ -32,7 +34,9 @@ _POOLS = {
     "phone_no": ["+1 234-567", "1234567", "12345", "999 888 7", "9998887", "555000111"],
     "post_code currency_code region_code source_code reason_code": ["A", "B"],
     "code": _CENTERS,
-    "totaling": [None, None, "1100..1199", "1199 | 2199", "9000|1110", "2199..1100", "..|1..2..3|Z..b"],
+    "totaling": [
+        None, None, "1100..1199", "1199 | 2199", "9000|1110", "2199..1100", "..|1..2..3|Z..b"
+    ],
     "sorting_order": ["30", "30.9", "-2.9", "last", "3e9"],
     "level_00": ["EBITDA", "Below EBITDA"],
     "level_0": ["A. Revenue", "B. Project costs", "C. Personnel costs", "D. Operating costs"],
@@ -66,9 +70,12 @@ def write_odd_company(folder: Path, seed: int = 1) -> str:
         name: [_row(dice, name, _EXTRACT_DAY) for _ in range(size)] for name, size in _SIZES.items()
     }
     tables["vendor_ledger"] += [
-        {**row, "entry_no": 1000 + number} for number, row in enumerate(tables["vendor_ledger"][:30])
+        {**row, "entry_no": 1000 + number}
+        for number, row in enumerate(tables["vendor_ledger"][:30])
     ]
-    tables["pnl_layout"].append({"sachkonto": "60000", "level_00": "A first", "level_3": "Own line"})
+    tables["pnl_layout"].append(
+        {"sachkonto": "60000", "level_00": "A first", "level_3": "Own line"}
+    )
     tables["cost_plan"] += [
         {"level_3": "Own line", "kreditor": vendor, "datum": f"2026-0{month}", "betrag": "2"}
         for vendor in ("V1", "V2", "V3", "V4", "V5")
@@ -80,7 +87,9 @@ def write_odd_company(folder: Path, seed: int = 1) -> str:
 
 
 def _row(dice: random.Random, table: str, today: date) -> dict:
-    return {name: _value(dice, table, name, today) for name in SCHEMAS[table].names if name != "row_no"}
+    return {
+        name: _value(dice, table, name, today) for name in SCHEMAS[table].names if name != "row_no"
+    }
 
 
 def _value(dice: random.Random, table: str, column: str, today: date):

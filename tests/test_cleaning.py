@@ -20,7 +20,9 @@ def assert_cleans(spark, function, cases):
 
 def test_text_loses_only_outer_white_space(spark):
     long = "x" + " " * 50_000 + "y"
-    cases = {" a  B\t\n": "a  B", cleaning.WHITE_SPACE: None, "": None, None: None, f"{long} ": long}
+    cases = {
+        " a  B\t\n": "a  B", cleaning.WHITE_SPACE: None, "": None, None: None, f"{long} ": long
+    }
     assert_cleans(spark, cleaning.clean_text, cases | {"\xa0😀\N{IDEOGRAPHIC SPACE}": "😀"})
 
 
@@ -49,7 +51,9 @@ def test_amounts(spark, configure, ansi):
         "1e-999999999": "0",
         "0e50": "0",
     }
-    unreadable = ["12,50", "1 000", "1_000", "0x1F", "12.50 EUR", "NaN", "inf", "1d", "١٢", ".", "e3"]
+    unreadable = [
+        "12,50", "1 000", "1_000", "0x1F", "12.50 EUR", "NaN", "inf", "1d", "١٢", ".", "e3"
+    ]
     unreadable += ["", None, "1e16", "9999999999999999.995", "1e999999999999"]
     cases = {raw: Decimal(value) for raw, value in readable.items()} | dict.fromkeys(unreadable)
     assert_cleans(spark, cleaning.clean_amount, cases)
@@ -57,7 +61,9 @@ def test_amounts(spark, configure, ansi):
 
 def test_integers_are_cut_toward_zero(spark):
     cases = {"2026.0": 2026, "12.9": 12, "-12.9": -12, "1e2": 100, "last": None, "1e19": None}
-    assert_cleans(spark, cleaning.clean_integer, cases | {str(2**63 - 1): 2**63 - 1, str(2**63): None})
+    assert_cleans(
+        spark, cleaning.clean_integer, cases | {str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    )
     assert_cleans(spark, lambda raw: cleaning.clean_integer(raw, "int"), {"3e9": None, "7": 7})
 
 
@@ -77,7 +83,9 @@ def test_dates(spark, configure, zone):
         "2/29/2024": "2024-02-29",
     }
     unreadable = ["0001-01-01", "9999-12-31", "2026-13-01", "2025-02-29", "2026-1-5", "13.13.2026"]
-    unreadable += ["0.5.2026", "1.2.26", "2026", "2026-02 x", "2026-01-31x", "45000", "tbd", "", None]
+    unreadable += [
+        "0.5.2026", "1.2.26", "2026", "2026-02 x", "2026-01-31x", "45000", "tbd", "", None
+    ]
     cases = {raw: date.fromisoformat(day) for raw, day in readable.items()}
     assert_cleans(spark, cleaning.clean_date, cases | dict.fromkeys(unreadable))
 
@@ -94,7 +102,9 @@ def test_flags_and_options(spark):
     cases = dict.fromkeys(["true", " TRUE ", "1", "Yes", "Ja", "y"], True)
     cases |= dict.fromkeys(["false", "1.0", "Nein", "on"], False) | dict.fromkeys([" ", None])
     assert_cleans(spark, cleaning.clean_flag, cases)
-    assert_cleans(spark, cleaning.clean_option, {"All": True, "False": True, " ": False, None: False})
+    assert_cleans(
+        spark, cleaning.clean_option, {"All": True, "False": True, " ": False, None: False}
+    )
 
 
 def test_names_are_normalized_alike_as_columns_and_as_data(spark):
@@ -125,7 +135,9 @@ def test_variance_percent_is_exact(spark):
         variance, plan = (F.split(raw, " ")[side].cast(money.TOTAL_TYPE) for side in (0, 1))
         return money.variance_percent(variance, plan)
 
-    assert_cleans(spark, percent, {raw: Decimal(value) for raw, value in cases.items()} | {"5 0": None})
+    assert_cleans(
+        spark, percent, {raw: Decimal(value) for raw, value in cases.items()} | {"5 0": None}
+    )
 
 
 def test_any_table_is_fitted_by_its_column_names(spark):

@@ -21,7 +21,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 @pytest.mark.parametrize(
     ("job", "texts", "expected"),
     [
-        ("pnl_matrix", ["year=2026", "vendor=007", "vendor=8"], {"year": 2026, "vendor": ["007", "8"]}),
+        (
+            "pnl_matrix",
+            ["year=2026", "vendor=007", "vendor=8"],
+            {"year": 2026, "vendor": ["007", "8"]},
+        ),
         ("open_items_aging", ["as_of=2026-01-31"], {"as_of": date(2026, 1, 31)}),
         ("audit_sample", ["interval=0.10"], {"interval": Decimal("0.10")}),
         ("check_incremental_vs_full", ["windows=7"], {"windows": [7]}),

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from saldomart.jobs import load, mart, refresh, vendors
+from saldomart.jobs import load, mart, refresh, staging, vendors
 from saldomart.jobs.load import LoadSettings, Mode, run_load
 from saldomart.operators import member_ids
-from saldomart.plans import facts, schema
+from saldomart.plans import constraints, facts, schema
 from saldomart.sources.datasets import GL_ENTRIES
+from saldomart.sources.landing import Landing
 from saldomart.storage.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.landing import run_pages, write_landing
@@ -23,7 +24,9 @@ def loaded(odd_warehouse, tmp_path):
 
 def test_a_full_load_replaces_whatever_was_there(spark, company, loaded):
     assert_matches_sql(load.etl_full_refresh(spark, company, loaded), "etl_full_refresh", company)
-    assert_matches_sql(spark.sql("select * from v_plan_actual_vendor"), "v_plan_actual_vendor", company)
+    assert_matches_sql(
+        spark.sql("select * from v_plan_actual_vendor"), "v_plan_actual_vendor", company
+    )
     assert spark.table("v_customer_ledger_entries").where("loaded_at is null").isEmpty()
 
 
@@ -49,7 +52,9 @@ def test_keys_resolve_even_when_hashes_collide(spark, odd_company, loaded, monke
     entries = release.read(schema.FACT_GL.name).collect()
     for table in schema.MEMBER_DIMENSIONS:
         ids = dict(release.read(table.name).select(table.natural_key, table.primary_key).collect())
-        assert all(entry[table.primary_key] == ids.get(entry[table.natural_key]) for entry in entries)
+        assert all(
+            entry[table.primary_key] == ids.get(entry[table.natural_key]) for entry in entries
+        )
 
     alone = mart.fact_vendor_ledger_entries(spark, odd_company)
     assert_same_rows(alone, schema.FACT_VENDOR.project(release.read(schema.FACT_VENDOR.name)))
@@ -62,13 +67,15 @@ def test_a_mart_that_breaks_its_keys_is_not_published(spark, loaded, monkeypatch
         rows = sound(books, fact, displaced)
         if fact is not schema.FACT_PLAN:
             return rows
-        bad = spark.sql("values (-1L, -5L), (-1L, null), (null, null) as bad(plan_cost_id, vendor_id)")
+        bad = spark.sql(
+            "values (-1L, -5L), (-1L, null), (null, null) as bad(plan_cost_id, vendor_id)"
+        )
         return rows.unionByName(bad, allowMissingColumns=True)
 
     monkeypatch.setattr(facts, "plan_fact", faulty)
     warehouse = Warehouse(spark, loaded)
     before = warehouse.current()
-    with pytest.raises(mart.KeyViolationError) as failure:
+    with pytest.raises(constraints.KeyViolationError) as failure:
         mart.build_mart(warehouse)
     assert set(str(failure.value).split("; ")) == {
         "fact_plan_costs.plan_cost_id unique: 1 rows",
@@ -115,7 +122,9 @@ def test_bad_settings_are_rejected(wrong):
 
 
 def test_nothing_is_written_if_a_load_cannot_start(spark, odd_company, tmp_path):
-    partial = shutil.copytree(odd_company, tmp_path / "in", ignore=shutil.ignore_patterns("cost_p*"))
+    partial = shutil.copytree(
+        odd_company, tmp_path / "in", ignore=shutil.ignore_patterns("cost_p*")
+    )
     target = tmp_path / "out"
     with pytest.raises(FileNotFoundError, match="cost_plan"):
         run_load(spark, LoadSettings(str(partial), str(target), setup=True))
@@ -130,11 +139,17 @@ def test_the_window_replaces_only_what_it_covers(spark, tmp_path):
 
     extract = entries(old="2025-01-01", before="2026-06-20", on="2026-06-21", ahead="2026-09-01")
     pages = [
-        *run_pages(date(2026, 7, 5), gl_entries=entries(new="2026-06-22", gone="2026-07-01", undated="")),
-        *run_pages(date(2026, 7, 6), skip="vendor_master", gl_entries=entries(refused="2026-06-01")),
+        *run_pages(
+            date(2026, 7, 5), gl_entries=entries(new="2026-06-22", gone="2026-07-01", undated="")
+        ),
+        *run_pages(
+            date(2026, 7, 6), skip="vendor_master", gl_entries=entries(refused="2026-06-01")
+        ),
         *run_pages(date(2026, 7, 10), gl_entries=entries(backdated="2025-01-02")),
     ]
-    landing, target = write_landing(tmp_path, gl_entries=extract, service_pages=pages), tmp_path / "out"
+    landing, target = write_landing(
+        tmp_path, gl_entries=extract, service_pages=pages
+    ), tmp_path / "out"
     expected = [("old",), ("before",), ("new",), ("undated",), ("backdated",)]
     for _ in range(2):
         stored = refresh.refresh_gl_window(spark, landing, str(target))
@@ -146,11 +161,21 @@ def test_the_window_replaces_only_what_it_covers(spark, tmp_path):
     assert set(untouched) < set(stored.inputFiles())
 
 
+def test_runs_older_than_the_extract_are_not_applied(spark, tmp_path):
+    extract = [{"posting_date": "2026-07-20"}]
+    landing = write_landing(tmp_path, gl_entries=extract, service_pages=run_pages(date(2026, 7, 5)))
+    warehouse, day = Warehouse(spark), date(2026, 7, 31)
+    staging.load_staging(Landing(spark, landing), warehouse, [GL_ENTRIES], extract_date=day)
+    assert refresh.refresh_gl_window(spark, landing, warehouse.root).count() == 1
+
+
 def test_upserts_keep_ids_and_can_be_repeated(spark, tmp_path):
     master = [{"no_": "V1", "name": "Old", "post_code": "1"}, {"no_": "V2", "name": "Absent"}]
     cards = [{"No": "V1", "Name": "New", "Post Code": " "}, {"No": "V0", "Name": "Added"}]
     day = date(2026, 7, 5)
-    landing = write_landing(tmp_path, vendor_master=master, service_pages=run_pages(day, vendor_master=cards))
+    landing = write_landing(
+        tmp_path, vendor_master=master, service_pages=run_pages(day, vendor_master=cards)
+    )
     target = str(tmp_path / "out")
     ids = dict(mart.dim_vendor(spark, landing, target).select("vendor_no", "vendor_id").collect())
 

@@ -35,14 +35,18 @@ def test_suggestions_come_from_earlier_entries_only(spark, tmp_path):
     long_text = "unknown " * 2000 + "FLIGHT"
     asked = [("2026-01-01", "40", long_text)] * 9 + [("2026-01-01", "99", None)]
     skipped = [("2026-01-01", "21000", "flight"), ("2026-01-01", None, "flight")]
-    landing = landing_with(tmp_path, "posting_date g_l_account_no description", past + asked + skipped)
+    landing = landing_with(
+        tmp_path, "posting_date g_l_account_no description", past + asked + skipped
+    )
     suggested = suggest_pnl_line(spark, landing).select("actual_level_1", "suggested_level_1")
     assert_same_rows(suggested, [("IT", "Travel")] * 9 + [(None, "IT")])
 
 
 def test_no_suggestion_without_anything_to_learn_from(spark, tmp_path):
     columns = "posting_date g_l_account_no global_dimension_1_code"
-    landing = landing_with(tmp_path, columns, [("2025-01-01", "40", None), ("2026-01-01", "40", "A")])
+    landing = landing_with(
+        tmp_path, columns, [("2025-01-01", "40", None), ("2026-01-01", "40", "A")]
+    )
     assert_same_rows(suggest_cost_center(spark, landing), [(2, "A", None)])
 
 
@@ -59,7 +63,9 @@ def test_risk_scores_ignore_the_outcome_of_scored_invoices(spark, tmp_path):
     customers = ("late", "prompt", "new", None)
     asked = [("2025-07-01", customer, "true") for customer in customers]
     rows = [(*row, "Invoice") for row in past + asked + [("2025-07-01", "late", None)]]
-    landing = landing_with(tmp_path, "posting_date customer_no open document_type", rows, "customer_ledger")
+    landing = landing_with(
+        tmp_path, "posting_date customer_no open document_type", rows, "customer_ledger"
+    )
     scores = predict_unpaid_invoices(spark, landing).select("customer_no", "risk_score")
     assert_same_rows(scores, zip(customers, ((4 + 4) / (4 + 8), (0 + 4) / (4 + 8), 0.5, 0.5)))
 
@@ -80,8 +86,12 @@ def test_forecast_follows_trend_and_season_but_no_one_off_or_later_entry(spark,
     rows = [(day(month), "40", f"{cost(month):.2f}") for month in range(24) for _ in range(40)]
     rows += [(day(12), "40", "9000000"), (day(24), "40", "5000000"), (day(23), "50", None)]
     landing = landing_with(tmp_path, "posting_date g_l_account_no amount", rows)
-    forecasts = [row.forecast_amount for row in sorted(forecast_pnl_months(spark, landing).collect())]
-    assert forecasts == pytest.approx([-40 * cost(month) for month in (24, 25, 26)] + [0] * 3, rel=0.06)
+    forecasts = [
+        row.forecast_amount for row in sorted(forecast_pnl_months(spark, landing).collect())
+    ]
+    assert forecasts == pytest.approx(
+        [-40 * cost(month) for month in (24, 25, 26)] + [0] * 3, rel=0.06
+    )
 
 
 def test_unusual_entries_rank_first(spark, tmp_path):

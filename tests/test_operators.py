@@ -34,7 +34,9 @@ def skewed(spark):
 def test_positions_and_running_sums_equal_a_plain_window(many_tasks, skewed, group_by):
     order = [F.desc_nulls_last("amount"), "id"]
     window = Window.partitionBy(*group_by).orderBy(*order)
-    expected = skewed.select("*", F.row_number().over(window), F.zeroifnull(F.sum("amount").over(window)))
+    expected = skewed.select(
+        "*", F.row_number().over(window), F.zeroifnull(F.sum("amount").over(window))
+    )
     assert_same_rows(with_position(skewed, "place", order, group_by, {"sum": "amount"}), expected)
 
 
@@ -88,7 +90,9 @@ def test_components_of_a_shuffled_path_and_random_links(spark):
     for one, other in links:
         joined = groups[one] | groups[other]
         groups.update(dict.fromkeys(joined, joined))
-    found = graphs.connected_components(constant_rows(spark, ["one", "other"], [*links, (777, 777)]))
+    found = graphs.connected_components(
+        constant_rows(spark, ["one", "other"], [*links, (777, 777)])
+    )
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 

@@ -44,9 +44,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    lines = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) document", "xxhash64(id) x")
+    lines = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) document", "xxhash64(id) x"
+    )
     documents = lines.groupBy("document").agg(F.min("x").alias("first"))
-    result = lookup(lines, documents, "document").groupBy("document").agg(F.max("x"), F.max("first"))
+    result = lookup(lines, documents, "document").groupBy("document").agg(
+        F.max("x"), F.max("first")
+    )
     assert len(result.collect()) == 60_001
     assert "skew=true" in plan_of(result)
 

@@ -126,7 +126,9 @@ def test_audit_sample_with_its_own_interval(spark, firm):
 def test_distinct_estimates_are_close(spark, request, data):
     landing = request.getfixturevalue(data)
     truth = {row[:3]: row[3:] for row in expected_rows("approx_distinct_activity", landing)[1]}
-    estimates = {tuple(row[:3]): row[3:] for row in approx_distinct_activity(spark, landing).collect()}
+    estimates = {
+        tuple(row[:3]): row[3:] for row in approx_distinct_activity(spark, landing).collect()
+    }
     assert estimates.keys() == truth.keys()
     for group, counts in truth.items():
         for count, estimate in zip(counts, estimates[group], strict=True):
@@ -146,3 +148,24 @@ def test_quantile_estimates_are_invoice_sizes_of_the_right_rank(spark, request,
             assert size in sizes
             assert bisect_left(sizes, size) <= (rank + 0.005) * len(sizes)
             assert bisect_right(sizes, size) >= (rank - 0.005) * len(sizes)
+
+
+def test_draft_budget_against_the_current_plan(spark, tmp_path):
+    sheets = [
+        "Level 1,Kreditor,Datum,Betrag\nIT,V1,2027-01,60\nIT,V1,2028-01,9\n,,2027-05,5\n",
+        "amount,plan_date,vendor_no,pnl_level_1\n50,1/2/2027,V1,IT\nn/a,2027-01,V1,IT\n",
+    ]
+    plan = [("V1", "2026-03", "100"), ("V1", "2025-03", "7"), ("V2", "2026-12", "30")]
+    landing = write_landing(
+        tmp_path,
+        plan_sheets=[{"file_id": n, "content": text} for n, text in enumerate(sheets)],
+        cost_plan=[dict(zip(("kreditor", "datum", "betrag"), row), level_1="IT") for row in plan],
+    )
+    assert_same_rows(
+        budget.draft_budget_changes(spark, landing),
+        [
+            ("V1", "IT", 100, 110, 10, 10),
+            ("V2", "IT", 30, 0, -30, -100),
+            (None, None, 0, 5, 5, None),
+        ],
+    )

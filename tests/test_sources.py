@@ -26,17 +26,28 @@ DAY = date(2026, 7, 5)
 
 def pages_of(service, *bodies):
     return [
-        {"page_id": n, "run_date": DAY, "service": service, "request_id": n, "page_no": 1, "body": text}
+        {
+            "page_id": n,
+            "run_date": DAY,
+            "service": service,
+            "request_id": n,
+            "page_no": 1,
+            "body": text,
+        }
         for n, text in enumerate(bodies, 1)
     ]
 
 
 def test_only_one_whole_json_object_is_readable(spark, tmp_path):
     whole = '{"value": [{"Amount": -346.5e+1, "Open": true, "No": null, "Name": "a\\"\\u00e9"}]}'
-    readable = [whole, f" {whole}\n", "{}", '{"value": null}', '{"value": 3}', '{"value": {"a": 1}}']
+    readable = [
+        whole, f" {whole}\n", "{}", '{"value": null}', '{"value": 3}', '{"value": {"a": 1}}'
+    ]
     unreadable = [whole[:cut] for cut in range(len(whole))]
     unreadable += [None, "null", "7", "<html>", f"[{whole}]", f"{whole} x", whole * 2, whole + "}"]
-    unreadable += ["{'value': []}", '{"value": [{"a": NaN}]}', '{"value": [{"a": 01}]}', '{"a": 1,}']
+    unreadable += [
+        "{'value': []}", '{"value": [{"a": NaN}]}', '{"value": [{"a": 01}]}', '{"a": 1,}'
+    ]
     pages = pages_of("gl_entries", *readable, *unreadable)
     landing, target = write_landing(tmp_path, service_pages=pages + pages), str(tmp_path / "out")
 
@@ -45,13 +56,17 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
     records = read_gl_pages(spark, landing, target).select("page_id", "amount")
     assert_same_rows(records, [(1, -3465), (2, -3465)])
     aside = Warehouse(spark, target).current().read("unreadable_gl_entries_pages")
-    assert_same_rows(aside.select("page_id"), [(page["page_id"],) for page in pages[len(readable) :]])
+    assert_same_rows(
+        aside.select("page_id"), [(page["page_id"],) for page in pages[len(readable) :]]
+    )
 
 
 def test_bare_numbers_keep_their_digits(spark, tmp_path):
     record = """{"Entry No": 9007199254740993.0, "amount" : 1234567890123456.78,
         "Document_No": 1.50, "Description": "\\": 2.50, \\\\", "Reversed": 1.0, "Job_No": true}"""
-    landing = write_landing(tmp_path, service_pages=pages_of("gl_entries", f'{{"value": [{record}]}}'))
+    landing = write_landing(
+        tmp_path, service_pages=pages_of("gl_entries", f'{{"value": [{record}]}}')
+    )
     row = read_gl_pages(spark, landing).first()
     assert (row.entry_no, row.amount) == (9007199254740993, Decimal("1234567890123456.78"))
     assert (row.document_no, row.description) == ("1.50", '": 2.50, \\')
@@ -101,7 +116,14 @@ def test_whole_requests(spark, tmp_path):
     }
     rows = [(name, *page) for name, pages in requests.items() for page in pages]
     pages = [
-        {"page_id": n, "run_date": DAY, "service": name, "request_id": 1, "page_no": no, "body": text}
+        {
+            "page_id": n,
+            "run_date": DAY,
+            "service": name,
+            "request_id": 1,
+            "page_no": no,
+            "body": text,
+        }
         for n, (name, no, text) in enumerate(rows)
     ]
     status = check_extract_runs(spark, write_landing(tmp_path, service_pages=pages))
@@ -111,7 +133,9 @@ def test_whole_requests(spark, tmp_path):
 
 def test_a_run_needs_all_services(spark, tmp_path):
     later = date(2026, 7, 6)
-    landing = write_landing(tmp_path, service_pages=run_pages(DAY) + run_pages(later, "cost_centers"))
+    landing = write_landing(
+        tmp_path, service_pages=run_pages(DAY) + run_pages(later, "cost_centers")
+    )
     runs = judge_runs(Landing(spark, landing).service_pages())
     assert (runs.complete, runs.refused) == ([DAY], [later])
 
@@ -167,12 +191,15 @@ def test_sources_as_plain_files(spark, tmp_path):
     for number, name in ((2, "earlier"), (10, "later")):
         page = tmp_path / "vendor_master.json" / f"page-{number}.json"
         page.write_text(json.dumps({"value": [{"No": "V1", "Name": name}]}, indent=2))
-    run = tmp_path / "service_pages.json/run_date=2026-07-05/service=gl_entries/request_id=4/page_no=1"
+    request = "run_date=2026-07-05/service=gl_entries/request_id=4"
+    run = tmp_path / "service_pages.json" / request / "page_no=1"
     run.mkdir(parents=True)
     (run / "17.json").write_text("{}")
 
     landing = Landing(spark, str(tmp_path))
-    assert_same_rows(landing.staged(PNL_LAYOUT).select("gl_account_no", "pnl_level_1"), [("4000", "IT")])
+    assert_same_rows(
+        landing.staged(PNL_LAYOUT).select("gl_account_no", "pnl_level_1"), [("4000", "IT")]
+    )
     assert_same_rows(landing.staged(VENDORS, row_cap=1).select("vendor_name"), [("earlier",)])
     assert_same_rows(landing.service_pages(), [(17, DAY, "gl_entries", 4, 1, "{}")])
     with pytest.raises(FileNotFoundError, match="gl_entries"):

@@ -61,12 +61,14 @@ def test_compaction_keeps_rows_and_frees_the_old_folders(spark, warehouse):
     for start in (0, 5):
         draft = warehouse.draft()
         draft.append("numbers", numbers(spark, start, start + 5), "tens")
+        draft.marks["numbers"] = start
         draft.publish()
     old = {str(folder) for folder in Path(warehouse.root, "numbers").iterdir()}
 
     compacted = upkeep.compact(warehouse, ["numbers"]).read("numbers")
     assert_same_rows(compacted, numbers(spark, 0, 10))
     assert len(compacted.inputFiles()) == 1
+    assert warehouse.current().marks == {"numbers": 5}
 
     warehouse.draft().replace("numbers", numbers(spark, 0, 1))
     assert set(upkeep.unused_folders(warehouse, keep_releases=1)) == old

@@ -102,7 +102,9 @@ def test_a_stream_without_its_checkpoint_counts_nothing_twice(spark, costs, tmp_
 
 def test_alerts_are_added_updated_and_withdrawn(spark, costs):
     def overruns():
-        return [row.overrun_amount for row in costs.run(spark, ledger.stream_budget_overruns).collect()]
+        return [
+            row.overrun_amount for row in costs.run(spark, ledger.stream_budget_overruns).collect()
+        ]
 
     costs.land("gl_entries", [cost(5, 1, "120")])
     assert overruns() == [20]
@@ -123,7 +125,9 @@ def test_new_entries_are_appended_without_rewriting(spark, costs):
 
 
 def test_an_older_version_of_an_item_changes_nothing(spark, tmp_path):
-    item = {"entry_no": 1, "vendor_no": "V1", "posting_date": "2026-06-01", "due_date": "2026-07-01"}
+    item = {
+        "entry_no": 1, "vendor_no": "V1", "posting_date": "2026-06-01", "due_date": "2026-07-01"
+    }
 
     def version(day, remaining):
         entry = {**item, "open": "true", "remaining_amt_lcy": remaining}
