@@ -10,7 +10,7 @@ from saldomart.operators.rows import constant_rows, stack, union_all
 from saldomart.plans.books import open_books
 from saldomart.sources.datasets import AMOUNT, DATASETS, DATE, SERVICES
 from saldomart.sources.landing import Landing
-from saldomart.sources.pages import page_records
+from saldomart.sources.pages import distinct_pages, page_records
 from saldomart.sources.runs import run_status
 
 _JUDGED_KINDS = {DATE: "date", AMOUNT: "amount"}
@@ -27,7 +27,7 @@ def source_field_audit(spark: SparkSession, source: str) -> DataFrame:
     pages = Landing(spark, source).service_pages().where(F.col("service").isin(services))
     filled = F.map_keys(F.map_filter("record", lambda _, value: strip(value) != ""))
     fields = (
-        page_records(pages)
+        page_records(distinct_pages(pages))
         .withColumn("filled", filled)
         .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("record"))))
     )

@@ -15,9 +15,8 @@ from saldomart.plans.entries import first_deliveries
 from saldomart.plans.pnl_paths import HAS_PATH
 from saldomart.sources.conform import conform_table
 from saldomart.sources.datasets import GL_ENTRIES, SUBLEDGERS
-from saldomart.sources.landing import LOAD_ORDER, Landing, as_staged
-from saldomart.sources.pages import service_records
-from saldomart.sources.runs import judge_runs
+from saldomart.sources.landing import LOAD_ORDER, Landing
+from saldomart.sources.runs import judge_runs, run_rows
 
 
 def check_incremental_vs_full(
@@ -61,12 +60,12 @@ def refresh_change_audit(
     Compared are the posting date, the amount in local currency and the open flag.
     """
     landing = Landing(spark, source)
-    run_dates = judge_runs(landing.service_pages()).complete
-    pages = landing.service_pages().where(F.col("run_date").isin(run_dates))
+    pages = landing.service_pages()
+    run_dates = judge_runs(pages).complete
 
     ledgers = []
     for name, ledger in {"gl": GL_ENTRIES, **SUBLEDGERS}.items():
-        loaded = union_all([landing.staged(ledger), as_staged(service_records(pages, ledger))])
+        loaded = union_all([landing.staged(ledger), run_rows(pages, ledger, run_dates)])
         is_open = "open" if "open" in ledger.columns else "boolean(null)"
         state = f"struct(posting_date, {ledger.measure} as amount, {is_open} as open) as state"
         version = f"struct({', '.join(LOAD_ORDER)}, {state}) as version"

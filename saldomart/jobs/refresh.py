@@ -5,7 +5,7 @@ full and the ledgers from the start of its window on, so entries that were delet
 the ERP disappear. That is safe only for a complete run: any other is refused.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -18,9 +18,9 @@ from saldomart.operators.rows import union_all
 from saldomart.plans.dimensions import NAME_COLUMNS
 from saldomart.session import side_by_side
 from saldomart.sources.datasets import GL_ENTRIES, MASTERS, SERVICES, SUBLEDGERS, Dataset, Role
-from saldomart.sources.landing import Landing, as_staged
-from saldomart.sources.pages import service_records
-from saldomart.sources.runs import Runs, judge_runs
+from saldomart.sources.landing import Landing
+from saldomart.sources.runs import Runs, judge_runs, pages_between, run_rows
+from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 
@@ -37,13 +37,6 @@ def last_run(release: Release, table: str) -> date:
     return date.fromisoformat(mark) if mark else date.min
 
 
-def pages_between(pages: DataFrame, after: date, through: date | None) -> DataFrame:
-    """The pages of the runs after one day, up to and including another."""
-    if after > date.min:
-        pages = pages.where(F.col("run_date") > after)
-    return pages if through is None else pages.where(F.col("run_date") <= through)
-
-
 def replace_window(draft: Draft, ledger: Dataset, start: date, incoming: DataFrame) -> None:
     """Drop a stored ledger's rows posted from ``start`` on, and add the cleaned ``incoming`` rows.
 
@@ -58,26 +51,21 @@ def replace_window(draft: Draft, ledger: Dataset, start: date, incoming: DataFra
 
 
 def apply_run(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    run_date: date,
-    chosen: Sequence[Dataset],
-    window_days: int,
+    warehouse: Warehouse, incoming: Mapping[Dataset, DataFrame], run_date: date, window_days: int
 ) -> Release:
-    """Load one complete run into the chosen tables, which are published together."""
+    """Load one complete run's share of the cleaned ``incoming`` rows, and publish it as a whole."""
     draft = warehouse.draft()
     start = window_start(run_date, window_days)
-    own_pages = pages.where(F.col("run_date") == run_date)
 
     def load(dataset: Dataset) -> None:
-        incoming = as_staged(service_records(own_pages, dataset))
+        rows = incoming[dataset].where(F.col("run_date") == run_date)
         if dataset.role is Role.LEDGER:
-            replace_window(draft, dataset, start, incoming)
+            replace_window(draft, dataset, start, rows)
         else:
-            staging.replace_table(draft, dataset, incoming)
+            staging.replace_table(draft, dataset, rows)
         draft.marks[dataset.table] = run_date.isoformat()
 
-    behind = [dataset for dataset in chosen if last_run(draft, dataset.table) < run_date]
+    behind = [dataset for dataset in incoming if last_run(draft, dataset.table) < run_date]
     side_by_side(warehouse.spark, (partial(load, dataset) for dataset in behind))
     return draft.publish()
 
@@ -97,10 +85,21 @@ def catch_up(
     release = warehouse.current()
     applied = min(last_run(release, dataset.table) for dataset in chosen)
     runs = judge_runs(pages_between(pages, applied, today))
-    ledgers = [dataset for dataset in chosen if dataset.role is Role.LEDGER]
-    for run_date in runs.complete:
-        if due := chosen if run_date == runs.complete[-1] else ledgers:
-            apply_run(warehouse, pages, run_date, due, window_days)
+    if not runs.complete:
+        return runs
+    *older, newest = runs.complete
+
+    def read(dataset: Dataset) -> DataFrame:
+        if older and dataset.role is Role.LEDGER:
+            return checkpoint(run_rows(pages, dataset, runs.complete))
+        return run_rows(pages, dataset, [newest])
+
+    readers = (partial(read, dataset) for dataset in chosen)
+    incoming = dict(zip(chosen, side_by_side(warehouse.spark, readers)))
+    if ledgers := {each: rows for each, rows in incoming.items() if each.role is Role.LEDGER}:
+        for run_date in older:
+            apply_run(warehouse, ledgers, run_date, window_days)
+    apply_run(warehouse, incoming, newest, window_days)
     return runs
 
 

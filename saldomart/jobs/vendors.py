@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from saldomart.defaults import EXTRACT_DATE
 from saldomart.jobs.mart import dim_vendor
-from saldomart.jobs.refresh import last_run, pages_between
+from saldomart.jobs.refresh import last_run
 from saldomart.operators.joins import upsert
 from saldomart.operators.member_ids import with_member_ids
 from saldomart.operators.rows import union_all
 from saldomart.plans.dimensions import cards
 from saldomart.plans.schema import DIM_VENDOR
 from saldomart.sources.datasets import VENDORS
-from saldomart.sources.landing import Landing, as_staged
-from saldomart.sources.pages import service_records
-from saldomart.sources.runs import judge_runs
+from saldomart.sources.landing import Landing
+from saldomart.sources.runs import judge_runs, pages_between, run_rows
 from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Warehouse
 
@@ -45,8 +44,8 @@ def upsert_vendor_dimension(
     if DIM_VENDOR.name not in warehouse.current().tables:
         dim_vendor(spark, source, warehouse.root)
     applied = last_run(warehouse.current(), DIM_VENDOR.name)
-    run_dates = judge_runs(pages_between(pages, applied, None)).complete
-    incoming = checkpoint(_run_rows(pages, run_dates))
+    run_dates = judge_runs(pages_between(pages, applied)).complete
+    incoming = checkpoint(run_rows(pages, VENDORS, run_dates))
     for run_date in run_dates:
         draft = warehouse.draft()
         own_rows = incoming.where(F.col("run_date") == run_date)
@@ -65,10 +64,11 @@ def vendor_master_history(
     snapshot in which the card differs or is absent; a current one has no ``valid_to``.
     """
     landing = Landing(spark, source)
-    pages = pages_between(landing.service_pages(), extract_date, None)
+    pages = pages_between(landing.service_pages(), extract_date)
     run_dates = judge_runs(pages).complete
     extract = landing.staged(VENDORS).withColumn("run_date", F.lit(extract_date))
-    snapshots = cards(union_all([extract, _run_rows(pages, run_dates)]), VENDORS, ["run_date"])
+    later = run_rows(pages, VENDORS, run_dates)
+    snapshots = cards(union_all([extract, later]), VENDORS, within=["run_date"])
 
     days = F.lit([extract_date, *run_dates])
     next_snapshot = F.get(days, F.array_position(days, F.col("run_date")).cast("int"))
@@ -88,10 +88,6 @@ def vendor_master_history(
     return stretches.select("vendor_no", "version_no", "valid_from", "valid_to", "state.*")
 
 
-def _run_rows(pages: DataFrame, run_dates: list[date]) -> DataFrame:
-    return as_staged(service_records(pages.where(F.col("run_date").isin(run_dates)), VENDORS))
-
-
 def _with_run_columns(dimension: DataFrame) -> DataFrame:
     if "is_new" in dimension.columns:
         return dimension

@@ -2,25 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldomart.operators.joins import lookup
 from saldomart.operators.ordering import with_position
-from saldomart.operators.rows import stack
 from saldomart.plans.books import open_books
 from saldomart.session import side_by_side
 from saldomart.storage.scratch import checkpoint, materialize
 
-# Each habit: whose it is, and the trait in which it shows.
-HABITS = {
-    "amount_for_account": ("gl_account_no", "size_class"),
-    "amount_for_party": ("party", "size_class"),
+# Habits of size, by whose they are.
+SIZE_HABITS = {"amount_for_account": "gl_account_no", "amount_for_party": "party"}
+# Habits of choice: whose they are, and what is chosen.
+CHOICE_HABITS = {
     "account_for_party": ("party", "gl_account_no"),
     "account_for_clerk": ("user_id", "gl_account_no"),
     "journal_for_account": ("gl_account_no", "source_code"),
 }
 
+# What happens once in 2^4 entries is still ordinary.
+_ORDINARY_BITS = 4
+# Even amounts that never varied may differ by about this fraction without surprise.
+_LEAST_SPREAD = 0.25
+# The surprise of a size above the mean of a normal distribution.
+_SIZE_BITS = "pow(greatest(size - mean, 0) / spread, 2) / 2 / ln(2)"
+
 _SHOWN = (
     "source_entry_no",
     "posting_date",
@@ -36,44 +42,54 @@ _SHOWN = (
 def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score and rank every general ledger entry by how unusual it is, naming the ``main_reason``.
 
-    Under each of the ``HABITS``, an entry earns one point for every halving by which its trait is
-    rarer than its owner's commonest. A short history therefore cannot make anything look very
-    odd. Amounts are compared by sign and power of two, and a missing value is a trait of its own.
+    Each habit gives the entry one point for every halving of the chance of something so unusual:
+    an amount that large, or a choice that rare. A short history cannot make anything look very odd.
     """
     books = open_books(spark, source, use_mart=False)
-    entries = checkpoint(
+    entries = materialize(
         books.with_members(books.gl_entries()).selectExpr(
             *_SHOWN,
             "source_code",
             "coalesce('vendor ' || vendor_no, 'customer ' || customer_no) as party",
-            "string(int(signum(amount) * ceil(log2(abs(amount) + 1)))) as size_class",
+            "log1p(abs(amount)) as size",
         )
     )
-    cases = [f"'{habit}', {owner}, {trait}" for habit, (owner, trait) in HABITS.items()]
-    seen = entries.selectExpr(stack(cases, "habit, owner, trait")).where("owner is not null")
-    counts = materialize(seen.groupBy("habit", "owner", "trait").count())
-    tables = side_by_side(spark, (partial(_points, counts, habit) for habit in HABITS))
-    for table, key in zip(tables, HABITS.values()):
-        entries = lookup(entries, table, key)
-
-    strongest = ", ".join(
-        f"named_struct('points', {habit}, 'habit', '{habit}')" for habit in HABITS
-    )
-    scored = entries.fillna(0.0, list(HABITS)).selectExpr(
+    lessons = [partial(_usual_sizes, entries, owner) for owner in SIZE_HABITS.values()]
+    lessons += [partial(_rare_choices, entries, *key) for key in CHOICE_HABITS.values()]
+    keys = SIZE_HABITS | CHOICE_HABITS
+
+    scored = entries
+    for (habit, key), learned in zip(keys.items(), side_by_side(spark, lessons)):
+        bits = "bits" if habit in CHOICE_HABITS else _SIZE_BITS
+        points = f"round(greatest({bits} - {_ORDINARY_BITS}, 0), 3) as {habit}"
+        scored = lookup(scored, learned, key).selectExpr(*scored.columns, points)
+
+    claims = ", ".join(f"struct({habit} as points, '{habit}' as habit)" for habit in keys)
+    summed = scored.selectExpr(
         *_SHOWN,
-        f"{' + '.join(HABITS)} as anomaly_score",
-        f"if(anomaly_score > 0, greatest({strongest}).habit, null) as main_reason",
+        f"round({' + '.join(keys)}, 3) as anomaly_score",
+        f"if(anomaly_score > 0, greatest({claims}).habit, null) as main_reason",
     )
-    return with_position(scored, "anomaly_rank", [F.desc("anomaly_score"), "source_entry_no"])
+    return with_position(summed, "anomaly_rank", [F.desc("anomaly_score"), "source_entry_no"])
 
 
-def _points(counts: DataFrame, habit: str) -> DataFrame:
-    """A habit's owners and traits that earn points, with the points in a column of its name.
+def _usual_sizes(entries: DataFrame, owner: str) -> DataFrame:
+    """The ``mean`` and ``spread`` of each owner's logarithmic sizes.
 
-    The table is written out, so that Spark sees whether it is small enough to broadcast.
+    Like the rare choices it is written out, so that Spark sees whether it can be broadcast.
     """
-    own = counts.where(F.col("habit") == habit)
-    commonest = own.groupBy("owner").agg(F.max("count").alias("most"))
-    rare = lookup(own, commonest, "owner").where("count < most")
-    points = rare.selectExpr("owner", "trait", "log2(most / count)")
-    return materialize(points.toDF(*HABITS[habit], habit))
+    owners = entries.dropna(subset=[owner]).groupBy(owner)
+    spread = F.greatest(F.stddev("size"), F.lit(_LEAST_SPREAD))
+    return materialize(owners.agg(F.avg("size").alias("mean"), spread.alias("spread")))
+
+
+def _rare_choices(entries: DataFrame, owner: str, choice: str) -> DataFrame:
+    """The surprise, in ``bits``, that an owner makes this choice or one that is no commoner."""
+    counts = checkpoint(entries.dropna(subset=[owner]).groupBy(owner, choice).count())
+    # Among n entries there are at most sqrt(2n) different counts, so these windows stay small.
+    levels = counts.groupBy(owner, "count").agg(F.sum("count").alias("entries"))
+    own = Window.partitionBy(owner)
+    chance = F.sum("entries").over(own.orderBy("count")) / F.sum("entries").over(own)
+    rare = levels.select(owner, "count", (-F.log2(chance)).alias("bits"))
+    odd = lookup(counts, rare.where(F.col("bits") > _ORDINARY_BITS), [owner, "count"], "inner")
+    return materialize(odd.drop("count"))

@@ -79,8 +79,8 @@ class Landing:
             records = sheets.sheet_records(sheets.read_sheet_files(self.spark, location), dataset)
             return records.select(*dataset.columns)
         if location.endswith(".json") and not is_sheet:
-            records = pages.page_records(_all_readable(pages.read_page_files(self.spark, location)))
-            return as_staged(pages.conform_page_records(records, dataset))
+            extract = _all_readable(pages.read_page_files(self.spark.read, location))
+            return as_staged(pages.conform_page_records(pages.page_records(extract), dataset))
         raise ValueError(f"{location} is not in a format that {dataset.source} can be read from.")
 
     def staged(
@@ -107,7 +107,7 @@ class Landing:
         """The pages of the incremental extraction runs."""
         location = self.locate(SERVICE_PAGES)
         if location.endswith(".json"):
-            return pages.read_page_files(self.spark, location)
+            return pages.read_page_files(self.spark.read, location)
         return self.spark.read.schema(pages.PAGE_SCHEMA).parquet(location)
 
     def plan_sheets(self) -> DataFrame:

@@ -5,8 +5,9 @@ an error text, and the spelling of field names changes from page to page. Record
 parsed as maps of text and matched to columns by name, one by one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from saldomart.functions.names import normalized_name
 from saldomart.sources.conform import conform_records
@@ -15,6 +16,7 @@ from saldomart.sources.datasets import Dataset
 PAGE_SCHEMA = (
     "page_id bigint, run_date date, service string, request_id bigint, page_no int, body string"
 )
+_ABOUT_PAGE = ["page_id", "run_date", "service", "request_id", "page_no"]
 
 _ENVELOPE = "page struct<value: string, `@odata.nextLink`: string>, closed boolean, flaw string"
 _STRICT_JSON = {
@@ -30,24 +32,35 @@ _NEXT_NUMBER = (
 )
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages kept one to a file; the number at the end of a file's name is its ``page_id``.
+def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Pages kept one to a file; the last number in a file's name is its ``page_id``.
 
     Subfolders such as ``run_date=2026-07-05/service=gl_entries/request_id=1/page_no=1`` give the
-    other columns of ``PAGE_SCHEMA``, which are null where there is no such folder.
+    other columns of ``PAGE_SCHEMA``, which are null where there is no such folder. A filter on
+    them skips whole files.
     """
-    texts = spark.read.text(folder, wholetext=True)
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1)
-    pages = texts.withColumns({"page_id": number.try_cast("bigint"), "body": F.col("value")})
-    declared = (column.split() for column in PAGE_SCHEMA.split(", "))
-    return pages.selectExpr(
-        *(
-            f"cast({name if name in pages.columns else 'null'} as {kind}) {name}"
-            for name, kind in declared
-        )
+    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
+    unnumbered = F.format_string("The name of %s lacks a page number.", "_metadata.file_path")
+
+    def from_folder(name: str, kind: str) -> Column:
+        value = F.regexp_substr("_metadata.file_path", F.lit(f"(?<=/{name}=)[^/]+"))
+        return value.cast(kind).alias(name)
+
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.coalesce(number, F.raise_error(unnumbered)).alias("page_id"),
+        from_folder("run_date", "date"),
+        from_folder("service", "string"),
+        from_folder("request_id", "bigint"),
+        from_folder("page_no", "int"),
+        F.col("value").alias("body"),
     )
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, however often it landed."""
+    return pages.dropDuplicates(_ABOUT_PAGE)
+
+
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """Add whether each page is ``readable``, whether it ``continues`` and its ``record_count``."""
     return _with_page(pages, F.col("body")).selectExpr(
@@ -61,23 +74,20 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is not one JSON object, each once."""
     failed = inspect_pages(pages).where("not readable")
-    return failed.select(*pages.columns).dropDuplicates(["page_id"])
+    return distinct_pages(failed.select(*pages.columns))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record, as the map ``record``, with its ``record_no`` from 1 within the page.
 
-    Each ``page_id`` counts once. Unreadable pages give no rows.
+    Unreadable pages give no rows.
     """
     # Spark reads a bare number by way of a double; in quotes, all its digits stay as they are.
     body = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
-    about = [column for column in pages.columns if column != "body"]
     # An inner explode would make Spark infer a filter that parses every page again.
-    items = _with_page(pages.dropDuplicates(["page_id"]), body).selectExpr(
-        *about, "posexplode_outer(items) as (place, item)"
-    )
+    items = _with_page(pages, body).selectExpr("*", "posexplode_outer(items) as (place, item)")
     return items.where("startswith(item, '{')").selectExpr(
-        *about, "place + 1 as record_no", "from_json(item, 'map<string, string>') as record"
+        *_ABOUT_PAGE, "place + 1 as record_no", "from_json(item, 'map<string, string>') as record"
     )
 
 
@@ -90,9 +100,9 @@ def conform_page_records(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def service_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
-    """The cleaned records of one dataset's service."""
+    """The cleaned records of one dataset's service, from each page once."""
     own = pages.where(F.col("service") == dataset.source)
-    return conform_page_records(page_records(own), dataset)
+    return conform_page_records(page_records(distinct_pages(own)), dataset)
 
 
 def _with_page(pages: DataFrame, body: Column) -> DataFrame:

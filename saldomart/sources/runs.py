@@ -1,4 +1,4 @@
-"""Whether an extraction run landed in full. Only then may it replace stored data."""
+"""Incremental extraction runs. Only one that landed in full may replace stored data."""
 
 import logging
 from dataclasses import dataclass
@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldomart.sources.datasets import SERVICES
-from saldomart.sources.pages import inspect_pages
+from saldomart.sources.datasets import SERVICES, Dataset
+from saldomart.sources.landing import as_staged
+from saldomart.sources.pages import inspect_pages, service_records
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +67,15 @@ def judge_runs(pages: DataFrame) -> Runs:
     for run_date in runs.refused:
         log.warning("Refusing the extraction run of %s: it did not land in full.", run_date)
     return runs
+
+
+def pages_between(pages: DataFrame, after: date, through: date | None = None) -> DataFrame:
+    """The pages of the runs after one day, up to and including another."""
+    if after > date.min:
+        pages = pages.where(F.col("run_date") > after)
+    return pages if through is None else pages.where(F.col("run_date") <= through)
+
+
+def run_rows(pages: DataFrame, dataset: Dataset, run_dates: list[date]) -> DataFrame:
+    """What some runs hold for a dataset, as staged rows."""
+    return as_staged(service_records(pages.where(F.col("run_date").isin(run_dates)), dataset))

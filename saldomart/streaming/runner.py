@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from saldomart.defaults import START_DATE
 from saldomart.operators.rows import no_rows
 from saldomart.sources.conform import conform_table
 from saldomart.sources.datasets import Dataset
-from saldomart.sources.landing import SERVICE_PAGES
-from saldomart.sources.pages import PAGE_SCHEMA
+from saldomart.sources.landing import SERVICE_PAGES, Landing
+from saldomart.sources.pages import PAGE_SCHEMA, read_page_files
 from saldomart.storage import files
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
@@ -26,35 +27,26 @@ class Pace:
     """How a stream takes its input.
 
     With ``every``, such as ``"5 minutes"``, it runs until it is stopped. Without, it works off
-    what has landed and ends. A batch takes files up to ``batch_size``, and always at least one.
+    what has landed and ends. A batch takes files up to ``batch_bytes``, and always at least one.
     """
 
     every: str | None = None
-    batch_size: int = 256 * 2**30
-
-
-def file_stream(spark: SparkSession, source: str, name: str, schema: str, pace: Pace) -> DataFrame:
-    """The rows of a Parquet source in a landing folder, as its files arrive."""
-    location = f"{source}/{name}.parquet"
-    if not files.exists(spark, location):
-        raise FileNotFoundError(f"Source {name} is missing from {source}.")
-    if not files.is_folder(spark, location):
-        # Spark streams a single file only if it is named by a pattern.
-        location = f"{source}/{{{name}.parquet}}"
-    # By default, a file would be skipped for being a week older than the newest.
-    options = {"maxBytesPerTrigger": pace.batch_size, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    batch_bytes: int = 256 * 2**30
 
 
 def ledger_stream(spark: SparkSession, source: str, ledger: Dataset, pace: Pace) -> DataFrame:
-    """A ledger's arriving rows, cleaned and filtered as for staging."""
-    raw = file_stream(spark, source, ledger.source, ledger.extract_schema, pace)
+    """A ledger's rows as its Parquet files arrive, cleaned and filtered as for staging."""
+    location = Landing(spark, source).locate(ledger.source)
+    raw = _parquet_stream(spark, location, ledger.extract_schema, pace)
     return conform_table(raw, ledger, keep=["row_no"]).where(F.col("posting_date") >= START_DATE)
 
 
 def page_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The arriving pages of all services."""
-    return file_stream(spark, source, SERVICE_PAGES, PAGE_SCHEMA, pace)
+    """The pages of all services as they arrive, in Parquet or JSON files."""
+    location = Landing(spark, source).locate(SERVICE_PAGES)
+    if location.endswith(".json"):
+        return read_page_files(_reader(spark, pace), location)
+    return _parquet_stream(spark, location, PAGE_SCHEMA, pace)
 
 
 def run_stream(
@@ -85,3 +77,17 @@ def run_stream(
         # No file has landed yet; an empty batch creates the tables.
         commit(no_rows(warehouse.spark, dict(arrivals.dtypes)), None)
     return warehouse.current()
+
+
+def _parquet_stream(spark: SparkSession, location: str, schema: str, pace: Pace) -> DataFrame:
+    if not location.endswith(".parquet"):
+        raise ValueError(f"{location} cannot be streamed, because it is not Parquet.")
+    if not files.is_folder(spark, location):
+        # Spark streams a single file only if it is named by a pattern.
+        location = location.removesuffix("parquet") + "{parquet}"
+    return _reader(spark, pace).schema(schema).parquet(location)
+
+
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    # By default, a file would be skipped for being a week older than the newest.
+    return spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge="36500d")

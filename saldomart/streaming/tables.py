@@ -22,7 +22,7 @@ _NUMBERS_PER_BLOCK = 2**20
 
 def series_bucket(column: str) -> str:
     """A bucket for codes that are counted up, such as ``PI25-00010227``: neighbours share it."""
-    return rf"pmod(hash(regexp_replace({column}, '\\d{{1,6}}$', '')), {BUCKET_COUNT})"
+    return rf"pmod(hash(regexp_replace({column}, '\\d{{3,6}}(?!\\d)', '')), {BUCKET_COUNT})"
 
 
 @dataclass(frozen=True)
@@ -43,15 +43,14 @@ class KeyedTable:
         bucket = F.expr(f"int(pmod({self.key} div {_NUMBERS_PER_BLOCK}, {BUCKET_COUNT}))")
         offered = first_per_key(arrivals.dropna(subset=[self.key]), [self.key], best_first)
         offered = checkpoint(offered.withColumn(BUCKET, bucket))
+        challengers = offered.withColumn("sign", F.lit(1))
         if self.name not in draft.tables:
             draft.replace(self.name, _in_few_files(offered), BUCKET)
-            return offered.withColumn("sign", F.lit(1))
+            return challengers
 
         nearby = draft.read(self.name, _buckets(offered))
         holders = lookup(nearby, offered.select(self.key), self.key, "left_semi")
-        rivals = offered.withColumn("sign", F.lit(1)).unionByName(
-            holders.withColumn("sign", F.lit(-1))
-        )
+        rivals = challengers.unionByName(holders.withColumn("sign", F.lit(-1)))
         # Two rows per key at most; in a tie the stored one stays.
         place = F.row_number().over(Window.partitionBy(self.key).orderBy(*best_first, "sign"))
         decided = rivals.withColumn("wins", place == 1)
@@ -59,9 +58,8 @@ class KeyedTable:
 
         displaced = changes.where("sign = -1")
         reopened = _buckets(displaced)
-        kept = lookup(
-            draft.read(self.name, reopened), displaced.select(self.key), self.key, "left_anti"
-        )
+        affected = draft.read(self.name, reopened)
+        kept = lookup(affected, displaced.select(self.key), self.key, "left_anti")
         added = changes.where("sign = 1").drop("sign")
         draft.append(self.name, _in_few_files(kept.unionByName(added)), BUCKET, replacing=reopened)
         return changes

@@ -20,7 +20,7 @@ def _database(landing: str) -> duckdb.DuckDBPyConnection:
 
 def expected_rows(name: str, landing: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a statement from ``expected_sql``."""
-    result = _database(landing).sql(expected_sql.statement(name))
+    result = _database(landing).cursor().sql(expected_sql.statement(name))
     return result.columns, result.fetchall()
 
 

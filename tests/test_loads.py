@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from saldomart.jobs import load, mart, refresh, staging, vendors
+from saldomart.jobs import load, mart, recovery, refresh, staging, vendors
 from saldomart.jobs.load import LoadSettings, Mode, run_load
 from saldomart.operators import member_ids
 from saldomart.plans import constraints, facts, schema
@@ -38,6 +38,13 @@ def test_catching_up_in_two_steps_equals_one(spark, odd_company, loaded):
     assert_matches_sql(totals, "etl_incremental_refresh", odd_company)
 
 
+def test_a_stop_in_the_mart_build_is_never_seen(spark, odd_company, tmp_path):
+    seen = recovery.etl_restart_after_stop(spark, odd_company, str(tmp_path))
+    assert_matches_sql(seen, "etl_restart_after_stop", odd_company)
+    writes = [len(list((tmp_path / name).iterdir())) for name in ("dim_vendor", "fact_gl_entries")]
+    assert writes == [3, 2]
+
+
 def test_views_are_recreated_without_touching_the_mart(spark, odd_company, odd_warehouse):
     before = Warehouse(spark, odd_warehouse).release_numbers()
     totals = load.report_views_refresh(spark, odd_warehouse)

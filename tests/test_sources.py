@@ -208,6 +208,10 @@ def test_sources_as_plain_files(spark, tmp_path):
     (tmp_path / "vendor_master.json/page-11.json").write_text('{"value": [')
     with pytest.raises(Exception, match="Page 11 of a full extract is unreadable"):
         landing.staged(VENDORS).collect()
+    (run / "latest.json").write_text("{}")
+    with pytest.raises(Exception, match="latest.json lacks a page number"):
+        landing.service_pages().collect()
+    assert landing.service_pages().where("service = 'vendor_master'").rdd.getNumPartitions() == 0
 
 
 @pytest.mark.parametrize("cap", [0, -1])

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input is cut up, ordered and interrupted."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from saldomart.storage.warehouse import Draft, Warehouse
 from saldomart.streaming import ledger, pages
 from saldomart.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.landing import SCHEMAS, run_pages, write_table
+from tests.landing import SCHEMAS, body, run_pages, write_table
 
 STREAMED = {
     "stream_gl_fact_load": ["gl_entries"],
@@ -23,7 +25,7 @@ STREAMED = {
     "stream_page_ingest": ["service_pages"],
     "stream_open_items": ["service_pages"],
 }
-ONE_FILE_PER_BATCH = Pace(batch_size=1)
+ONE_FILE_PER_BATCH = Pace(batch_bytes=1)
 
 
 class Feed:
@@ -150,3 +152,29 @@ def test_unreadable_pages_are_set_aside_once(spark, tmp_path):
     assert feed.run(spark, pages.stream_page_ingest).isEmpty()
     aside = Warehouse(spark, str(feed.target)).current().read(pages.UNREADABLE_PAGES)
     assert_same_rows(aside.select("page_id"), [(failed["page_id"],)])
+
+
+def test_a_running_stream_picks_up_json_pages_as_they_land(spark, tmp_path):
+    request = tmp_path / "service_pages.json/run_date=2026-07-05/service=gl_entries/request_id=1"
+    (request / "page_no=1").mkdir(parents=True)
+    warehouse = Warehouse(spark)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="100 milliseconds")
+        running = pool.submit(pages.stream_page_ingest, spark, str(tmp_path), warehouse.root, pace)
+        wait_until(lambda: spark.streams.active or running.done())
+        try:
+            (tmp_path / "download").write_text(body([{"Entry_No": 1, "Amount": 2.5}]))
+            (tmp_path / "download").rename(request / "page_no=1" / "7.json")
+            wait_until(lambda: warehouse.release_numbers() or running.done())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), [(date(2026, 7, 5), "gl_entries", 1, 1, 2.5)])
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
