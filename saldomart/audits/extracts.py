@@ -75,20 +75,20 @@ def check_column_fill(spark: SparkSession, source: str) -> DataFrame:
 def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     """The dates and amounts of a Parquet extract that cleaning turns into null, with their counts.
 
-    Of twin columns only the leading one is judged.
+    Each raw column is judged alone, even one that its twin would hide.
     """
     landing = Landing(spark, source)
     tables = []
     for dataset in DATASETS:
-        judged = {
-            field.extract_columns[0]: _JUDGED_KINDS.get(field.kind) for field in dataset.fields
-        }
-        cells = [f"'{column}', {column}, '{kind}'" for column, kind in judged.items() if kind]
+        cells = [
+            f"'{dataset.source}', '{column}', {column}, '{_JUDGED_KINDS[field.kind]}'"
+            for field in dataset.fields
+            if field.kind in _JUDGED_KINDS
+            for column in field.extract_columns
+        ]
         if cells:
-            stacked = stack(cells, "column_name, raw, value_kind")
-            tables.append(
-                landing.raw(dataset).selectExpr(f"'{dataset.source}' table_name", stacked)
-            )
+            stacked = stack(cells, "table_name, column_name, raw, value_kind")
+            tables.append(landing.raw(dataset).selectExpr(stacked))
 
     raw = F.col("raw")
     is_date = F.col("value_kind") == "date"

@@ -15,7 +15,7 @@ from (
         select 'project_master' as table_name, starting_date, ending_date from project_master
         union all by name
         select 'cost_centers' as table_name, columns('net_change|balance_') from cost_centers
-        union all by name select 'cost_plan' as table_name, datum, betrag from cost_plan
+        union all by name select 'cost_plan' as table_name, datum, betrag, amount from cost_plan
     )
     unpivot (cell for column_name in (columns(* exclude (table_name))))
 )
