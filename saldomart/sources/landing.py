@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.defaults import START_DATE
+from saldomart.functions.calendar import month_start
+from saldomart.functions.cleaning import clean_date
 from saldomart.sources import pages, sheets
 from saldomart.sources.conform import conform_table
 from saldomart.sources.datasets import Dataset, Role
@@ -19,7 +21,6 @@ PLAN_SHEETS = "plan_sheets"
 LOAD_ORDER = {"run_date": "date", "page_id": "bigint", "row_no": "bigint"}
 
 _FORMATS = ("parquet", "json", "csv")
-_ROWS_PER_BLOCK = 8192
 
 
 def load_order(staged: DataFrame) -> list[str]:
@@ -119,10 +120,11 @@ class Landing:
 
 
 def _spread(ledger: DataFrame) -> DataFrame:
-    """Deal out blocks of neighbouring rows, which mostly share their posting month."""
+    """Deal out by posting month, as staging is stored; Spark splits a month that is too large."""
     if 2 * ledger.rdd.getNumPartitions() >= ledger.sparkSession.sparkContext.defaultParallelism:
         return ledger
-    return ledger.repartition(F.expr(f"row_no div {_ROWS_PER_BLOCK}"))
+    month = month_start(clean_date(F.col("posting_date")))
+    return ledger.withColumn("month", month).hint("rebalance", "month")
 
 
 def _all_readable(extract: DataFrame) -> DataFrame:

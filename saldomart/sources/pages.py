@@ -113,8 +113,10 @@ def _with_page(pages: DataFrame, body: Column) -> DataFrame:
     taken as text, so that nothing but broken JSON counts as a flaw.
     """
     wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-    return pages.withColumn("parsed", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).selectExpr(
+    parsed = F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    # As the only item of an array it is named once, so a filter on it parses the page only once.
+    return pages.withColumn("parsed", parsed).selectExpr(
         "*",
-        "if(parsed.flaw is null and parsed.closed, parsed.page, null) as page",
+        "get(filter(parsed, it -> it.flaw is null and it.closed), 0).page as page",
         "from_json(page.value, 'array<string>') as items",
     )
