@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from saldomart.catalog import JOBS
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("saldomart").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (ValueError, LookupError, FileNotFoundError) as error:
+    except (ValueError, LookupError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return EXIT_BAD_INPUT
 

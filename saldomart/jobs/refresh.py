@@ -5,6 +5,7 @@ full and the ledgers from the start of its window on, so entries that were delet
 the ERP disappear. That is safe only for a complete run: any other is refused.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -23,6 +24,10 @@ from saldomart.sources.runs import Runs, judge_runs, pages_between, run_rows
 from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
+log = logging.getLogger(__name__)
+
+_GAP_WARNING = "No run covers the entries of %s between %s and %s; a full load will bring them in."
+
 
 def window_start(today: date, window_days: int) -> date:
     """The first posting day that a run of ``today`` reads again."""
@@ -60,6 +65,8 @@ def apply_run(
     def load(dataset: Dataset) -> None:
         rows = incoming[dataset].where(F.col("run_date") == run_date)
         if dataset.role is Role.LEDGER:
+            if date.min < (covered := last_run(draft, dataset.table)) < start:
+                log.warning(_GAP_WARNING, dataset.table, covered, start)
             replace_window(draft, dataset, start, rows)
         else:
             staging.replace_table(draft, dataset, rows)

@@ -25,7 +25,8 @@ def unused_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
     """
     if keep_releases < 1:
         raise ValueError("At least the current release must be kept.")
-    kept = [warehouse.release(number) for number in warehouse.release_numbers()[-keep_releases:]]
+    newest = warehouse.newest_number()
+    kept = [warehouse.release(number) for number in range(newest + 1)[-keep_releases:]]
     needed = {
         (name, folder.partition("/")[0])
         for release in kept
@@ -34,7 +35,7 @@ def unused_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
     }
     return [
         f"{warehouse.root}/{name}/{folder}"
-        for name in (kept[-1].tables if kept else ())
+        for name in kept[-1].tables
         for folder in files.list_names(warehouse.spark, f"{warehouse.root}/{name}")
-        if (name, folder) not in needed and written_for_release(folder) <= kept[-1].number
+        if (name, folder) not in needed and written_for_release(folder) <= newest
     ]

@@ -43,6 +43,7 @@ def with_position(
     # Hashing would put several slices into one task and leave other tasks idle.
     local = sliced.repartitionById(slice_count, "_slice").withColumns(local_sums)
 
+    # A group has one row per slice here, so this window is small even if there is only one group.
     carries = {column: f"_carried_{column}" for column in addends}
     slices = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)

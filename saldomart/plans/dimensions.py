@@ -90,7 +90,9 @@ def members(staged: Staged, master: Dataset) -> DataFrame:
     rows = staged(master)
     details = [column for column in master.columns if column not in (key, name)]
     card = f"struct({name} is null as unnamed, {', '.join([name, *load_order(rows), *details])})"
-    # Choosing among texts needs a sort, so the mentions are first thinned out by hashing.
+    # Cards are chosen as in ``cards``, but in one aggregation with the mentions: Spark would take
+    # the result of a join to be too large to broadcast. It has to sort to choose among texts, so
+    # the mentions are first thinned out by hashing.
     candidates = union_all(
         [rows.selectExpr(key, f"{card} as card"), union_all(mentions).distinct()]
     )

@@ -11,6 +11,7 @@ from saldomart.operators.member_ids import attach_member_id, crowded_dimensions,
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.schema import MartTable
+from saldomart.storage.scratch import materialize
 
 Displaced = Mapping[MartTable, DataFrame]
 
@@ -45,7 +46,8 @@ def _unkeyed_rows(books: Books, fact: MartTable) -> DataFrame:
     """
     if fact is schema.FACT_GL:
         entries = books.with_members(books.gl_entries())
-        mapped = lookup(entries, books.account_path_ids(), "gl_account_no")
+        # Spark takes the result of a join to be large; written out, it shows its true size.
+        mapped = lookup(entries, materialize(books.account_path_ids()), "gl_account_no")
         return mapped.withColumn(fact.primary_key, F.col("source_entry_no"))
     if fact is schema.FACT_PLAN:
         mapped = books.with_path_id(books.plan_costs())

@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob pattern; the others never leave the JVM."""
+    system, path = _resolve(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

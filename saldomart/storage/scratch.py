@@ -14,14 +14,14 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Where the setting is absent, a local session gets a temporary folder. On a cluster that would
-    be a different folder on every machine, so there it is an error.
+    Where the setting is absent, a session on one machine gets a temporary folder. On a cluster
+    that would be a different folder on every machine, so there it is an error.
     """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
             folder = files.create_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
         if context.getCheckpointDir() is None:
@@ -43,8 +43,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
-    Loops need this in place of a checkpoint, which inherits its plan's size estimate: that
-    estimate is squared by every self-join, whereas files tell Spark their true size.
+    Unlike a checkpoint, which inherits its plan's estimate, files tell Spark their true size. That
+    lets it broadcast a table that turned out small, and keeps estimates from exploding in a loop.
     """
     location = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(location)

@@ -130,7 +130,7 @@ class Warehouse:
 
     def current(self) -> Release:
         """The newest release; number 0, without tables, if nothing is published yet."""
-        return self.release(max(self.release_numbers(), default=0))
+        return self.release(self.newest_number())
 
     def release(self, number: int) -> Release:
         """The warehouse as it was published under ``number``."""
@@ -140,10 +140,10 @@ class Warehouse:
         tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
         return Release(self.spark, self.root, number, tables, content["marks"])
 
-    def release_numbers(self) -> list[int]:
-        """The numbers of all releases, oldest first."""
-        names = files.list_names(self.spark, f"{self.root}/{_RELEASES}")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def newest_number(self) -> int:
+        """The number of the newest release. Releases count up from 1."""
+        name = files.last_name(self.spark, f"{self.root}/{_RELEASES}/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def draft(self) -> Draft:
         """Begin the next release from the current one."""

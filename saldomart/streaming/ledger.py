@@ -1,7 +1,8 @@
 """Streams over arriving general ledger entries.
 
 Of a repeated entry number the lowest ``row_no`` counts, even if it arrives last: the version it
-displaces is then taken out of all totals again. The other tables of the landing folder are static.
+displaces is then taken out of all totals again. What a stream needs from the other tables of the
+landing folder is copied when it starts, and stays the same while it runs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from saldomart.plans.books import Books
 from saldomart.plans.entries import attribute, leading_row_candidate
 from saldomart.sources.datasets import GL_ENTRIES, SUBLEDGERS, VENDOR_LEDGER
 from saldomart.sources.landing import Landing
-from saldomart.storage.scratch import checkpoint
+from saldomart.storage.scratch import materialize
 from saldomart.storage.warehouse import Draft, Warehouse
 from saldomart.streaming.runner import Pace, ledger_stream, run_stream
 from saldomart.streaming.tables import BUCKET, KeyedTable, TotalsTable, series_bucket
@@ -55,10 +56,11 @@ def stream_gl_fact_load(
 ) -> DataFrame:
     """Keep a general ledger fact current: cleaned, deduplicated and with all codes resolved."""
     books = Books(Landing(spark, source).staged)
-    bridge = checkpoint(books.document_bridge(*SUBLEDGERS))
+    bridge = materialize(books.document_bridge(*SUBLEDGERS))
+    accounts = materialize(books.account_path_ids())
     entries = ledger_stream(spark, source, GL_ENTRIES, pace)
     attributed = attribute(entries.withColumnRenamed("entry_no", "source_entry_no"), bridge)
-    arrivals = lookup(attributed, books.account_path_ids(), "gl_account_no").select(
+    arrivals = lookup(attributed, accounts, "gl_account_no").select(
         "source_entry_no",
         calendar.date_id("posting_date").alias("posting_date_id"),
         "pnl_structure_id",
@@ -83,7 +85,7 @@ def stream_pnl_by_month(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the monthly result of each block current; a backdated entry corrects its own month."""
-    paths = Books(Landing(spark, source).staged).account_paths()
+    paths = materialize(Books(Landing(spark, source).staged).account_paths())
     blocks = paths.selectExpr("gl_account_no", "pnl_level_00", "pnl_level_0", "true as in_pnl")
     entries = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), blocks, "gl_account_no")
     arrivals = _monthly(entries, "pnl_level_00", "pnl_level_0", "in_pnl")
@@ -109,15 +111,15 @@ def stream_budget_overruns(
     books = Books(Landing(spark, source).staged)
     line = list(BUDGET_ACTUALS.keys)
     planned = books.with_path_id(books.plan_costs())
-    budgets = checkpoint(
+    budgets = materialize(
         planned.withColumn("month", calendar.month_start("plan_date"))
         .groupBy(*line)
         .agg(money.total("plan_amount").alias("plan_amount"))
         .where("plan_amount > 0")
     )
-    vendors = checkpoint(books.document_vendors())
+    vendors = materialize(books.document_vendors())
     entries = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), vendors, "document_no")
-    mapped = lookup(entries, books.account_path_ids(), "gl_account_no")
+    mapped = lookup(entries, materialize(books.account_path_ids()), "gl_account_no")
     arrivals = _monthly(mapped, "pnl_structure_id", "vendor_no")
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
@@ -146,7 +148,7 @@ def stream_document_match(
 
     Both streams add to one row per document, so either side may come first by any length of time.
     """
-    paths = Books(Landing(spark, source).staged).account_paths()
+    paths = materialize(Books(Landing(spark, source).staged).account_paths())
     accounts = paths.selectExpr("gl_account_no", "true as in_pnl")
     lines = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), accounts, "gl_account_no")
     vendor_rows = ledger_stream(spark, source, VENDOR_LEDGER, pace)

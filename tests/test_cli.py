@@ -52,10 +52,11 @@ def test_bad_input_is_one_line_of_error(spark, capsys, arguments):
     assert capsys.readouterr().err.startswith("error: ")
 
 
-def test_a_report_is_written_whole(spark, odd_company, odd_warehouse, tmp_path):
+def test_a_report_is_written_but_never_overwritten(spark, odd_company, odd_warehouse, tmp_path):
     output = str(tmp_path / "report")
     assert cli.main(["run", "kpi_ebitda", odd_warehouse, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), "kpi_ebitda", odd_company)
+    assert cli.main(["run", "kpi_ebitda", odd_warehouse, "--output", output]) == cli.EXIT_BAD_INPUT
 
 
 def test_sql_sees_tables_and_views(odd_warehouse, capsys):

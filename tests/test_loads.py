@@ -46,10 +46,10 @@ def test_a_stop_in_the_mart_build_is_never_seen(spark, odd_company, tmp_path):
 
 
 def test_views_are_recreated_without_touching_the_mart(spark, odd_company, odd_warehouse):
-    before = Warehouse(spark, odd_warehouse).release_numbers()
+    before = Warehouse(spark, odd_warehouse).newest_number()
     totals = load.report_views_refresh(spark, odd_warehouse)
     assert_matches_sql(totals, "report_views_refresh", odd_company)
-    assert Warehouse(spark, odd_warehouse).release_numbers() == before
+    assert Warehouse(spark, odd_warehouse).newest_number() == before
 
 
 def test_keys_resolve_even_when_hashes_collide(spark, odd_company, loaded, monkeypatch):
@@ -163,7 +163,7 @@ def test_the_window_replaces_only_what_it_covers(spark, tmp_path):
         assert_same_rows(stored.select("document_no"), expected)
 
     warehouse = Warehouse(spark, str(target))
-    assert warehouse.release_numbers() == [1, 2, 3]
+    assert warehouse.newest_number() == 3
     untouched = warehouse.release(1).read(GL_ENTRIES.table, {202501}).inputFiles()
     assert set(untouched) < set(stored.inputFiles())
 
@@ -176,6 +176,12 @@ def test_runs_older_than_the_extract_are_not_applied(spark, tmp_path):
     assert refresh.refresh_gl_window(spark, landing, warehouse.root).count() == 1
 
 
+def test_a_gap_between_runs_is_reported(spark, tmp_path, caplog):
+    pages = run_pages(date(2026, 7, 5)) + run_pages(date(2026, 8, 5))
+    refresh.refresh_gl_window(spark, write_landing(tmp_path, service_pages=pages))
+    assert "between 2026-07-05 and 2026-07-22" in caplog.text
+
+
 def test_upserts_keep_ids_and_can_be_repeated(spark, tmp_path):
     master = [{"no_": "V1", "name": "Old", "post_code": "1"}, {"no_": "V2", "name": "Absent"}]
     cards = [{"No": "V1", "Name": "New", "Post Code": " "}, {"No": "V0", "Name": "Added"}]

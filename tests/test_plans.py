@@ -9,6 +9,8 @@ from saldomart.catalog import JOBS
 from saldomart.operators.joins import lookup
 from saldomart.operators.ordering import with_position
 from saldomart.plans.books import open_books
+from saldomart.plans.facts import plan_fact
+from saldomart.plans.schema import FACT_GL
 from saldomart.reports.pnl import pnl_matrix
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,3 +85,8 @@ def test_report_filters_reach_the_stored_fact(spark, odd_warehouse, plan_of):
 def test_plan_and_actuals_meet_without_a_shuffle_of_their_own(spark, odd_warehouse, plan_of):
     plan = plan_of(JOBS["v_plan_actual_vendor"](spark, odd_warehouse))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_ledger_fact_joins_only_documents_and_account_paths(spark, odd_warehouse, plan_of):
+    books = open_books(spark, odd_warehouse, use_mart=False)
+    assert plan_of(plan_fact(books, FACT_GL, {})).count("Join") == 2

@@ -166,7 +166,7 @@ def test_a_running_stream_picks_up_json_pages_as_they_land(spark, tmp_path):
         try:
             (tmp_path / "download").write_text(body([{"Entry_No": 1, "Amount": 2.5}]))
             (tmp_path / "download").rename(request / "page_no=1" / "7.json")
-            wait_until(lambda: warehouse.release_numbers() or running.done())
+            wait_until(lambda: warehouse.newest_number() or running.done())
         finally:
             for query in spark.streams.active:
                 query.stop()
