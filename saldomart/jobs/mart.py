@@ -36,11 +36,11 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
         if on_written:
             on_written(table.name)
 
-    # Accounts and facts wait for the path ids, and facts for the search for displaced members.
+    # Accounts and facts wait for the path ids, and facts for displaced members and hot documents.
     waiting = [schema.DIM_GL_ACCOUNT, *schema.FACTS]
     search = partial(facts.find_displaced, books, schema.FACTS)
     ready = [partial(write, table) for table in schema.DIMENSIONS if table not in waiting]
-    displaced, *_ = side_by_side(spark, [search, *ready])
+    displaced, *_ = side_by_side(spark, [search, books.salt_hot_documents, *ready])
     side_by_side(spark, (partial(write, table, displaced) for table in waiting))
 
     constraints.enforce_keys(draft)
@@ -61,6 +61,8 @@ def replace_mart_table(
         groundwork = [partial(facts.find_displaced, books, [table])]
         if "pnl_structure_id" in table.columns:
             groundwork.append(partial(books.dimension, schema.DIM_PNL_STRUCTURE))
+        if table is schema.FACT_GL:
+            groundwork.append(books.salt_hot_documents)
         displaced, *_ = side_by_side(spark, groundwork)
         rows = facts.plan_fact(books, table, displaced)
     else:

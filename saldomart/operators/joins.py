@@ -1,10 +1,16 @@
 """Joins of many rows to a table with one row per key."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_SHARE = 0.01
+# Any further hot codes are left to adaptive execution.
+_HOT_CODE_CANDIDATES = 50
+_PIECES_PER_PARTITION = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -24,14 +30,42 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def lookup_optional(rows: DataFrame, table: DataFrame, code: str, row_id: str) -> DataFrame:
-    """A left ``lookup`` on a cleaned code that many rows lack, and that ``table`` never does.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, code: str, row_id: str, hot: Mapping[str, int] | None = None
+) -> DataFrame:
+    """A left ``lookup`` on a cleaned code, which deals out crowded codes evenly by ``row_id``.
+
+    Rows without a code match nothing and may go anywhere. Each ``hot`` code is cut into the given
+    number of pieces, and its row of ``table`` is repeated for each. A salted code cannot be
+    mistaken for a real one, because cleaned text never begins with a blank.
+    """
+    scattered = F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)")
+    if hot:
+        pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.col(code)]
+        salted = F.expr(f"' ' || _piece || ' ' || `{code}`")
+        rows = rows.withColumn("_piece", F.pmod(F.hash(row_id), pieces))
+        rows = rows.withColumn("_code", F.coalesce(salted, scattered))
+        table = table.withColumn("_piece", F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
+        table = table.withColumn(code, F.coalesce(salted, code)).drop("_piece")
+    else:
+        rows = rows.withColumn("_code", scattered)
+    return lookup(rows, table.withColumnRenamed(code, "_code"), "_code").drop("_code", "_piece")
+
+
+def hot_codes(rows: DataFrame, code: str) -> dict[str, int]:
+    """The codes that would overfill a shuffle partition, and how many pieces each needs.
 
-    Those rows are salted with their ``row_id``, so that a shuffle deals them out evenly. The
-    salted key matches nothing, because cleaned text never begins with a blank.
+    They are estimated from a sample. That affects only how evenly a join runs, never its result.
     """
-    salted = rows.withColumn("_code", F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)"))
-    return lookup(salted, table.withColumnRenamed(code, "_code"), "_code").drop("_code")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(code).sample(_SAMPLE_SHARE, seed=0).rollup(code).count()
+    commonest = counts.orderBy(F.desc("count")).take(_HOT_CODE_CANDIDATES)
+    fair_share = max((count for _, count in commonest), default=0) / partitions
+    return {
+        value: math.ceil(_PIECES_PER_PARTITION * count / fair_share)
+        for value, count in commonest
+        if value is not None and count > fair_share
+    }
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

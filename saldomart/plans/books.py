@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saldomart.defaults import START_DATE
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup, lookup_optional
+from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.member_ids import with_member_ids
 from saldomart.operators.rows import union_all
 from saldomart.plans import dimensions, entries, pnl_paths, schema
@@ -72,6 +72,7 @@ class Books:
         self.staged = cache(staged)
         self.start_date = start_date
         self._dimensions: dict[MartTable, DataFrame] = {}
+        self._hot_documents: dict[str, int] = {}
 
     def dimension(self, table: MartTable) -> DataFrame:
         """A dimension table. Spark skips the work for member ids if they are not read."""
@@ -116,11 +117,18 @@ class Books:
     def with_vendor(self, gl_entries: DataFrame) -> DataFrame:
         """Add the ``vendor_no`` of each entry's document."""
         vendors = self.document_vendors()
-        return lookup_optional(gl_entries, vendors, "document_no", "source_entry_no")
+        return salted_lookup(gl_entries, vendors, "document_no", "source_entry_no")
 
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``."""
-        return entries.attribute(gl_entries, self.document_bridge(*SUBLEDGERS))
+        return entries.attribute(gl_entries, self.document_bridge(*SUBLEDGERS), self._hot_documents)
+
+    def salt_hot_documents(self) -> None:
+        """Look for documents with very many lines, for ``with_members`` to salt from now on.
+
+        This reads the ledger once more. Without it, they are split by adaptive execution.
+        """
+        self._hot_documents = hot_codes(self.staged(GL_ENTRIES), "document_no")
 
     def party_entries(self, party: str) -> DataFrame:
         """One row per entry of the ``vendor`` or ``customer`` ledger."""

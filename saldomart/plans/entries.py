@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldomart.operators.joins import lookup_optional
+from saldomart.operators.joins import salted_lookup
 from saldomart.operators.rows import first_per_key, union_all
 from saldomart.sources.landing import load_order
 
@@ -56,9 +56,11 @@ def document_bridge(subledgers: Mapping[str, DataFrame]) -> DataFrame:
     return candidates.where("document_no is not null").groupBy("document_no").agg(*leading)
 
 
-def attribute(entries: DataFrame, bridge: DataFrame) -> DataFrame:
+def attribute(
+    entries: DataFrame, bridge: DataFrame, hot_documents: Mapping[str, int] | None = None
+) -> DataFrame:
     """Give general ledger entries their vendor, customer, project and cost center."""
     resolved = {code: F.coalesce(*origins.values()) for code, origins in CODE_ORIGINS.items()}
     parties = {f"{party}_no": F.col(f"{party}_row.{party}_no") for party in ("vendor", "customer")}
-    bridged = lookup_optional(entries, bridge, "document_no", "source_entry_no")
+    bridged = salted_lookup(entries, bridge, "document_no", "source_entry_no", hot_documents)
     return bridged.withColumns(parties | resolved)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup, lookup_optional
+from saldomart.operators.joins import lookup, salted_lookup
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.plan_actual import compared_lines
@@ -54,7 +54,7 @@ class View:
 def with_labels(rows: DataFrame, books: Books, *tables: MartTable, ids: bool = False) -> DataFrame:
     """Add the names and attributes, and optionally the ids, of the members that ``rows`` name."""
     are_entries = "source_entry_no" in rows.columns
-    join = partial(lookup_optional, row_id="source_entry_no") if are_entries else lookup
+    join = partial(salted_lookup, row_id="source_entry_no") if are_entries else lookup
     for table in tables:
         key, shown = table.natural_key, _LABELS[table]
         if ids:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldomart.catalog import JOBS
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.ordering import with_position
 from saldomart.plans.books import open_books
 from saldomart.plans.facts import plan_fact
@@ -57,6 +57,22 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in plan_of(result)
 
 
+def test_hot_and_missing_codes_are_salted_without_adaptive_execution(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    code = "case id % 3 when 0 then 'hot' when 1 then string(id) end as code"
+    lines = spark.range(90_000).selectExpr("id", code)
+    table = lines.selectExpr("code", "code as label").dropna().distinct()
+    hot = hot_codes(lines, "code")
+    assert list(hot) == ["hot"]
+
+    joined = salted_lookup(lines, table, "code", "id", hot)
+    assert joined.columns == ["id", "code", "label"]
+    tally = [F.count("*").alias("size"), F.expr("count_if(code <=> label) as right")]
+    tasks = joined.groupBy(F.spark_partition_id()).agg(*tally).collect()
+    assert sum(task.size for task in tasks) == sum(task.right for task in tasks) == 90_000
+    assert max(task.size for task in tasks) < 90_000 / 5
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(80_000).selectExpr("id", "if(id % 10 = 0, id, 0) as owner")
