@@ -15,30 +15,12 @@ from saldomart.reports import budget, controlling, flat_views, open_items, pnl,
 from saldomart.streaming import ledger, pages
 
 LOADS = (
-    ingest.read_gl_pages,
-    ingest.read_vendor_pages,
-    ingest.read_plan_sheets,
     load.etl_full_refresh,
     load.etl_incremental_refresh,
     load.mart_rebuild,
     load.report_views_refresh,
     load.check_mart_keys,
-    mart.dim_date,
-    mart.dim_pnl_structure,
-    mart.dim_gl_account,
-    mart.dim_vendor,
-    mart.dim_customer,
-    mart.dim_project,
-    mart.dim_cost_center,
-    mart.fact_gl_entries,
-    mart.fact_vendor_ledger_entries,
-    mart.fact_customer_ledger_entries,
-    mart.fact_plan_costs,
-    mart.gl_dense_ids,
     recovery.etl_restart_after_stop,
-    refresh.refresh_gl_window,
-    refresh.refresh_subledger_window,
-    refresh.refresh_master_tables,
     staging.staging_load,
     staging.stg_gl_ledger_entries,
     staging.stg_vendor_ledger_entries,
@@ -50,27 +32,33 @@ LOADS = (
     staging.stg_financial_statement_layout,
     staging.stg_plan_values,
     staging.extract_top_rows,
+    refresh.refresh_gl_window,
+    refresh.refresh_subledger_window,
+    refresh.refresh_master_tables,
+    mart.dim_date,
+    mart.dim_pnl_structure,
+    mart.dim_gl_account,
+    mart.dim_vendor,
+    mart.dim_customer,
+    mart.dim_project,
+    mart.dim_cost_center,
+    mart.fact_gl_entries,
+    mart.fact_vendor_ledger_entries,
+    mart.fact_customer_ledger_entries,
+    mart.fact_plan_costs,
+    mart.gl_dense_ids,
+    ingest.read_gl_pages,
+    ingest.read_vendor_pages,
+    ingest.read_plan_sheets,
     vendors.upsert_vendor_dimension,
     vendors.vendor_master_history,
 )
 
 REPORTS = (
-    budget.draft_budget_changes,
-    budget.plan_actual_page,
-    budget.plan_actual_outlook,
-    budget.plan_actual_status_counts,
-    controlling.project_profitability,
-    controlling.cost_center_monthly_costs,
-    controlling.trial_balance,
     flat_views.v_gl_entries,
     flat_views.v_vendor_ledger_entries,
     flat_views.v_customer_ledger_entries,
     flat_views.v_plan_actual_vendor,
-    open_items.open_items_kpis,
-    open_items.open_items_list,
-    open_items.open_items_aging,
-    open_items.cash_flow_by_due_week,
-    open_items.open_status_counts,
     pnl.pnl_matrix,
     pnl.pnl_subtotals,
     pnl.pnl_by_filter,
@@ -78,6 +66,18 @@ REPORTS = (
     pnl.kpi_cost_ratios,
     pnl.pnl_year_over_year,
     pnl.pnl_by_month,
+    budget.plan_actual_page,
+    budget.plan_actual_outlook,
+    budget.plan_actual_status_counts,
+    budget.draft_budget_changes,
+    open_items.open_items_kpis,
+    open_items.open_items_list,
+    open_items.open_items_aging,
+    open_items.cash_flow_by_due_week,
+    open_items.open_status_counts,
+    controlling.project_profitability,
+    controlling.cost_center_monthly_costs,
+    controlling.trial_balance,
     rankings.vendor_spend_abc,
     rankings.top_customers_by_year,
 )

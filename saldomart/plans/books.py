@@ -116,15 +116,15 @@ class Books:
 
     def with_vendor(self, gl_entries: DataFrame) -> DataFrame:
         """Add the ``vendor_no`` of each entry's document."""
-        vendors = self.document_vendors()
-        return salted_lookup(gl_entries, vendors, "document_no", "source_entry_no")
+        vendors, hot = self.document_vendors(), self._hot_documents
+        return salted_lookup(gl_entries, vendors, "document_no", "source_entry_no", hot)
 
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``."""
         return entries.attribute(gl_entries, self.document_bridge(*SUBLEDGERS), self._hot_documents)
 
     def salt_hot_documents(self) -> None:
-        """Look for documents with very many lines, for ``with_members`` to salt from now on.
+        """Look for documents with very many lines, and from now on salt them in joins by document.
 
         This reads the ledger once more. Without it, they are split by adaptive execution.
         """

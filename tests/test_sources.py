@@ -185,6 +185,20 @@ def test_sheets_agree_with_the_csv_module(spark, company, tmp_path):
     assert_same_rows(read_plan_sheets(spark, company), expected)
 
 
+def test_very_long_texts_are_read_whole(spark, tmp_path):
+    name = 'a "b", \\\n📎' * 50_000
+    page = body([{"No": "V", "Name": "short"}] * 20_000 + [{"No": 1.5, "Name": name}])
+    sheet = io.StringIO()
+    csv.writer(sheet).writerows([["Kreditor Name"], [name, *"x" * 20_000]])
+    landing = write_landing(
+        tmp_path,
+        service_pages=pages_of("vendor_master", page),
+        plan_sheets=[{"file_id": 1, "content": sheet.getvalue()}],
+    )
+    assert read_vendor_pages(spark, landing).where("vendor_no = '1.5'").first().vendor_name == name
+    assert read_plan_sheets(spark, landing).first().vendor_name == name
+
+
 def test_sources_as_plain_files(spark, tmp_path):
     (tmp_path / "pnl_layout.csv").write_text("Sachkonten,GuV Level 1\n4000,IT\n", "utf-8-sig")
     (tmp_path / "vendor_master.json").mkdir()
