@@ -8,21 +8,26 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on these. Master, memory and partition counts are left to the cluster.
 SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With over 2,000 partitions, block sizes are otherwise averaged, which hides a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Split hot join keys. With few partitions, a third of all rows is less than the default five
+    # times the median; with over 2,000, block sizes are by default averaged, which hides the key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # With few partitions, a third of all rows is still less than the default five times the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Raw text compresses well and is costly to clean, so even small inputs deserve several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load runs about a hundred Spark jobs. These lower the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    # Free checkpoints that are no longer used, and show load times in UTC.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
