@@ -30,6 +30,10 @@ _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
+# The opening quote of a string that begins as an object or array does.
+_MIMIC = r'"(?<!\\")(?=[{\[]|\\u00[57][bB])'
+# Page ids are folded into this many slots, which bounds the list of those that landed again.
+_SLOTS = 2**22
 
 
 def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -57,8 +61,15 @@ def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, however often it landed."""
-    return pages.dropDuplicates(_ABOUT_PAGE)
+    """Each page once, however often it landed.
+
+    Repeats are found from the ids alone. Only pages that share a slot with one are shuffled.
+    """
+    slot = F.pmod("page_id", F.lit(_SLOTS))
+    repeated = pages.groupBy("page_id").count().where("count > 1").select(slot.alias("_slot"))
+    slots, in_slot = F.broadcast(repeated.distinct()), slot == F.col("_slot")
+    suspects = pages.join(slots, in_slot, "left_semi").dropDuplicates(_ABOUT_PAGE)
+    return pages.join(slots, in_slot, "left_anti").unionByName(suspects)
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
@@ -74,7 +85,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is not one JSON object, each once."""
     failed = inspect_pages(pages).where("not readable")
-    return distinct_pages(failed.select(*pages.columns))
+    return failed.select(*pages.columns).dropDuplicates(_ABOUT_PAGE)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -108,15 +119,26 @@ def service_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
 def _with_page(pages: DataFrame, body: Column) -> DataFrame:
     """Add the parsed ``page``, null unless the body is one JSON object, and the ``items`` it lists.
 
-    Spark's parser ignores what follows its first value, so the body is placed ahead of a closing
-    field that the parser reaches only if nothing trails the page. The page's own fields are first
-    taken as text, so that nothing but broken JSON counts as a flaw.
+    Spark's parser ignores what follows its first value. So the body is placed ahead of a closing
+    field, which rules out all that may trail it but further fields, and into an array, which rules
+    out those. The page's own fields are taken as text, so that nothing but broken JSON counts as a
+    flaw. As text, though, a string can pass for an object. A page with such a string is parsed
+    again with a blank put into it, and items that then no longer look like objects become null.
     """
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-    parsed = F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+
+    def parse(text: Column) -> Column:
+        wrapped = F.concat(F.lit('{"page":'), text, F.lit(',"closed":true}'))
+        return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+
+    def items_of(page: Column) -> Column:
+        return F.from_json(F.when(page["value"].startswith("["), page["value"]), "array<string>")
+
+    sound = "it.flaw is null and it.closed and json_array_length('[' || body || ']') = 1"
     # As the only item of an array it is named once, so a filter on it parses the page only once.
-    return pages.withColumn("parsed", parsed).selectExpr(
-        "*",
-        "get(filter(parsed, it -> it.flaw is null and it.closed), 0).page as page",
-        "from_json(page.value, 'array<string>') as items",
+    parsed = pages.withColumn("parsed", F.array(parse(body))).selectExpr(
+        "*", f"get(filter(parsed, it -> {sound}), 0).page as page"
     )
+    items = items_of(F.col("page"))
+    telling = items_of(parse(F.regexp_replace("body", _MIMIC, '" '))["page"])
+    genuine = F.zip_with(items, telling, lambda item, told: F.when(told.startswith("{"), item))
+    return parsed.withColumn("items", F.when(F.col("body").rlike(_MIMIC), genuine).otherwise(items))
