@@ -1,6 +1,7 @@
 """Positions and running sums over orders that are too long for one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from saldomart.operators.joins import lookup
 from saldomart.storage.scratch import checkpoint
 
+# The lower bits of ``monotonically_increasing_id`` count a partition's rows; the rest number it.
+_INDEX_BITS = 33
+
 
 def with_position(
     rows: DataFrame,
@@ -25,6 +29,8 @@ def with_position(
     the order is cut into evenly filled slices, each slice is numbered on its own, and a group
     that spans several slices is given the totals of its earlier ones.
     """
+    if not group_by and not running:
+        return _numbered(rows, name, order_by)
     addends = {name: F.lit(1)} | {new: F.zeroifnull(old) for new, old in (running or {}).items()}
     piece = ["_slice", *group_by]
 
@@ -32,14 +38,10 @@ def with_position(
     sliced = checkpoint(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     )
-    slice_count = sliced.rdd.getNumPartitions()
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local_sums = {column: F.sum(addend).over(so_far) for column, addend in addends.items()}
-    if slice_count <= 1:
-        # Spark has measured the rows and found them few enough for one task.
-        return sliced.coalesce(1).withColumns(local_sums).drop("_slice")
-
     # Hashing would put several slices into one task and leave other tasks idle.
     local = sliced.repartitionById(slice_count, "_slice").withColumns(local_sums)
 
@@ -78,3 +80,13 @@ def top_per_group(
     else:
         numbered = with_position(rows, name, order_by, group_by)
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+
+
+def _numbered(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Number all rows with one shuffle: a row's index in its slice, plus the earlier slices."""
+    indexed = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    slice_no, index = F.shiftright(name, _INDEX_BITS).cast("int"), F.col(name) % 2**_INDEX_BITS
+    sizes = dict(indexed.groupBy(slice_no).count().collect())
+    firsts = accumulate((sizes.get(own, 0) for own in range(max(sizes, default=0))), initial=1)
+    first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
+    return indexed.withColumn(name, first_numbers[slice_no] + index)
