@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar, money
+from saldomart.jobs.load import stored_mart
 from saldomart.operators.rows import constant_rows, union_all
 from saldomart.plans import views
-from saldomart.plans.books import open_books
+from saldomart.plans.books import books_of, open_books
 from saldomart.sources.datasets import (
     COST_PLAN,
     CUSTOMER_LEDGER,
@@ -94,10 +95,11 @@ def check_layer_totals(spark: SparkSession, source: str) -> DataFrame:
     """Rows and amounts of each dataset as staged, as dropped, in its fact and in its view.
 
     Each is measured on its own. Staged must equal dropped plus fact, and a ledger's view must
-    equal its fact; the plan's view lacks the values without a calendar day.
+    equal its fact; the plan's view lacks the values without a calendar day. A landing folder is
+    first loaded into a temporary warehouse, so that every layer is measured as it is stored.
     """
-    books = open_books(spark, source)
-    gl_fact = books.with_members(books.with_path(books.gl_entries()))
+    books = books_of(stored_mart(spark, source))
+    gl_fact = books.with_members(books.gl_entries())
     chains = {
         "gl": (GL_ENTRIES, gl_fact, views.GL_VIEW),
         "vendor": (VENDOR_LEDGER, books.party_entries("vendor"), views.VENDOR_VIEW),

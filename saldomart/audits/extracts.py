@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.functions.cleaning import clean_amount, clean_date, strip
-from saldomart.functions.names import normalized_name
+from saldomart.functions.names import normalized_name, quoted
+from saldomart.installation import feeds
 from saldomart.operators.joins import lookup
 from saldomart.operators.rows import constant_rows, stack, union_all
 from saldomart.plans.books import open_books
@@ -37,18 +38,13 @@ def source_field_audit(spark: SparkSession, source: str) -> DataFrame:
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
     )
-    feeds = constant_rows(
+    targets = constant_rows(
         spark,
         ["service", "normalized_name", "target_column"],
-        [
-            (dataset.source, spelling, field.name)
-            for dataset in SERVICES
-            for field in dataset.fields
-            for spelling in field.spellings
-        ],
+        [(dataset.source, *feed) for dataset in SERVICES for feed in feeds(spark, dataset).items()],
     )
     named = seen.withColumn("normalized_name", normalized_name(F.col("field_name")))
-    return lookup(named, feeds, ["service", "normalized_name"]).select(
+    return lookup(named, targets, ["service", "normalized_name"]).select(
         "service", "field_name", "normalized_name", "target_column", *seen.columns[2:]
     )
 
@@ -81,14 +77,18 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     tables = []
     for dataset in DATASETS:
         cells = [
-            f"'{dataset.source}', '{column}', {column}, '{_JUDGED_KINDS[field.kind]}'"
+            F.struct(
+                F.lit(dataset.source).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.expr(f"string({quoted(column)})").alias("raw"),
+                F.lit(_JUDGED_KINDS[field.kind]).alias("value_kind"),
+            )
             for field in dataset.fields
             if field.kind in _JUDGED_KINDS
-            for column in field.extract_columns
+            for column in landing.feeding(dataset, field.name)
         ]
         if cells:
-            stacked = stack(cells, "table_name, column_name, raw, value_kind")
-            tables.append(landing.raw(dataset).selectExpr(stacked))
+            tables.append(landing.raw(dataset).select(F.inline(F.array(*cells))))
 
     raw = F.col("raw")
     is_date = F.col("value_kind") == "date"

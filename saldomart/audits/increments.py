@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldomart.defaults import START_DATE, WINDOW_DAYS
+from saldomart.defaults import WINDOW_DAYS
 from saldomart.functions import calendar, money
-from saldomart.jobs.refresh import window_start
+from saldomart.jobs.refresh import outlasts_runs
 from saldomart.operators.rows import union_all
-from saldomart.plans.books import Books
+from saldomart.plans.books import LandedBooks
 from saldomart.plans.entries import first_deliveries
 from saldomart.plans.pnl_paths import HAS_PATH
 from saldomart.sources.conform import conform_table
@@ -20,18 +20,21 @@ from saldomart.sources.runs import judge_runs, run_rows
 
 
 def check_incremental_vs_full(
-    spark: SparkSession, source: str, windows: Sequence[int] = (WINDOW_DAYS, 30, 90)
+    spark: SparkSession,
+    source: str,
+    windows: Sequence[int] = (WINDOW_DAYS, 30, 90),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Per window length and month, the entries and the result that daily loads would never see.
 
     An entry is missed if it was keyed in more days after its posting date than the window covers.
     """
-    landing = Landing(spark, source)
+    landing = Landing(spark, source, start_date)
     raw = landing.raw(GL_ENTRIES, extra={"system_created_at": "timestamp_ntz"})
     staged = conform_table(raw, GL_ENTRIES, keep=["row_no", "system_created_at"])
-    entries = first_deliveries(staged.where(F.col("posting_date") >= START_DATE))
+    entries = first_deliveries(staged.where(F.col("posting_date") >= landing.start_date))
     delays = (
-        Books(landing.staged)
+        LandedBooks(landing)
         .with_path(entries)
         .groupBy(
             calendar.month_start("posting_date").alias("month"),
@@ -73,9 +76,10 @@ def refresh_change_audit(
 
     version = F.col("version")
     entries = union_all(ledgers).where("entry_no is not null").groupBy("ledger", "entry_no")
+    stays = outlasts_runs(version.run_date, version.state.posting_date, run_dates, window_days)
     sides = entries.agg(
         F.min(F.when(version.run_date.isNull(), version)).state.alias("old"),
-        F.min(F.when(_survives(version, run_dates, window_days), version)).state.alias("new"),
+        F.min(F.when(stays, version)).state.alias("new"),
     )
     return sides.where("not old <=> new").selectExpr(
         "ledger",
@@ -87,12 +91,3 @@ def refresh_change_audit(
             for side in ("old", "new")
         ),
     )
-
-
-def _survives(version: Column, run_dates: list[date], window_days: int) -> Column:
-    """Whether a loaded row outlasts all later runs. The next run's window reaches furthest back."""
-    next_start = F.lit(None).cast("date")
-    for run_date in reversed(run_dates):
-        is_later = version.run_date.isNull() | (version.run_date < run_date)
-        next_start = F.when(is_later, window_start(run_date, window_days)).otherwise(next_start)
-    return F.coalesce(version.state.posting_date < next_start, F.lit(True))

@@ -133,3 +133,6 @@ STREAMS = (
 )
 
 JOBS = {job.__name__: job for job in LOADS + REPORTS + AUDITS + ANALYSES + MODELS + STREAMS}
+
+# The tables that streams append to; their stored rows have to be resolved to be read.
+LIVE_TABLES = {table.name: table for table in ledger.TABLES + pages.TABLES}

@@ -11,8 +11,9 @@ from decimal import Decimal
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from saldomart.catalog import JOBS
-from saldomart.defaults import START_DATE, WINDOW_DAYS
+from saldomart.catalog import JOBS, LIVE_TABLES
+from saldomart.defaults import WINDOW_DAYS
+from saldomart.installation import START_DATE_SETTING
 from saldomart.jobs import upkeep
 from saldomart.jobs.load import LoadSettings, Mode, publish_views, run_load
 from saldomart.plans.control_totals import published_objects
@@ -25,7 +26,8 @@ EXIT_BAD_INPUT = 2
 EXIT_RUN_REFUSED = 3
 
 # How to read the job arguments whose default does not tell; any other is text.
-_READERS = {"year": int, "month": int, "today": date.fromisoformat}
+_READERS = {"year": int, "month": int}
+_READERS |= dict.fromkeys(["today", "start_date", "extract_date"], date.fromisoformat)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="landing folder")
     load.add_argument("target", help="warehouse folder")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.FULL)
-    load.add_argument("--start-date", type=date.fromisoformat, default=START_DATE)
+    load.add_argument("--start-date", type=date.fromisoformat, help="first posting day to load")
     load.add_argument("--setup", action="store_true", help="first publish all tables empty")
     load.add_argument("--row-cap", type=int, help="load only the first rows of each service")
     load.add_argument("--today", type=date.fromisoformat, help="day of the extract or last run")
@@ -65,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("source", help="landing or warehouse folder")
     run.add_argument("arguments", nargs="*", metavar="name=value", help="repeat a name for a list")
+    run.add_argument("--start-date", type=date.fromisoformat, help="for a landing folder")
 
     sql = command("sql", _sql)
     sql.add_argument("warehouse")
@@ -107,6 +110,8 @@ def _run(options: argparse.Namespace) -> None:
     """Run a report, audit, analysis, model, stream or single load step."""
     job = JOBS[options.job]
     arguments = job_arguments(job, options.arguments)
+    if options.start_date:
+        _session().conf.set(START_DATE_SETTING, options.start_date.isoformat())
     try:
         rows = job(_session(), options.source, **arguments)
     except TypeError as error:
@@ -123,7 +128,8 @@ def _sql(options: argparse.Namespace) -> None:
     if not release.tables:
         raise LookupError(f"Nothing is published in {options.warehouse}.")
     for name in release.tables:
-        release.read(name).createOrReplaceTempView(name)
+        rows = LIVE_TABLES[name].read(release) if name in LIVE_TABLES else release.read(name)
+        rows.createOrReplaceTempView(name)
     if all(table.name in release.tables for table in MART_TABLES):
         publish_views(release)
     _deliver(release.spark.sql(options.statement), options)

@@ -1,4 +1,4 @@
-"""Default dates and labels. Every job that uses one also takes it as an argument."""
+"""Default dates and labels. Jobs take them as arguments; the start date is also a setting."""
 
 from datetime import date
 

@@ -1,5 +1,7 @@
 """One spelling for field names, so that ``Entry_No``, ``Entry No`` and ``entry-no`` meet."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,13 @@ def normalized_name(name: Column) -> Column:
     for separator in _SEPARATORS:
         name = F.replace(name, F.lit(separator), underscore)
     return F.lower(name)
+
+
+def quoted(name: str) -> str:
+    """Any column name as SQL reads it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def schema_text(types: Mapping[str, str]) -> str:
+    """Column types by name as a schema for a reader."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldomart.operators.ordering import with_position
 from saldomart.plans import constraints, facts, schema
-from saldomart.plans.books import StagedBooks, open_books
+from saldomart.plans.books import Books, StagedBooks, open_books
 from saldomart.plans.schema import MartTable
 from saldomart.session import side_by_side
 from saldomart.sources.datasets import GL_ENTRIES
-from saldomart.storage.warehouse import Release, Warehouse
+from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,13 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
     ``on_written`` is told the name of each table as it is finished. Whatever goes wrong before
     the end, readers keep the previous mart.
     """
+    draft = draft_mart(warehouse, on_written)
+    constraints.enforce_keys(draft)
+    return draft.publish()
+
+
+def draft_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None = None) -> Draft:
+    """Write all eleven tables from stored staging, unchecked and unpublished."""
     spark, draft = warehouse.spark, warehouse.draft()
     books = StagedBooks(draft)
 
@@ -38,13 +45,11 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
 
     # Accounts and facts wait for the path ids, and facts for displaced members and hot documents.
     waiting = [schema.DIM_GL_ACCOUNT, *schema.FACTS]
-    search = partial(facts.find_displaced, books, schema.FACTS)
+    search = partial(facts.prepare, books, schema.FACTS)
     ready = [partial(write, table) for table in schema.DIMENSIONS if table not in waiting]
-    displaced, *_ = side_by_side(spark, [search, books.salt_hot_documents, *ready])
+    displaced, *_ = side_by_side(spark, [search, *ready])
     side_by_side(spark, (partial(write, table, displaced) for table in waiting))
-
-    constraints.enforce_keys(draft)
-    return draft.publish()
+    return draft
 
 
 def replace_mart_table(
@@ -53,21 +58,21 @@ def replace_mart_table(
     """Replace one dimension or fact in ``target`` and return its stored rows.
 
     ``source`` is a landing folder, or a warehouse whose staging tables are read. Member ids are
-    the same in every build, but path ids shift when the layout or the plan gains a line: after
-    such a change, rebuild the whole mart.
+    the same in every build, but path ids shift when the layout or the plan gains a line. A table
+    whose path ids would then disagree with those stored is refused: rebuild the whole mart.
     """
     books = open_books(spark, source, use_mart=False)
     if table in schema.FACTS:
-        groundwork = [partial(facts.find_displaced, books, [table])]
+        groundwork = [partial(facts.prepare, books, [table])]
         if "pnl_structure_id" in table.columns:
             groundwork.append(partial(books.dimension, schema.DIM_PNL_STRUCTURE))
-        if table is schema.FACT_GL:
-            groundwork.append(books.salt_hot_documents)
         displaced, *_ = side_by_side(spark, groundwork)
         rows = facts.plan_fact(books, table, displaced)
     else:
         rows = books.dimension(table)
-    return table.project(Warehouse(spark, target).replace(table.name, rows, table.partition_by))
+    warehouse = Warehouse(spark, target)
+    _refuse_shifted_paths(books, warehouse.current(), table)
+    return table.project(warehouse.replace(table.name, rows, table.partition_by))
 
 
 def dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -135,3 +140,17 @@ def gl_dense_ids(spark: SparkSession, source: str) -> DataFrame:
     numbers = staged.selectExpr("entry_no as source_entry_no").dropna().distinct()
     numbered = with_position(numbers, "gl_entry_id", ["source_entry_no"])
     return numbered.select("source_entry_no", "gl_entry_id")
+
+
+def _refuse_shifted_paths(books: Books, release: Release, replaced: MartTable) -> None:
+    paths = schema.DIM_PNL_STRUCTURE
+    keyed = {table.name for table in schema.MART_TABLES if paths.primary_key in table.columns}
+    others = (keyed - {replaced.name}) & release.tables.keys()
+    if replaced.name not in keyed or paths.name not in release.tables or not others:
+        return
+    both = books.dimension(paths).unionByName(release.read(paths.name))
+    if not both.groupBy(*paths.columns).count().where("count = 1").isEmpty():
+        raise ValueError(
+            f"The profit-and-loss paths have changed, so {replaced.name} alone would not fit "
+            f"{', '.join(sorted(others))}. Rebuild the whole mart."
+        )

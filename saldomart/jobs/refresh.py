@@ -6,11 +6,11 @@ the ERP disappear. That is safe only for a complete run: any other is refused.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.defaults import WINDOW_DAYS
@@ -21,7 +21,6 @@ from saldomart.session import side_by_side
 from saldomart.sources.datasets import GL_ENTRIES, MASTERS, SERVICES, SUBLEDGERS, Dataset, Role
 from saldomart.sources.landing import Landing
 from saldomart.sources.runs import Runs, judge_runs, pages_between, run_rows
-from saldomart.storage.scratch import checkpoint
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,11 +28,16 @@ log = logging.getLogger(__name__)
 _GAP_WARNING = "No run covers the entries of %s between %s and %s; a full load will bring them in."
 
 
-def window_start(today: date, window_days: int) -> date:
-    """The first posting day that a run of ``today`` reads again."""
+def checked_window(window_days: int) -> int:
+    """The length of a window; ``ValueError`` if it is negative."""
     if window_days < 0:
         raise ValueError(f"The window must not be negative, but is {window_days} days.")
-    return today - timedelta(days=window_days)
+    return window_days
+
+
+def window_start(today: date, window_days: int) -> date:
+    """The first posting day that a run of ``today`` reads again."""
+    return today - timedelta(days=checked_window(window_days))
 
 
 def last_run(release: Release, table: str) -> date:
@@ -51,30 +55,40 @@ def replace_window(draft: Draft, ledger: Dataset, start: date, incoming: DataFra
     first_period = start.year * 100 + start.month
     reopened = {period for period in draft.partitions(ledger.table) if period >= first_period}
     kept = draft.read(ledger.table, {first_period}).where(F.col("posting_date") < start)
-    rows = kept.unionByName(staging.stamped(incoming, ledger))
+    rows = kept.unionByName(staging.stamped(incoming, ledger)).hint("rebalance", staging.PERIOD)
     draft.append(ledger.table, rows, staging.PERIOD, replacing=reopened)
 
 
-def apply_run(
-    warehouse: Warehouse, incoming: Mapping[Dataset, DataFrame], run_date: date, window_days: int
-) -> Release:
-    """Load one complete run's share of the cleaned ``incoming`` rows, and publish it as a whole."""
-    draft = warehouse.draft()
-    start = window_start(run_date, window_days)
+def outlasts_runs(
+    loaded_on: Column, posting_date: Column, run_dates: Sequence[date], window_days: int
+) -> Column:
+    """Whether a row is still there after all later runs; the next one reaches furthest back.
 
-    def load(dataset: Dataset) -> None:
-        rows = incoming[dataset].where(F.col("run_date") == run_date)
-        if dataset.role is Role.LEDGER:
-            if date.min < (covered := last_run(draft, dataset.table)) < start:
+    ``loaded_on`` is the date of the row's own run, or null for the full extract.
+    """
+    runs = F.lit(list(run_dates)).cast("array<date>")
+    next_run = F.get(F.filter(runs, lambda day: loaded_on.isNull() | (day > loaded_on)), 0)
+    return F.coalesce(posting_date < F.date_sub(next_run, checked_window(window_days)), F.lit(True))
+
+
+def apply_runs(
+    draft: Draft, dataset: Dataset, pages: DataFrame, run_dates: Sequence[date], window_days: int
+) -> None:
+    """Write in one step what the complete runs that a table lacks would leave, applied in turn."""
+    applied = last_run(draft, dataset.table)
+    due = [run_date for run_date in run_dates if run_date > applied]
+    if not due:
+        return
+    if dataset.role is Role.LEDGER:
+        starts = [window_start(run_date, window_days) for run_date in due]
+        for covered, start in zip([applied, *due], starts):
+            if date.min < covered < start:
                 log.warning(_GAP_WARNING, dataset.table, covered, start)
-            replace_window(draft, dataset, start, rows)
-        else:
-            staging.replace_table(draft, dataset, rows)
-        draft.marks[dataset.table] = run_date.isoformat()
-
-    behind = [dataset for dataset in incoming if last_run(draft, dataset.table) < run_date]
-    side_by_side(warehouse.spark, (partial(load, dataset) for dataset in behind))
-    return draft.publish()
+        stays = outlasts_runs(F.col("run_date"), F.col("posting_date"), due, window_days)
+        replace_window(draft, dataset, starts[0], run_rows(pages, dataset, due).where(stays))
+    else:
+        staging.replace_table(draft, dataset, run_rows(pages, dataset, due[-1:]))
+    draft.marks[dataset.table] = due[-1].isoformat()
 
 
 def catch_up(
@@ -84,36 +98,26 @@ def catch_up(
     window_days: int = WINDOW_DAYS,
     today: date | None = None,
 ) -> Runs:
-    """Apply, in order, the complete runs up to ``today`` that the chosen tables still lack.
+    """Apply the complete runs up to ``today`` that the chosen tables still lack.
 
-    Each run is published along with its date, so after a stop this resumes at the next run.
-    Masters are loaded from the newest run only, since it would overwrite the others.
+    The tables are published together with the date of their last run, so a stop changes nothing.
     """
-    release = warehouse.current()
-    applied = min(last_run(release, dataset.table) for dataset in chosen)
+    draft = warehouse.draft()
+    if any(staging.is_trial(draft, dataset) for dataset in chosen):
+        raise ValueError(f"{warehouse.root} holds a trial load, which no run can make complete.")
+    applied = min(last_run(draft, dataset.table) for dataset in chosen)
     runs = judge_runs(pages_between(pages, applied, today))
-    if not runs.complete:
-        return runs
-    *older, newest = runs.complete
-
-    def read(dataset: Dataset) -> DataFrame:
-        if older and dataset.role is Role.LEDGER:
-            return checkpoint(run_rows(pages, dataset, runs.complete))
-        return run_rows(pages, dataset, [newest])
-
-    readers = (partial(read, dataset) for dataset in chosen)
-    incoming = dict(zip(chosen, side_by_side(warehouse.spark, readers)))
-    if ledgers := {each: rows for each, rows in incoming.items() if each.role is Role.LEDGER}:
-        for run_date in older:
-            apply_run(warehouse, ledgers, run_date, window_days)
-    apply_run(warehouse, incoming, newest, window_days)
+    if runs.complete:
+        arguments = (pages, runs.complete, window_days)
+        side_by_side(draft.spark, (partial(apply_runs, draft, own, *arguments) for own in chosen))
+        draft.publish()
     return runs
 
 
 def refresh_gl_window(
     spark: SparkSession, source: str, target: str | None = None, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Refresh the stored general ledger run by run, and list its rows with the run of each."""
+    """Refresh the stored general ledger from the runs, and list its rows with the run of each."""
     release = _refresh(spark, source, target, [GL_ENTRIES], window_days)
     return release.read(GL_ENTRIES.table).select(
         "run_date", "entry_no", "posting_date", "document_no", "gl_account_no", "amount", "reversed"
@@ -123,7 +127,7 @@ def refresh_gl_window(
 def refresh_subledger_window(
     spark: SparkSession, source: str, target: str | None = None, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Refresh the stored vendor and customer ledgers run by run, and list their rows.
+    """Refresh the stored vendor and customer ledgers from the runs, and list their rows.
 
     An entry posted before the window keeps its old open flag, even if it was settled since.
     """

@@ -4,17 +4,17 @@ Staging keeps every cleaned row, repeats and rows without a key included. Ledger
 posting month, so that an incremental run rewrites only the months in its window.
 
 Each job takes a landing folder as ``source`` and a warehouse folder as ``target``. Without a
-target it writes to a temporary warehouse.
+target it writes to a temporary warehouse. ``extract_date`` is the day of the full extract: runs up
+to that day will never be applied on top of it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldomart.defaults import START_DATE
 from saldomart.functions import calendar
 from saldomart.operators.rows import union_all
 from saldomart.plans.books import START_DATE_MARK, start_date_of
@@ -55,10 +55,23 @@ def replace_table(draft: Draft, dataset: Dataset, rows: DataFrame) -> None:
     draft.replace(dataset.table, stamped(rows, dataset), partition_by)
 
 
+def is_trial(release: Release, dataset: Dataset) -> bool:
+    """Whether a staging table holds only the first rows of its source."""
+    return _row_cap_mark(dataset) in release.marks
+
+
+def refuse_trial_over_real_data(release: Release) -> None:
+    """Raise ``ValueError`` unless all that a warehouse holds stems from trial loads."""
+    filled = {name for name, table in release.tables.items() if table.folders}
+    trials = [is_trial(release, dataset) for dataset in SERVICES if dataset.table in filled]
+    if filled and not (trials and all(trials)):
+        raise ValueError(f"{release.root} holds real data; give a trial load a target of its own.")
+
+
 def load_staging(
     landing: Landing,
     warehouse: Warehouse,
-    chosen: Iterable[Dataset] = DATASETS,
+    chosen: Sequence[Dataset] = DATASETS,
     start_date: date | None = None,
     row_cap: int | None = None,
     extract_date: date | None = None,
@@ -66,28 +79,41 @@ def load_staging(
     """Replace staging tables from the full extract and publish them together.
 
     Without a ``start_date`` the warehouse keeps its own. Runs up to the ``extract_date`` count as
-    applied.
+    applied. Without one, the extract is taken to be newer than the runs applied before, which
+    would otherwise be replayed over it and delete its latest entries.
     """
     draft = warehouse.draft()
-    start_date = start_date or start_date_of(draft)
-    draft.marks[START_DATE_MARK] = start_date.isoformat()
+    if row_cap is not None:
+        refuse_trial_over_real_data(draft)
+    landing = landing.starting(start_date or start_date_of(draft))
+    landing.require(chosen)
+    draft.marks[START_DATE_MARK] = landing.start_date.isoformat()
 
     def load(dataset: Dataset) -> None:
-        replace_table(draft, dataset, landing.staged(dataset, start_date, row_cap, spread=True))
-        if extract_date:
-            draft.marks[dataset.table] = extract_date.isoformat()
+        applied = extract_date.isoformat() if extract_date else draft.marks.get(dataset.table)
+        replace_table(draft, dataset, landing.staged(dataset, row_cap, by_month=True))
+        if applied:
+            draft.marks[dataset.table] = applied
+        if row_cap and dataset.role is not Role.SHEET:
+            draft.marks[_row_cap_mark(dataset)] = row_cap
+        else:
+            draft.marks.pop(_row_cap_mark(dataset), None)
 
     side_by_side(warehouse.spark, (partial(load, dataset) for dataset in chosen))
     return draft.publish()
 
 
 def staging_load(
-    spark: SparkSession, source: str, target: str | None = None, start_date: date = START_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    start_date: date | None = None,
+    extract_date: date | None = None,
 ) -> DataFrame:
     """Load all nine staging tables, and log for each what was read, left out and written."""
-    landing = Landing(spark, source)
-    landing.require(dataset.source for dataset in DATASETS)
-    release = load_staging(landing, Warehouse(spark, target), start_date=start_date)
+    landing, warehouse = Landing(spark, source, start_date), Warehouse(spark, target)
+    start_date = landing.start_date
+    release = load_staging(landing, warehouse, start_date=start_date, extract_date=extract_date)
 
     measured = []
     for dataset in DATASETS:
@@ -123,60 +149,81 @@ def extract_top_rows(spark: SparkSession, source: str, row_cap: int = 1000) -> D
 
 
 def stage_dataset(
-    spark: SparkSession, source: str, dataset: Dataset, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    dataset: Dataset,
+    target: str | None = None,
+    extract_date: date | None = None,
 ) -> DataFrame:
     """Replace one staging table and return its rows, without the load time."""
-    release = load_staging(Landing(spark, source), Warehouse(spark, target), [dataset])
+    landing, warehouse = Landing(spark, source), Warehouse(spark, target)
+    release = load_staging(landing, warehouse, [dataset], extract_date=extract_date)
     position = [] if dataset.role is Role.SHEET else ["row_no"]
     return release.read(dataset.table).selectExpr(*position, *dataset.columns, "source_system")
 
 
-def stg_gl_ledger_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_gl_ledger_entries(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the general ledger lines posted from the start date on."""
-    return stage_dataset(spark, source, datasets.GL_ENTRIES, target)
+    return stage_dataset(spark, source, datasets.GL_ENTRIES, target, extract_date)
 
 
 def stg_vendor_ledger_entries(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
 ) -> DataFrame:
     """Stage the vendor invoices, credit memos and payments posted from the start date on."""
-    return stage_dataset(spark, source, datasets.VENDOR_LEDGER, target)
+    return stage_dataset(spark, source, datasets.VENDOR_LEDGER, target, extract_date)
 
 
 def stg_customer_ledger_entries(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
 ) -> DataFrame:
     """Stage the customer invoices, credit memos and payments posted from the start date on."""
-    return stage_dataset(spark, source, datasets.CUSTOMER_LEDGER, target)
+    return stage_dataset(spark, source, datasets.CUSTOMER_LEDGER, target, extract_date)
 
 
-def stg_vendors(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_vendors(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the vendor cards; a vendor with any blocking option counts as blocked."""
-    return stage_dataset(spark, source, datasets.VENDORS, target)
+    return stage_dataset(spark, source, datasets.VENDORS, target, extract_date)
 
 
-def stg_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_customers(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the customer cards."""
-    return stage_dataset(spark, source, datasets.CUSTOMERS, target)
+    return stage_dataset(spark, source, datasets.CUSTOMERS, target, extract_date)
 
 
-def stg_projects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_projects(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the project cards, merging their two manager fields."""
-    return stage_dataset(spark, source, datasets.PROJECTS, target)
+    return stage_dataset(spark, source, datasets.PROJECTS, target, extract_date)
 
 
-def stg_cost_centers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_cost_centers(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the chart of cost centers, merging its two name fields."""
-    return stage_dataset(spark, source, datasets.COST_CENTERS, target)
+    return stage_dataset(spark, source, datasets.COST_CENTERS, target, extract_date)
 
 
 def stg_financial_statement_layout(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
 ) -> DataFrame:
     """Stage the sheet that maps accounts to profit-and-loss lines."""
-    return stage_dataset(spark, source, datasets.PNL_LAYOUT, target)
+    return stage_dataset(spark, source, datasets.PNL_LAYOUT, target, extract_date)
 
 
-def stg_plan_values(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_plan_values(
+    spark: SparkSession, source: str, target: str | None = None, extract_date: date | None = None
+) -> DataFrame:
     """Stage the vendor cost plan; year and month come from its date, not from what was typed."""
-    return stage_dataset(spark, source, datasets.COST_PLAN, target)
+    return stage_dataset(spark, source, datasets.COST_PLAN, target, extract_date)
+
+
+def _row_cap_mark(dataset: Dataset) -> str:
+    return f"{dataset.table}.row_cap"

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.ordering import with_position
+from saldomart.operators.rows import as_list
 from saldomart.plans.books import open_books
 from saldomart.session import side_by_side
 from saldomart.storage.scratch import checkpoint, materialize
@@ -58,11 +59,13 @@ def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     lessons += [partial(_rare_choices, entries, *key) for key in CHOICE_HABITS.values()]
     keys = SIZE_HABITS | CHOICE_HABITS
 
+    hot = hot_codes(entries.select(*{owner for owner, _ in CHOICE_HABITS.values()}))
     scored = entries
     for (habit, key), learned in zip(keys.items(), side_by_side(spark, lessons)):
         bits = "bits" if habit in CHOICE_HABITS else _SIZE_BITS
         points = f"round(greatest({bits} - {_ORDINARY_BITS}, 0), 3) as {habit}"
-        scored = lookup(scored, learned, key).selectExpr(*scored.columns, points)
+        compared = salted_lookup(scored, learned, key, "source_entry_no", hot[as_list(key)[0]])
+        scored = compared.selectExpr(*scored.columns, points)
 
     claims = ", ".join(f"struct({habit} as points, '{habit}' as habit)" for habit in keys)
     summed = scored.selectExpr(

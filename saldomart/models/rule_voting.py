@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.storage.scratch import materialize
 
 
@@ -45,10 +45,15 @@ class RuleVoting:
         )
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Put the suggested label, as ``name``, in place of the ``features`` of distinct rows."""
+        """Put the suggested label, as ``name``, in place of the ``features`` of distinct rows.
+
+        The rows of a very common feature are dealt out by their first column.
+        """
         identity = [column for column in rows.columns if column != "features"]
         clues = rows.select(*identity, F.explode_outer("features").alias("feature"))
-        votes = clues.join(self.rules, "feature", "left").groupBy(*identity, "label")
+        hot = hot_codes(clues.select("feature"))["feature"]
+        fitting = salted_lookup(clues, self.rules, "feature", identity[0], hot)
+        votes = fitting.groupBy(*identity, "label")
         ballot = F.expr("struct(-zeroifnull(sum(confidence)), label) as ballot")
         winner = F.coalesce(F.min("ballot").label, F.lit(self.fallback))
         return votes.agg(ballot).groupBy(*identity).agg(winner.alias(name))

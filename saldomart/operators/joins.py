@@ -1,15 +1,23 @@
 """Joins of many rows to a table with one row per key."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_SHARE = 0.01
-# Any further hot codes are left to adaptive execution.
-_HOT_CODE_CANDIDATES = 50
-_PIECES_PER_PARTITION = 16
+from saldomart.operators.rows import stack, union_all
+
+# One row in this many is counted in the search for hot codes.
+SAMPLE_STEP = 100
+# Fewer sampled rows than this are chance, and too few to matter.
+_LEAST_HOT_COUNT = 10
+_PIECES_PER_PARTITION = 4
+_LEAST_PIECES = 64
+
+# By column, the codes that would overfill a shuffle partition and the pieces that each needs.
+HotCodes = defaultdict[str, dict[str, int]]
 
 
 def lookup(
@@ -31,17 +39,24 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, code: str, row_id: str, hot: Mapping[str, int] | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    hot: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """A left ``lookup`` on a cleaned code, which deals out crowded codes evenly by ``row_id``.
+    """A left ``lookup`` whose first key is a cleaned code; hot ones are dealt out by ``row_id``.
 
     Rows without a code match nothing and may go anywhere. Each ``hot`` code is cut into the given
-    number of pieces, and its row of ``table`` is repeated for each. A salted code cannot be
+    number of pieces, and its rows of ``table`` are repeated for each. A salted code cannot be
     mistaken for a real one, because cleaned text never begins with a blank.
     """
+    code, *others = [on] if isinstance(on, str) else on
     scattered = F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)")
     if hot:
-        pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.col(code)]
+        # Spark searches a map from the front, but a long list of literals by hashing.
+        piece_counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        pieces = F.when(F.col(code).isin(list(hot)), piece_counts[F.col(code)])
         salted = F.expr(f"' ' || _piece || ' ' || `{code}`")
         rows = rows.withColumn("_piece", F.pmod(F.hash(row_id), pieces))
         rows = rows.withColumn("_code", F.coalesce(salted, scattered))
@@ -49,23 +64,39 @@ def salted_lookup(
         table = table.withColumn(code, F.coalesce(salted, code)).drop("_piece")
     else:
         rows = rows.withColumn("_code", scattered)
-    return lookup(rows, table.withColumnRenamed(code, "_code"), "_code").drop("_code", "_piece")
+    table = table.withColumnRenamed(code, "_code")
+    return lookup(rows, table, ["_code", *others]).drop("_code", "_piece")
+
+
+def hot_codes(*tables: DataFrame) -> HotCodes:
+    """The hot codes of all columns of the tables, from one pass over a sample of each.
+
+    The sample affects only how evenly a join runs, never its result.
+    """
+    samples = []
+    for number, rows in enumerate(tables):
+        cells = [f"{number}, '{column}', `{column}`" for column in rows.columns]
+        sample = rows.sample(1 / SAMPLE_STEP, seed=0)
+        samples.append(sample.selectExpr(stack(cells, "table_no, column_name, code")))
+    return hot_among(union_all(samples).groupBy("table_no", "column_name", "code").count())
 
 
-def hot_codes(rows: DataFrame, code: str) -> dict[str, int]:
-    """The codes that would overfill a shuffle partition, and how many pieces each needs.
+def hot_among(counts: DataFrame) -> HotCodes:
+    """The codes with over half a partition's share of ``table_no, column_name, code, count``.
 
-    They are estimated from a sample. That affects only how evenly a join runs, never its result.
+    A column cannot have more of them than twice the number of partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(code).sample(_SAMPLE_SHARE, seed=0).rollup(code).count()
-    commonest = counts.orderBy(F.desc("count")).take(_HOT_CODE_CANDIDATES)
-    fair_share = max((count for _, count in commonest), default=0) / partitions
-    return {
-        value: math.ceil(_PIECES_PER_PARTITION * count / fair_share)
-        for value, count in commonest
-        if value is not None and count > fair_share
-    }
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    column = ["table_no", "column_name"]
+    shares = counts.groupBy(*column).agg((F.sum("count") / partitions).alias("share"))
+    crowded = counts.join(F.broadcast(shares), column).where(
+        f"2 * count > share and if(code is null, 0, count) >= {_LEAST_HOT_COUNT}"
+    )
+    hot: HotCodes = defaultdict(dict)
+    loads = crowded.selectExpr("count / share", "column_name", "code").collect()
+    for load, name, code in sorted(loads, reverse=True):
+        hot[name].setdefault(code, max(_LEAST_PIECES, math.ceil(_PIECES_PER_PARTITION * load)))
+    return hot
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

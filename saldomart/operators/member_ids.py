@@ -29,9 +29,8 @@ def with_member_ids(members: DataFrame, key: str, id_column: str) -> DataFrame:
     )
 
 
-def crowded_dimensions(numbers: DataFrame) -> set[str]:
-    """Of rows ``(dimension, number)``, the dimensions in which two numbers share a hash."""
-    members = numbers.dropna().distinct()
+def crowded_dimensions(members: DataFrame) -> set[str]:
+    """Of distinct ``(dimension, number)``, the dimensions in which two numbers share a hash."""
     hashes = members.groupBy("dimension", _first_id("number")).count()
     return {name for (name,) in hashes.where("count > 1").select("dimension").distinct().collect()}
 

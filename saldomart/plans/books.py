@@ -5,15 +5,15 @@
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldomart.defaults import START_DATE
 from saldomart.functions import calendar
-from saldomart.operators.joins import hot_codes, lookup, salted_lookup
+from saldomart.installation import configured_start
+from saldomart.operators.joins import HotCodes, hot_codes, lookup, salted_lookup
 from saldomart.operators.member_ids import with_member_ids
 from saldomart.operators.rows import union_all
 from saldomart.plans import dimensions, entries, pnl_paths, schema
@@ -45,8 +45,9 @@ _MASTERS = {
 
 
 def start_date_of(release: Release) -> date:
-    """The start date with which a warehouse was loaded, or the default if it never was."""
-    return date.fromisoformat(release.marks.get(START_DATE_MARK, START_DATE.isoformat()))
+    """The start date with which a warehouse was loaded, or the configured one if it never was."""
+    mark = release.marks.get(START_DATE_MARK)
+    return date.fromisoformat(mark) if mark else configured_start(release.spark)
 
 
 def open_books(spark: SparkSession, source: str, use_mart: bool = True) -> "Books":
@@ -55,8 +56,11 @@ def open_books(spark: SparkSession, source: str, use_mart: bool = True) -> "Book
     A warehouse is read through its mart if it has one, unless ``use_mart`` is off.
     """
     release = Warehouse(spark, source).current()
-    if release.number == 0:
-        return Books(Landing(spark, source).staged)
+    return books_of(release, use_mart) if release.number else LandedBooks(Landing(spark, source))
+
+
+def books_of(release: Release, use_mart: bool = True) -> "Books":
+    """The books in one release of a warehouse."""
     if use_mart and all(table.name in release.tables for table in schema.MART_TABLES):
         return PublishedBooks(release)
     return StagedBooks(release)
@@ -68,11 +72,12 @@ class Books:
     The calendar begins on ``start_date``: an earlier posting, due or plan date is null.
     """
 
-    def __init__(self, staged: dimensions.Staged, start_date: date = START_DATE):
+    def __init__(self, staged: dimensions.Staged, start_date: date):
         self.staged = cache(staged)
         self.start_date = start_date
+        self._opened_at = datetime.now(UTC)
         self._dimensions: dict[MartTable, DataFrame] = {}
-        self._hot_documents: dict[str, int] = {}
+        self._hot_documents: dict[str, int] | None = None
 
     def dimension(self, table: MartTable) -> DataFrame:
         """A dimension table. Spark skips the work for member ids if they are not read."""
@@ -97,10 +102,13 @@ class Books:
         cards = dimensions.cards(self.staged(_MASTERS[table]), _MASTERS[table])
         return cards.withColumnRenamed("description", "project_name")
 
-    def member_numbers(self, tables: Sequence[MartTable]) -> DataFrame:
-        """The members of some dimensions as ``(dimension, number)``, with nulls and repeats."""
+    def member_numbers(self, tables: Sequence[MartTable], documents: bool) -> DataFrame:
+        """The members of some dimensions as ``(dimension, number)``, with nulls and repeats.
+
+        With ``documents``, the same scan samples the general ledger's ``document_no``.
+        """
         masters = {table.name: _MASTERS[table] for table in tables}
-        return dimensions.member_numbers(self.staged, masters)
+        return dimensions.member_numbers(self.staged, masters, documents)
 
     def gl_entries(self) -> DataFrame:
         """One row per general ledger entry, with its date, account, document, text and amount."""
@@ -116,19 +124,45 @@ class Books:
 
     def with_vendor(self, gl_entries: DataFrame) -> DataFrame:
         """Add the ``vendor_no`` of each entry's document."""
-        vendors, hot = self.document_vendors(), self._hot_documents
+        vendors, hot = self.document_vendors(), self.hot_documents()
         return salted_lookup(gl_entries, vendors, "document_no", "source_entry_no", hot)
 
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``."""
-        return entries.attribute(gl_entries, self.document_bridge(*SUBLEDGERS), self._hot_documents)
+        bridge = self.document_bridge(*SUBLEDGERS)
+        return entries.attribute(gl_entries, bridge, self.hot_documents())
+
+    def hot_documents(self) -> dict[str, int]:
+        """The documents with very many lines. Unless they are known, a sample is read for them."""
+        if self._hot_documents is None:
+            documents = self._any_rows(GL_ENTRIES).select("document_no")
+            self.use_hot_documents(hot_codes(documents))
+        return self._hot_documents
+
+    def use_hot_documents(self, hot: HotCodes) -> None:
+        """Take the hot documents from a search that was made anyway."""
+        self._hot_documents = hot["document_no"]
 
-    def salt_hot_documents(self) -> None:
-        """Look for documents with very many lines, and from now on salt them in joins by document.
+    def hot_members(self, party: str | None = None) -> HotCodes:
+        """The members that very many entries of a party's ledger, or the general ledger, name.
 
-        This reads the ledger once more. Without it, they are split by adaptive execution.
+        General ledger entries inherit members from their documents, so those count as hot that are
+        hot in a subledger or belong to a hot document.
         """
-        self._hot_documents = hot_codes(self.staged(GL_ENTRIES), "document_no")
+        codes = {
+            own: entries.own_codes(self._any_rows(SUBLEDGERS[own]), f"{own}_no")
+            for own in ([party] if party else SUBLEDGERS)
+        }
+        if party:
+            return hot_codes(codes[party])
+        lines = entries.own_codes(self._any_rows(GL_ENTRIES), "document_no", "gl_account_no")
+        hot = hot_codes(lines, *codes.values())
+        self.use_hot_documents(hot)
+        if documents := hot["document_no"]:
+            bridge = self.document_bridge(*SUBLEDGERS).where(F.col("document_no").isin(*documents))
+            for document, column, code in entries.inherited_codes(bridge).collect():
+                hot[column][code] = hot[column].get(code, 0) + documents[document]
+        return hot
 
     def party_entries(self, party: str) -> DataFrame:
         """One row per entry of the ``vendor`` or ``customer`` ledger."""
@@ -138,7 +172,7 @@ class Books:
                 "due_date": calendar.within_calendar("due_date", self.start_date),
                 "project_no": F.col("global_dimension_2_code"),
                 "cost_center_code": F.col("global_dimension_1_code"),
-                "loaded_at": F.current_timestamp(),
+                "loaded_at": F.lit(self._opened_at),
             }
         )
 
@@ -177,6 +211,10 @@ class Books:
         """The ``pnl_structure_id`` of each account that has one."""
         return self.with_path_id(self.account_paths()).drop(*LEVELS)
 
+    def _any_rows(self, ledger: Dataset) -> DataFrame:
+        """A ledger's rows in the form that is cheapest to sample."""
+        return self.staged(ledger)
+
     def _ledger_entries(self, ledger: Dataset) -> DataFrame:
         first = entries.first_deliveries(self.staged(ledger))
         day = calendar.within_calendar("posting_date", self.start_date)
@@ -197,6 +235,17 @@ class Books:
         return with_member_ids(rows, table.natural_key, table.primary_key)
 
 
+class LandedBooks(Books):
+    """Books derived from the raw extracts in a landing folder."""
+
+    def __init__(self, landing: Landing):
+        super().__init__(landing.staged, landing.start_date)
+        self.landing = landing
+
+    def _any_rows(self, ledger: Dataset) -> DataFrame:
+        return self.landing.cleaned(ledger)
+
+
 class StagedBooks(Books):
     """Books derived from the staging tables of a warehouse, whatever its mart holds."""
 
@@ -223,6 +272,12 @@ class PublishedBooks(StagedBooks):
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         return gl_entries
 
+    def hot_members(self, party: str | None = None) -> HotCodes:
+        fact = schema.PARTY_FACTS[party] if party else schema.FACT_GL
+        numbers = [table.natural_key for table in schema.MEMBER_DIMENSIONS]
+        stored = self.release.read(fact.name)
+        return hot_codes(stored.select(*(number for number in numbers if number in fact.columns)))
+
     def party_entries(self, party: str) -> DataFrame:
         return self._fact(schema.PARTY_FACTS[party])
 
@@ -233,10 +288,10 @@ class PublishedBooks(StagedBooks):
         return self.release.read(table.name)
 
     def _fact(self, table: MartTable) -> DataFrame:
-        """A stored fact in the shape of derived entries: days and numbers in place of their ids."""
+        """A stored fact in the shape of derived entries: with days, and without member ids."""
         keys = table.foreign_keys
         days = [column for column, target in keys.items() if target is schema.DIM_DATE]
         dated = self.release.read(table.name).withColumns(
             {column.removesuffix("_id"): calendar.date_of_id(column) for column in days}
         )
-        return dated.drop(*(column for column, target in keys.items() if target.natural_key))
+        return dated.drop(*(table.primary_key for table in schema.MEMBER_DIMENSIONS))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
+from saldomart.operators.joins import SAMPLE_STEP
 from saldomart.operators.rows import first_per_key, stack, union_all
 from saldomart.sources.datasets import (
     COST_CENTERS,
@@ -104,9 +105,15 @@ def members(staged: Staged, master: Dataset) -> DataFrame:
     )
 
 
-def member_numbers(staged: Staged, masters: Mapping[str, Dataset]) -> DataFrame:
-    """Every mention of a member as ``(dimension, number)``, reading each staging table once."""
+def member_numbers(staged: Staged, masters: Mapping[str, Dataset], documents: bool) -> DataFrame:
+    """Every mention of a member as ``(dimension, number)``, reading each staging table once.
+
+    With ``documents``, a sample of the general ledger's lines adds the dimension ``document_no``.
+    """
     cells = defaultdict(list)
+    if documents:
+        sampled = f"pmod(hash({', '.join(load_order(staged(GL_ENTRIES)))}), {SAMPLE_STEP}) = 0"
+        cells[GL_ENTRIES].append(f"'document_no', if({sampled}, document_no, null)")
     for dimension, master in masters.items():
         for dataset, columns in {master: [master.key], **MEMBER_USES[master]}.items():
             cells[dataset] += [f"'{dimension}', {column}" for column in columns]

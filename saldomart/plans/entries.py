@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldomart.operators.joins import salted_lookup
-from saldomart.operators.rows import first_per_key, union_all
+from saldomart.operators.rows import first_per_key, stack, union_all
 from saldomart.sources.landing import load_order
 
 # Where a general ledger entry gets each code from, by the name of the origin. The first that is
@@ -64,3 +64,20 @@ def attribute(
     parties = {f"{party}_no": F.col(f"{party}_row.{party}_no") for party in ("vendor", "customer")}
     bridged = salted_lookup(entries, bridge, "document_no", "source_entry_no", hot_documents)
     return bridged.withColumns(parties | resolved)
+
+
+def own_codes(staged: DataFrame, *others: str) -> DataFrame:
+    """The project and cost center that a ledger's rows name themselves, after ``others``."""
+    codes = (
+        F.coalesce(*(column for column in origins.values() if column in staged.columns)).alias(code)
+        for code, origins in CODE_ORIGINS.items()
+    )
+    return staged.select(*others, *codes)
+
+
+def inherited_codes(bridge: DataFrame) -> DataFrame:
+    """``document_no, column_name, code`` for all that documents can pass on to their lines."""
+    cells = [f"'{party}_no', {party}_row.{party}_no" for party in ("vendor", "customer")]
+    for code, origins in CODE_ORIGINS.items():
+        cells += [f"'{code}', {column}" for name, column in origins.items() if "document" in name]
+    return bridge.selectExpr("document_no", stack(cells, "column_name, code")).dropna()

@@ -1,26 +1,40 @@
 """The four facts. An unresolved key stays null; there is no "unknown" member."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import hot_among, lookup
 from saldomart.operators.member_ids import attach_member_id, crowded_dimensions, displaced_members
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.schema import MartTable
-from saldomart.storage.scratch import materialize
+from saldomart.session import side_by_side
+from saldomart.storage.scratch import checkpoint, materialize
 
 Displaced = Mapping[MartTable, DataFrame]
 
 
-def find_displaced(books: Books, facts: Iterable[MartTable]) -> Displaced:
-    """The members whose id ``facts`` have to look up, by dimension. Usually there are none."""
+def prepare(books: Books, facts: Sequence[MartTable]) -> Displaced:
+    """The members whose id ``facts`` have to look up, by dimension. Usually there are none.
+
+    The same narrow pass over staging tells ``books`` its hot documents.
+    """
     used = {dimension for fact in facts for dimension in fact.foreign_keys.values()}
     tables = [table for table in schema.MEMBER_DIMENSIONS if table in used]
-    crowded = crowded_dimensions(books.member_numbers(tables))
+    numbers = books.member_numbers(tables, documents=schema.FACT_GL in facts)
+    counts = checkpoint(numbers.dropna().groupBy("dimension", "number").count())
+
+    def find_hot_documents() -> None:
+        if schema.FACT_GL in facts:
+            own = counts.selectExpr("0 table_no", "dimension column_name", "number code", "count")
+            books.use_hot_documents(hot_among(own.where("column_name = 'document_no'")))
+
+    find_crowded = partial(crowded_dimensions, counts.where("dimension != 'document_no'"))
+    crowded, _ = side_by_side(counts.sparkSession, [find_crowded, find_hot_documents])
     return {
         table: displaced_members(books.dimension(table), table.natural_key, table.primary_key)
         for table in tables
@@ -36,7 +50,11 @@ def plan_fact(books: Books, fact: MartTable, displaced: Displaced) -> DataFrame:
             rows = rows.withColumn(column, calendar.date_id(column.removesuffix("_id")))
         elif dimension in schema.MEMBER_DIMENSIONS:
             rows = attach_member_id(rows, dimension.natural_key, column, displaced.get(dimension))
-    return rows.withColumn("loaded_at", F.current_timestamp()).selectExpr(*fact.stored_columns)
+    stored = rows.withColumn("loaded_at", F.current_timestamp()).selectExpr(*fact.stored_columns)
+    if fact.partition_by:
+        # The write sorts by partition anyway; sorted by day too, files can be skipped by month.
+        stored = stored.sortWithinPartitions(fact.partition_by, "posting_date_id")
+    return stored
 
 
 def _unkeyed_rows(books: Books, fact: MartTable) -> DataFrame:

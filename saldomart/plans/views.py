@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from saldomart.functions import calendar
-from saldomart.operators.joins import lookup, salted_lookup
+from saldomart.operators.joins import HotCodes, lookup, salted_lookup
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.plan_actual import compared_lines
@@ -51,21 +50,32 @@ class View:
         return rows.sparkSession.table(self.name)
 
 
-def with_labels(rows: DataFrame, books: Books, *tables: MartTable, ids: bool = False) -> DataFrame:
-    """Add the names and attributes, and optionally the ids, of the members that ``rows`` name."""
-    are_entries = "source_entry_no" in rows.columns
-    join = partial(salted_lookup, row_id="source_entry_no") if are_entries else lookup
+def with_labels(
+    rows: DataFrame,
+    books: Books,
+    *tables: MartTable,
+    ids: bool = False,
+    hot: HotCodes | None = None,
+) -> DataFrame:
+    """Add the names and attributes, and optionally the ids, of the members that ``rows`` name.
+
+    For ledger entries, pass their ``hot`` members: those and missing ones are then dealt out.
+    """
     for table in tables:
         key, shown = table.natural_key, _LABELS[table]
         if ids:
             labels = books.dimension(table).selectExpr(key, table.primary_key, *shown)
         else:
             labels = books.member_details(table).selectExpr(key, *shown)
-        rows = join(rows.drop(*shown), labels, key)
+        if hot is None:
+            rows = lookup(rows.drop(*shown), labels, key)
+        else:
+            rows = salted_lookup(rows.drop(*shown), labels, key, "source_entry_no", hot[key])
     return rows
 
 
 def _gl_rows(books: Books) -> DataFrame:
+    hot = books.hot_members()
     # The dimensions that may need a shuffle come first, while the rows are still narrow.
     labelled = with_labels(
         books.with_members(books.gl_entries()),
@@ -75,6 +85,7 @@ def _gl_rows(books: Books) -> DataFrame:
         schema.DIM_PROJECT,
         schema.DIM_COST_CENTER,
         schema.DIM_GL_ACCOUNT,
+        hot=hot,
     )
     posted = calendar.attributes(
         "posting_date", "quarter", "month", "month_name", prefix="posting_"
@@ -90,6 +101,7 @@ def _party_rows(books: Books, party: str, ids: bool = False) -> DataFrame:
         schema.DIM_PROJECT,
         schema.DIM_COST_CENTER,
         ids=ids,
+        hot=books.hot_members(party),
     )
     shared = ("date_id", "quarter", "month", "month_name", "year_month")
     posted = calendar.attributes("posting_date", *shared, prefix="posting_")

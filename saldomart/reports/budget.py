@@ -8,12 +8,13 @@ from saldomart.functions import calendar, money
 from saldomart.operators.rows import as_list, matching, union_all
 from saldomart.plans import plan_actual
 from saldomart.plans.books import Books, open_books
-from saldomart.plans.pnl_paths import LEVELS
+from saldomart.plans.pnl_paths import LEVELS, PLAN_LINE
 from saldomart.plans.schema import DIM_VENDOR
 from saldomart.plans.views import with_labels
 from saldomart.sources.datasets import COST_PLAN
 from saldomart.sources.landing import Landing
 from saldomart.sources.sheets import sheet_records
+from saldomart.storage.scratch import checkpoint
 
 _STATUS_COUNTS = {
     "both_lines": plan_actual.BOTH,
@@ -118,16 +119,37 @@ def draft_budget_changes(
 ) -> DataFrame:
     """The draft sheets' budget for ``year`` against the year before, per vendor and cost type.
 
-    ``source`` is a landing folder, since drafts are not loaded into the warehouse.
+    Where no sheet gives an amount, the draft and its change are null. Where several do, they are
+    added up; ``overlapping_months`` then counts the months of lines that more than one sheet
+    budgets, which may be one budget sent twice. ``source`` is a landing folder, since drafts are
+    not loaded into the warehouse.
     """
     landing = Landing(spark, source)
-    drafts = sheet_records(landing.plan_sheets(), COST_PLAN).where(F.col("plan_year") == year)
+    drafts = checkpoint(
+        sheet_records(landing.plan_sheets(), COST_PLAN)
+        .where((F.col("plan_year") == year) & F.isnotnull("plan_amount"))
+        .groupBy("vendor_no", *PLAN_LINE, "plan_month", "file_id")
+        .agg(F.sum("plan_amount").alias("draft_amount"))
+    )
+    months = drafts.groupBy("vendor_no", *PLAN_LINE, "plan_month").agg(F.count("*").alias("sheets"))
     current = landing.staged(COST_PLAN).where(F.col("plan_year") == year - 1)
-    values = union_all([drafts.withColumnRenamed("plan_amount", "draft_amount"), current])
-    sums = values.groupBy("vendor_no", "pnl_level_1").agg(
+    sums = union_all([drafts, months, current]).groupBy("vendor_no", "pnl_level_1").agg(
         money.total("plan_amount").alias("plan_amount"),
-        money.total("draft_amount").alias("draft_amount"),
+        F.sum("draft_amount").cast(money.TOTAL_TYPE).alias("draft_amount"),
+        F.count_distinct("file_id").alias("sheet_count"),
+        F.count_if(F.col("sheets") > 1).alias("overlapping_months"),
     )
     change = money.difference("draft_amount", "plan_amount")
-    percent = money.variance_percent(change, F.col("plan_amount"))
-    return sums.withColumns({"change_amount": change, "change_percent": percent})
+    status = (
+        F.when(F.col("sheet_count") == 0, "No draft")
+        .when(F.col("overlapping_months") > 0, "Overlapping drafts")
+        .otherwise("Drafted")
+    )
+    return sums.select(
+        *"vendor_no pnl_level_1 plan_amount draft_amount".split(),
+        change.alias("change_amount"),
+        money.variance_percent(change, F.col("plan_amount")).alias("change_percent"),
+        status.alias("draft_status"),
+        "sheet_count",
+        "overlapping_months",
+    )

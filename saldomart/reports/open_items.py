@@ -82,7 +82,7 @@ def open_items_list(
         group_by=["vendor_no"],
     )
     age = F.datediff(F.lit(as_of), "due_date")
-    return with_labels(listed, books, DIM_VENDOR).select(
+    return with_labels(listed, books, DIM_VENDOR, hot=books.hot_members("vendor")).select(
         "source_entry_no",
         "vendor_no",
         "vendor_name",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saldomart import defaults
 from saldomart.functions import calendar, money
-from saldomart.operators.rows import matching
+from saldomart.operators.rows import as_list, matching
 from saldomart.operators.time_series import fill_months
 from saldomart.plans.books import Books, open_books
 from saldomart.plans.pnl_paths import LEVELS
@@ -22,6 +22,11 @@ def selected_entries(
         {"month": calendar.month_start("posting_date"), "posting_month": F.month("posting_date")}
     )
     entries = matching(entries, posting_year=year, posting_month=month)
+    if year and month and "posting_date_id" in entries.columns:
+        # A stored fact is sorted by this column, so Parquet can skip the other months.
+        periods = [100 * own + number for own in as_list(year) for number in as_list(month)]
+        days = F.col("posting_date_id").between(100 * min(periods), 100 * max(periods) + 31)
+        entries = entries.where(days)
     if customer is None and vendor is None and project is None:
         return entries
     attributed = books.with_members(entries)

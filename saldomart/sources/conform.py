@@ -5,13 +5,15 @@ cleaned, so a blank or unreadable value hides a later one. Missing columns are n
 ones are dropped.
 """
 
+import json
 from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldomart.functions.names import normalize_name
+from saldomart.functions.names import normalize_name, quoted
+from saldomart.installation import feeds
 from saldomart.sources.datasets import NUMBER, Dataset, Derived, Field
 
 
@@ -20,15 +22,16 @@ def conform_table(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) ->
 
     The columns in ``keep`` pass through untouched.
     """
-    available = [(normalize_name(name), _quoted(name), kind) for name, kind in raw.dtypes]
+    targets = feeds(raw.sparkSession, dataset)
+    offered = [(targets.get(normalize_name(name)), quoted(name), kind) for name, kind in raw.dtypes]
     merged, already_typed = [], []
     for field in dataset.fields:
-        feeds = {column: kind for name, column, kind in available if name in field.spellings}
+        own = {column: kind for target, column, kind in offered if target == field.name}
         merge_type = "string"
-        if field.kind is NUMBER and set(feeds.values()) == {field.data_type}:
+        if field.kind is NUMBER and set(own.values()) == {field.data_type}:
             merge_type = field.data_type
             already_typed.append(field.name)
-        values = ", ".join(f"cast({column} as {merge_type})" for column in feeds or ["null"])
+        values = ", ".join(f"cast({column} as {merge_type})" for column in own or ["null"])
         merged.append(f"coalesce({values}) as `{field.name}`")
     return _clean(raw.selectExpr(*keep, *merged), dataset, keep, already_typed)
 
@@ -39,13 +42,15 @@ def conform_records(records: DataFrame, dataset: Dataset, keep: Sequence[str] =
     A record is a pair of arrays: the normalized ``names`` and the raw ``values``.
     """
     fields = list(enumerate(dataset.fields))
-    feeds = ", ".join(f"'{name}', {number}" for number, field in fields for name in field.spellings)
-    fed = f"zip_with(names, values, (name, raw) -> if(raw is null, null, map({feeds})[name]))"
+    numbers = {field.name: number for number, field in fields}
+    by_name = {name: numbers[own] for name, own in feeds(records.sparkSession, dataset).items()}
+    number_of = F.from_json(F.lit(json.dumps(by_name)), "map<string, int>")
+    fed = F.zip_with("names", "values", lambda name, raw: F.when(raw.isNotNull(), number_of[name]))
     # These searches stay outside the lambda: inside it, Spark would work out ``fed`` for each.
     places = ", ".join(f"array_position(fed, {number})" for number, _ in fields)
     chosen = f"transform(array({places}), place -> get(values, int(place) - 1))"
     merged = (
-        records.selectExpr(*keep, "values", f"{fed} as fed")
+        records.select(*keep, "values", fed.alias("fed"))
         # Filters on cleaned columns stop at this explode, instead of repeating all that is below.
         .selectExpr(*keep, f"explode(array({chosen})) as chosen")
         .selectExpr(*keep, *(f"chosen[{number}] as `{field.name}`" for number, field in fields))
@@ -68,7 +73,3 @@ def _clean(
 def _typed(field: Field) -> Column:
     """The cleaning of one column. It is reused, because building it takes many calls to the JVM."""
     return field.kind.clean(F.col(field.name)).alias(field.name)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

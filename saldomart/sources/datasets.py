@@ -34,7 +34,7 @@ class Field:
     """A staging column.
 
     ``raw`` names its columns in a Parquet extract, in order of precedence, where they differ from
-    ``name``. ``also`` holds the further spellings that occur in pages and sheets.
+    ``name``. ``also`` holds the further spellings that any source may use.
     """
 
     name: str
@@ -52,8 +52,8 @@ class Field:
 
     @property
     def spellings(self) -> tuple[str, ...]:
-        """All normalized source names that feed this column."""
-        return (self.name, *self.raw, *self.also)
+        """All normalized source names that feed this column, in order of precedence."""
+        return (*self.raw, self.name, *self.also)
 
 
 @dataclass(frozen=True)
@@ -102,12 +102,12 @@ class Dataset:
         return "EXCEL" if self.role is Role.SHEET else "NAV"
 
     @property
-    def extract_schema(self) -> str:
-        """The declared schema of the Parquet extract; columns that a file lacks are null."""
-        declared = [] if self.role is Role.SHEET else ["row_no bigint"]
-        for field in self.fields:
-            declared += [f"`{name}` {field.kind.extract_type}" for name in field.extract_columns]
-        return ", ".join(declared)
+    def extract_types(self) -> dict[str, str]:
+        """The declared columns of the Parquet extract; those that a file lacks are null."""
+        position = {} if self.role is Role.SHEET else {"row_no": "bigint"}
+        return position | {
+            name: field.kind.extract_type for field in self.fields for name in field.extract_columns
+        }
 
 
 # The field names below are those of the ERP services and the planning sheets.
@@ -239,10 +239,10 @@ PROJECTS = Dataset(
         Field("description", also=("name",)),
         Field("status"),
         Field("project_manager_resource_no", raw=("person_responsible", "project_manager")),
-        Field("project_manager_name", also=("kvsresponsible_name", "kvs_responsible_name")),
+        Field("project_manager_name"),
         Field("customer_no", raw=("bill_to_customer_no",)),
-        Field("starting_date", DATE, also=("kvspsa_starting_date",)),
-        Field("ending_date", DATE, also=("kvspsa_ending_date",)),
+        Field("starting_date", DATE),
+        Field("ending_date", DATE),
     ),
 )
 

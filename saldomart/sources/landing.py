@@ -1,14 +1,17 @@
 """The folder in which extracts, pages and sheets land."""
 
 from collections.abc import Iterable
+from copy import copy
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldomart.defaults import START_DATE
 from saldomart.functions.calendar import month_start
 from saldomart.functions.cleaning import clean_date
+from saldomart.functions.names import normalize_name, quoted, schema_text
+from saldomart.installation import configured_start, feeds
 from saldomart.sources import pages, sheets
 from saldomart.sources.conform import conform_table
 from saldomart.sources.datasets import Dataset, Role
@@ -37,12 +40,20 @@ class Landing:
     """Raw sources, each a file or folder called ``<name>.<format>``.
 
     Any source may be Parquet. Services may also be ``json``, one response page to a file, and
-    sheets may be ``csv``.
+    sheets may be ``csv``. Ledgers are staged from ``start_date`` on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, start_date: date | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.start_date = start_date or configured_start(spark)
+        self._extract_types: dict[Dataset, dict[str, str]] = {}
+
+    def starting(self, start_date: date) -> "Landing":
+        """The same folder with another start date."""
+        other = copy(self)
+        other.start_date = start_date
+        return other
 
     def locate(self, name: str) -> str:
         """Where a source lies; ``FileNotFoundError`` if it has not landed."""
@@ -52,54 +63,65 @@ class Landing:
                 return location
         raise FileNotFoundError(f"Source {name} is missing from {self.folder}.")
 
-    def require(self, names: Iterable[str]) -> None:
-        """Fail unless all the named sources have landed."""
-        for name in names:
-            self.locate(name)
+    def require(self, chosen: Iterable[Dataset]) -> None:
+        """Fail unless the chosen datasets have all landed, the ledgers with a posting date."""
+        for dataset in chosen:
+            if self.locate(dataset.source).endswith(".parquet") and dataset.role is Role.LEDGER:
+                self.extract_types(dataset)
+
+    def extract_types(self, dataset: Dataset) -> dict[str, str]:
+        """The declared columns of a Parquet extract, as its files spell and type them."""
+        if dataset not in self._extract_types:
+            found = _column_types(self.spark, f"{self.folder}/{dataset.source}.parquet")
+            self._extract_types[dataset] = _matched(found, dataset, feeds(self.spark, dataset))
+        return self._extract_types[dataset]
+
+    def feeding(self, dataset: Dataset, column: str) -> list[str]:
+        """The columns of a Parquet extract that feed a staging column."""
+        targets = feeds(self.spark, dataset)
+        names = self.extract_types(dataset)
+        return [name for name in names if targets.get(normalize_name(name)) == column]
 
     def raw(self, dataset: Dataset, extra: dict[str, str] | None = None) -> DataFrame:
-        """A Parquet extract under its declared schema, widened by the ``extra`` column types."""
-        more = [f"{name} {kind}" for name, kind in (extra or {}).items()]
-        schema = ", ".join([dataset.extract_schema, *more])
+        """A Parquet extract under its ``extract_types``, widened by the ``extra`` ones."""
+        schema = schema_text(self.extract_types(dataset) | (extra or {}))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{dataset.source}.parquet")
 
-    def cleaned(self, dataset: Dataset, spread: bool = False) -> DataFrame:
+    def cleaned(self, dataset: Dataset, by_month: bool = False) -> DataFrame:
         """Every row of a dataset's full extract, in its staging columns.
 
-        ``spread`` is for jobs that need all columns: a ledger whose files are too few to keep the
-        cores busy is then dealt out to them before it is cleaned.
+        ``by_month`` gathers a ledger's rows by posting month, as staging stores them.
         """
         location = self.locate(dataset.source)
-        is_sheet = dataset.role is Role.SHEET
+        is_sheet, by_month = dataset.role is Role.SHEET, by_month and dataset.role is Role.LEDGER
         if location.endswith(".parquet"):
             raw = self.raw(dataset)
-            if spread and dataset.role is Role.LEDGER:
-                raw = _spread(raw)
+            if by_month:
+                # Ahead of the cleaning, the shuffle also evens out that work.
+                days = (F.expr(quoted(name)) for name in self.feeding(dataset, "posting_date"))
+                raw = _by_month(raw, clean_date(F.coalesce(*(day.cast("string") for day in days))))
             return conform_table(raw, dataset, keep=[] if is_sheet else ["row_no"])
         if location.endswith(".csv") and is_sheet:
             records = sheets.sheet_records(sheets.read_sheet_files(self.spark, location), dataset)
             return records.select(*dataset.columns)
         if location.endswith(".json") and not is_sheet:
             extract = _all_readable(pages.read_page_files(self.spark.read, location))
-            return as_staged(pages.conform_page_records(pages.page_records(extract), dataset))
+            rows = as_staged(pages.conform_page_records(pages.page_records(extract), dataset))
+            return _by_month(rows, F.col("posting_date")) if by_month else rows
         raise ValueError(f"{location} is not in a format that {dataset.source} can be read from.")
 
     def staged(
-        self,
-        dataset: Dataset,
-        start_date: date = START_DATE,
-        row_cap: int | None = None,
-        spread: bool = False,
+        self, dataset: Dataset, row_cap: int | None = None, by_month: bool = False
     ) -> DataFrame:
-        """What a full load stages: ledgers from ``start_date`` on, all rows of anything else.
+        """What a full load stages: ledgers from the start date on, all rows of anything else.
 
         ``row_cap`` makes it a trial extract of the first rows of a service.
         """
         if row_cap is not None and row_cap <= 0:
             raise ValueError(f"The row cap must be positive, not {row_cap}.")
-        rows = self.cleaned(dataset, spread)
+        rows = self.cleaned(dataset, by_month)
         if dataset.role is Role.LEDGER:
-            rows = rows.where(F.col("posting_date") >= start_date)
+            rows = rows.where(F.col("posting_date") >= self.start_date)
         if row_cap is not None and dataset.role is not Role.SHEET:
             rows = rows.orderBy(*load_order(rows)).limit(row_cap)
         return rows
@@ -119,12 +141,31 @@ class Landing:
         return self.spark.read.schema(sheets.SHEET_SCHEMA).parquet(location)
 
 
-def _spread(ledger: DataFrame) -> DataFrame:
-    """Deal out by posting month, as staging is stored; Spark splits a month that is too large."""
-    if 2 * ledger.rdd.getNumPartitions() >= ledger.sparkSession.sparkContext.defaultParallelism:
-        return ledger
-    month = month_start(clean_date(F.col("posting_date")))
-    return ledger.withColumn("month", month).hint("rebalance", "month")
+def _column_types(spark: SparkSession, location: str) -> dict[str, str]:
+    """The columns in the footers of all Parquet files; none if no file has landed yet."""
+    try:
+        return dict(spark.read.parquet(location, mergeSchema=True).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+
+
+def _matched(found: dict[str, str], dataset: Dataset, targets: dict[str, str]) -> dict[str, str]:
+    fed = {targets.get(normalize_name(column)) for column in found}
+    if found and dataset.role is Role.LEDGER and "posting_date" not in fed:
+        raise ValueError(f"No column of {dataset.source} is a posting date: {list(found)}.")
+    declared = dataset.extract_types
+    matched = {name: kind for name, kind in declared.items() if name not in targets}
+    for name in targets:
+        spelled = {own: kind for own, kind in found.items() if normalize_name(own) == name}
+        matched |= spelled or ({name: declared[name]} if name in declared else {})
+    return matched
+
+
+def _by_month(ledger: DataFrame, day: Column) -> DataFrame:
+    """Spark joins months that are small and splits those that are large."""
+    return ledger.withColumn("_month", month_start(day)).hint("rebalance", "_month").drop("_month")
 
 
 def _all_readable(extract: DataFrame) -> DataFrame:

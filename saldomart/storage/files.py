@@ -32,6 +32,12 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)
@@ -64,6 +70,13 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller has just made under a new, random name."""
+    system, path = _resolve(spark, location)
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

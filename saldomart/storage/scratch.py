@@ -2,6 +2,10 @@
 
 import tempfile
 import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,7 @@ from saldomart.storage import files
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +39,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.create_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """What this thread materializes within the block is removed at its end."""
+    folder = scratch_folder(spark)
+    token = _transient_folder.set(folder)
+    try:
+        yield
+    finally:
+        _transient_folder.reset(token)
+        files.remove_own_folder(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
     shared_folder(rows.sparkSession)
@@ -46,6 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits its plan's estimate, files tell Spark their true size. That
     lets it broadcast a table that turned out small, and keeps estimates from exploding in a loop.
     """
-    location = f"{scratch_folder(rows.sparkSession)}/rows"
+    folder = _transient_folder.get() or scratch_folder(rows.sparkSession)
+    location = f"{folder}/rows-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

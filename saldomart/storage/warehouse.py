@@ -2,16 +2,17 @@
 
 Every write goes to a new folder, ``<root>/<table>/write=<id>``. A release is one small JSON file
 that lists the folders of each table; readers take the newest. Publishing is the creation of that
-file, so a job that stops earlier has changed nothing. No data is overwritten or deleted.
+file, so a job that stops earlier has changed nothing. No row is overwritten or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldomart.functions.names import schema_text
 from saldomart.operators.rows import no_rows
 from saldomart.storage import files
 from saldomart.storage.scratch import scratch_folder
@@ -50,25 +51,31 @@ class Release:
         """The rows of a table, or of some of its partitions."""
         if name not in self.tables:
             raise LookupError(f"No table {name} is published in {self.root}.")
-        columns = self.tables[name].columns
-        paths = tuple(
-            f"{self.root}/{name}/{folder}"
-            for folder in self.tables[name].folders
-            if partitions is None or _partition_of(folder) in partitions
-        )
+        folders = self.tables[name].folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._read_folders(name, folders)
+
+    def partitions(self, name: str) -> set[int]:
+        """The partitions of a partitioned table that hold rows."""
+        return {_partition_of(folder) for folder in self.tables[name].folders}
+
+    def folder_bytes(self, name: str) -> list[int]:
+        """The size of each of a table's folders, oldest first."""
+        locations = (f"{self.root}/{name}/{folder}" for folder in self.tables[name].folders)
+        return [files.total_bytes(self.spark, location) for location in locations]
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        columns, base = self.tables[name].columns, f"{self.root}/{name}"
+        paths = tuple(f"{base}/{folder}" for folder in folders)
         if not paths:
             return no_rows(self.spark, columns)
         # Folders never change, so they need to be listed only once.
         if paths not in self._opened:
-            schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            reader = self.spark.read.schema(schema_text(columns)).option("basePath", base)
             self._opened[paths] = reader.parquet(*paths).drop("write")
         return self._opened[paths]
 
-    def partitions(self, name: str) -> set[int]:
-        """The partitions of a partitioned table that hold rows."""
-        return {_partition_of(folder) for folder in self.tables[name].folders}
-
 
 class Draft(Release):
     """The next release. It reads its own writes, which nobody else sees before ``publish``.
@@ -94,11 +101,25 @@ class Draft(Release):
         partition_by: str | None = None,
         replacing: Collection[int] = (),
     ) -> None:
-        """Add ``rows`` to the table in place of the partitions ``replacing``, if any."""
+        """Add ``rows`` to the table in place of the partitions ``replacing``, if any.
+
+        Adding no rows leaves no folder.
+        """
         kept = self.tables[name].folders if name in self.tables else []
         if replacing:
             kept = [folder for folder in kept if _partition_of(folder) not in replacing]
-        self._write(name, rows, partition_by, kept)
+        location = self._write(name, rows, partition_by, kept)
+        folders = self.tables[name].folders
+        if self._read_folders(name, folders[len(kept) :]).isEmpty():
+            del folders[len(kept) :]
+            files.remove_own_folder(self.spark, location)
+
+    def merge_last_folders(
+        self, name: str, count: int, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace an unpartitioned table's newest folders by what ``merge`` makes of their rows."""
+        folders = self.tables[name].folders
+        self._write(name, merge(self._read_folders(name, folders[-count:])), None, folders[:-count])
 
     def publish(self) -> Release:
         """Show all writes and marks to readers in one step. The draft is then used up."""
@@ -110,7 +131,7 @@ class Draft(Release):
             raise ConcurrentPublishError(f"Release {self.number} of {self.root} exists.") from error
         return Release(self.spark, self.root, self.number, self.tables, self.marks, self._opened)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> str:
         folder = f"write=r{self.number}-{uuid.uuid4().hex[:12]}"
         location = f"{self.root}/{name}/{folder}"
         rows.write.parquet(location, partitionBy=partition_by)
@@ -119,6 +140,7 @@ class Draft(Release):
             children = files.list_names(self.spark, location)
             written = [f"{folder}/{child}" for child in children if child.startswith(partition_by)]
         self.tables[name] = StoredTable(dict(rows.dtypes), kept + written, partition_by)
+        return location
 
 
 class Warehouse:
@@ -127,6 +149,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else str(root).rstrip("/")
+        self._newest_seen = 0
 
     def current(self) -> Release:
         """The newest release; number 0, without tables, if nothing is published yet."""
@@ -142,8 +165,13 @@ class Warehouse:
 
     def newest_number(self) -> int:
         """The number of the newest release. Releases count up from 1."""
-        name = files.last_name(self.spark, f"{self.root}/{_RELEASES}/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        if not self._newest_seen:
+            name = files.last_name(self.spark, f"{self.root}/{_RELEASES}/*.json")
+            self._newest_seen = int(name.removesuffix(".json")) if name else 0
+        # Looking ahead from there spares a stream listing all past releases in each batch.
+        while files.exists(self.spark, _release_file(self.root, self._newest_seen + 1)):
+            self._newest_seen += 1
+        return self._newest_seen
 
     def draft(self) -> Draft:
         """Begin the next release from the current one."""

@@ -5,97 +5,104 @@ displaces is then taken out of all totals again. What a stream needs from the ot
 landing folder is copied when it starts, and stays the same while it runs.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar, money
-from saldomart.operators.joins import lookup
+from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.rows import union_all
-from saldomart.plans.books import Books
+from saldomart.plans.books import LandedBooks
 from saldomart.plans.entries import attribute, leading_row_candidate
 from saldomart.sources.datasets import GL_ENTRIES, SUBLEDGERS, VENDOR_LEDGER
 from saldomart.sources.landing import Landing
 from saldomart.storage.scratch import materialize
 from saldomart.storage.warehouse import Draft, Warehouse
 from saldomart.streaming.runner import Pace, ledger_stream, run_stream
-from saldomart.streaming.tables import BUCKET, KeyedTable, TotalsTable, series_bucket
-
-_BY_YEAR = "year(month)"
+from saldomart.streaming.tables import KeyedTable, TotalsTable, near
 
-GL_FACT = KeyedTable("live_fact_gl_entries", "source_entry_no")
+GL_FACT = KeyedTable("live_fact_gl_entries", ("source_entry_no",))
 
-PNL_ENTRIES = KeyedTable("live_pnl_entries", "entry_no")
+PNL_ENTRIES = KeyedTable("live_pnl_entries", ("entry_no",))
 PNL_TOTALS = TotalsTable(
-    "live_pnl_by_month",
-    keys=("month", "pnl_level_00", "pnl_level_0"),
-    bucket=_BY_YEAR,
-    sums=("entry_count", "amount"),
+    "live_pnl_by_month", ("month", "pnl_level_00", "pnl_level_0"), sums=("entry_count", "amount")
 )
 
-BUDGET_ENTRIES = KeyedTable("live_budget_entries", "entry_no")
-BUDGET_ACTUALS = TotalsTable(
-    "live_budget_actuals",
-    keys=("month", "pnl_structure_id", "vendor_no"),
-    bucket="year(month) * 100 + month(month)",
-    sums=("amount",),
+_BUDGET_LINE = ("vendor_no", "year_month", "pnl_structure_id")
+BUDGET_ENTRIES = KeyedTable("live_budget_entries", ("entry_no",))
+BUDGET_ACTUALS = TotalsTable("live_budget_actuals", _BUDGET_LINE, sums=("amount",))
+BUDGET_OVERRUNS = TotalsTable(
+    "live_budget_overruns", _BUDGET_LINE, sums=("actual_amount", "plan_amount", "overrun_amount")
 )
-BUDGET_OVERRUNS = "live_budget_overruns"
 
-DOCUMENT_ENTRIES = KeyedTable("live_document_entries", "entry_no")
+DOCUMENT_ENTRIES = KeyedTable("live_document_entries", ("entry_no",))
 DOCUMENTS = TotalsTable(
-    "live_documents",
-    keys=("document_no",),
-    bucket=series_bucket("document_no"),
-    sums=("entry_count", "amount"),
-    minima=("vendor_row",),
+    "live_documents", ("document_no",), sums=("entry_count", "amount"), minima=("vendor_row",)
+)
+
+TABLES = (
+    GL_FACT,
+    PNL_ENTRIES,
+    PNL_TOTALS,
+    BUDGET_ENTRIES,
+    BUDGET_ACTUALS,
+    BUDGET_OVERRUNS,
+    DOCUMENT_ENTRIES,
+    DOCUMENTS,
 )
 
 
 def stream_gl_fact_load(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Keep a general ledger fact current: cleaned, deduplicated and with all codes resolved."""
-    books = Books(Landing(spark, source).staged)
-    bridge = materialize(books.document_bridge(*SUBLEDGERS))
-    accounts = materialize(books.account_path_ids())
-    entries = ledger_stream(spark, source, GL_ENTRIES, pace)
-    attributed = attribute(entries.withColumnRenamed("entry_no", "source_entry_no"), bridge)
-    arrivals = lookup(attributed, accounts, "gl_account_no").select(
-        "source_entry_no",
+    books = LandedBooks(Landing(spark, source, start_date))
+    bridge = materialize(books.document_bridge(*SUBLEDGERS).orderBy("document_no"))
+    entries = ledger_stream(books.landing, GL_ENTRIES, pace)
+    arrivals = lookup(entries, materialize(books.account_path_ids()), "gl_account_no").select(
+        F.col("entry_no").alias("source_entry_no"),
         calendar.date_id("posting_date").alias("posting_date_id"),
-        "pnl_structure_id",
-        "gl_account_no",
-        "vendor_no",
-        "customer_no",
-        "project_no",
-        "cost_center_code",
-        "document_no",
-        "amount",
-        "row_no",
+        *"pnl_structure_id gl_account_no document_no amount row_no".split(),
+        *"job_no global_dimension_1_code global_dimension_2_code".split(),
     )
+    columns = """source_entry_no posting_date_id pnl_structure_id gl_account_no vendor_no
+        customer_no project_no cost_center_code document_no amount row_no""".split()
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        GL_FACT.merge(draft, batch, ["row_no"])
+        batch = materialize(batch)
+        attributed = attribute(batch, near(bridge, batch, "document_no"), _hot_documents(batch))
+        GL_FACT.merge(draft, attributed.select(*columns))
 
     release = run_stream(Warehouse(spark, target), "gl_fact_load", arrivals, absorb, pace)
-    return release.read(GL_FACT.name).drop("row_no", BUCKET)
+    return GL_FACT.read(release).drop("row_no")
 
 
 def stream_pnl_by_month(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Keep the monthly result of each block current; a backdated entry corrects its own month."""
-    paths = materialize(Books(Landing(spark, source).staged).account_paths())
+    landing = Landing(spark, source, start_date)
+    paths = materialize(LandedBooks(landing).account_paths())
     blocks = paths.selectExpr("gl_account_no", "pnl_level_00", "pnl_level_0", "true as in_pnl")
-    entries = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), blocks, "gl_account_no")
-    arrivals = _monthly(entries, "pnl_level_00", "pnl_level_0", "in_pnl")
+    entries = lookup(ledger_stream(landing, GL_ENTRIES, pace), blocks, "gl_account_no")
+    monthly = entries.withColumn("month", calendar.month_start("posting_date"))
+    arrivals = monthly.select("entry_no", "row_no", *PNL_TOTALS.keys, "in_pnl", "amount")
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        changes = PNL_ENTRIES.merge(draft, batch, ["row_no"])
+        changes = PNL_ENTRIES.merge(draft, batch)
         PNL_TOTALS.add(draft, changes.where("in_pnl").withColumns(_signed()))
 
     release = run_stream(Warehouse(spark, target), "pnl_by_month", arrivals, absorb, pace)
-    return release.read(PNL_TOTALS.name).where("entry_count > 0").select(
+    return PNL_TOTALS.read(release).select(
         calendar.year_month("month").alias("year_month"),
         "pnl_level_00",
         "pnl_level_0",
@@ -105,53 +112,58 @@ def stream_pnl_by_month(
 
 
 def stream_budget_overruns(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Keep a list of the monthly vendor budgets that costs exceed; a later credit can clear one."""
-    books = Books(Landing(spark, source).staged)
-    line = list(BUDGET_ACTUALS.keys)
+    books = LandedBooks(Landing(spark, source, start_date))
     planned = books.with_path_id(books.plan_costs())
     budgets = materialize(
-        planned.withColumn("month", calendar.month_start("plan_date"))
-        .groupBy(*line)
+        planned.withColumn("year_month", calendar.year_month("plan_date"))
+        .groupBy(*_BUDGET_LINE)
         .agg(money.total("plan_amount").alias("plan_amount"))
         .where("plan_amount > 0")
+        .orderBy(*_BUDGET_LINE)
+    )
+    vendors = materialize(books.document_vendors().orderBy("document_no"))
+    entries = ledger_stream(books.landing, GL_ENTRIES, pace)
+    arrivals = lookup(entries, materialize(books.account_path_ids()), "gl_account_no").select(
+        *"entry_no row_no document_no pnl_structure_id amount".split(),
+        calendar.year_month("posting_date").alias("year_month"),
     )
-    vendors = materialize(books.document_vendors())
-    entries = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), vendors, "document_no")
-    mapped = lookup(entries, materialize(books.account_path_ids()), "gl_account_no")
-    arrivals = _monthly(mapped, "pnl_structure_id", "vendor_no")
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        changes = BUDGET_ENTRIES.merge(draft, batch, ["row_no"])
-        months = BUDGET_ACTUALS.add(draft, changes.dropna(subset=line).withColumns(_signed()))
-        compared = draft.read(BUDGET_ACTUALS.name, months).join(budgets, line)
-        overruns = compared.where("amount > plan_amount").select(
-            calendar.year_month("month").alias("year_month"),
-            "pnl_structure_id",
-            "vendor_no",
-            F.col("amount").alias("actual_amount"),
-            "plan_amount",
-            money.difference("amount", "plan_amount").alias("overrun_amount"),
-            BUCKET,
-        )
-        draft.append(BUDGET_OVERRUNS, overruns, BUCKET, replacing=months)
+        batch = materialize(batch)
+        nearby = near(vendors, batch, "document_no")
+        costs = salted_lookup(batch, nearby, "document_no", "row_no", _hot_documents(batch))
+        changes = BUDGET_ENTRIES.merge(draft, costs.drop("document_no")).withColumns(_signed())
+        lines = BUDGET_ACTUALS.add(draft, changes.dropna(subset=_BUDGET_LINE))
+        _renew_alerts(draft, lines, near(budgets, lines, "vendor_no"))
 
     release = run_stream(Warehouse(spark, target), "budget_overruns", arrivals, absorb, pace)
-    return release.read(BUDGET_OVERRUNS).drop(BUCKET)
+    shown = ["year_month", "pnl_structure_id", "vendor_no", *BUDGET_OVERRUNS.sums]
+    return BUDGET_OVERRUNS.read(release).select(*shown)
 
 
 def stream_document_match(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Match each vendor document with its general ledger lines while both ledgers arrive.
 
     Both streams add to one row per document, so either side may come first by any length of time.
     """
-    paths = materialize(Books(Landing(spark, source).staged).account_paths())
+    landing = Landing(spark, source, start_date)
+    paths = materialize(LandedBooks(landing).account_paths())
     accounts = paths.selectExpr("gl_account_no", "true as in_pnl")
-    lines = lookup(ledger_stream(spark, source, GL_ENTRIES, pace), accounts, "gl_account_no")
-    vendor_rows = ledger_stream(spark, source, VENDOR_LEDGER, pace)
+    lines = lookup(ledger_stream(landing, GL_ENTRIES, pace), accounts, "gl_account_no")
+    vendor_rows = ledger_stream(landing, VENDOR_LEDGER, pace)
     candidate = leading_row_candidate(vendor_rows, "vendor").alias("vendor_row")
     arrivals = union_all(
         [
@@ -163,13 +175,14 @@ def stream_document_match(
     )
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        changes = DOCUMENT_ENTRIES.merge(draft, batch.drop("vendor_row"), ["row_no"])
+        batch = materialize(batch)
+        changes = DOCUMENT_ENTRIES.merge(draft, batch.drop("vendor_row"))
         claims = batch.where("vendor_row is not null").select("document_no", "vendor_row")
         news = union_all([changes.withColumns(_signed()), claims])
         DOCUMENTS.add(draft, news.where("document_no is not null"))
 
     release = run_stream(Warehouse(spark, target), "document_match", arrivals, absorb, pace)
-    return release.read(DOCUMENTS.name).where("vendor_row is not null").selectExpr(
+    return DOCUMENTS.read(release).where("vendor_row is not null").selectExpr(
         "document_no",
         "vendor_row.vendor_no",
         "entry_count as gl_entry_count",
@@ -178,9 +191,23 @@ def stream_document_match(
     )
 
 
-def _monthly(entries: DataFrame, *groups: str) -> DataFrame:
-    month = calendar.month_start("posting_date").alias("month")
-    return entries.select("entry_no", "row_no", month, *groups, "amount")
+def _hot_documents(batch: DataFrame) -> dict[str, int]:
+    return hot_codes(batch.select("document_no"))["document_no"]
+
+
+def _renew_alerts(draft: Draft, lines: DataFrame, budgets: DataFrame) -> None:
+    """Withdraw the stored alerts of the changed ``lines``, and raise those that hold now."""
+    compared = BUDGET_ACTUALS.read_for(draft, lines).join(budgets, list(_BUDGET_LINE))
+    alerts = compared.where("amount > plan_amount").select(
+        *_BUDGET_LINE,
+        F.col("amount").alias("actual_amount"),
+        "plan_amount",
+        money.difference("amount", "plan_amount").alias("overrun_amount"),
+    )
+    if BUDGET_OVERRUNS.has_rows(draft):
+        negated = {name: -F.col(name) for name in BUDGET_OVERRUNS.sums}
+        alerts = alerts.unionByName(BUDGET_OVERRUNS.read_for(draft, lines).withColumns(negated))
+    BUDGET_OVERRUNS.add(draft, alerts)
 
 
 def _signed() -> dict[str, Column]:

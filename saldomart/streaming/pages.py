@@ -16,23 +16,22 @@ from saldomart.sources.pages import service_records, unreadable_pages
 from saldomart.storage.scratch import materialize
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 from saldomart.streaming.runner import Pace, page_stream, run_stream
-from saldomart.streaming.tables import BUCKET, KeyedTable, TotalsTable, series_bucket
+from saldomart.streaming.tables import KeyedTable, LiveTable, TotalsTable
 
-SEEN_PAGES = KeyedTable("landed_pages", "page_id")
-UNREADABLE_PAGES = "landed_unreadable_pages"
+SEEN_PAGES = KeyedTable("landed_pages", ("page_id",), version=("page_id",))
+UNREADABLE_PAGES = LiveTable("landed_unreadable_pages")
 
-VENDOR_ENTRIES = KeyedTable("live_vendor_entries", "entry_no")
+VENDOR_ENTRIES = KeyedTable("live_vendor_entries", ("entry_no",), tuple(LOAD_ORDER), latest=True)
 OPEN_ITEMS = TotalsTable(
-    "live_open_items",
-    keys=("vendor_no", "due_date"),
-    bucket=series_bucket("vendor_no"),
-    sums=("open_count", "open_amount"),
+    "live_open_items", ("vendor_no", "due_date"), sums=("open_count", "open_amount")
 )
 
+TABLES = (SEEN_PAGES, UNREADABLE_PAGES, VENDOR_ENTRIES, OPEN_ITEMS)
 
-def landed_table(dataset: Dataset) -> str:
+
+def landed_table(dataset: Dataset) -> LiveTable:
     """The table to which a service's streamed records are appended."""
-    return f"landed_{dataset.source}"
+    return LiveTable(f"landed_{dataset.source}")
 
 
 def stream_page_ingest(
@@ -47,13 +46,13 @@ def stream_page_ingest(
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
         landed = materialize(batch)
-        unseen = SEEN_PAGES.merge(draft, landed.drop("body"), ["page_id"])
+        unseen = SEEN_PAGES.merge(draft, landed.drop("body"))
         pages = lookup(landed, unseen.select("page_id"), "page_id", "left_semi")
 
         def append(dataset: Dataset) -> None:
-            draft.append(landed_table(dataset), service_records(pages, dataset))
+            landed_table(dataset).append(draft, service_records(pages, dataset))
 
-        set_aside = partial(draft.append, UNREADABLE_PAGES, unreadable_pages(pages))
+        set_aside = partial(UNREADABLE_PAGES.append, draft, unreadable_pages(pages))
         side_by_side(spark, [set_aside, *(partial(append, dataset) for dataset in SERVICES)])
 
     release = run_stream(Warehouse(spark, target), "page_ingest", arrivals, absorb, pace)
@@ -66,6 +65,7 @@ def stream_open_items(
     target: str | None = None,
     pace: Pace = Pace(),
     as_of: date = date(2026, 7, 20),
+    start_date: date | None = None,
 ) -> DataFrame:
     """Keep each vendor's open and overdue payables current as new versions of entries arrive.
 
@@ -79,19 +79,18 @@ def stream_open_items(
     def absorb(draft: Draft, batch: DataFrame) -> None:
         versions = [as_staged(service_records(batch, VENDOR_LEDGER))]
         if VENDOR_ENTRIES.name not in draft.tables:
-            extract = Landing(spark, source).staged(VENDOR_LEDGER)
+            extract = Landing(spark, source, start_date).staged(VENDOR_LEDGER)
             versions.append(first_per_key(extract, ["entry_no"], load_order(extract)))
-        latest_first = [F.desc_nulls_last(column) for column in LOAD_ORDER]
-        changes = VENDOR_ENTRIES.merge(draft, union_all(versions).select(*tracked), latest_first)
+        changes = VENDOR_ENTRIES.merge(draft, union_all(versions).select(*tracked))
         sign = F.col("sign")
         amounts = {
             "open_count": sign.cast("bigint"),
             "open_amount": money.as_total(F.col("remaining_amount_lcy") * sign),
         }
-        OPEN_ITEMS.add(draft, changes.where("open").drop(BUCKET).withColumns(amounts))
+        OPEN_ITEMS.add(draft, changes.where("open").withColumns(amounts))
 
     release = run_stream(Warehouse(spark, target), "open_items", arrivals, absorb, pace)
-    return release.read(OPEN_ITEMS.name).where("open_count > 0").groupBy("vendor_no").agg(
+    return OPEN_ITEMS.read(release).groupBy("vendor_no").agg(
         F.sum("open_count").alias("open_count"),
         money.total("open_amount").alias("open_amount"),
         money.total("open_amount", F.col("due_date") < as_of).alias("overdue_amount"),
@@ -100,7 +99,7 @@ def stream_open_items(
 
 def _landed_totals(release: Release) -> DataFrame:
     records = union_all(
-        release.read(landed_table(dataset)).selectExpr(
+        landed_table(dataset).read(release).selectExpr(
             "run_date",
             f"'{dataset.source}' as service",
             f"string({dataset.key}) as key",

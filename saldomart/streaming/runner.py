@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from saldomart.defaults import START_DATE
+from saldomart.functions.names import schema_text
 from saldomart.operators.rows import no_rows
 from saldomart.sources.conform import conform_table
 from saldomart.sources.datasets import Dataset
 from saldomart.sources.landing import SERVICE_PAGES, Landing
 from saldomart.sources.pages import PAGE_SCHEMA, read_page_files
-from saldomart.storage import files
+from saldomart.storage import files, scratch
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 
@@ -34,11 +34,15 @@ class Pace:
     batch_bytes: int = 256 * 2**30
 
 
-def ledger_stream(spark: SparkSession, source: str, ledger: Dataset, pace: Pace) -> DataFrame:
-    """A ledger's rows as its Parquet files arrive, cleaned and filtered as for staging."""
-    location = Landing(spark, source).locate(ledger.source)
-    raw = _parquet_stream(spark, location, ledger.extract_schema, pace)
-    return conform_table(raw, ledger, keep=["row_no"]).where(F.col("posting_date") >= START_DATE)
+def ledger_stream(landing: Landing, ledger: Dataset, pace: Pace) -> DataFrame:
+    """A ledger's rows as its Parquet files arrive, cleaned and filtered as for staging.
+
+    Columns are read by their declared names, and as the files there at the start spell them.
+    """
+    location = _require_parquet(landing.locate(ledger.source))
+    raw = _parquet_stream(landing.spark, location, schema_text(landing.extract_types(ledger)), pace)
+    cleaned = conform_table(raw, ledger, keep=["row_no"])
+    return cleaned.where(F.col("posting_date") >= landing.start_date)
 
 
 def page_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
@@ -46,7 +50,7 @@ def page_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     location = Landing(spark, source).locate(SERVICE_PAGES)
     if location.endswith(".json"):
         return read_page_files(_reader(spark, pace), location)
-    return _parquet_stream(spark, location, PAGE_SCHEMA, pace)
+    return _parquet_stream(spark, _require_parquet(location), PAGE_SCHEMA, pace)
 
 
 def run_stream(
@@ -61,7 +65,8 @@ def run_stream(
 
     def commit(batch: DataFrame, batch_id: int | None) -> None:
         draft = warehouse.draft()
-        absorb(draft, batch)
+        with scratch.transient(warehouse.spark):
+            absorb(draft, batch)
         draft.marks[mark] = batch_id
         draft.publish()
 
@@ -79,9 +84,13 @@ def run_stream(
     return warehouse.current()
 
 
-def _parquet_stream(spark: SparkSession, location: str, schema: str, pace: Pace) -> DataFrame:
+def _require_parquet(location: str) -> str:
     if not location.endswith(".parquet"):
         raise ValueError(f"{location} cannot be streamed, because it is not Parquet.")
+    return location
+
+
+def _parquet_stream(spark: SparkSession, location: str, schema: str, pace: Pace) -> DataFrame:
     if not files.is_folder(spark, location):
         # Spark streams a single file only if it is named by a pattern.
         location = location.removesuffix("parquet") + "{parquet}"

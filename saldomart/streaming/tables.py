@@ -1,107 +1,135 @@
-"""Stored tables that a micro-batch updates without rewriting them.
+"""Stored tables that a micro-batch only appends to.
 
 No row may be dropped for being late, so no watermark could ever free a stream's state. The state
-is therefore kept in the warehouse, in partitions chosen so that a batch touches few of them.
+is therefore kept in the warehouse. A batch appends new versions or signed amounts, sorted by key,
+and readers resolve them. Small folders are merged as they pile up, but a large one only once the
+newer ones have grown to half its size. So a table keeps a logarithmic number of folders, and a row
+is rewritten a logarithmic number of times.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldomart.operators.joins import lookup
 from saldomart.operators.rows import first_per_key
-from saldomart.storage.scratch import checkpoint
-from saldomart.storage.warehouse import Draft
+from saldomart.storage.scratch import materialize
+from saldomart.storage.warehouse import Draft, Release
 
-BUCKET = "bucket"
-BUCKET_COUNT = 1024
-_NUMBERS_PER_BLOCK = 2**20
+UNMERGED_FOLDERS = 8
+_KEY_RANGES = 32
 
 
-def series_bucket(column: str) -> str:
-    """A bucket for codes that are counted up, such as ``PI25-00010227``: neighbours share it."""
-    return rf"pmod(hash(regexp_replace({column}, '\\d{{3,6}}(?!\\d)', '')), {BUCKET_COUNT})"
+def near(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies in a few ranges that cover the batch's values, or is null.
+
+    The filter reaches the scan, so files sorted by that column are mostly skipped.
+    """
+    values = batch.select(column).dropna().distinct().repartitionByRange(_KEY_RANGES, column)
+    ranges = values.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    within = (F.col(column).between(low, high) for _, low, high in ranges)
+    return rows.where(reduce(or_, within, F.isnull(column)))
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """One row per non-null value of the rising number ``key``. Neighbours share a partition."""
+class LiveTable:
+    """A table whose rows stand as they were appended."""
 
     name: str
-    key: str
+    keys: tuple[str, ...] = ()
+
+    def read(self, release: Release) -> DataFrame:
+        """The current rows."""
+        return self.resolve(release.read(self.name))
+
+    def read_for(self, release: Release, batch: DataFrame) -> DataFrame:
+        """The current rows of just the keys in ``batch``."""
+        nearby = near(release.read(self.name), batch, self.keys[0])
+        return self.resolve(lookup(nearby, batch.select(*self.keys), self.keys, "left_semi"))
+
+    def has_rows(self, release: Release) -> bool:
+        """Whether anything was ever appended."""
+        return self.name in release.tables and bool(release.tables[self.name].folders)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """What some appended rows come to."""
+        return rows
 
-    def merge(
-        self, draft: Draft, arrivals: DataFrame, best_first: Sequence[Column | str]
-    ) -> DataFrame:
-        """Keep the best version of each key, and return what changed.
+    def append(self, draft: Draft, rows: DataFrame) -> None:
+        """Add rows, and merge the newest folders if there are too many."""
+        draft.append(self.name, rows.orderBy(*self.keys) if self.keys else rows)
+        if len(draft.tables[self.name].folders) <= UNMERGED_FOLDERS:
+            return
+        sizes, count = draft.folder_bytes(self.name), 1
+        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        if count > 1:
+            draft.merge_last_folders(self.name, count, self._merged)
 
-        The result has the rows that came in with ``sign`` 1 and those they displaced with -1. New
-        rows are appended; a partition is rewritten only if a row in it is displaced.
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.resolve(rows).orderBy(*self.keys) if self.keys else rows.hint("rebalance")
+
+
+@dataclass(frozen=True)
+class KeyedTable(LiveTable):
+    """One row per value of a single key, a rising number that is not null.
+
+    Of several versions, that which sorts first by ``version`` counts, or with ``latest`` the last.
+    """
+
+    version: tuple[str, ...] = ("row_no",)
+    latest: bool = False
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self._best_first())
+
+    def merge(self, draft: Draft, arrivals: DataFrame) -> DataFrame:
+        """Append the versions that beat the stored ones, and return what changed.
+
+        The result has the rows that came in with ``sign`` 1 and those they displaced with -1.
         """
-        bucket = F.expr(f"int(pmod({self.key} div {_NUMBERS_PER_BLOCK}, {BUCKET_COUNT}))")
-        offered = first_per_key(arrivals.dropna(subset=[self.key]), [self.key], best_first)
-        offered = checkpoint(offered.withColumn(BUCKET, bucket))
-        challengers = offered.withColumn("sign", F.lit(1))
-        if self.name not in draft.tables:
-            draft.replace(self.name, _in_few_files(offered), BUCKET)
-            return challengers
-
-        nearby = draft.read(self.name, _buckets(offered))
-        holders = lookup(nearby, offered.select(self.key), self.key, "left_semi")
-        rivals = challengers.unionByName(holders.withColumn("sign", F.lit(-1)))
-        # Two rows per key at most; in a tie the stored one stays.
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(*best_first, "sign"))
-        decided = rivals.withColumn("wins", place == 1)
-        changes = checkpoint(decided.where("wins = (sign = 1)").drop("wins"))
-
-        displaced = changes.where("sign = -1")
-        reopened = _buckets(displaced)
-        affected = draft.read(self.name, reopened)
-        kept = lookup(affected, displaced.select(self.key), self.key, "left_anti")
-        added = changes.where("sign = 1").drop("sign")
-        draft.append(self.name, _in_few_files(kept.unionByName(added)), BUCKET, replacing=reopened)
+        (key,), mark = self.keys, f"{self.name}.highest_key"
+        offered = materialize(self.resolve(arrivals.dropna(subset=[key])))
+        changes, highest = offered.withColumn("sign", F.lit(1)), draft.marks.get(mark)
+        if highest is not None:
+            holders = self.read_for(draft, offered.where(F.col(key) <= highest))
+            rivals = changes.unionByName(holders.withColumn("sign", F.lit(-1)))
+            # Two rows per key at most; in a tie the stored one stays.
+            order = Window.partitionBy(key).orderBy(*self._best_first(), "sign")
+            decided = rivals.withColumn("wins", F.row_number().over(order) == 1)
+            changes = materialize(decided.where("wins = (sign = 1)").drop("wins"))
+        self.append(draft, changes.where("sign = 1").drop("sign"))
+        draft.marks[mark] = offered.agg(F.greatest(F.max(key), F.lit(highest))).first()[0]
         return changes
 
+    def _best_first(self) -> list:
+        return [F.desc(column) if self.latest else column for column in self.version]
+
 
 @dataclass(frozen=True)
-class TotalsTable:
-    """Running aggregates per ``keys``, partitioned by the integer expression ``bucket``.
+class TotalsTable(LiveTable):
+    """Running aggregates per ``keys``; a group whose rows cancel out is gone.
 
     The columns in ``sums`` add up, and those in ``minima`` keep their smallest value.
     """
 
-    name: str
-    keys: tuple[str, ...]
-    bucket: str
-    sums: tuple[str, ...]
+    sums: tuple[str, ...] = ()
     minima: tuple[str, ...] = ()
 
-    def add(self, draft: Draft, amounts: DataFrame) -> set[int]:
-        """Fold rows of signed amounts into the totals, and return the partitions that changed."""
-        delta = checkpoint(self._fold(amounts))
-        touched = _buckets(delta)
-        totals = delta
-        if self.name in draft.tables:
-            totals = self._fold(draft.read(self.name, touched).unionByName(delta))
-        draft.append(self.name, _in_few_files(totals), BUCKET, replacing=touched)
-        return touched
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def resolve(self, rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes)
         folded = rows.groupBy(*self.keys).agg(
             *(F.zeroifnull(F.sum(name)).cast(types[name]).alias(name) for name in self.sums),
             *(F.min(name).alias(name) for name in self.minima),
         )
-        return folded.withColumn(BUCKET, F.expr(self.bucket))
-
-
-def _in_few_files(rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows, splitting large ones, so that tasks write to few of them."""
-    return rows.hint("rebalance", BUCKET)
-
-
-def _buckets(rows: DataFrame) -> set[int]:
-    """The partitions of ``rows``: at most ``BUCKET_COUNT``, or one per calendar month."""
-    return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}
+        left = [*(F.col(name) != 0 for name in self.sums), *map(F.isnotnull, self.minima)]
+        return folded.where(reduce(or_, left))
+
+    def add(self, draft: Draft, amounts: DataFrame) -> DataFrame:
+        """Append the totals of rows of signed amounts, and return those."""
+        delta = materialize(self.resolve(amounts))
+        self.append(draft, delta)
+        return delta

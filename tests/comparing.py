@@ -1,7 +1,9 @@
 """Compare results as bags of rows."""
 
+import tomllib
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame
 from saldomart import expected_sql
 from tests.landing import SCHEMAS
 
+RESULT_TYPES = tomllib.loads(Path(__file__).with_name("result_types.toml").read_text())
+
 
 @cache
 def _database(landing: str) -> duckdb.DuckDBPyConnection:
@@ -39,8 +43,14 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not missing, f"unexpected {surplus}, missing {missing}"
 
 
+def assert_result_types(actual: DataFrame, name: str) -> None:
+    found = ", ".join(f"{column} {kind}" for column, kind in actual.dtypes)
+    assert found == " ".join(RESULT_TYPES[name].split())
+
+
 def assert_matches_sql(actual: DataFrame, name: str, landing: str) -> int:
-    """Compare a result with its statement, and return the number of rows."""
+    """Compare a result with its statement and its types, and return the number of rows."""
+    assert_result_types(actual, name)
     columns, rows = expected_rows(name, landing)
     if name in expected_sql.exact_results():
         assert actual.columns == columns

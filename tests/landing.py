@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from saldomart.functions.names import schema_text
 from saldomart.sources.datasets import DATASETS, SERVICES
 from saldomart.sources.pages import PAGE_SCHEMA
 from saldomart.sources.sheets import SHEET_SCHEMA
@@ -25,7 +26,7 @@ def _arrow_schema(declared: str) -> pa.Schema:
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
 
 
-_DECLARED = {dataset.source: dataset.extract_schema for dataset in DATASETS}
+_DECLARED = {dataset.source: schema_text(dataset.extract_types) for dataset in DATASETS}
 _DECLARED |= {"service_pages": PAGE_SCHEMA, "plan_sheets": SHEET_SCHEMA}
 _DECLARED["gl_entries"] += ", system_created_at timestamp_ntz"
 SCHEMAS = {name: _arrow_schema(declared) for name, declared in _DECLARED.items()}

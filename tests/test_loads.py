@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from saldomart.jobs import load, mart, recovery, refresh, staging, vendors
@@ -13,7 +14,7 @@ from saldomart.sources.datasets import GL_ENTRIES
 from saldomart.sources.landing import Landing
 from saldomart.storage.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.landing import run_pages, write_landing
+from tests.landing import run_pages, write_landing, write_table
 
 
 @pytest.fixture
@@ -67,7 +68,7 @@ def test_keys_resolve_even_when_hashes_collide(spark, odd_company, loaded, monke
     assert_same_rows(alone, schema.FACT_VENDOR.project(release.read(schema.FACT_VENDOR.name)))
 
 
-def test_a_mart_that_breaks_its_keys_is_not_published(spark, loaded, monkeypatch):
+def test_a_mart_that_breaks_its_keys_is_not_published(spark, odd_company, loaded, monkeypatch):
     sound = facts.plan_fact
 
     def faulty(books, fact, displaced):
@@ -91,7 +92,43 @@ def test_a_mart_that_breaks_its_keys_is_not_published(spark, loaded, monkeypatch
     }
     assert warehouse.current() == before
     rules = load.check_mart_keys(spark, loaded).collect()
-    assert len(rules) == 67 and not any(rule.violating_rows for rule in rules)
+    assert len(rules) == 69 and not any(rule.violating_rows for rule in rules)
+    found = load.check_mart_keys(spark, odd_company).where("violating_rows > 0")
+    assert_same_rows(found.select("rule"), [("unique",), ("not_null",), ("foreign_key",)])
+
+
+def test_shifted_path_ids_are_refused_and_would_be_found(spark, odd_company, loaded, tmp_path):
+    mart.dim_pnl_structure(spark, odd_company, loaded)
+    changed = shutil.copytree(odd_company, tmp_path / "changed")
+    layout = pq.read_table(changed / "pnl_layout.parquet").to_pylist()
+    write_table(changed / "pnl_layout.parquet", "pnl_layout", [*layout, {"level_00": "A new line"}])
+
+    warehouse = Warehouse(spark, loaded)
+    before = warehouse.current()
+    for job in (mart.dim_pnl_structure, mart.fact_plan_costs):
+        with pytest.raises(ValueError, match="whole mart"):
+            job(spark, str(changed), loaded)
+    assert warehouse.current() == before
+
+    warehouse.replace("dim_pnl_structure", mart.dim_pnl_structure(spark, str(changed)))
+    found = load.check_mart_keys(spark, loaded).where("violating_rows > 0")
+    expected = [("dim_gl_account", "layout_path"), ("fact_gl_entries", "layout_path")]
+    assert_same_rows(found.select("table_name", "rule"), expected)
+
+
+def test_an_entry_id_and_its_entry_number_are_checked_each_on_its_own(spark, loaded):
+    draft, fact = Warehouse(spark, loaded).draft(), schema.FACT_GL
+    keys = "(-901L, -901L), (-901L, -902L), (-901L, -903L), (-904L, -903L), (-905L, null)"
+    bad = spark.sql(f"values {keys} as bad(gl_entry_id, source_entry_no)")
+    draft.replace(fact.name, draft.read(fact.name).unionByName(bad, allowMissingColumns=True))
+    assert_same_rows(
+        constraints.key_violations(draft).where("violating_rows > 0").drop("table_name"),
+        [
+            ("gl_entry_id", "unique", 2),
+            ("source_entry_no", "unique", 1),
+            ("source_entry_no", "not_null", 1),
+        ],
+    )
 
 
 def test_setup_declares_the_schemas_that_a_load_writes(spark, loaded):
@@ -110,6 +147,30 @@ def test_a_trial_load_with_its_own_start_date(spark, odd_company, tmp_path):
     assert release.read(GL_ENTRIES.table).count() == 20
     assert release.read("dim_date").selectExpr("min(date_value)").first()[0] == start
     assert spark.sql("select min(due_date) from v_vendor_ledger_entries").first()[0] >= start
+    with pytest.raises(ValueError, match="trial"):
+        run_load(spark, LoadSettings(odd_company, str(tmp_path), Mode.INCREMENTAL))
+
+    landing, warehouse = Landing(spark, odd_company), Warehouse(spark, str(tmp_path))
+    for cap in (5, None):
+        reloaded = staging.load_staging(landing, warehouse, [GL_ENTRIES], row_cap=cap)
+        assert staging.is_trial(reloaded, GL_ENTRIES) == bool(cap)
+
+
+@pytest.mark.parametrize("setup", [False, True])
+def test_a_trial_load_never_replaces_real_data(spark, odd_company, loaded, setup):
+    before = Warehouse(spark, loaded).current()
+    with pytest.raises(ValueError, match="real data"):
+        run_load(spark, LoadSettings(odd_company, loaded, setup=setup, row_cap=20))
+    assert Warehouse(spark, loaded).current() == before
+
+
+def test_a_month_is_one_file_however_many_files_it_came_in(spark, odd_company, tmp_path):
+    rows = pq.read_table(f"{odd_company}/gl_entries.parquet").to_pylist()
+    for part in range(16):
+        write_table(tmp_path / f"gl_entries.parquet/{part}.parquet", "gl_entries", rows[part::16])
+    staged = staging.stg_gl_ledger_entries(spark, str(tmp_path))
+    months = staged.selectExpr("trunc(posting_date, 'month')").distinct()
+    assert len(staged.inputFiles()) == months.count()
 
 
 @pytest.mark.parametrize(
@@ -163,7 +224,7 @@ def test_the_window_replaces_only_what_it_covers(spark, tmp_path):
         assert_same_rows(stored.select("document_no"), expected)
 
     warehouse = Warehouse(spark, str(target))
-    assert warehouse.newest_number() == 3
+    assert warehouse.newest_number() == 2
     untouched = warehouse.release(1).read(GL_ENTRIES.table, {202501}).inputFiles()
     assert set(untouched) < set(stored.inputFiles())
 
@@ -171,8 +232,18 @@ def test_the_window_replaces_only_what_it_covers(spark, tmp_path):
 def test_runs_older_than_the_extract_are_not_applied(spark, tmp_path):
     extract = [{"posting_date": "2026-07-20"}]
     landing = write_landing(tmp_path, gl_entries=extract, service_pages=run_pages(date(2026, 7, 5)))
-    warehouse, day = Warehouse(spark), date(2026, 7, 31)
-    staging.load_staging(Landing(spark, landing), warehouse, [GL_ENTRIES], extract_date=day)
+    target = Warehouse(spark).root
+    staging.stg_gl_ledger_entries(spark, landing, target, extract_date=date(2026, 7, 31))
+    assert refresh.refresh_gl_window(spark, landing, target).count() == 1
+
+
+def test_runs_that_were_applied_are_not_replayed_over_a_later_extract(spark, tmp_path):
+    landing = write_landing(tmp_path, service_pages=run_pages(date(2026, 7, 5)))
+    warehouse = Warehouse(spark)
+    refresh.refresh_gl_window(spark, landing, warehouse.root)
+    write_table(tmp_path / "gl_entries.parquet", "gl_entries", [{"posting_date": "2026-07-25"}])
+    load.set_up(warehouse)
+    staging.stg_gl_ledger_entries(spark, landing, warehouse.root)
     assert refresh.refresh_gl_window(spark, landing, warehouse.root).count() == 1
 
 

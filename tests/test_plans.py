@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldomart.catalog import JOBS
+from saldomart.operators import joins
 from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.ordering import with_position
 from saldomart.plans.books import open_books
-from saldomart.plans.facts import plan_fact
+from saldomart.plans.facts import plan_fact, prepare
 from saldomart.plans.schema import FACT_GL
 from saldomart.reports.pnl import pnl_matrix
+from saldomart.sources.landing import Landing
+from saldomart.sources.pages import distinct_pages
+from tests.landing import write_landing
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,7 +66,7 @@ def test_hot_and_missing_codes_are_salted_without_adaptive_execution(spark, conf
     code = "case id % 3 when 0 then 'hot' when 1 then string(id) end as code"
     lines = spark.range(90_000).selectExpr("id", code)
     table = lines.selectExpr("code", "code as label").dropna().distinct()
-    hot = hot_codes(lines, "code")
+    hot = hot_codes(lines.select("code"))["code"]
     assert list(hot) == ["hot"]
 
     joined = salted_lookup(lines, table, "code", "id", hot)
@@ -96,6 +100,8 @@ def test_report_filters_reach_the_stored_fact(spark, odd_warehouse, plan_of):
     plan = plan_of(pnl_matrix(spark, odd_warehouse, year=2026, vendor="V1"))
     assert re.search(r"PartitionFilters: \[[^]]*posting_year#\d+ = 2026", plan)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(vendor_no,V1\)", plan)
+    plan = plan_of(pnl_matrix(spark, odd_warehouse, year=2026, month=3))
+    assert "LessThanOrEqual(posting_date_id,20260331)" in plan
 
 
 def test_plan_and_actuals_meet_without_a_shuffle_of_their_own(spark, odd_warehouse, plan_of):
@@ -106,3 +112,77 @@ def test_plan_and_actuals_meet_without_a_shuffle_of_their_own(spark, odd_warehou
 def test_the_ledger_fact_joins_only_documents_and_account_paths(spark, odd_warehouse, plan_of):
     books = open_books(spark, odd_warehouse, use_mart=False)
     assert plan_of(plan_fact(books, FACT_GL, {})).count("Join") == 2
+
+
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """A third of the lines are on one document, and another third on one vendor's documents."""
+    day = {"posting_date": "2026-01-10"}
+    documents = [f"D{number}" if number % 3 else "HOT" for number in range(30_000)]
+    vendors = {name: "BIG" if n % 3 == 1 else f"V{n}" for n, name in enumerate(documents)}
+    return write_landing(
+        tmp_path_factory.mktemp("lopsided"),
+        pnl_layout=[{"sachkonto": "60", "level_1": "IT"}],
+        gl_entries=[
+            {**day, "entry_no": n, "document_no": name, "g_l_account_no": "60", "amount": "1"}
+            for n, name in enumerate(documents)
+        ],
+        vendor_ledger=[
+            {**day, "entry_no": n, "document_no": name, "vendor_no": vendor}
+            for n, (name, vendor) in enumerate(vendors.items())
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "joined_on"),
+    [
+        ("v_gl_entries", 6),
+        ("v_vendor_ledger_entries", 3),
+        ("v_plan_actual_vendor", 1),
+        ("fact_gl_entries", 1),
+        ("stream_gl_fact_load", 1),
+        ("stream_budget_overruns", 1),
+    ],
+)
+def test_no_task_of_a_join_by_code_gets_twice_its_share(
+    spark, lopsided, configure, monkeypatch, name, joined_on
+):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    largest_shares = []
+
+    def measuring(*arguments):
+        joined = lookup(*arguments)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    # Within its own module, only the salted join calls it.
+    monkeypatch.setattr(joins, "lookup", measuring)
+    JOBS[name](spark, lopsided)
+    assert len(largest_shares) == joined_on
+    assert max(largest_shares) < 2 / 8
+
+
+def test_any_number_of_codes_can_be_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert len(hot_codes(spark.range(800_000).selectExpr("string(id % 80) code"))["code"]) == 80
+
+
+def test_the_ledger_fact_needs_no_pass_of_its_own_for_hot_documents(spark, lopsided, monkeypatch):
+    books = open_books(spark, lopsided)
+    prepare(books, [FACT_GL])
+    monkeypatch.setattr("saldomart.plans.books.hot_codes", pytest.fail)
+    assert list(books.hot_documents()) == ["HOT"]
+
+
+def test_plain_numbering_does_not_shuffle_again_after_its_sort(spark, configure, plan_of):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = with_position(spark.range(5000), "place", [F.desc("id")])
+    assert numbered.where("place != 5000 - id").isEmpty()
+    assert "Exchange" not in plan_of(numbered)
+
+
+def test_only_pages_that_landed_again_are_shuffled(spark, odd_company, plan_of):
+    plan = plan_of(distinct_pages(Landing(spark, odd_company).service_pages()))
+    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*FileScan.*body", plan)

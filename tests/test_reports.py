@@ -9,8 +9,9 @@ import pytest
 from saldomart.analysis.estimates import approx_distinct_activity, approx_invoice_quantiles
 from saldomart.analysis.payments import fifo_payment_matching
 from saldomart.analysis.sampling import audit_sample
-from saldomart.reports import budget, open_items, pnl
-from saldomart.reports.flat_views import v_plan_actual_vendor
+from saldomart.installation import START_DATE_SETTING
+from saldomart.reports import budget, controlling, open_items, pnl
+from saldomart.reports.flat_views import v_customer_ledger_entries, v_plan_actual_vendor
 from tests.comparing import assert_same_rows, expected_rows
 from tests.landing import write_landing
 
@@ -164,8 +165,92 @@ def test_draft_budget_against_the_current_plan(spark, tmp_path):
     assert_same_rows(
         budget.draft_budget_changes(spark, landing),
         [
-            ("V1", "IT", 100, 110, 10, 10),
-            ("V2", "IT", 30, 0, -30, -100),
-            (None, None, 0, 5, 5, None),
+            ("V1", "IT", 100, 110, 10, 10, "Overlapping drafts", 2, 1),
+            ("V2", "IT", 30, None, None, None, "No draft", 0, 0),
+            (None, None, 0, 5, 5, None, "Drafted", 1, 0),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def quarter(tmp_path_factory):
+    """Postings of January and March on revenue, personnel, operating costs and interest."""
+    blocks = {
+        "30": ("EBITDA", "A. Revenue"),
+        "50": ("EBITDA", "C. Personnel costs"),
+        "60": ("EBITDA", "D. Operating costs"),
+        "70": ("Below EBITDA", "F. Interest"),
+    }
+    postings = [(1, "30", -1000), (1, "50", 400), (1, "60", 150), (1, "60", -50), (1, "70", 30)]
+    postings += [(3, "50", 300)]
+    return write_landing(
+        tmp_path_factory.mktemp("quarter"),
+        pnl_layout=[
+            {"sachkonto": account, "level_00": top, "level_0": block}
+            for account, (top, block) in blocks.items()
+        ],
+        gl_entries=[
+            {
+                "entry_no": number,
+                "posting_date": f"2026-0{month}-15",
+                "g_l_account_no": account,
+                "amount": str(amount),
+            }
+            for number, (month, account, amount) in enumerate(postings)
+        ],
+    )
+
+
+def test_ebitda_by_hand(spark, quarter):
+    assert_same_rows(
+        pnl.kpi_ebitda(spark, quarter),
+        [("2026-01", 1000, 500, 0.5, 1000, 500, 0.5), ("2026-03", 0, -300, None, 1000, 200, 0.2)],
+    )
+
+
+def test_cost_ratios_by_hand(spark, quarter):
+    assert_same_rows(
+        pnl.kpi_cost_ratios(spark, quarter),
+        [
+            ("2026-01", 1000, 0, -400, -100, 0.0, 0.4, 0.1),
+            ("2026-03", 0, 0, -300, 0, None, None, None),
+            ("2026", 1000, 0, -700, -100, 0.0, 0.7, 0.1),
+        ],
+    )
+
+
+def test_trial_balance_by_hand(spark, quarter):
+    assert_same_rows(
+        controlling.trial_balance(spark, quarter).where("gl_account_no in ('50', '60')"),
+        [
+            ("50", "2026-01", 0, 400, 0, 400),
+            ("50", "2026-02", 400, 0, 0, 400),
+            ("50", "2026-03", 400, 300, 0, 700),
+            ("60", "2026-01", 0, 150, 50, 100),
+            ("60", "2026-02", 100, 0, 0, 100),
+            ("60", "2026-03", 100, 0, 0, 100),
+        ],
+    )
+
+
+def test_aging_by_hand_at_every_border(spark, tmp_path):
+    due = ["06-30", "06-29", "05-31", "05-30", "05-01", "04-30", "04-01", "03-31", "never"]
+    item = {"vendor_no": "V1", "posting_date": "2026-01-01", "open": "true"}
+    items = [
+        {**item, "entry_no": n, "due_date": f"2026-{day}", "remaining_amt_lcy": str(-(2**n))}
+        for n, day in enumerate(due)
+    ]
+    items.append({**items[0], "entry_no": 99, "open": "false"})
+    aged = open_items.open_items_aging(spark, write_landing(tmp_path, vendor_ledger=items))
+    assert_same_rows(aged, [("vendor", "V1", 9, -1, -6, -24, -96, -128, -256, -511)])
+
+
+def test_a_report_on_a_landing_folder_takes_the_configured_start_date(spark, quarter, configure):
+    configure({START_DATE_SETTING: "2026-02-01"})
+    assert_same_rows(pnl.kpi_ebitda(spark, quarter).select("year_month"), [("2026-03",)])
+
+
+def test_the_load_time_of_a_view_stays_between_reads(spark, firm):
+    v_customer_ledger_entries(spark, firm)
+    query = "select loaded_at from v_customer_ledger_entries"
+    assert spark.sql(query).collect() == spark.sql(query).collect() != []

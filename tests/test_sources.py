@@ -6,16 +6,19 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from saldomart.audits.extracts import check_extract_runs, source_field_audit
+from saldomart.audits.extracts import check_extract_runs, source_field_audit, unreadable_values
 from saldomart.functions.names import normalize_name
+from saldomart.installation import ALIASES_SETTING
+from saldomart.jobs import staging
 from saldomart.jobs.ingest import read_gl_pages, read_plan_sheets, read_vendor_pages
 from saldomart.jobs.staging import extract_top_rows
-from saldomart.sources.datasets import COST_PLAN, GL_ENTRIES, PNL_LAYOUT, VENDORS
+from saldomart.sources.datasets import COST_PLAN, GL_ENTRIES, PNL_LAYOUT, PROJECTS, VENDORS
 from saldomart.sources.landing import Landing
-from saldomart.sources.pages import inspect_pages
+from saldomart.sources.pages import inspect_pages, service_records
 from saldomart.sources.runs import judge_runs
 from saldomart.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows, expected_rows
@@ -48,6 +51,7 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
     unreadable += [
         "{'value': []}", '{"value": [{"a": NaN}]}', '{"value": [{"a": 01}]}', '{"a": 1,}'
     ]
+    unreadable += [f'{whole},"@odata.nextLink":"next"', f'{whole},"closed":true}}', f"{whole}],[1"]
     pages = pages_of("gl_entries", *readable, *unreadable)
     landing, target = write_landing(tmp_path, service_pages=pages + pages), str(tmp_path / "out")
 
@@ -61,6 +65,63 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
     )
 
 
+def test_a_string_is_no_record_even_if_it_holds_one(spark, tmp_path):
+    texts = ['{"Entry_No": 2}', "{oops", ["{}"]]
+    bodies = [
+        body([*texts, {"Entry_No": 1, "Description": '{"a": "[1]"}', "{odd}": 1}]),
+        body(json.dumps([{"Entry_No": 3}])),
+        body(" " + json.dumps([{"Entry_No": 4}])),
+        r'{"value": ["\u007b}"]}',
+    ]
+    landing = write_landing(tmp_path, service_pages=pages_of("gl_entries", *bodies))
+    found = read_gl_pages(spark, landing).select("record_no", "entry_no", "description")
+    assert_same_rows(found, [(4, 1, '{"a": "[1]"}')])
+    counted = check_extract_runs(spark, landing).select("readable_pages", "record_count")
+    assert_same_rows(counted, [(4, 1)])
+    assert source_field_audit(spark, landing).where("field_name = '{odd}'").count() == 1
+
+
+def test_an_installation_adds_its_own_field_names(spark, configure, tmp_path):
+    page = body([{"No": "P1", "Site's Start": "2026-01-02"}])
+    landing = write_landing(tmp_path, service_pages=pages_of("project_master", page))
+    pq.write_table(pa.table({"Site's Start": ["2026-01-02"]}), tmp_path / "project_master.parquet")
+
+    def starts():
+        folder = Landing(spark, landing)
+        both = (folder.staged(PROJECTS), service_records(folder.service_pages(), PROJECTS))
+        return {rows.first().starting_date for rows in both}
+
+    assert starts() == {None}
+    configure({ALIASES_SETTING: json.dumps({"project_master": {"Site's Start": "starting_date"}})})
+    assert starts() == {date(2026, 1, 2)}
+    assert source_field_audit(spark, landing).where("target_column is null").isEmpty()
+
+
+def test_parquet_extracts_may_spell_and_type_their_columns_freely(spark, tmp_path):
+    landing = write_landing(tmp_path)
+    extracts = {
+        "gl_entries": {"Entry No": ["7"], "Posting Date": [date(2026, 1, 2)], "AMOUNT": ["1,5"]},
+        "vendor_master": {"No": ["V1"], "Name": ["Firm"]},
+        "pnl_layout": {"Sachkonten": [4000], "GuV Level 1": ["IT"]},
+    }
+    for name, columns in extracts.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    entries = staging.stg_gl_ledger_entries(spark, landing).select("entry_no", "posting_date")
+    layout = staging.stg_financial_statement_layout(spark, landing)
+    assert_same_rows(entries, [(7, date(2026, 1, 2))])
+    assert_same_rows(staging.stg_vendors(spark, landing).select("vendor_no"), [("V1",)])
+    assert_same_rows(layout.select("gl_account_no", "pnl_level_1"), [("4000", "IT")])
+    assert_same_rows(unreadable_values(spark, landing).select("column_name"), [("AMOUNT",)])
+
+
+def test_a_ledger_without_a_date_column_fails_before_any_write(spark, tmp_path):
+    landing, target = write_landing(tmp_path), tmp_path / "out"
+    pq.write_table(pa.table({"Booked On": ["2026-01-02"]}), tmp_path / "vendor_ledger.parquet")
+    with pytest.raises(ValueError, match="vendor_ledger is a posting date"):
+        staging.staging_load(spark, landing, str(target))
+    assert not target.exists()
+
+
 def test_bare_numbers_keep_their_digits(spark, tmp_path):
     record = """{"Entry No": 9007199254740993.0, "amount" : 1234567890123456.78,
         "Document_No": 1.50, "Description": "\\": 2.50, \\\\", "Reversed": 1.0, "Job_No": true}"""

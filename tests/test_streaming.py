@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saldomart import cli
 from saldomart.catalog import JOBS
 from saldomart.storage.warehouse import Draft, Warehouse
 from saldomart.streaming import ledger, pages
 from saldomart.streaming.runner import Pace
+from saldomart.streaming.tables import UNMERGED_FOLDERS, near
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.landing import SCHEMAS, body, run_pages, write_table
 
@@ -102,7 +104,7 @@ def test_a_stream_without_its_checkpoint_counts_nothing_twice(spark, costs, tmp_
     assert_same_rows(costs.run(spark, ledger.stream_pnl_by_month), before)
 
 
-def test_alerts_are_added_updated_and_withdrawn(spark, costs):
+def test_alerts_are_added_updated_and_withdrawn(spark, costs, capsys):
     def overruns():
         return [
             row.overrun_amount for row in costs.run(spark, ledger.stream_budget_overruns).collect()
@@ -112,6 +114,9 @@ def test_alerts_are_added_updated_and_withdrawn(spark, costs):
     assert overruns() == [20]
     costs.land("gl_entries", [cost(6, 2, "-15")])
     assert overruns() == [5]
+    statement = "select every(overrun_amount = 5) from live_budget_overruns"
+    assert cli.main(["sql", str(costs.target), statement]) == 0
+    assert "|true" in capsys.readouterr().out
     costs.land("gl_entries", [cost(1, 1, "120", day="2025-03-01")])
     assert overruns() == []
 
@@ -126,6 +131,37 @@ def test_new_entries_are_appended_without_rewriting(spark, costs):
     assert_same_rows(fact.select("amount"), [(10,), (20,)])
 
 
+def test_small_batches_never_rewrite_a_large_history(spark, costs):
+    history, batches = 50_000, 2 * UNMERGED_FOLDERS
+    costs.land("gl_entries", [cost(1000 + number, number, "1") for number in range(history)])
+    costs.run(spark, ledger.stream_pnl_by_month)
+    for batch in range(batches):
+        # One entry displaces an old one, and one is new.
+        costs.land("gl_entries", [cost(batch, 3000 * batch, "2"), cost(99, history + batch, "1")])
+    totals = costs.run(spark, ledger.stream_pnl_by_month).select("entry_count", "result_amount")
+    assert_same_rows(totals, [(history + batches, -history - 2 * batches)])
+
+    ever_written = costs.target.glob(f"{ledger.PNL_ENTRIES.name}/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in ever_written) < history + 6 * batches
+    stored = Warehouse(spark, str(costs.target)).current().tables
+    assert all(len(table.folders) <= UNMERGED_FOLDERS for table in stored.values())
+
+
+def test_stored_rows_are_read_only_near_the_keys_of_a_batch(spark, tmp_path, capsys):
+    spark.range(100_000).write.parquet(f"{tmp_path}/stored")
+    batch = spark.createDataFrame([(7,), (90_000,), (None,)], "id long")
+    nearby = near(spark.read.parquet(f"{tmp_path}/stored"), batch, "id")
+    assert_same_rows(nearby, [(7,), (90_000,)])
+    nearby.explain("formatted")
+    assert "LessThanOrEqual(id,7)" in capsys.readouterr().out
+
+
+def test_a_stream_takes_a_start_date(spark, costs):
+    costs.land("gl_entries", [cost(1, 1, "10", "2023-05-01"), cost(2, 2, "5", "2022-12-31")])
+    totals = costs.run(spark, ledger.stream_pnl_by_month, start_date=date(2023, 1, 1))
+    assert_same_rows(totals.select("year_month"), [("2023-05",)])
+
+
 def test_an_older_version_of_an_item_changes_nothing(spark, tmp_path):
     item = {
         "entry_no": 1, "vendor_no": "V1", "posting_date": "2026-06-01", "due_date": "2026-07-01"
@@ -145,13 +181,18 @@ def test_an_older_version_of_an_item_changes_nothing(spark, tmp_path):
 
 def test_unreadable_pages_are_set_aside_once(spark, tmp_path):
     feed = Feed(tmp_path, ["service_pages"])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.rglob("*.parquet"))
     # A gateway's error text, made up for the test.
     failed = {**run_pages(date(2026, 7, 5))[0], "body": "<html>timeout</html>"}
     feed.land("service_pages", [failed, failed])
     feed.land("service_pages", [failed])
     assert feed.run(spark, pages.stream_page_ingest).isEmpty()
-    aside = Warehouse(spark, str(feed.target)).current().read(pages.UNREADABLE_PAGES)
+    aside = pages.UNREADABLE_PAGES.read(Warehouse(spark, str(feed.target)).current())
     assert_same_rows(aside.select("page_id"), [(failed["page_id"],)])
+    written = sorted(folder.parent.name for folder in feed.target.glob("*/write=*"))
+    assert written == [pages.SEEN_PAGES.name, pages.UNREADABLE_PAGES.name]
+    assert set(shared.rglob("*.parquet")) == scratch_before
 
 
 def test_a_running_stream_picks_up_json_pages_as_they_land(spark, tmp_path):
