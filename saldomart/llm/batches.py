@@ -1,16 +1,20 @@
 """Array helpers for the code that runs inside tasks, on Arrow batches."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _SLICE_BYTES = 1 << 20
 # What a row counts on top of its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 512
+_PYTHON_ROWS = 256
 
 
 class Words(NamedTuple):
@@ -21,6 +25,20 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through ``convert``; only a few rows at a time are Python objects."""
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in pa.table(batch).to_batches(_PYTHON_ROWS))
+        converted = convert(row for piece in pieces for row in piece.to_pylist())
+        for some in batched(converted, _PYTHON_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return rows.mapInArrow(convert_batches, from_arrow_schema(schema))
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts back to back, and the ``len(texts) + 1`` borders between them."""
     texts = whole(texts).cast(pa.large_binary())

@@ -3,23 +3,28 @@
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from saldomart.llm.batches import map_rows
 from saldomart.llm.chat_template import compile_template
 from saldomart.llm.columns import readable
 
-_PART = {"conv_id": pa.int64(), "part": pa.int64()}
+_PIECE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int64()}
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
-_FORMATTED = pa.schema(_PART | {"formatted": pa.string(), "loss_spans": pa.list_(_SPAN)})
+_FORMATTED = pa.schema(_PIECE | {"formatted": pa.string(), "loss_spans": pa.list_(_SPAN)})
 _READ_BACK = pa.schema(
-    _PART | {"turns": pa.list_(_TURN), "loss_text": pa.string(), "formatted_chars": pa.int64()}
+    _PIECE | {"turns": pa.list_(_TURN), "loss_text": pa.string(), "formatted_chars": pa.int64()}
 )
 _LAST_PART = 2**63 - 1
+# The kinds of rows in a part, in the order in which they are read.
+_OPENS, _CLOSES, _NUMBERED, _UNNUMBERED = range(4)
 
 
 @dataclass(frozen=True)
@@ -101,72 +106,65 @@ def format_conversations(
     add_generation_prompt: bool = False,
     part_turns: int = 256,
 ) -> DataFrame:
-    """``conv_id, part, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, piece, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
-    So that no conversation has to fit in one task, each range of ``part_turns`` turn numbers is a
-    row of its own; an ordinary conversation has just part 0. The parts in order are exactly the
-    whole rendering. ``loss_spans`` count code points within the part, end exclusive.
+    No conversation has to fit in one task or row. Each range of ``part_turns`` turn numbers is a
+    part that any task may render, and a part with more rows than that, through tied numbers, comes
+    in several pieces. In order they are exactly the whole rendering; an ordinary conversation is
+    just piece 0 of part 0. ``loss_spans`` count code points within the piece, end exclusive.
 
     A null text or role is empty. Null turn numbers come last, ties are ordered by role and text,
     and repeated rows are all rendered. Rows with a null id form one conversation.
     """
     constants = {**chat_format.constants, "add_generation_prompt": add_generation_prompt}
-    render = compile_template(chat_format.template, constants)
+    render, escape = compile_template(chat_format.template, constants), chat_format.escape
 
-    def format_part(part: dict) -> dict:
-        escape = chat_format.escape
-        messages = [(escape(turn["role"]), escape(turn["text"])) for turn in part["messages"]]
-        formatted, spans = render(messages, part["opens"], part["closes"])
-        return part | {"formatted": formatted, "loss_spans": spans}
+    def format_part(rows: Iterator[dict]) -> Iterator[tuple[str, list]]:
+        marks, messages = set(), []
+        for row in rows:
+            if row["kind"] < _NUMBERED:
+                marks.add(row["kind"])
+                continue
+            if len(messages) == part_turns:
+                yield render(messages, opens=_OPENS in marks, closes=False)
+                marks, messages = marks - {_OPENS}, []
+            messages.append((escape(row["role"]), escape(row["text"])))
+        yield render(messages, opens=_OPENS in marks, closes=_CLOSES in marks)
 
-    return _map_rows(_parts(turns, part_turns), format_part, _FORMATTED)
+    def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for key, part in groupby(rows, itemgetter("conv_id", "part")):
+            for piece, rendered in enumerate(format_part(part)):
+                yield dict(zip(_FORMATTED.names, (*key, piece, *rendered)))
+
+    return map_rows(_sorted_parts(turns, part_turns), format_parts, _FORMATTED)
 
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT) -> DataFrame:
-    """``conv_id, part, turns, loss_text, formatted_chars``, from the formatted parts alone."""
+    """The ``turns, loss_text, formatted_chars`` of each piece, from its formatted text alone."""
 
-    def read_part(part: dict) -> dict:
-        text = part["formatted"]
-        masked = (text[span["start"] : span["end"]] for span in part["loss_spans"])
-        return part | {
+    def read_piece(piece: dict) -> dict:
+        text = piece["formatted"]
+        masked = (text[span["start"] : span["end"]] for span in piece["loss_spans"])
+        return piece | {
             "turns": list(chat_format.turns(text)),
             "loss_text": "".join(map(chat_format.unescape, masked)),
             "formatted_chars": len(text),
         }
 
-    return _map_rows(formatted.select(_FORMATTED.names), read_part, _READ_BACK)
+    return map_rows(formatted.select(_FORMATTED.names), partial(map, read_piece), _READ_BACK)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each part's messages, and whether it opens and closes its conversation."""
-    message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", readable("role"), readable())
+def _sorted_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each part's turns in order, after rows that mark a conversation's first and last part."""
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.expr(f"turn div {int(part_turns)}"), F.lit(_LAST_PART)).alias("part"),
-        message.alias("message"),
+        F.when(F.isnull("turn"), _UNNUMBERED).otherwise(_NUMBERED).alias("kind"),
+        "turn",
+        readable("role"),
+        readable(),
     )
-    # Two marker rows per conversation join the one shuffle of the texts.
     ends = rows.groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
-    markers = ends.selectExpr(
-        "conv_id", "stack(2, first, true, false, last, false, true) as (part, opens, closes)"
-    )
-    return (
-        rows.withColumns({"opens": F.lit(False), "closes": F.lit(False)})
-        .unionByName(markers, allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("message")).alias("messages"),
-            F.bool_or("opens").alias("opens"),
-            F.bool_or("closes").alias("closes"),
-        )
-    )
-
-
-def _map_rows(rows: DataFrame, convert, schema: pa.Schema) -> DataFrame:
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pa.table(batch).to_batches(max_chunksize=256):
-                yield pa.RecordBatch.from_pylist(list(map(convert, piece.to_pylist())), schema)
-
-    return rows.mapInArrow(convert_batches, from_arrow_schema(schema))
+    marks = ends.selectExpr("conv_id", f"stack(2, first, {_OPENS}, last, {_CLOSES}) (part, kind)")
+    marked = rows.unionByName(marks, allowMissingColumns=True)
+    return marked.repartition("conv_id", "part").sortWithinPartitions(*rows.columns).drop("turn")

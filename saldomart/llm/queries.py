@@ -5,15 +5,16 @@ Texts and token ids are reported as SHA-256 digests; the operators return the re
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby
+from functools import partial
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from saldomart.llm import byte_bpe, chat, near_duplicates, quality_classifier
+from saldomart.llm.batches import map_rows
 from saldomart.llm.exact_duplicates import exact_duplicates
 from saldomart.llm.identifiers import RULE_KINDS
 from saldomart.llm.license_scan import scan_licenses
@@ -184,16 +185,9 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     A digest cannot be computed in pieces, so a conversation's parts stream through one task.
     """
     parts = chat.read_back(chat.format_conversations(turns))
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
-
-
-def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in pa.table(batch).to_batches(256))
-    parts = (part for piece in pieces for part in piece.to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
-    for some in batched(digests, 4096):
-        yield pa.RecordBatch.from_pylist(list(some), _CHAT_DIGESTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    by_conversation = partial(groupby, key=itemgetter("conv_id"))
+    return map_rows(in_order, lambda rows: starmap(_digest, by_conversation(rows)), _CHAT_DIGESTS)
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:

@@ -56,7 +56,7 @@ def test_odd_rows_and_a_very_long_conversation(spark):
         (1, -700, None, "no role"),
         (2, 5, "[TEXT]\n[INST]", prose(0, 60_000)),
         (None, None, None, None),
-        (None, 1, "assistant", "\\"),
+        *((None, 1, "assistant", f"\\{tied}") for tied in range(700)),
         *((3, turn, ["user", "assistant"][turn % 2], f"{turn}\n") for turn in range(-900, 9000)),
     ]
     result = chat_round_trip(with_clashing_columns(turns(spark, rows)))
@@ -81,6 +81,16 @@ def test_no_text_can_forge_a_turn_and_parts_add_up_to_the_whole(spark, chat_form
     assert "".join(part.formatted for part in parts) == whole.first().formatted
 
 
+def test_tied_turn_numbers_cannot_overfill_a_row(spark):
+    table = turns(spark, [(1, 0, "user", text) for text in "edcba"])
+    pieces = sorted(format_conversations(table, add_generation_prompt=True, part_turns=2).collect())
+    assert [piece.formatted for piece in pieces] == [
+        "<s>[INST]a[/INST][INST]b[/INST]",
+        "[INST]c[/INST][INST]d[/INST]",
+        "[INST]e[/INST][ANSWER]",
+    ]
+
+
 def test_constants_are_folded_and_dead_branches_go():
     source = "{{ a + 'b' }}{# note #}c{% if a == 'x' or not on %}no{% elif on %}d{% endif %}"
     tree = parse(source + in_loop("{{ m.text if on else m.role }}"), {"a": "a", "on": True})
