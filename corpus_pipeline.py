@@ -5,6 +5,8 @@ unchanged, further ones included. A null text counts as empty, texts of any leng
 whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saldomart.llm.byte_bpe import Vocabulary, encode
@@ -13,6 +15,7 @@ from saldomart.llm.mixing import mix_sources
 from saldomart.llm.near_duplicates import drop_near_duplicates
 from saldomart.llm.quality_classifier import keep_good_documents
 from saldomart.llm.queries import quality_model, read_table
+from saldomart.session import session_builder
 from saldomart.storage.scratch import materialize
 
 
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
