@@ -15,7 +15,7 @@ from saldomart.catalog import JOBS, LIVE_TABLES
 from saldomart.defaults import WINDOW_DAYS
 from saldomart.installation import START_DATE_SETTING
 from saldomart.jobs import upkeep
-from saldomart.jobs.load import LoadSettings, Mode, publish_views, run_load
+from saldomart.jobs.load import LoadSettings, Mode, publish_views, run_load, share_views
 from saldomart.plans.control_totals import published_objects
 from saldomart.plans.schema import MART_TABLES
 from saldomart.session import session_builder
@@ -78,6 +78,10 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         query.add_argument("--show", type=int, default=40, metavar="ROWS")
 
+    share = command("share", _share)
+    share.add_argument("warehouse")
+    share.add_argument("database")
+
     compact = command("compact", _compact)
     compact.add_argument("warehouse")
     compact.add_argument("tables", nargs="+")
@@ -135,6 +139,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(release.spark.sql(options.statement), options)
 
 
+def _share(options: argparse.Namespace) -> None:
+    """Put the reporting views into a database of the catalog, for other sessions to query."""
+    share_views(Warehouse(_session(), options.warehouse), options.database)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite tables that many appends have left in small files."""
     upkeep.compact(Warehouse(_session(), options.warehouse), options.tables)

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in the absolute form that means the same in every session."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder."""
     system, path = _resolve(spark, location)

@@ -60,10 +60,13 @@ class Release:
         """The partitions of a partitioned table that hold rows."""
         return {_partition_of(folder) for folder in self.tables[name].folders}
 
+    def locations(self, name: str) -> list[str]:
+        """Where a table's folders lie, oldest first."""
+        return [f"{self.root}/{name}/{folder}" for folder in self.tables[name].folders]
+
     def folder_bytes(self, name: str) -> list[int]:
         """The size of each of a table's folders, oldest first."""
-        locations = (f"{self.root}/{name}/{folder}" for folder in self.tables[name].folders)
-        return [files.total_bytes(self.spark, location) for location in locations]
+        return [files.total_bytes(self.spark, location) for location in self.locations(name)]
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         columns, base = self.tables[name].columns, f"{self.root}/{name}"
