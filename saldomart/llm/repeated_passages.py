@@ -5,9 +5,9 @@ of a shorter string within the window. So the suffix array is split by anchor. A
 one anchor travels as a single fragment of text.
 
 1. Documents are dealt into blocks, and each block reports its anchors.
-2. A window whose anchor occurs once in the corpus is unique. Blocks learn which anchors recur.
-3. The fragments of those meet by anchor, where bucket-pointer refinement sorts their suffixes on
-   the actual bytes. All but the first window of a bucket are repeats.
+2. A window whose anchor occurs once in the corpus is unique. Blocks learn which anchors they share.
+3. The fragments of a recurring anchor meet, within their block if no other has it. Bucket-pointer
+   refinement sorts their suffixes on the actual bytes; all but a bucket's first window are repeats.
 4. The repeats go back to their blocks and are cut out.
 
 Hashes only decide where bytes are compared, so a collision cannot change the result. Equal
@@ -43,7 +43,7 @@ from saldomart.llm.suffix_buckets import sort_suffixes, window_anchors
 _BLOCKS_PER_SHARD = 8
 _FRAGMENT_WINDOWS = 1024
 _SORT_BYTES = 1 << 17
-_SPLIT_BYTES = 1 << 23
+_SPLIT_WINDOWS = 1 << 16
 
 # ``place`` is the offset within the block's texts. ``text`` is null once all of it is a repeat.
 _FRAGMENTS = pa.schema(
@@ -54,7 +54,6 @@ _FRAGMENTS = pa.schema(
         "block": pa.int32(),
         "place": pa.int32(),
         "length": pa.int32(),
-        "crowded": pa.bool_(),
         "text": pa.binary(),
     }
 )
@@ -68,7 +67,7 @@ class Settings:
     """A passage is a repeat from ``window`` bytes on. The other two do not affect the result.
 
     Longer anchors recur less often by chance but make shorter fragments. A task needs about fifty
-    times ``block_bytes`` of memory, or fifty times its longest text.
+    times ``block_bytes`` or its longest text in memory, and more if most anchors are crowded.
     """
 
     window: int = 100
@@ -117,24 +116,19 @@ def remove_repeated_passages(documents: DataFrame, settings: Settings = Settings
 
     reported = blocks().applyInArrow(
         lambda block: _report_anchors(block, shard_count, settings),
-        "shard int, anchors array<long>, bytes array<int>, occurrences array<tinyint>, block int",
+        "shard int, anchors array<long>, bytes array<int>, block int",
     )
-    recurring = dealt(reported, "shard").applyInArrow(
-        lambda shard: _recurring_anchors(shard, settings),
+    shared = dealt(reported, "shard").applyInArrow(
+        lambda shard: _shared_anchors(shard, settings),
         "block int, anchors array<long>, crowded array<boolean>",
     )
-    schema = from_arrow_schema(_FRAGMENTS)
-    fragments = (
-        blocks()
-        .cogroup(dealt(recurring, "block"))
-        .applyInArrow(lambda block, anchors: _cut_fragments(block, anchors, settings), schema)
-        .mapInArrow(lambda batches: _split_crowded(batches, settings.window), schema)
+    informed = blocks().cogroup(dealt(shared, "block"))
+    fragments = informed.applyInArrow(
+        lambda block, anchors: _send_fragments(block, anchors, settings),
+        from_arrow_schema(_FRAGMENTS),
     )
-    # Fragments known to be repeats only pass through, so they may go anywhere.
-    meeting_point = F.when(F.isnull("text"), F.col("tag")).otherwise(F.col("anchor"))
     repeats = (
-        fragments.withColumn("anchor", meeting_point)
-        .repartition(partitions, "anchor")
+        fragments.repartition(partitions, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(lambda met: _find_repeats(met, settings.window), from_arrow_schema(_REPEATS))
     )
@@ -168,29 +162,22 @@ def _anchor_runs(data: np.ndarray, borders: np.ndarray, settings: Settings) -> _
 
 
 def _report_anchors(block: pa.Table, shard_count: int, settings: Settings) -> pa.Table:
-    """The block's totals per anchor, as one row of lists per shard."""
+    """The block's anchors and the bytes of their fragments, as one row of lists per shard."""
     runs = _anchor_runs(*_in_order(block)[1:], settings)
     anchors, which = np.unique(runs.anchors, return_inverse=True)
-    report = _packed(
-        "shard",
-        anchors % shard_count,
-        anchors=anchors,
-        bytes=np.bincount(which, runs.lengths).clip(max=settings.block_bytes).astype(np.int32),
-        occurrences=np.bincount(which, runs.occurrences).clip(max=2).astype(np.int8),
-    )
+    sizes = np.bincount(which, runs.lengths).clip(max=settings.block_bytes).astype(np.int32)
+    report = _packed("shard", anchors % shard_count, anchors=anchors, bytes=sizes)
     return report.append_column("block", pa.repeat(block["block"][0], len(report)))
 
 
-def _recurring_anchors(shard: pa.Table, settings: Settings) -> pa.Table:
-    """The anchors of each block that occur more than once in the corpus."""
-    anchors, sizes, occurrences = (
-        whole(shard[name]).flatten().to_numpy() for name in ("anchors", "bytes", "occurrences")
-    )
+def _shared_anchors(shard: pa.Table, settings: Settings) -> pa.Table:
+    """The anchors of each block that another block has too."""
+    anchors, sizes = (whole(shard[name]).flatten().to_numpy() for name in ("anchors", "bytes"))
     blocks = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["anchors"]).to_numpy())
-    _, which = np.unique(anchors, return_inverse=True)
-    recurs = (np.bincount(which, occurrences) > 1)[which]
+    _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    shared = (counts > 1)[which]
     crowded = (np.bincount(which, sizes) >= settings.block_bytes)[which]
-    return _packed("block", blocks[recurs], anchors=anchors[recurs], crowded=crowded[recurs])
+    return _packed("block", blocks[shared], anchors=anchors[shared], crowded=crowded[shared])
 
 
 def _packed(name: str, numbers: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -202,17 +189,48 @@ def _packed(name: str, numbers: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return pa.table({name: distinct.astype(np.int32)} | packed)
 
 
-def _cut_fragments(block: pa.Table, recurring: pa.Table, settings: Settings) -> pa.Table:
-    if not len(recurring):
-        return _FRAGMENTS.empty_table()
+def _send_fragments(block: pa.Table, shared: pa.Table, settings: Settings) -> pa.Table:
+    """The fragments that other blocks have a say in, and the repeats that this one finds alone."""
     block, data, borders = _in_order(block)
     runs = _anchor_runs(data, borders, settings)
-    found = pc.index_in(runs.anchors, whole(recurring["anchors"]).flatten())
-    anchors, places, lengths, _ = (column[np.asarray(found.is_valid())] for column in runs)
-    owners = block.select(_OWNER).take(borders.searchsorted(places, "right") - 1)
-    crowded = whole(recurring["crowded"]).flatten().take(found.drop_null())
-    columns = [anchors, *owners.columns, places, lengths, crowded, _pieces(data, places, lengths)]
-    return _mark_copies(pa.table(columns, schema=_FRAGMENTS))
+    shared_anchors = whole(shared["anchors"]).flatten()
+    crowded_anchors = shared_anchors.filter(whole(shared["crowded"]).flatten())
+
+    def fragments(anchors, places: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> pa.Table:
+        owners = block.select(_OWNER).take(borders.searchsorted(places, "right") - 1)
+        return pa.table([anchors, *owners.columns, places, lengths, texts], schema=_FRAGMENTS)
+
+    repeats = []
+
+    def without_copies(candidates: pa.Table) -> pa.Table:
+        distinct, copies = _split_off_copies(candidates)
+        repeats.extend(copies.to_batches())
+        return distinct
+
+    _, which = np.unique(runs.anchors, return_inverse=True)
+    recurs = (np.bincount(which, runs.occurrences) > 1)[which]
+    recurs |= np.asarray(pc.is_in(runs.anchors, shared_anchors))
+    anchors, places, lengths, _ = (column[recurs] for column in runs)
+    recurring = without_copies(fragments(anchors, places, lengths, _pieces(data, places, lengths)))
+    is_shared = pc.is_in(recurring["anchor"], shared_anchors)
+    is_crowded = pc.is_in(recurring["anchor"], crowded_anchors)
+    repeats.extend(_repeated_windows(recurring.filter(pc.invert(is_shared)), settings.window))
+    outgoing = [recurring.filter(pc.and_not(is_shared, is_crowded))]
+
+    # Each window of a crowded anchor goes as a fragment of its own, anchored by all its bytes.
+    crowded = recurring.filter(is_crowded)
+    starts = ranges(crowded["place"].to_numpy(), crowded["length"].to_numpy() - settings.window + 1)
+    for first in range(0, len(starts), _SPLIT_WINDOWS):
+        places = starts[first : first + _SPLIT_WINDOWS]
+        lengths = np.full(len(places), settings.window)
+        texts = _pieces(data, places, lengths)
+        anchors = word_hashes(texts).view(np.int64)
+        outgoing.append(without_copies(fragments(anchors, places, lengths, texts)))
+
+    # Known repeats only pass through the shuffle, so any anchor will do for them.
+    _, starts, ends = _covered(pa.Table.from_batches(repeats, _REPEATS), borders)
+    outgoing.append(fragments(starts, starts, ends - starts, pa.nulls(len(starts), pa.binary())))
+    return pa.concat_tables(outgoing)
 
 
 def _pieces(data: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -221,43 +239,22 @@ def _pieces(data: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.array([content[start:stop] for start, stop in bounds], pa.binary())
 
 
-def _mark_copies(fragments: pa.Table) -> pa.Table:
-    """Sort by anchor and position, and drop the text of fragments that equal an earlier one."""
+def _split_off_copies(fragments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first of equal fragments, sorted by anchor and position, and the others as repeats."""
     fragments = fragments.sort_by([("anchor", "ascending"), *_CORPUS_ORDER])
-    texts = whole(fragments["text"])
-    is_first = run_starts(np.maximum.accumulate(texts.dictionary_encode().indices.to_numpy()))
-    return fragments.drop_columns("text").append_column("text", pc.if_else(is_first, texts, None))
-
-
-def _split_crowded(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Make each window of a crowded anchor a fragment of its own, anchored by all its bytes."""
-    for batch in batches:
-        to_split = pc.and_(batch["crowded"], batch["text"].is_valid())
-        yield batch.filter(pc.invert(to_split))
-        crowded = batch.filter(to_split)
-        windows = crowded["length"].to_numpy() - window + 1
-        for rows in cuts(borders_of(windows) * window, _SPLIT_BYTES):
-            part, counts = crowded[rows], windows[rows]
-            data, borders = text_bytes(part["text"])
-            lengths = np.full(counts.sum(), window)
-            texts = _pieces(data, ranges(borders[:-1], counts), lengths)
-            owners = part.select(_OWNER).take(np.arange(len(part)).repeat(counts))
-            anchors = word_hashes(texts).view(np.int64)
-            places = ranges(part["place"].to_numpy(), counts)
-            columns = [anchors, *owners.columns, places, lengths, np.zeros(len(texts), bool), texts]
-            yield from _mark_copies(pa.table(columns, schema=_FRAGMENTS)).to_batches()
+    text_ids = whole(fragments["text"]).dictionary_encode().indices.to_numpy()
+    is_first = run_starts(np.maximum.accumulate(text_ids))
+    return fragments.filter(is_first), fragments.select(_REPEATS.names).filter(~is_first)
 
 
 def _find_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The repeats among fragments that arrive sorted by anchor."""
     unfinished = _FRAGMENTS.empty_table()
     for batch in batches:
-        arrived = pa.table(batch).cast(_FRAGMENTS)
-        undecided = arrived.filter(arrived["text"].is_valid())
-        merged = _mark_copies(pa.concat_tables([unfinished, undecided]))
-        for marked in (arrived, merged):
-            yield from marked.select(_REPEATS.names).filter(marked["text"].is_null()).to_batches()
-        distinct = merged.filter(merged["text"].is_valid())
+        yield batch.select(_REPEATS.names).filter(batch["text"].is_null())
+        undecided = pa.table(batch).cast(_FRAGMENTS).filter(batch["text"].is_valid())
+        distinct, copies = _split_off_copies(pa.concat_tables([unfinished, undecided]))
+        yield from copies.to_batches()
         anchors = distinct["anchor"].to_numpy()
         finished = np.count_nonzero(anchors < anchors[-1:])
         yield from _repeated_windows(distinct[:finished], window)
@@ -289,16 +286,20 @@ def _repeated_windows(fragments: pa.Table, window: int) -> Iterator[pa.RecordBat
         yield pa.record_batch([blocks, places, covered], schema=_REPEATS)
 
 
-def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
-    block, data, borders = _in_order(block)
+def _covered(repeats: pa.Table, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A mask of the bytes that repeats cover, and where its runs start and end within texts."""
     places = repeats["place"].to_numpy()
-    cover = np.zeros(len(data) + 1, np.int32)
-    np.add.at(cover, places, 1)
-    np.add.at(cover, places + repeats["length"].to_numpy(), -1)
-    gone = np.cumsum(cover, dtype=np.int32) > 0
-
+    cover = np.zeros(borders[-1] + 1, np.int32)
+    np.add.at(cover, places, np.int32(1))
+    np.add.at(cover, places + repeats["length"].to_numpy(), np.int32(-1))
+    gone = np.cumsum(cover, out=cover) > 0
     edges = np.union1d(np.flatnonzero(run_starts(gone)), borders)
-    starts, ends = edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
+    return gone[:-1], edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
+
+
+def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
+    block, data, borders = _in_order(block)
+    gone, starts, ends = _covered(repeats, borders)
     span_borders = starts.searchsorted(borders)
     text_starts = borders[:-1].repeat(np.diff(span_borders))
     spans = pa.StructArray.from_arrays([starts - text_starts, ends - text_starts], ["start", "end"])
@@ -308,6 +309,6 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
             "doc_id": block["doc_id"],
             "n_bytes": np.diff(borders),
             "removed": lists(spans, span_borders),
-            "remaining": byte_strings(data[~gone[:-1]], kept_borders),
+            "remaining": byte_strings(data[~gone], kept_borders),
         }
     )
