@@ -1,4 +1,4 @@
-"""Giving every row the totals of its group without sending a large group through one task."""
+"""Joins that send no large group through one task, and no row through a shuffle in vain."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from saldomart.operators.joins import lookup
 
 # One bit of a long per salt.
 _SALTS = 64
+# The longs in the bitmap of ``with_maybe``, which bounds its broadcast at a million rows.
+_BITMAP_WORDS = 1 << 20
 
 
 def salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
@@ -41,3 +43,18 @@ def with_group_totals(
     """
     rows = salted(rows, spread_by)
     return join_groups(rows, group_totals(rows, key, **totals).where(having), key)
+
+
+def with_maybe(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``maybe``, which is true for all rows whose key is ``listed`` and for few others.
+
+    It comes from a bitmap of fixed size, so it needs no shuffle of ``rows``. With hundreds of
+    millions of keys the bitmap fills up, and nearly every row is a maybe.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return probed.withColumn("maybe", is_set).drop("_word", "_bits")

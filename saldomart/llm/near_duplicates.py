@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from saldomart.llm.batches import borders_of, lists, text_slices, whole
 from saldomart.llm.columns import doc_id, readable
-from saldomart.llm.groups import join_groups, salted, with_group_totals
+from saldomart.llm.groups import join_groups, salted, with_group_totals, with_maybe
 from saldomart.llm.similarity_sketch import ShingleSets, band_keys, shingle_sets, sketch
 from saldomart.operators.graphs import connected_components
 from saldomart.operators.joins import lookup
@@ -86,12 +86,17 @@ def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     Of rows that share the kept id one stays, the same in every run. Rows with a null id all stay.
     """
     texts = documents.select(doc_id(), readable())
-    components = _components(texts, materialize(_sketches(texts, settings)), settings)
-    dropped = materialize(components.where("doc_id != component").select("doc_id"))
-    rows = documents.where("doc_id is not null").select(doc_id(), F.struct("*").alias("document"))
-    tie_break = F.xxhash64(F.col("document").cast("string"))
-    kept = first_per_key(rows.join(dropped, "doc_id", "left_anti"), ["doc_id"], [tie_break])
-    return kept.select("document.*").union(documents.where("doc_id is null"))
+    sketches = materialize(_sketches(texts, settings))
+    dropped = _components(texts, sketches, settings).where("doc_id != component")
+    dropped = materialize(dropped.select("doc_id"))
+    shared_ids = sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")
+
+    rows = documents.select(doc_id(), F.struct("*").alias("document"))
+    rows = with_maybe(rows, dropped.union(shared_ids), "doc_id")
+    in_doubt = F.col("maybe") & F.isnotnull("doc_id")
+    spared = rows.where(in_doubt).join(dropped, "doc_id", "left_anti")
+    chosen = first_per_key(spared, ["doc_id"], [F.xxhash64(F.col("document").cast("string"))])
+    return rows.where(~in_doubt).unionByName(chosen).select("document.*")
 
 
 def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
@@ -102,12 +107,12 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
                 values = sketch(sets, settings.bands * settings.band_width, settings.seed)
                 keys = band_keys(values, settings.bands).ravel()
                 buckets = lists(keys, np.arange(0, len(keys) + 1, settings.bands))
-                columns = {"doc_id": part["doc_id"], "digest": part["digest"]}
+                columns = {name: part[name] for name in ("doc_id", "digest", "bytes")}
                 yield pa.record_batch(columns | {"n_shingles": sets.sizes, "buckets": buckets})
 
-    return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
-        sketch_batches, "doc_id long, digest binary, n_shingles long, buckets array<long>"
-    )
+    added = {"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text") + _TEXT_BYTES}
+    schema = "doc_id long, digest binary, bytes int, n_shingles long, buckets array<long>"
+    return texts.withColumns(added).mapInArrow(sketch_batches, schema)
 
 
 def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
@@ -119,16 +124,16 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> Da
     distinct = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets")
     )
-    suspects = materialize(_suspects(distinct, settings))
-    size = F.octet_length("text") + _TEXT_BYTES
-    candidates = materialize(texts.join(suspects, "doc_id").withColumn("bytes", size))
-    members = materialize(_neighbourhoods(candidates, settings))
+    own_texts = linkable.select("doc_id", "digest", "bytes").distinct()
+    sizes = own_texts.groupBy("doc_id").agg(F.sum("bytes").alias("bytes"))
+    suspects = materialize(_suspects(distinct, settings).join(sizes, "doc_id"))
+    members = materialize(_neighbourhoods(suspects, settings))
 
-    links = materialize(_verify(_overlapping_blocks(members), candidates, settings))
+    links = materialize(_verify(_overlapping_blocks(members), texts, settings))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        tiles = _stray_tiles(crowded, connected_components(links), settings)
-        links = links.union(_verify(tiles, candidates, settings))
+        tiles = materialize(_stray_tiles(crowded, connected_components(links), settings))
+        links = links.union(_verify(tiles, texts, settings))
     links = links.union(copies.select("doc_id", "other"))
     return connected_components(links).toDF("doc_id", "component")
 
@@ -153,7 +158,7 @@ def _suspects(sketches: DataFrame, settings: Settings) -> DataFrame:
     return buckets.where(needed > 0).withColumn("leaders", F.slice("leaders", 1, needed))
 
 
-def _neighbourhoods(candidates: DataFrame, settings: Settings) -> DataFrame:
+def _neighbourhoods(suspects: DataFrame, settings: Settings) -> DataFrame:
     """``neighbourhood, doc_id, bytes, blocks``; each bucket lies whole in one neighbourhood.
 
     A document's home is its commonest leader, and a bucket goes to the home of its first member.
@@ -164,7 +169,7 @@ def _neighbourhoods(candidates: DataFrame, settings: Settings) -> DataFrame:
         return F.struct(elsewhere.alias("elsewhere"), leader.alias("leader"))
 
     leaders = F.array_distinct("leaders")
-    homed = candidates.withColumn("home", F.array_min(F.transform(leaders, votes))["leader"])
+    homed = suspects.withColumn("home", F.array_min(F.transform(leaders, votes))["leader"])
     placed = with_group_totals(
         homed.select("doc_id", "bytes", "home", F.explode(leaders).alias("leader")),
         "leader",
@@ -214,7 +219,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame, settings: Settings)
     return paired.selectExpr(tile, "doc_id", "component")
 
 
-def _verify(tiles: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:
+def _verify(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """``one, other`` links that connect the components of each tile as its similar pairs do."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -224,7 +229,8 @@ def _verify(tiles: DataFrame, candidates: DataFrame, settings: Settings) -> Data
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
-    filled = tiles.join(candidates.select("doc_id", "text"), "doc_id")
+    wanted = with_maybe(texts, tiles, "doc_id").where("maybe").drop("maybe")
+    filled = wanted.distinct().join(tiles, "doc_id")
     return filled.groupBy("tile").applyInArrow(link_tile, "one long, other long")
 
 
