@@ -6,6 +6,7 @@ the whole corpus as medians over documents, which neither junk nor a large group
 shift as long as it is a minority of its language.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,9 +81,10 @@ def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0)))
 
 
-def _words() -> Column:
-    # Splitting at one plain character is several times faster than at a pattern.
-    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
+def _pieces() -> Column:
+    """The text cut at every white space character: its words, and some empty pieces."""
+    # Splitting at one plain character is faster than at a pattern.
+    return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
 
 
 def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
@@ -90,8 +92,8 @@ def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
     sizes = texts.where("lang is not null").groupBy("lang").count()
     largest = sizes.orderBy(F.desc("count"), "lang").take(rules.max_languages)
     uses = texts.where(F.col("lang").isin([row.lang for row in largest]))
-    uses = uses.select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-    counts = uses.groupBy("lang", "word").count()
+    uses = uses.select("lang", F.explode(F.array_distinct(_pieces())).alias("word"))
+    counts = uses.where("word != ''").groupBy("lang", "word").count()
     top = top_per_group(counts, "rank", rules.common_words, [F.desc("count"), "word"], ["lang"])
     return dict(top.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).collect())
 
@@ -99,12 +101,12 @@ def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
 def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFrame:
     """All that the verdict needs of a text, in one pass over it."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    rows = with_evaluated(texts, pieces=_pieces(), lines=lines, chars=F.length("text"))
+    class_counts = _class_counts(F.col("chars"), spaces=F.size("pieces") - 1)
+    rows = with_evaluated(rows, words=F.array_remove("pieces", ""), class_counts=class_counts)
     rows = with_evaluated(
-        texts, words=_words(), lines=lines, class_counts=_class_counts(), chars=F.length("text")
-    )
-    rows = with_evaluated(
-        rows.drop("text"),
-        windows=_sorted_windows(F.col("words")),
+        rows.drop("text", "pieces"),
+        windows=_hashed_windows(F.col("words")),
         common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))),
     )
     count_of = {name: F.col("class_counts")[place] for place, name in enumerate(CHARACTER_CLASSES)}
@@ -113,7 +115,7 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
         "word_chars": F.col("chars") - count_of["space"],
         "n_symbols": count_of["symbol"],
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("windows")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")),
     }
     measured = rows.select(
         "doc_id",
@@ -126,8 +128,8 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
-def _class_counts() -> Column:
-    """Take out one class after another, so that only the first two see most of the text.
+def _class_counts(chars: Column, spaces: Column) -> Column:
+    """Take out lower case and white space, most of any text, and then one class after another.
 
     A number counts as one digit, or a few phone numbers would make a short letter look like junk.
     """
@@ -144,29 +146,49 @@ def _class_counts() -> Column:
 
         return let(F.regexp_replace(text, runs, F.lit("")), with_later)
 
-    return counts(F.col("text"), list(CHARACTER_CLASSES))
+    return let(
+        F.regexp_replace("text", "[{lower}{space}]+".format_map(CHARACTER_CLASSES), ""),
+        lambda rest: F.concat(
+            F.array(chars - F.length(rest) - spaces, spaces),
+            counts(rest, list(CHARACTER_CLASSES)[2:]),
+        ),
+    )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """All three-word windows with their starts, equal ones next to each other."""
+def _hashed_windows(words: Column) -> Column:
+    """Each three-word window as a long, its hash above its start; sorted."""
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("words"), start.alias("start"))
+    def key(start: Column) -> Column:
+        hashed = F.hash(words[start], words[start + 1], words[start + 2]).cast("long")
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(indexes(0, F.size(words) - 2), key))
 
-    return F.sort_array(F.transform(indexes(0, F.size(words) - 2), window))
 
+def _repeated_words(words: Column, hashed_windows: Column) -> Column:
+    """How many words lie in repeated windows. Only those that share a hash are compared as text."""
 
-def _repeated_words(windows: Column) -> Column:
-    def covered(place: Column) -> Column:
-        starts = (windows[place]["start"], windows[place - 1]["start"])
-        return F.array(*(start + step for start in starts for step in range(3)))
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(window: Column) -> Column:
+        return F.sequence(window["start"], window["start"] + 2)
 
-    again = F.filter(
-        indexes(1, F.size(windows)),
-        lambda place: windows[place]["words"] == windows[place - 1]["words"],
+    suspects = _with_equal_neighbour(hashed_windows, lambda key: F.shiftright(key, 32))
+    repeated = let(
+        F.sort_array(F.transform(suspects, spelled_out)),
+        lambda windows: _with_equal_neighbour(windows, lambda window: window["text"]),
     )
-    return F.size(F.array_distinct(F.flatten(F.transform(again, covered))))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+
+
+def _with_equal_neighbour(items: Column, part: Callable[[Column], Column]) -> Column:
+    def has_twin(item: Column, place: Column) -> Column:
+        return part(item).isin(part(F.get(items, place - 1)), part(F.get(items, place + 1)))
+
+    return F.filter(items, has_twin)
 
 
 def _run_lengths(words: Column) -> Column:
