@@ -4,7 +4,7 @@ Only suffixes that agree in a whole window matter, and those have the same ancho
 of a shorter string within the window. So the suffix array is split by anchor. A run of windows with
 one anchor travels as a single fragment of text.
 
-1. Documents are dealt into blocks, and each block reports its anchors.
+1. Documents are dealt into blocks, small groups of copies together. Blocks report their anchors.
 2. A window whose anchor occurs once in the corpus is unique. Blocks learn which anchors they share.
 3. The fragments of a recurring anchor meet, within their block if no other has it. Bucket-pointer
    refinement sorts their suffixes on the actual bytes; all but a bucket's first window are repeats.
@@ -38,7 +38,9 @@ from saldomart.llm.batches import (
     word_hashes,
 )
 from saldomart.llm.columns import doc_id, utf8_bytes
+from saldomart.llm.groups import with_maybe
 from saldomart.llm.suffix_buckets import sort_suffixes, window_anchors
+from saldomart.storage.scratch import materialize
 
 _BLOCKS_PER_SHARD = 8
 _FRAGMENT_WINDOWS = 1024
@@ -78,6 +80,11 @@ class Settings:
         if not 0 < self.anchor <= self.window:
             raise ValueError("The anchor must fit into the window.")
 
+    @property
+    def crowd_bytes(self) -> int:
+        """From this size on, the copies of a text or the fragments of an anchor are split up."""
+        return self.block_bytes // 4
+
 
 class _Runs(NamedTuple):
     """Runs of windows with equal anchors: the bytes they cover, and how often the anchor occurs."""
@@ -99,8 +106,11 @@ def remove_repeated_passages(documents: DataFrame, settings: Settings = Settings
     A null text is empty, and a text shorter than the window stays whole. Null ids come last. Rows
     of equal id are ordered by a hash of their text, and a repeated row counts as a later copy.
     """
-    texts = documents.select(doc_id(), utf8_bytes())
-    corpus_bytes = texts.agg(F.sum(F.length("text") + settings.window)).first()[0] or 0
+    texts = documents.select(doc_id(), utf8_bytes()).withColumn("tag", F.xxhash64("text"))
+    size = F.sum(F.length("text") + settings.window).alias("bytes")
+    copy_groups = materialize(texts.groupBy("tag").agg(size))
+    large_groups = copy_groups.where(F.col("bytes") >= settings.crowd_bytes)
+    corpus_bytes = copy_groups.agg(F.sum("bytes")).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count = partitions * max(1, math.ceil(corpus_bytes / settings.block_bytes / partitions))
     shard_count = max(partitions, block_count // _BLOCKS_PER_SHARD)
@@ -110,9 +120,10 @@ def remove_repeated_passages(documents: DataFrame, settings: Settings = Settings
 
     def blocks() -> GroupedData:
         """The same plan each time, so Spark shuffles the texts once and reads them thrice."""
-        tagged = documents.select(doc_id(), utf8_bytes(), F.xxhash64("doc_id", "text").alias("tag"))
-        block = F.pmod("tag", F.lit(block_count)).cast("int")
-        return dealt(tagged.withColumn("block", block), "block")
+        home = F.when(F.col("maybe"), F.xxhash64("doc_id", "tag")).otherwise(F.col("tag"))
+        block = F.pmod(home, F.lit(block_count)).cast("int")
+        placed = with_maybe(texts, large_groups, "tag").withColumn("block", block).drop("maybe")
+        return dealt(placed, "block")
 
     reported = blocks().applyInArrow(
         lambda block: _report_anchors(block, shard_count, settings),
@@ -165,7 +176,7 @@ def _report_anchors(block: pa.Table, shard_count: int, settings: Settings) -> pa
     """The block's anchors and the bytes of their fragments, as one row of lists per shard."""
     runs = _anchor_runs(*_in_order(block)[1:], settings)
     anchors, which = np.unique(runs.anchors, return_inverse=True)
-    sizes = np.bincount(which, runs.lengths).clip(max=settings.block_bytes).astype(np.int32)
+    sizes = np.bincount(which, runs.lengths).clip(max=settings.crowd_bytes).astype(np.int32)
     report = _packed("shard", anchors % shard_count, anchors=anchors, bytes=sizes)
     return report.append_column("block", pa.repeat(block["block"][0], len(report)))
 
@@ -176,7 +187,7 @@ def _shared_anchors(shard: pa.Table, settings: Settings) -> pa.Table:
     blocks = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["anchors"]).to_numpy())
     _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     shared = (counts > 1)[which]
-    crowded = (np.bincount(which, sizes) >= settings.block_bytes)[which]
+    crowded = (np.bincount(which, sizes) >= settings.crowd_bytes)[which]
     return _packed("block", blocks[shared], anchors=anchors[shared], crowded=crowded[shared])
 
 

@@ -47,7 +47,8 @@ def test_the_corpus_matches_brute_force_and_its_texts_are_shuffled_once(spark, c
     result = repeated_passage_removal(spark, corpus)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"]
     assert_same_rows(result, expected)
-    assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
+    final_plan = physical_plan(result).partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", final_plan)) == 1
 
 
 def test_odd_rows_and_borders(spark):
