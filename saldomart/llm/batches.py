@@ -88,9 +88,9 @@ def cuts(borders: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of about a megabyte of text, which bound a task's working memory."""
-    return cuts(borders_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES), _SLICE_BYTES)
+def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of about ``limit`` bytes of text, which bound a task's working memory."""
+    return cuts(borders_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES), limit)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

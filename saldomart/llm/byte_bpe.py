@@ -7,7 +7,6 @@ joined first and only then read as text.
 
 import base64
 import os
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,10 +29,12 @@ OUTPUTS = {
     "decoded": "binary",
 }
 
-# The library needs some hundred bytes per token, so long texts go in segments. No token runs from
-# a character that is not white space into a blank or line break, so cutting there changes nothing.
-_SEGMENT_CHARS = 8192
-_SEGMENT_END = re.compile(r"(?<=\S)[ \n]")
+# The bytes in which a white space character can end; the last of those is U+3000.
+_SPACE_ENDINGS = sorted({own.encode()[-1] for own in map(chr, range(0x3001)) if own.isspace()})
+# Words are encoded once per this much text. The library needs some hundred bytes per token, so it
+# gets them in much smaller portions.
+_SHARING_BYTES = 8 << 20
+_PORTION_BYTES = 4096
 _DECODE_TOKENS = 1 << 20
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -111,10 +112,12 @@ def encode(
         definition, token_bytes = shared.value
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
-            for rows in text_slices(batch.columns[-1]):
-                *kept, texts = batch[rows].columns
-                encoded = _encode_texts(texts, tokenizer, token_bytes, outputs)
-                yield pa.record_batch([*kept, *encoded], names=[*keep, *added])
+            for part in (batch[rows] for rows in text_slices(batch.columns[-1], _SHARING_BYTES)):
+                id_lists = _token_ids(part.columns[-1], tokenizer, token_bytes)
+                for rows in text_slices(part.columns[-1]):
+                    *kept, texts = part[rows].columns
+                    encoded = _outputs(texts, id_lists[rows], token_bytes, outputs)
+                    yield pa.record_batch([*kept, *encoded], names=[*keep, *added])
 
     nulls = (F.lit(None).cast(kind).alias(name) for name, kind in added.items())
     schema = documents.select(*keep, *nulls).schema
@@ -142,11 +145,37 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     return decoded.withColumn("decoded_text", readable("decoded"))
 
 
-def _encode_texts(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, outputs: Sequence[str]
+def _token_ids(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array) -> pa.Array:
+    """The ids of each text. Merging is the costly part, so each distinct word is merged once.
+
+    No token runs from a character that is not white space into a blank or a line break, so cutting
+    the text into words there changes nothing.
+    """
+    data, text_borders = text_bytes(texts)
+    gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    cut_at = gaps[~np.isin(data[gaps], _SPACE_ENDINGS)] + 1
+    word_borders = np.sort(np.concatenate([cut_at, text_borders]))
+    words = byte_strings(data, word_borders).view(pa.string()).dictionary_encode()
+
+    _, borders = text_bytes(words.dictionary)
+    portions = (words.dictionary[some].to_pylist() for some in cuts(borders, _PORTION_BYTES))
+    encodings = (tokenizer.encode_batch_fast([own], is_pretokenized=True)[0] for own in portions)
+    ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
+    per_word = lists(ids, _token_borders(ids, token_bytes).searchsorted(borders))
+
+    in_order = per_word.take(words.indices)
+    first_words = word_borders.searchsorted(text_borders)
+    return lists(in_order.flatten(), in_order.offsets.to_numpy()[first_words])
+
+
+def _token_borders(ids: np.ndarray, token_bytes: pa.Array) -> np.ndarray:
+    return borders_of(pc.binary_length(token_bytes).take(ids).to_numpy())
+
+
+def _outputs(
+    texts: pa.Array, id_lists: pa.Array, token_bytes: pa.Array, outputs: Sequence[str]
 ) -> list[pa.Array]:
-    per_text = [_token_ids(text, tokenizer) for text in texts.to_pylist()]
-    ids, borders = np.concatenate(per_text), borders_of([len(own) for own in per_text])
+    ids, borders = id_lists.flatten().to_numpy(), borders_of(id_lists.value_lengths().to_numpy())
     makers = {
         "token_ids": lambda: lists(ids, borders),
         "packed_ids": lambda: byte_strings(ids.astype("<u4"), 4 * borders),
@@ -156,24 +185,13 @@ def _encode_texts(
     return [pa.array(np.diff(borders)), *(makers[name]() for name in outputs)]
 
 
-def _token_ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
-    parts, start = [np.empty(0, np.int32)], 0
-    while start < len(text):
-        cut = _SEGMENT_END.search(text, start + _SEGMENT_CHARS)
-        stop = cut.start() if cut else len(text)
-        (encoding,) = tokenizer.encode_batch_fast([text[start:stop]], add_special_tokens=False)
-        parts.append(np.array(encoding.ids, np.int32))
-        start = stop
-    return np.concatenate(parts)
-
-
 def _offsets(
     texts: pa.Array, ids: np.ndarray, borders: np.ndarray, token_bytes: pa.Array
 ) -> pa.Array:
     data, text_borders = text_bytes(texts)
     # How many characters begin before each byte; continuation bytes are 10xxxxxx.
     begun = borders_of(data & 0xC0 != 0x80)
-    token_borders = borders_of(pc.binary_length(token_bytes).take(ids).to_numpy())
+    token_borders = _token_borders(ids, token_bytes)
     earlier = np.repeat(begun[text_borders[:-1]], np.diff(borders))
     starts, ends = begun[token_borders[:-1] + 1] - 1 - earlier, begun[token_borders[1:]] - earlier
     return pa.StructArray.from_arrays(
