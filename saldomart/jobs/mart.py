@@ -43,11 +43,16 @@ def draft_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
         if on_written:
             on_written(table.name)
 
+    def write_paths() -> None:
+        write(schema.DIM_PNL_STRUCTURE)
+        books.account_path_ids()
+
     # Accounts and facts wait for the path ids, and facts for displaced members and hot documents.
     waiting = [schema.DIM_GL_ACCOUNT, *schema.FACTS]
     search = partial(facts.prepare, books, schema.FACTS)
-    ready = [partial(write, table) for table in schema.DIMENSIONS if table not in waiting]
-    displaced, *_ = side_by_side(spark, [search, *ready])
+    pathless = [table for table in schema.DIMENSIONS if "pnl_structure_id" not in table.columns]
+    ready = [search, write_paths, *(partial(write, table) for table in pathless)]
+    displaced, *_ = side_by_side(spark, ready)
     side_by_side(spark, (partial(write, table, displaced) for table in waiting))
     return draft
 
@@ -64,7 +69,9 @@ def replace_mart_table(
     books = open_books(spark, source, use_mart=False)
     if table in schema.FACTS:
         groundwork = [partial(facts.prepare, books, [table])]
-        if "pnl_structure_id" in table.columns:
+        if table is schema.FACT_GL:
+            groundwork.append(books.account_path_ids)
+        elif table is schema.FACT_PLAN:
             groundwork.append(partial(books.dimension, schema.DIM_PNL_STRUCTURE))
         displaced, *_ = side_by_side(spark, groundwork)
         rows = facts.plan_fact(books, table, displaced)

@@ -91,27 +91,27 @@ def apply_runs(
     draft.marks[dataset.table] = due[-1].isoformat()
 
 
-def catch_up(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    chosen: Sequence[Dataset] = SERVICES,
-    window_days: int = WINDOW_DAYS,
-    today: date | None = None,
+def pending_runs(
+    release: Release, pages: DataFrame, chosen: Sequence[Dataset], today: date | None = None
 ) -> Runs:
-    """Apply the complete runs up to ``today`` that the chosen tables still lack.
+    """Judge the runs up to ``today`` that any of the chosen tables still lacks."""
+    if any(staging.is_trial(release, dataset) for dataset in chosen):
+        raise ValueError(f"{release.root} holds a trial load, which no run can make complete.")
+    applied = min(last_run(release, dataset.table) for dataset in chosen)
+    return judge_runs(pages_between(pages, applied, today))
+
+
+def catch_up(
+    warehouse: Warehouse, pages: DataFrame, chosen: Sequence[Dataset], runs: Runs, window_days: int
+) -> None:
+    """Apply the complete ones of the ``pending_runs``.
 
     The tables are published together with the date of their last run, so a stop changes nothing.
     """
-    draft = warehouse.draft()
-    if any(staging.is_trial(draft, dataset) for dataset in chosen):
-        raise ValueError(f"{warehouse.root} holds a trial load, which no run can make complete.")
-    applied = min(last_run(draft, dataset.table) for dataset in chosen)
-    runs = judge_runs(pages_between(pages, applied, today))
     if runs.complete:
-        arguments = (pages, runs.complete, window_days)
+        draft, arguments = warehouse.draft(), (pages, runs.complete, window_days)
         side_by_side(draft.spark, (partial(apply_runs, draft, own, *arguments) for own in chosen))
         draft.publish()
-    return runs
 
 
 def refresh_gl_window(
@@ -173,8 +173,10 @@ def _refresh(
 ) -> Release:
     """Catch up, after loading from the full extract whichever tables the target lacks."""
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
-    pages, stored = landing.service_pages(), warehouse.current().tables
-    if missing := [dataset for dataset in chosen if dataset.table not in stored]:
-        staging.load_staging(landing, warehouse, missing)
-    catch_up(warehouse, pages, chosen, window_days)
+    pages, release = landing.service_pages(), warehouse.current()
+    groundwork = [partial(pending_runs, release, pages, chosen)]
+    if missing := [dataset for dataset in chosen if dataset.table not in release.tables]:
+        groundwork.append(partial(staging.load_staging, landing, warehouse, missing))
+    runs, *_ = side_by_side(spark, groundwork)
+    catch_up(warehouse, pages, chosen, runs, window_days)
     return warehouse.current()

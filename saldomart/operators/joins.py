@@ -4,10 +4,10 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldomart.operators.rows import stack, union_all
+from saldomart.operators.rows import as_list, stack, union_all
 
 # One row in this many is counted in the search for hot codes.
 SAMPLE_STEP = 100
@@ -32,10 +32,7 @@ def lookup(
     aggregate on the same key fails that test. The null-safe comparison partitions on expressions
     that no neighbouring step shares, so the split is always open.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    twins = {key: f"_table_{key}" for key in keys}
-    condition = F.expr(" and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
-    return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    return _join_on(rows, table, {key: F.expr(f"`{key}`") for key in as_list(on)}, how)
 
 
 def salted_lookup(
@@ -51,21 +48,21 @@ def salted_lookup(
     number of pieces, and its rows of ``table`` are repeated for each. A salted code cannot be
     mistaken for a real one, because cleaned text never begins with a blank.
     """
-    code, *others = [on] if isinstance(on, str) else on
-    scattered = F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)")
+    keys = {key: F.expr(f"`{key}`") for key in as_list(on)}
+    code = next(iter(keys))
+    keys[code] = F.expr(f"coalesce(`{code}`, ' ' || `{row_id}`)")
     if hot:
         # Spark searches a map from the front, but a long list of literals by hashing.
         piece_counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
         pieces = F.when(F.col(code).isin(list(hot)), piece_counts[F.col(code)])
-        salted = F.expr(f"' ' || _piece || ' ' || `{code}`")
-        rows = rows.withColumn("_piece", F.pmod(F.hash(row_id), pieces))
-        rows = rows.withColumn("_code", F.coalesce(salted, scattered))
+
+        def salted(piece: Column) -> Column:
+            return F.concat(F.lit(" "), piece.cast("string"), F.lit(" "), code)
+
+        keys[code] = F.coalesce(salted(F.pmod(F.hash(row_id), pieces)), keys[code])
         table = table.withColumn("_piece", F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
-        table = table.withColumn(code, F.coalesce(salted, code)).drop("_piece")
-    else:
-        rows = rows.withColumn("_code", scattered)
-    table = table.withColumnRenamed(code, "_code")
-    return lookup(rows, table, ["_code", *others]).drop("_code", "_piece")
+        table = table.withColumn(code, F.coalesce(salted(F.col("_piece")), code)).drop("_piece")
+    return _join_on(rows, table, keys, "left")
 
 
 def hot_codes(*tables: DataFrame) -> HotCodes:
@@ -108,3 +105,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     both = stored.join(incoming.withColumnsRenamed(updates), key, "full")
     merged = both.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})
     return merged.select(*stored.columns)
+
+
+def _join_on(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
+    """Join where each named column of ``table`` equals its expression over ``rows``."""
+    twins = {key: f"_table_{key}" for key in keys}
+    condition = [value.eqNullSafe(F.col(twins[key])) for key, value in keys.items()]
+    return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())

@@ -31,6 +31,7 @@ from saldomart.sources.datasets import (
     Dataset,
 )
 from saldomart.sources.landing import Landing
+from saldomart.storage.scratch import materialize
 from saldomart.storage.warehouse import Release, Warehouse
 
 START_DATE_MARK = "start_date"
@@ -72,11 +73,13 @@ class Books:
     The calendar begins on ``start_date``: an earlier posting, due or plan date is null.
     """
 
-    def __init__(self, staged: dimensions.Staged, start_date: date):
+    def __init__(self, spark: SparkSession, staged: dimensions.Staged, start_date: date):
+        self.spark = spark
         self.staged = cache(staged)
         self.start_date = start_date
         self._opened_at = datetime.now(UTC)
         self._dimensions: dict[MartTable, DataFrame] = {}
+        self._account_path_ids: DataFrame | None = None
         self._hot_documents: dict[str, int] | None = None
 
     def dimension(self, table: MartTable) -> DataFrame:
@@ -208,8 +211,14 @@ class Books:
         return lookup(rows, self.dimension(schema.DIM_PNL_STRUCTURE), LEVELS)
 
     def account_path_ids(self) -> DataFrame:
-        """The ``pnl_structure_id`` of each account that has one."""
-        return self.with_path_id(self.account_paths()).drop(*LEVELS)
+        """The ``pnl_structure_id`` of each account that has one.
+
+        Spark takes the result of a join to be large; written out once, it shows its true size.
+        """
+        if self._account_path_ids is None:
+            mapped = self.with_path_id(self.account_paths())
+            self._account_path_ids = materialize(mapped.drop(*LEVELS))
+        return self._account_path_ids
 
     def _any_rows(self, ledger: Dataset) -> DataFrame:
         """A ledger's rows in the form that is cheapest to sample."""
@@ -239,7 +248,7 @@ class LandedBooks(Books):
     """Books derived from the raw extracts in a landing folder."""
 
     def __init__(self, landing: Landing):
-        super().__init__(landing.staged, landing.start_date)
+        super().__init__(landing.spark, landing.staged, landing.start_date)
         self.landing = landing
 
     def _any_rows(self, ledger: Dataset) -> DataFrame:
@@ -250,7 +259,7 @@ class StagedBooks(Books):
     """Books derived from the staging tables of a warehouse, whatever its mart holds."""
 
     def __init__(self, release: Release):
-        super().__init__(lambda dataset: release.read(dataset.table), start_date_of(release))
+        super().__init__(release.spark, lambda own: release.read(own.table), start_date_of(release))
         self.release = release
 
 

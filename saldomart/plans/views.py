@@ -1,7 +1,8 @@
 """The four flat reporting views. Names always come from a dimension, never from a ledger row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.plan_actual import compared_lines
 from saldomart.plans.schema import MartTable
+from saldomart.session import side_by_side
 
 # What each dimension shows of a member in the views.
 _LABELS = {
@@ -50,43 +52,54 @@ class View:
         return rows.sparkSession.table(self.name)
 
 
-def with_labels(
-    rows: DataFrame,
-    books: Books,
-    *tables: MartTable,
-    ids: bool = False,
-    hot: HotCodes | None = None,
+def with_labels(rows: DataFrame, books: Books, table: MartTable) -> DataFrame:
+    """Add the names and attributes of the members that the rows of an aggregate name."""
+    labels = _labels(books, table)
+    return lookup(rows.drop(*labels.columns[1:]), labels, table.natural_key)
+
+
+def with_entry_labels(
+    entries: DataFrame, books: Books, party: str, *tables: MartTable, ids: bool = False
 ) -> DataFrame:
-    """Add the names and attributes, and optionally the ids, of the members that ``rows`` name.
-
-    For ledger entries, pass their ``hot`` members: those and missing ones are then dealt out.
-    """
-    for table in tables:
-        key, shown = table.natural_key, _LABELS[table]
-        if ids:
-            labels = books.dimension(table).selectExpr(key, table.primary_key, *shown)
-        else:
-            labels = books.member_details(table).selectExpr(key, *shown)
-        if hot is None:
-            rows = lookup(rows.drop(*shown), labels, key)
-        else:
-            rows = salted_lookup(rows.drop(*shown), labels, key, "source_entry_no", hot[key])
-    return rows
+    """The same, optionally with ids, for a party's entries; hot and null members are dealt out."""
+    return _join_labels(entries, *_prepare_labels(books, party, tables, ids))
+
+
+def _labels(books: Books, table: MartTable, ids: bool = False) -> DataFrame:
+    key, shown = table.natural_key, _LABELS[table]
+    if ids:
+        return books.dimension(table).selectExpr(key, table.primary_key, *shown)
+    return books.member_details(table).selectExpr(key, *shown)
+
+
+def _prepare_labels(
+    books: Books, party: str | None, tables: Sequence[MartTable], ids: bool = False
+) -> tuple[HotCodes, list[DataFrame]]:
+    """Plan the label tables while the sample for hot members is being read."""
+    planning = (partial(_labels, books, table, ids) for table in tables)
+    hot, *labels = side_by_side(books.spark, [partial(books.hot_members, party), *planning])
+    return hot, labels
+
+
+def _join_labels(entries: DataFrame, hot: HotCodes, labels: list[DataFrame]) -> DataFrame:
+    entries = entries.drop(*(shown for table in labels for shown in table.columns[1:]))
+    for table in labels:
+        key = table.columns[0]
+        entries = salted_lookup(entries, table, key, "source_entry_no", hot[key])
+    return entries
 
 
 def _gl_rows(books: Books) -> DataFrame:
-    hot = books.hot_members()
     # The dimensions that may need a shuffle come first, while the rows are still narrow.
-    labelled = with_labels(
-        books.with_members(books.gl_entries()),
-        books,
+    tables = (
         schema.DIM_CUSTOMER,
         schema.DIM_VENDOR,
         schema.DIM_PROJECT,
         schema.DIM_COST_CENTER,
         schema.DIM_GL_ACCOUNT,
-        hot=hot,
     )
+    hot, labels = _prepare_labels(books, None, tables)
+    labelled = _join_labels(books.with_members(books.gl_entries()), hot, labels)
     posted = calendar.attributes(
         "posting_date", "quarter", "month", "month_name", prefix="posting_"
     )
@@ -94,14 +107,14 @@ def _gl_rows(books: Books) -> DataFrame:
 
 
 def _party_rows(books: Books, party: str, ids: bool = False) -> DataFrame:
-    labelled = with_labels(
+    labelled = with_entry_labels(
         books.party_entries(party),
         books,
+        party,
         schema.PARTY_DIMENSIONS[party],
         schema.DIM_PROJECT,
         schema.DIM_COST_CENTER,
         ids=ids,
-        hot=books.hot_members(party),
     )
     shared = ("date_id", "quarter", "month", "month_name", "year_month")
     posted = calendar.attributes("posting_date", *shared, prefix="posting_")

@@ -11,7 +11,7 @@ from saldomart.operators.ordering import with_position
 from saldomart.operators.rows import matching
 from saldomart.plans.books import Books, open_books
 from saldomart.plans.schema import DIM_VENDOR
-from saldomart.plans.views import with_labels, with_open_status
+from saldomart.plans.views import with_entry_labels, with_labels, with_open_status
 
 REMAINING = "remaining_amount_lcy"
 
@@ -82,7 +82,7 @@ def open_items_list(
         group_by=["vendor_no"],
     )
     age = F.datediff(F.lit(as_of), "due_date")
-    return with_labels(listed, books, DIM_VENDOR, hot=books.hot_members("vendor")).select(
+    return with_entry_labels(listed, books, "vendor", DIM_VENDOR).select(
         "source_entry_no",
         "vendor_no",
         "vendor_name",

@@ -64,7 +64,7 @@ def stream_gl_fact_load(
     books = LandedBooks(Landing(spark, source, start_date))
     bridge = materialize(books.document_bridge(*SUBLEDGERS).orderBy("document_no"))
     entries = ledger_stream(books.landing, GL_ENTRIES, pace)
-    arrivals = lookup(entries, materialize(books.account_path_ids()), "gl_account_no").select(
+    arrivals = lookup(entries, books.account_path_ids(), "gl_account_no").select(
         F.col("entry_no").alias("source_entry_no"),
         calendar.date_id("posting_date").alias("posting_date_id"),
         *"pnl_structure_id gl_account_no document_no amount row_no".split(),
@@ -130,7 +130,7 @@ def stream_budget_overruns(
     )
     vendors = materialize(books.document_vendors().orderBy("document_no"))
     entries = ledger_stream(books.landing, GL_ENTRIES, pace)
-    arrivals = lookup(entries, materialize(books.account_path_ids()), "gl_account_no").select(
+    arrivals = lookup(entries, books.account_path_ids(), "gl_account_no").select(
         *"entry_no row_no document_no pnl_structure_id amount".split(),
         calendar.year_month("posting_date").alias("year_month"),
     )

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldomart.catalog import JOBS
-from saldomart.operators import joins
 from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.ordering import with_position
 from saldomart.plans.books import open_books
@@ -152,13 +151,13 @@ def test_no_task_of_a_join_by_code_gets_twice_its_share(
     largest_shares = []
 
     def measuring(*arguments):
-        joined = lookup(*arguments)
+        joined = salted_lookup(*arguments)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         largest_shares.append(max(sizes) / sum(sizes))
         return joined
 
-    # Within its own module, only the salted join calls it.
-    monkeypatch.setattr(joins, "lookup", measuring)
+    for module in ("plans.books", "plans.entries", "plans.views", "streaming.ledger"):
+        monkeypatch.setattr(f"saldomart.{module}.salted_lookup", measuring)
     JOBS[name](spark, lopsided)
     assert len(largest_shares) == joined_on
     assert max(largest_shares) < 2 / 8
