@@ -18,7 +18,7 @@ from saldomart.jobs import staging
 from saldomart.operators.rows import union_all
 from saldomart.plans.dimensions import NAME_COLUMNS
 from saldomart.session import side_by_side
-from saldomart.sources.datasets import GL_ENTRIES, MASTERS, SERVICES, SUBLEDGERS, Dataset, Role
+from saldomart.sources.datasets import GL_ENTRIES, MASTERS, SUBLEDGERS, Dataset, Role
 from saldomart.sources.landing import Landing
 from saldomart.sources.runs import Runs, judge_runs, pages_between, run_rows
 from saldomart.storage.warehouse import Draft, Release, Warehouse
