@@ -87,9 +87,9 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     """Learn ``labels`` (``doc_id``, ``quality`` 0 or 1) from the texts alone.
 
     The sample takes whole texts in the order of a hash of their ids, up to ``max_training_rows``
-    and ``max_training_bytes``, so it does not depend on partitioning. Labels with a null id or
-    another value are ignored, repeated ones count once and contradicting ones both count. Without
-    any usable label, every score is 0.5.
+    and ``max_training_bytes``, so it does not depend on partitioning. It passes over a text that
+    alone would fill half of it. Labels with a null id or another value are ignored, repeated ones
+    count once and contradicting ones both count. Without any usable label, every score is 0.5.
     """
     sample = _training_sample(documents, labels, settings)
     texts, classes = whole(sample["text"]), sample["quality"].to_numpy()
@@ -132,15 +132,17 @@ def keep_good_documents(
 
 def _training_sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> pa.Table:
     order = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id", "quality"]
+    size = F.octet_length("text")
     usable = labels.where("doc_id is not null and quality in (0, 1)")
     chosen = usable.select(doc_id(), F.col("quality").cast("int")).distinct()
     chosen = chosen.orderBy(*order).limit(settings.max_training_rows)
     labelled = documents.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
-    first = labelled.withColumn("text", readable()).orderBy(*order, "text")
+    fitting = labelled.withColumn("text", readable()).where(size <= settings.max_training_bytes / 2)
     so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        first.limit(settings.max_training_rows)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
+        fitting.orderBy(*order, "text")
+        .limit(settings.max_training_rows)
+        .withColumn("bytes", F.sum(size).over(so_far))
         .where(F.col("bytes") <= settings.max_training_bytes)
         .select("text", "quality")
         .toArrow()

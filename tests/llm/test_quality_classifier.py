@@ -59,7 +59,8 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 
 def test_the_training_sample_is_bounded_and_takes_odd_labels(spark):
-    table = documents(spark, [*odd_rows(100), *((20 + own, prose(own, 50)) for own in range(50))])
+    ordinary = [(20 + own, prose(own, 50 if own % 2 else 500)) for own in range(50)]
+    table = documents(spark, [*odd_rows(100), *ordinary])
     odd = labels(spark, [(None, 1), (1, 0), (2, None), (3, 7), (6, 1), (6, 1), (7, 0), (7, 1)])
     assert np.isfinite(classifier.train(with_clashing_columns(table), odd).embeddings).all()
 
