@@ -110,9 +110,11 @@ def remove_repeated_passages(documents: DataFrame, settings: Settings = Settings
     size = F.sum(F.length("text") + settings.window).alias("bytes")
     copy_groups = materialize(texts.groupBy("tag").agg(size))
     large_groups = copy_groups.where(F.col("bytes") >= settings.crowd_bytes)
-    corpus_bytes = copy_groups.agg(F.sum("bytes")).first()[0] or 0
+    corpus_bytes = copy_groups.agg(F.sum("bytes")).first()[0] or 1
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = partitions * max(1, math.ceil(corpus_bytes / settings.block_bytes / partitions))
+    # A small corpus is not worth a Python task in each of hundreds of partitions.
+    partitions = min(partitions, math.ceil(4 * corpus_bytes / settings.crowd_bytes))
+    block_count = partitions * math.ceil(corpus_bytes / settings.block_bytes / partitions)
     shard_count = max(partitions, block_count // _BLOCKS_PER_SHARD)
 
     def dealt(rows: DataFrame, number: str) -> GroupedData:
