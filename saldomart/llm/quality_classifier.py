@@ -2,10 +2,11 @@
 
 Words, word pairs and character n-grams are hashed into one table of vectors. A document is the
 average of its features' vectors, and a softmax layer turns that into class probabilities. Both are
-learned by stochastic gradient descent on a bounded sample; scoring needs no shuffle.
+learned by stochastic gradient descent, in one task on a bounded sample; scoring needs no shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -91,28 +92,23 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     alone would fill half of it. Labels with a null id or another value are ignored, repeated ones
     count once and contradicting ones both count. Without any usable label, every score is 0.5.
     """
-    sample = _training_sample(documents, labels, settings)
-    texts, classes = whole(sample["text"]), sample["quality"].to_numpy()
-    examples = [bag for rows in text_slices(texts) for bag in _bags(texts[rows], settings)]
 
-    random = np.random.default_rng(settings.seed)
-    spread = 1 / settings.dimensions
-    embeddings = random.uniform(-spread, spread, (settings.buckets, settings.dimensions))
-    embeddings = embeddings.astype(np.float32)
-    output = np.zeros((settings.dimensions, _CLASSES), np.float32)
-    # A fixed number of steps, not of epochs, lets a small sample converge too.
-    epochs = math.ceil(settings.steps / max(len(examples), 1))
-    order = [index for _ in range(epochs) for index in random.permutation(len(examples))]
-    for step, index in enumerate(order[: settings.steps]):
-        features, shares = examples[index]
-        vectors = embeddings.take(features, axis=0)
-        average = shares @ vectors
-        error = _softmax(average @ output)
-        error[classes[index]] -= 1
-        error *= settings.learning_rate * (1 - step / settings.steps)
-        embeddings[features] = vectors - np.outer(shares, output @ error)
-        output -= np.outer(average, error)
-    return QualityModel(settings, embeddings, output)
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, classes = [], []
+        for batch in batches:
+            classes += batch["quality"].to_pylist()
+            for rows in text_slices(batch["text"]):
+                examples += _bags(batch["text"][rows], settings)
+        for weights in _descend(examples, classes, settings):
+            yield pa.record_batch({"weights": [weights.tobytes()]})
+
+    sample = _training_sample(documents, labels, settings).coalesce(1)
+    learned = sample.mapInArrow(fit_sample, "weights binary").collect()
+    if not learned:
+        return QualityModel(settings, *_descend([], [], settings))
+    embeddings, output = (np.frombuffer(row.weights, np.float32) for row in learned)
+    width = settings.dimensions
+    return QualityModel(settings, embeddings.reshape(-1, width), output.reshape(width, -1))
 
 
 def score_documents(
@@ -130,7 +126,7 @@ def keep_good_documents(
     return documents.where(model.score(documents.sparkSession) >= keep_from)
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> pa.Table:
+def _training_sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     order = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id", "quality"]
     size = F.octet_length("text")
     usable = labels.where("doc_id is not null and quality in (0, 1)")
@@ -145,10 +141,33 @@ def _training_sample(documents: DataFrame, labels: DataFrame, settings: Settings
         .withColumn("bytes", F.sum(size).over(so_far))
         .where(F.col("bytes") <= settings.max_training_bytes)
         .select("text", "quality")
-        .toArrow()
     )
 
 
+def _descend(
+    examples: list[tuple[np.ndarray, np.ndarray]], classes: list[int], settings: Settings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and output weights after gradient steps on one example at a time."""
+    random = np.random.default_rng(settings.seed)
+    embeddings = random.random((settings.buckets, settings.dimensions), np.float32)
+    embeddings -= 0.5
+    embeddings *= 2 / settings.dimensions
+    output = np.zeros((settings.dimensions, _CLASSES), np.float32)
+    # A fixed number of steps, not of epochs, lets a small sample converge too.
+    epochs = math.ceil(settings.steps / len(examples)) if examples else 0
+    order = [index for _ in range(epochs) for index in random.permutation(len(examples))]
+    for step, index in enumerate(order[: settings.steps]):
+        features, shares = examples[index]
+        vectors = embeddings.take(features, axis=0)
+        average = shares @ vectors
+        error = _softmax(average @ output)
+        error[classes[index]] -= 1
+        error *= settings.learning_rate * (1 - step / settings.steps)
+        embeddings[features] = vectors - np.outer(shares, output @ error)
+        output -= np.outer(average, error)
+    return embeddings, output
+
+
 def _features(texts: pa.Array, settings: Settings) -> _Features:
     def bucket(hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(settings.buckets - 1)).astype(np.int32) + 1

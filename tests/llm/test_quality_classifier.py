@@ -67,8 +67,8 @@ def test_the_training_sample_is_bounded_and_takes_odd_labels(spark):
     many = labels(spark, [(20 + own, own % 2) for own in range(50)])
     by_rows = classifier._training_sample(table, many, classifier.Settings(max_training_rows=7))
     by_size = classifier._training_sample(table, many, classifier.Settings(max_training_bytes=1000))
-    assert len(by_rows) == 7
-    assert 500 < sum(len(text.encode()) for text in by_size["text"].to_pylist()) <= 1000
+    assert by_rows.count() == 7
+    assert 500 < sum(len(row.text.encode()) for row in by_size.collect()) <= 1000
 
 
 def test_without_labels_everything_scores_a_half(spark):
