@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from saldomart.llm.batches import borders_of, lists, text_slices, whole
 from saldomart.llm.columns import doc_id, readable
+from saldomart.llm.components import star_links
 from saldomart.llm.groups import join_groups, salted, with_group_totals, with_maybe
 from saldomart.llm.similarity_sketch import ShingleSets, band_keys, shingle_sets, sketch
-from saldomart.operators.graphs import connected_components
 from saldomart.operators.joins import lookup
 from saldomart.operators.rows import first_per_key
 from saldomart.storage.scratch import materialize
@@ -76,7 +76,7 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> Da
         "doc_id",
         "n_shingles",
         "coalesce(component, doc_id) as component_id",
-        "coalesce(component = doc_id, true) as kept",
+        "component is null as kept",
     )
 
 
@@ -87,8 +87,7 @@ def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     """
     texts = documents.select(doc_id(), readable())
     sketches = materialize(_sketches(texts, settings))
-    dropped = _components(texts, sketches, settings).where("doc_id != component")
-    dropped = materialize(dropped.select("doc_id"))
+    dropped = _components(texts, sketches, settings).select("doc_id")
     shared_ids = sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")
 
     rows = documents.select(doc_id(), F.struct("*").alias("document"))
@@ -116,7 +115,7 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
-    """``doc_id, component`` for the documents that have a link."""
+    """``doc_id, component`` for the documents that are connected to a smaller one."""
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
     copies = with_group_totals(
         linkable, "digest", "doc_id", "copies > 1", copies=F.count("*"), other=F.min("doc_id")
@@ -129,13 +128,13 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> Da
     suspects = materialize(_suspects(distinct, settings).join(sizes, "doc_id"))
     members = materialize(_neighbourhoods(suspects, settings))
 
-    links = materialize(_verify(_overlapping_blocks(members), texts, settings))
+    near = _verify(_overlapping_blocks(members), texts, settings)
+    stars = star_links(near.union(copies.select("doc_id", "other")))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        tiles = materialize(_stray_tiles(crowded, connected_components(links), settings))
-        links = links.union(_verify(tiles, texts, settings))
-    links = links.union(copies.select("doc_id", "other"))
-    return connected_components(links).toDF("doc_id", "component")
+        tiles = materialize(_stray_tiles(crowded, stars, settings))
+        stars = star_links(stars.union(_verify(tiles, texts, settings)))
+    return stars.toDF("doc_id", "component")
 
 
 def _suspects(sketches: DataFrame, settings: Settings) -> DataFrame:
@@ -231,7 +230,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame
 
     wanted = with_maybe(texts, tiles, "doc_id").where("maybe").drop("maybe")
     filled = wanted.distinct().join(tiles, "doc_id")
-    return filled.groupBy("tile").applyInArrow(link_tile, "one long, other long")
+    return materialize(filled.groupBy("tile").applyInArrow(link_tile, "one long, other long"))
 
 
 def _spanning_links(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from saldomart.llm.components import star_links
 from saldomart.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicates
 from saldomart.llm.queries import NEAR_COPY_GROUPS_SQL, near_copy_groups
 from saldomart.llm.similarity_sketch import shingle_sets, sketch
@@ -95,6 +96,13 @@ def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
 
+def test_a_long_chain_and_a_large_hub_become_stars(spark):
+    chain = random.Random(0).sample(range(500), 500)
+    links = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(1000, 9000)), (-1, -1)]
+    expected = [(node, 0) for node in range(1, 500)] + [(node, 1000) for node in range(1001, 9001)]
+    assert_same_rows(star_links(spark.createDataFrame(links, "one long, other long")), expected)
+
+
 @pytest.mark.parametrize("size", [5, 50, 5000])
 def test_sketches_agree_as_often_as_the_sets_and_vary_less_than_coin_flips(size):
     bins, starts = 320, range(0, 200 * size, size)
