@@ -6,13 +6,13 @@
 3. A task finds the connected texts of a neighbourhood on their full shingle sets. It reports one
    link per text, never all pairs.
 4. A neighbourhood too large for a task is verified in overlapping blocks, which joins nearly all of
-   a true group. Its remaining strays are then compared with every block, so no candidate is lost.
+   a true group. Of the remaining strays, those that share enough shingles with the others at all
+   are compared with every block, so no candidate is lost.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,10 @@ class Settings:
     block_bytes: int = 1 << 20
     seed: int = 0
 
+    def is_similar(self, common, union):
+        """Whether sizes, as arrays or columns, reach ``similarity``; exact to six digits of it."""
+        return 10**6 * common >= round(10**6 * self.similarity) * union
+
     @property
     def shared_bands(self) -> int:
         """How many bands a similar pair can be relied on to share; at least one."""
@@ -109,11 +113,20 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
                 columns = {name: part[name] for name in ("doc_id", "digest", "bytes")}
                 yield pa.record_batch(columns | {"n_shingles": sets.sizes, "buckets": buckets})
 
-    added = {"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text") + _TEXT_BYTES}
+    added = {"digest": F.unhex(F.sha2("text", 256)), "bytes": _block_share()}
     schema = "doc_id long, digest binary, bytes int, n_shingles long, buckets array<long>"
     return texts.withColumns(added).mapInArrow(sketch_batches, schema)
 
 
+def _block_share() -> Column:
+    return F.octet_length("text") + _TEXT_BYTES
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct texts of some documents, and perhaps a few more."""
+    return with_maybe(texts, members, "doc_id").where("maybe").drop("maybe").distinct()
+
+
 def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
     """``doc_id, component`` for the documents that are connected to a smaller one."""
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
@@ -132,7 +145,7 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: Settings) -> Da
     stars = star_links(near.union(copies.select("doc_id", "other")))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        tiles = materialize(_stray_tiles(crowded, stars, settings))
+        tiles = materialize(_stray_tiles(_hopeful(crowded, texts, settings), stars, settings))
         stars = star_links(stars.union(_verify(tiles, texts, settings)))
     return stars.toDF("doc_id", "component")
 
@@ -193,6 +206,36 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _hopeful(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Leave out the members with too many shingles that no other has to be similar to any.
+
+    Those are the texts that only a long common passage has brought together. A hash collision can
+    make a shingle look shared, but never the reverse.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in text_slices(batch["text"])):
+                sets = shingle_sets(part["text"], settings.shingle_words)
+                owners = part.drop_columns("text").append_column("size", pa.array(sets.sizes))
+                shingles = pa.array(sets.hashes[sets.ids].view(np.int64))
+                yield owners.take(sets.rows).append_column("shingle", shingles)
+
+    owner = ["doc_id", "bytes", "size"]
+    private = (
+        _texts_of(members, texts)
+        .withColumn("bytes", _block_share())
+        .mapInArrow(list_shingles, "doc_id long, bytes int, size long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(column).alias(column) for column in owner))
+        .where("texts = 1")
+    )
+    shared = F.col("size") - F.col("count")
+    hopeless = private.groupBy(*owner).count().where(~settings.is_similar(shared, F.col("size")))
+    # An id with several texts has more bytes than any one of them, and so stays.
+    return members.join(hopeless, ["doc_id", "bytes"], "left_anti")
+
+
 def _stray_tiles(members: DataFrame, components: DataFrame, settings: Settings) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's main component meets all others."""
     known = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
@@ -223,32 +266,29 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame
 
     def link_tile(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(whole(tile["text"]), settings.shingle_words)
-        threshold = Fraction(settings.similarity).limit_denominator(10_000)
-        links = list(_spanning_links(sets, tile["component"].to_numpy(), threshold))
+        links = list(_spanning_links(sets, tile["component"].to_numpy(), settings))
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
-    wanted = with_maybe(texts, tiles, "doc_id").where("maybe").drop("maybe")
-    filled = wanted.distinct().join(tiles, "doc_id")
+    # Near copies compress so well that Spark, going by bytes, would put many tiles into one task.
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = _texts_of(tiles, texts).join(tiles, "doc_id").repartition(partitions, "tile")
     return materialize(filled.groupBy("tile").applyInArrow(link_tile, "one long, other long"))
 
 
 def _spanning_links(
-    sets: ShingleSets, components: np.ndarray, threshold: Fraction
+    sets: ShingleSets, components: np.ndarray, settings: Settings
 ) -> Iterator[tuple[int, int]]:
     """Link each known component to the smallest one that similar texts connect it with.
 
     The search spreads out from one component at a time and never compares texts it has connected.
     """
-
-    def reaches(common: np.ndarray, union: np.ndarray) -> np.ndarray:
-        return threshold.denominator * common >= threshold.numerator * union
-
     count, borders = len(components), borders_of(sets.sizes)
     shared = np.bincount(sets.ids)[sets.ids] > 1
     rows, ids = sets.rows[shared], sets.ids[shared]
     # A text with too many shingles of its own is similar to nothing here.
-    waiting = (sets.sizes > 0) & reaches(np.bincount(rows, minlength=count), sets.sizes)
+    most_common = np.bincount(rows, minlength=count)
+    waiting = (sets.sizes > 0) & settings.is_similar(most_common, sets.sizes)
     marked = np.zeros(len(sets.hashes), bool)
     for seed in np.unique(components[waiting]):
         frontier = np.flatnonzero(waiting & (components == seed)).tolist()
@@ -256,10 +296,13 @@ def _spanning_links(
         while frontier and waiting.any():
             text = frontier.pop()
             own = sets.ids[borders[text] : borders[text + 1]]
+            at_best = np.minimum(most_common, most_common[text])
+            if not np.any(waiting & settings.is_similar(at_best, sets.sizes + len(own) - at_best)):
+                continue
             marked[own] = True
             common = np.bincount(rows[marked[ids]], minlength=count)
             marked[own] = False
-            similar = waiting & reaches(common, sets.sizes + len(own) - common)
+            similar = waiting & settings.is_similar(common, sets.sizes + len(own) - common)
             if similar.any():
                 joined = np.unique(components[similar])
                 yield from ((component, seed) for component in joined)

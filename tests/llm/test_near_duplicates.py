@@ -81,6 +81,16 @@ def test_a_group_larger_than_a_block_loses_no_link(spark):
     assert_same_rows(result, brute_force(rows, 2))
 
 
+def test_pairs_are_found_among_texts_that_share_a_long_passage(spark):
+    passage = prose("passage", 110)
+    rows = [(number, f"{passage} {prose(number, 40)}") for number in range(300)]
+    rows += [(1000 + number, edited(rows[number][1], 8, number)) for number in range(40)]
+    # One of this id's two texts is similar to nothing.
+    rows.append((1000, f"{passage} {prose('second', 40)}"))
+    result = near_duplicates(documents(spark, rows), Settings(2, block_bytes=10_000))
+    assert_same_rows(result, brute_force(rows, 2))
+
+
 def test_dropping_keeps_one_unchanged_row_per_group(spark):
     rows = [*odd_rows(), (20, edited(prose("long", 60_000), 100, 0)), (21, "ÉéN"), (22, "ÉéN ")]
     table = with_clashing_columns(documents(spark, rows))
