@@ -25,7 +25,6 @@ from saldomart.llm.batches import (
     split_words,
     text_bytes,
     text_slices,
-    whole,
     word_hashes,
 )
 from saldomart.llm.columns import doc_id, readable
