@@ -18,17 +18,21 @@ from saldomart.llm.queries import quality_model, read_table
 from saldomart.session import session_builder
 from saldomart.storage.scratch import materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was trained on the folder's labelled documents.
 
     Only the text decides, so null ids do not matter and repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text: that with the largest id, where null is smallest."""
+    _use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
@@ -37,6 +41,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Of rows that share an id, one stays. Rows without an id or without words are in no group.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,11 +55,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id, lang, source, n_tokens, token_ids`` and a digest of the decoded ids."""
+    _use_small_batches(spark)
     outputs, keep = ["token_ids", "decoded"], ["doc_id", "lang", "source"]
     encoded = encode(docs, Vocabulary.from_ranks(), outputs, keep)
     return encoded.selectExpr("* except (decoded)", "sha2(decoded, 256) as decoded_sha256")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Python workers live through all stages and keep the memory that their largest batch took."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "2m")
+
+
 STAGES = [
     ("quality_classifier", filter_by_quality),
     ("exact_dedup", remove_exact_copies),
