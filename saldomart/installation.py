@@ -19,7 +19,7 @@ def configured_start(spark: SparkSession) -> date:
 
 
 def feeds(spark: SparkSession, dataset: Dataset) -> dict[str, str]:
-    """The staging column that each normalized source name feeds, in order of precedence.
+    """The staging column that each normalized source name feeds.
 
     The installation's own field names are set as JSON, by source:
     ``{"project_master": {"Site Start": "starting_date"}}``.

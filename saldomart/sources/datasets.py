@@ -33,8 +33,8 @@ SMALL_NUMBER = Kind("int", partial(cleaning.clean_integer, integer_type="int"))
 class Field:
     """A staging column.
 
-    ``raw`` names its columns in a Parquet extract, in order of precedence, where they differ from
-    ``name``. ``also`` holds the further spellings that any source may use.
+    ``raw`` names its usual columns in a Parquet extract, where they differ from ``name``.
+    ``also`` holds the further spellings that any source may use.
     """
 
     name: str
@@ -52,7 +52,7 @@ class Field:
 
     @property
     def spellings(self) -> tuple[str, ...]:
-        """All normalized source names that feed this column, in order of precedence."""
+        """All normalized source names that feed this column."""
         return (*self.raw, self.name, *self.also)
 
 
@@ -239,10 +239,10 @@ PROJECTS = Dataset(
         Field("description", also=("name",)),
         Field("status"),
         Field("project_manager_resource_no", raw=("person_responsible", "project_manager")),
-        Field("project_manager_name"),
+        Field("project_manager_name", also=("kvsresponsible_name", "kvs_responsible_name")),
         Field("customer_no", raw=("bill_to_customer_no",)),
-        Field("starting_date", DATE),
-        Field("ending_date", DATE),
+        Field("starting_date", DATE, also=("kvspsa_starting_date",)),
+        Field("ending_date", DATE, also=("kvspsa_ending_date",)),
     ),
 )
 

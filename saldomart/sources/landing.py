@@ -1,5 +1,6 @@
 """The folder in which extracts, pages and sheets land."""
 
+from collections import Counter
 from collections.abc import Iterable
 from copy import copy
 from datetime import date
@@ -47,7 +48,7 @@ class Landing:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.start_date = start_date or configured_start(spark)
-        self._extract_types: dict[Dataset, dict[str, str]] = {}
+        self._footers: dict[Dataset, dict[str, str]] = {}
 
     def starting(self, start_date: date) -> "Landing":
         """The same folder with another start date."""
@@ -71,10 +72,18 @@ class Landing:
 
     def extract_types(self, dataset: Dataset) -> dict[str, str]:
         """The declared columns of a Parquet extract, as its files spell and type them."""
-        if dataset not in self._extract_types:
-            found = _column_types(self.spark, f"{self.folder}/{dataset.source}.parquet")
-            self._extract_types[dataset] = _matched(found, dataset, feeds(self.spark, dataset))
-        return self._extract_types[dataset]
+        return _matched(self._found_columns(dataset), dataset, feeds(self.spark, dataset))
+
+    def field_counts(self, dataset: Dataset) -> dict[str, int | None]:
+        """How many columns of the extract feed each staging column.
+
+        It is unknown for pages and sheets, where every record or file has its own names.
+        """
+        if not self.locate(dataset.source).endswith(".parquet"):
+            return dict.fromkeys(field.name for field in dataset.fields)
+        targets = feeds(self.spark, dataset)
+        fed = Counter(targets.get(normalize_name(name)) for name in self._found_columns(dataset))
+        return {field.name: fed[field.name] for field in dataset.fields}
 
     def feeding(self, dataset: Dataset, column: str) -> list[str]:
         """The columns of a Parquet extract that feed a staging column."""
@@ -140,6 +149,12 @@ class Landing:
             return sheets.read_sheet_files(self.spark, location)
         return self.spark.read.schema(sheets.SHEET_SCHEMA).parquet(location)
 
+    def _found_columns(self, dataset: Dataset) -> dict[str, str]:
+        if dataset not in self._footers:
+            location = f"{self.folder}/{dataset.source}.parquet"
+            self._footers[dataset] = _column_types(self.spark, location)
+        return self._footers[dataset]
+
 
 def _column_types(spark: SparkSession, location: str) -> dict[str, str]:
     """The columns in the footers of all Parquet files; none if no file has landed yet."""
@@ -152,15 +167,14 @@ def _column_types(spark: SparkSession, location: str) -> dict[str, str]:
 
 
 def _matched(found: dict[str, str], dataset: Dataset, targets: dict[str, str]) -> dict[str, str]:
-    fed = {targets.get(normalize_name(column)) for column in found}
-    if found and dataset.role is Role.LEDGER and "posting_date" not in fed:
+    """The known columns in the files' own order, so that the leftmost wins; then absent ones."""
+    present = {normalize_name(column) for column in found}
+    if found and dataset.role is Role.LEDGER and "posting_date" not in map(targets.get, present):
         raise ValueError(f"No column of {dataset.source} is a posting date: {list(found)}.")
-    declared = dataset.extract_types
-    matched = {name: kind for name, kind in declared.items() if name not in targets}
-    for name in targets:
-        spelled = {own: kind for own, kind in found.items() if normalize_name(own) == name}
-        matched |= spelled or ({name: declared[name]} if name in declared else {})
-    return matched
+    declared = dataset.extract_types.items()
+    position = {name: kind for name, kind in declared if name not in targets}
+    known = {own: kind for own, kind in found.items() if normalize_name(own) in targets}
+    return position | known | {name: kind for name, kind in declared if name not in present}
 
 
 def _by_month(ledger: DataFrame, day: Column) -> DataFrame:

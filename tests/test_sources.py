@@ -114,6 +114,27 @@ def test_parquet_extracts_may_spell_and_type_their_columns_freely(spark, tmp_pat
     assert_same_rows(unreadable_values(spark, landing).select("column_name"), [("AMOUNT",)])
 
 
+def test_the_leftmost_filled_column_of_an_extract_wins_even_if_blank(spark, tmp_path):
+    landing = write_landing(tmp_path)
+    columns = {"Number": ["A", " ", None], "no_": ["B", "C", "D"], "Colour": ["x", "y", "z"]}
+    pq.write_table(pa.table(columns), tmp_path / "vendor_master.parquet")
+    numbers = Landing(spark, landing).cleaned(VENDORS).select("vendor_no")
+    assert_same_rows(numbers, [("A",), (None,), ("D",)])
+    counts = Landing(spark, landing).field_counts(VENDORS)
+    assert (counts["vendor_no"], counts["vendor_name"]) == (2, 0)
+
+
+@pytest.mark.parametrize("manager", ["KVSResponsible_Name", "KVS Responsible Name"])
+def test_project_cards_take_the_fields_of_the_project_add_on(spark, tmp_path, manager):
+    card = {manager: "Kim", "KVSPSA Starting Date": "2026-01-02", "KVSPSA_Ending_Date": "20260304"}
+    folder = write_landing(tmp_path, service_pages=run_pages(DAY, project_master=[card]))
+    pq.write_table(pa.Table.from_pylist([card]), tmp_path / "project_master.parquet")
+    landing = Landing(spark, folder)
+    for rows in (landing.cleaned(PROJECTS), service_records(landing.service_pages(), PROJECTS)):
+        shown = rows.select("project_manager_name", "starting_date", "ending_date")
+        assert_same_rows(shown, [("Kim", date(2026, 1, 2), date(2026, 3, 4))])
+
+
 def test_a_ledger_without_a_date_column_fails_before_any_write(spark, tmp_path):
     landing, target = write_landing(tmp_path), tmp_path / "out"
     pq.write_table(pa.table({"Booked On": ["2026-01-02"]}), tmp_path / "vendor_ledger.parquet")
