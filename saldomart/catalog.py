@@ -9,7 +9,7 @@ from saldomart.analysis import (
     sampling,
 )
 from saldomart.audits import balances, extracts, increments, keys, mappings
-from saldomart.jobs import ingest, load, mart, recovery, refresh, staging, vendors
+from saldomart.jobs import ingest, load, mart, recovery, refresh, revisions, staging, vendors
 from saldomart.models import anomalies, forecast, payment_risk, suggestions
 from saldomart.reports import budget, controlling, flat_views, open_items, pnl, rankings
 from saldomart.streaming import ledger, pages
@@ -20,6 +20,9 @@ LOADS = (
     load.mart_rebuild,
     load.report_views_refresh,
     load.check_mart_keys,
+    load.publish_mart_catalog,
+    revisions.load_budget_sheets,
+    revisions.move_start_date,
     recovery.etl_restart_after_stop,
     staging.staging_load,
     staging.stg_gl_ledger_entries,

@@ -12,13 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from saldomart.catalog import JOBS, LIVE_TABLES
-from saldomart.defaults import WINDOW_DAYS
+from saldomart.defaults import CATALOG_SCHEMA, WINDOW_DAYS
 from saldomart.installation import START_DATE_SETTING
-from saldomart.jobs import upkeep
-from saldomart.jobs.load import LoadSettings, Mode, publish_views, run_load, share_views
+from saldomart.jobs import revisions, sharing, staging, upkeep
+from saldomart.jobs.load import LoadSettings, Mode, publish_views, run_load
 from saldomart.plans.control_totals import published_objects
 from saldomart.plans.schema import MART_TABLES
 from saldomart.session import session_builder
+from saldomart.sources.datasets import DATASETS, PNL_LAYOUT
+from saldomart.sources.landing import Landing
 from saldomart.storage.warehouse import Warehouse
 from saldomart.streaming.runner import Pace
 
@@ -73,14 +75,23 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("statement")
 
-    for query in (run, sql):
+    stage = command("stage", _stage)
+    stage.add_argument("source", help="landing folder")
+    stage.add_argument("target", nargs="?", help="warehouse folder; without it, a temporary one")
+
+    restate = command("restate", _restate)
+    restate.add_argument("source", help="folder with the revised pnl_layout")
+    restate.add_argument("warehouse")
+
+    for query in (run, sql, stage, restate):
         query.add_argument("--output", help="new folder for all rows; without it, some are shown")
         query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         query.add_argument("--show", type=int, default=40, metavar="ROWS")
+    stage.set_defaults(show=sum(len(dataset.fields) for dataset in DATASETS))
 
     share = command("share", _share)
     share.add_argument("warehouse")
-    share.add_argument("database")
+    share.add_argument("schema", nargs="?", default=CATALOG_SCHEMA)
 
     compact = command("compact", _compact)
     compact.add_argument("warehouse")
@@ -139,9 +150,23 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(release.spark.sql(options.statement), options)
 
 
+def _stage(options: argparse.Namespace) -> None:
+    """Load staging only, and show how many fields and values reached each column."""
+    landing, warehouse = Landing(_session(), options.source), Warehouse(_session(), options.target)
+    profile = staging.stage_and_profile(landing, warehouse)
+    _deliver(profile.orderBy("table_name", "column_name"), options)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    """Apply a revised profit-and-loss layout to all history, and show the amounts that moved."""
+    revised = Landing(_session(), options.source).staged(PNL_LAYOUT)
+    lines = revisions.restate_layout(Warehouse(_session(), options.warehouse), revised)
+    _deliver(lines.where("moved_amount != 0"), options)
+
+
 def _share(options: argparse.Namespace) -> None:
-    """Put the reporting views into a database of the catalog, for other sessions to query."""
-    share_views(Warehouse(_session(), options.warehouse), options.database)
+    """Put mart and views into a schema of the catalog, where later loads keep them current."""
+    sharing.share_mart(Warehouse(_session(), options.warehouse), options.schema)
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -4,10 +4,14 @@ from datetime import date
 
 # The first posting day that is loaded, and the earliest day of the calendar.
 START_DATE = date(2024, 1, 1)
+# The start date that a warehouse moves to when old history is retired.
+MOVED_START_DATE = date(2025, 1, 1)
 # The day of the full extract, and so the day that open items are judged on.
 EXTRACT_DATE = date(2026, 6, 30)
 # How many days before its own date an incremental run reads again.
 WINDOW_DAYS = 14
+# The schema of the catalog in which other sessions find the mart.
+CATALOG_SCHEMA = "mart"
 
 # Labels of the profit-and-loss layout: one of level 00 and four of level 0.
 EBITDA = "EBITDA"

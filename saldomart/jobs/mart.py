@@ -1,11 +1,12 @@
 """Build the star schema, as a whole or one table at a time."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldomart.jobs import sharing
 from saldomart.operators.ordering import with_position
 from saldomart.plans import constraints, facts, schema
 from saldomart.plans.books import Books, StagedBooks, open_books
@@ -16,6 +17,8 @@ from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
+_BUILT_MARK = "mart_built_for_release"
+
 
 def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None = None) -> Release:
     """Rebuild all eleven tables from stored staging, check their keys and publish them together.
@@ -25,13 +28,28 @@ def build_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
     """
     draft = draft_mart(warehouse, on_written)
     constraints.enforce_keys(draft)
-    return draft.publish()
+    return sharing.publish(draft)
 
 
 def draft_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None = None) -> Draft:
     """Write all eleven tables from stored staging, unchecked and unpublished."""
-    spark, draft = warehouse.spark, warehouse.draft()
-    books = StagedBooks(draft)
+    draft = warehouse.draft()
+    write_mart(draft, StagedBooks(draft), on_written=on_written)
+    return draft
+
+
+def follows_staging(release: Release) -> bool:
+    """Whether the mart is sure to match staging, because nothing was published since its build."""
+    return release.marks.get(_BUILT_MARK) == release.number
+
+
+def write_mart(
+    draft: Draft,
+    books: Books,
+    outdated: Collection[MartTable] = schema.MART_TABLES,
+    on_written: Callable[[str], None] | None = None,
+) -> None:
+    """Bring a draft's mart up to date with its staging by writing the ``outdated`` tables."""
 
     def write(table: MartTable, displaced: facts.Displaced | None = None) -> None:
         if table in schema.FACTS:
@@ -44,17 +62,18 @@ def draft_mart(warehouse: Warehouse, on_written: Callable[[str], None] | None =
             on_written(table.name)
 
     def write_paths() -> None:
-        write(schema.DIM_PNL_STRUCTURE)
+        if schema.DIM_PNL_STRUCTURE in outdated:
+            write(schema.DIM_PNL_STRUCTURE)
         books.account_path_ids()
 
     # Accounts and facts wait for the path ids, and facts for displaced members and hot documents.
-    waiting = [schema.DIM_GL_ACCOUNT, *schema.FACTS]
-    search = partial(facts.prepare, books, schema.FACTS)
-    pathless = [table for table in schema.DIMENSIONS if "pnl_structure_id" not in table.columns]
+    waiting = [table for table in (schema.DIM_GL_ACCOUNT, *schema.FACTS) if table in outdated]
+    search = partial(facts.prepare, books, [fact for fact in schema.FACTS if fact in outdated])
+    pathless = [table for table in outdated if table not in (schema.DIM_PNL_STRUCTURE, *waiting)]
     ready = [search, write_paths, *(partial(write, table) for table in pathless)]
-    displaced, *_ = side_by_side(spark, ready)
-    side_by_side(spark, (partial(write, table, displaced) for table in waiting))
-    return draft
+    displaced, *_ = side_by_side(draft.spark, ready)
+    side_by_side(draft.spark, (partial(write, table, displaced) for table in waiting))
+    draft.marks[_BUILT_MARK] = draft.number
 
 
 def replace_mart_table(
@@ -77,9 +96,10 @@ def replace_mart_table(
         rows = facts.plan_fact(books, table, displaced)
     else:
         rows = books.dimension(table)
-    warehouse = Warehouse(spark, target)
-    _refuse_shifted_paths(books, warehouse.current(), table)
-    return table.project(warehouse.replace(table.name, rows, table.partition_by))
+    draft = Warehouse(spark, target).draft()
+    _refuse_shifted_paths(books, draft, table)
+    draft.replace(table.name, rows, table.partition_by)
+    return table.project(sharing.publish(draft).read(table.name))
 
 
 def dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ select
     day(date_value)::int as day, strftime(date_value, '%Y-%m') as year_month
 from (
     select unnest(
-        generate_series(greatest(min(used), date '2024-01-01'), max(used), interval 1 day)
+        generate_series(greatest(min(used), (from start_day)), max(used), interval 1 day)
     )::date as date_value
     from (
         select posting_date as used from stg_gl_ledger_entries

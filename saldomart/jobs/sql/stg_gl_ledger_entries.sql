@@ -1 +1 @@
-select * from cleaned_gl_entries where posting_date >= date '2024-01-01'
+select * from cleaned_gl_entries where posting_date >= (from start_day)

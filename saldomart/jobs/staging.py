@@ -16,31 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
-from saldomart.operators.rows import union_all
+from saldomart.operators.joins import lookup
+from saldomart.operators.rows import constant_rows, stack, union_all
 from saldomart.plans.books import START_DATE_MARK, start_date_of
 from saldomart.session import side_by_side
 from saldomart.sources import datasets
-from saldomart.sources.datasets import DATASETS, SERVICES, Dataset, Role
+from saldomart.sources.datasets import COST_PLAN, DATASETS, SERVICES, Dataset, Role
 from saldomart.sources.landing import LOAD_ORDER, Landing
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
 PERIOD = "posting_period"
 UNDATED_PERIOD = 0
+# The budget sheet that a plan value came from; null for those of the current plan.
+SHEET_ID = "file_id"
 
 
 def stored_columns(dataset: Dataset) -> dict[str, str]:
     """The column types of a stored staging table."""
-    lineage = {} if dataset.role is Role.SHEET else LOAD_ORDER
     partition = {PERIOD: "int"} if dataset.role is Role.LEDGER else {}
     stamps = {"source_system": "string", "loaded_at": "timestamp"}
-    return lineage | dataset.columns | stamps | partition
+    return _lineage(dataset) | dataset.columns | stamps | partition
 
 
 def stamped(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Cleaned rows in the ``stored_columns``, with their origin, load time and partition."""
     added = {
         name: F.lit(None).cast(kind)
-        for name, kind in LOAD_ORDER.items()
+        for name, kind in _lineage(dataset).items()
         if name not in rows.columns
     }
     added |= {"source_system": F.lit(dataset.source_system), "loaded_at": F.current_timestamp()}
@@ -55,6 +57,12 @@ def replace_table(draft: Draft, dataset: Dataset, rows: DataFrame) -> None:
     draft.replace(dataset.table, stamped(rows, dataset), partition_by)
 
 
+def stored_plan(release: Release, from_sheets: bool) -> DataFrame:
+    """The staged values that stem from budget sheets, or else those of the current plan."""
+    values = stamped(release.read(COST_PLAN.table), COST_PLAN)
+    return values.where(F.isnotnull(SHEET_ID) if from_sheets else F.isnull(SHEET_ID))
+
+
 def is_trial(release: Release, dataset: Dataset) -> bool:
     """Whether a staging table holds only the first rows of its source."""
     return _row_cap_mark(dataset) in release.marks
@@ -103,6 +111,42 @@ def load_staging(
     return draft.publish()
 
 
+def reload_sheets(landing: Landing, warehouse: Warehouse) -> Release:
+    """Replace the staged layout and current plan. Budget sheets loaded beside that plan stay."""
+    draft = warehouse.draft()
+    rows = {sheet: landing.staged(sheet) for sheet in datasets.SHEETS}
+    if COST_PLAN.table in draft.tables:
+        rows[COST_PLAN] = union_all([rows[COST_PLAN], stored_plan(draft, from_sheets=True)])
+    side_by_side(draft.spark, (partial(replace_table, draft, *each) for each in rows.items()))
+    return draft.publish()
+
+
+def stage_and_profile(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Load all nine staging tables, and show what reached each column that a source can feed.
+
+    ``field_count`` is the number of extract columns that feed it, so 0 points to a caption that
+    needs an alias. ``filled_rows`` and ``distinct_values`` are measured on the written tables.
+    """
+    release = load_staging(landing, warehouse, start_date=landing.start_date)
+    columns, cells = [], []
+    for dataset in DATASETS:
+        numbered = list(enumerate(landing.field_counts(dataset).items(), len(columns)))
+        columns += [(number, dataset.table, name, count) for number, (name, count) in numbered]
+        values = [f"{number}, string(`{name}`)" for number, (name, _) in numbered]
+        cells.append(release.read(dataset.table).selectExpr(stack(values, "column_no, value")))
+    # Equal values are counted before the shuffle, so a common one burdens no task.
+    repeats = union_all(cells).dropna().groupBy("column_no", "value").count()
+    fill = repeats.groupBy("column_no").agg(F.expr("sum(count) filled"), F.expr("count(*) kinds"))
+    names = ["column_no", "table_name", "column_name", "field_count"]
+    return lookup(constant_rows(release.spark, names, columns), fill, "column_no").selectExpr(
+        "table_name",
+        "column_name",
+        "int(field_count) as field_count",
+        "zeroifnull(filled) as filled_rows",
+        "zeroifnull(kinds) as distinct_values",
+    )
+
+
 def staging_load(
     spark: SparkSession,
     source: str,
@@ -225,5 +269,11 @@ def stg_plan_values(
     return stage_dataset(spark, source, datasets.COST_PLAN, target, extract_date)
 
 
+def _lineage(dataset: Dataset) -> dict[str, str]:
+    if dataset.role is not Role.SHEET:
+        return LOAD_ORDER
+    return {SHEET_ID: "bigint"} if dataset is COST_PLAN else {}
+
+
 def _row_cap_mark(dataset: Dataset) -> str:
     return f"{dataset.table}.row_cap"

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from saldomart.jobs import sharing
 from saldomart.storage import files
 from saldomart.storage.warehouse import Release, Warehouse, written_for_release
 
@@ -15,7 +16,9 @@ def compact(warehouse: Warehouse, tables: Iterable[str]) -> Release:
         even = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
         draft.replace(name, even, partition_by)
     draft.marks = marks
-    return draft.publish()
+    release = draft.publish()
+    sharing.point_names_at(release)
+    return release
 
 
 def unused_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:

@@ -304,3 +304,24 @@ class PublishedBooks(StagedBooks):
             {column.removesuffix("_id"): calendar.date_of_id(column) for column in days}
         )
         return dated.drop(*(table.primary_key for table in schema.MEMBER_DIMENSIONS))
+
+
+class RevisedBooks(StagedBooks):
+    """Books after a change of the sheets alone, which leaves the ledger entries as they are.
+
+    Entries are read from the facts of ``before``, where repeats and documents are resolved. Giving
+    them new ids needs neither of the two shuffles that building them took.
+    """
+
+    def __init__(self, release: Release, before: Release):
+        super().__init__(release)
+        self._before = PublishedBooks(before)
+
+    def gl_entries(self) -> DataFrame:
+        return self._before.gl_entries().drop(schema.DIM_PNL_STRUCTURE.primary_key)
+
+    def with_members(self, gl_entries: DataFrame) -> DataFrame:
+        return gl_entries
+
+    def party_entries(self, party: str) -> DataFrame:
+        return self._before.party_entries(party)

@@ -1,6 +1,6 @@
 -- Each vendor and customer entry once.
 select distinct on (ledger, entry_no)
-    * replace (if(due_date >= date '2024-01-01', due_date, null) as due_date),
+    * replace (if(due_date >= (from start_day), due_date, null) as due_date),
     entry_no as source_entry_no, coalesce(vendor_no, customer_no) as party_no,
     year(posting_date)::int as posting_year, global_dimension_2_code as project_no,
     global_dimension_1_code as cost_center_code,

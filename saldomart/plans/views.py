@@ -186,3 +186,9 @@ PLAN_ACTUAL_VIEW = View(
 )
 
 VIEWS = (GL_VIEW, VENDOR_VIEW, CUSTOMER_VIEW, PLAN_ACTUAL_VIEW)
+
+
+def plan_views(books: Books) -> dict[str, DataFrame]:
+    """The rows of all four views, by name."""
+    plans = side_by_side(books.spark, (partial(view.plan, books) for view in VIEWS))
+    return {view.name: rows for view, rows in zip(VIEWS, plans)}

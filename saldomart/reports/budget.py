@@ -121,8 +121,8 @@ def draft_budget_changes(
 
     Where no sheet gives an amount, the draft and its change are null. Where several do, they are
     added up; ``overlapping_months`` then counts the months of lines that more than one sheet
-    budgets, which may be one budget sent twice. ``source`` is a landing folder, since drafts are
-    not loaded into the warehouse.
+    budgets, which may be one budget sent twice. ``source`` is a landing folder, so drafts can be
+    reviewed before ``load_budget_sheets`` adds them to a warehouse.
     """
     landing = Landing(spark, source)
     drafts = checkpoint(

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 import pytest
 
@@ -67,3 +68,9 @@ def odd_warehouse(spark, odd_company, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("warehouse"))
     run_load(spark, LoadSettings(odd_company, target))
     return target
+
+
+@pytest.fixture
+def loaded(odd_warehouse, tmp_path):
+    """A copy of the loaded warehouse that a test may change."""
+    return str(shutil.copytree(odd_warehouse, tmp_path / "warehouse"))

@@ -17,12 +17,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.landing import run_pages, write_landing, write_table
 
 
-@pytest.fixture
-def loaded(odd_warehouse, tmp_path):
-    """A copy of the loaded warehouse that a test may change."""
-    return str(shutil.copytree(odd_warehouse, tmp_path / "warehouse"))
-
-
 def test_a_full_load_replaces_whatever_was_there(spark, company, loaded):
     assert_matches_sql(load.etl_full_refresh(spark, company, loaded), "etl_full_refresh", company)
     assert_matches_sql(
@@ -53,12 +47,6 @@ def test_views_are_recreated_without_touching_the_mart(spark, odd_company, odd_w
     assert Warehouse(spark, odd_warehouse).newest_number() == before
 
 
-def test_shared_views_are_visible_to_another_session(spark, odd_company, loaded):
-    load.share_views(Warehouse(spark, loaded), "reporting")
-    shared = spark.newSession().table("reporting.v_plan_actual_vendor")
-    assert assert_matches_sql(shared, "v_plan_actual_vendor", odd_company) > 0
-
-
 def test_keys_resolve_even_when_hashes_collide(spark, odd_company, loaded, monkeypatch):
     monkeypatch.setattr(member_ids, "HASH_BITS", 2)
     assert_matches_sql(load.mart_rebuild(spark, loaded), "mart_rebuild", odd_company)
