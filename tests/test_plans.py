@@ -185,3 +185,15 @@ def test_plain_numbering_does_not_shuffle_again_after_its_sort(spark, configure,
 def test_only_pages_that_landed_again_are_shuffled(spark, odd_company, plan_of):
     plan = plan_of(distinct_pages(Landing(spark, odd_company).service_pages()))
     assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*FileScan.*body", plan)
+
+
+def test_entries_are_not_sorted_for_their_labels(spark, odd_warehouse, configure, plan_of):
+    def final_plan():
+        view = JOBS["v_gl_entries"](spark, odd_warehouse)
+        assert view.collect()
+        return plan_of(view).partition("Initial Plan")[0]
+
+    configure(NO_BROADCASTS)
+    assert "SortMergeJoin" not in final_plan()
+    configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"})
+    assert "ShuffledHashJoin" not in final_plan()
