@@ -264,3 +264,14 @@ def test_upserts_keep_ids_and_can_be_repeated(spark, tmp_path):
         [("New", "1", day, False), ("Absent", None, None, False), ("Added", None, day, True)],
     )
     assert_same_rows(vendors.upsert_vendor_dimension(spark, landing, target), merged)
+
+
+def test_neighbouring_ids_are_checked_in_blocks_and_still_exactly(spark, loaded):
+    draft, fact = Warehouse(spark, loaded).draft(), schema.FACT_PLAN
+    ids = [*range(-640, 640), -1, 0, 63, 63, 2**63 - 1, -(2**63), None, None]
+    rows = spark.createDataFrame([(own,) for own in ids], f"{fact.primary_key} bigint")
+    empty = draft.read(fact.name).limit(0)
+    draft.replace(fact.name, empty.unionByName(rows, allowMissingColumns=True))
+    assert constraints._value_counts(draft, [(fact, fact.primary_key)]).count() == 23
+    broken = constraints.key_violations(draft).where("violating_rows > 0")
+    assert_same_rows(broken.select("rule", "violating_rows"), [("unique", 4), ("not_null", 2)])
