@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldomart.catalog import JOBS
+from saldomart.jobs import mart, staging
+from saldomart.operators import repeats
 from saldomart.operators.joins import hot_codes, lookup, salted_lookup
 from saldomart.operators.ordering import with_position
+from saldomart.operators.rows import first_per_key
 from saldomart.plans.books import open_books
 from saldomart.plans.facts import plan_fact, prepare
 from saldomart.plans.schema import FACT_GL
 from saldomart.reports.pnl import pnl_matrix
 from saldomart.sources.landing import Landing
 from saldomart.sources.pages import distinct_pages
+from saldomart.storage.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 from tests.landing import write_landing
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -197,3 +202,44 @@ def test_entries_are_not_sorted_for_their_labels(spark, odd_warehouse, configure
     assert "SortMergeJoin" not in final_plan()
     configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"})
     assert "ShuffledHashJoin" not in final_plan()
+
+
+@pytest.mark.parametrize("words", [2, repeats.BITMAP_WORDS])
+def test_every_repeated_key_is_marked(spark, monkeypatch, words):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", words)
+    copies = {-(2**63): 2, -1: 2, 0: 2, 1: 1, 63: 2, 70: 3, 71: 1, 200: 4, 2**63 - 1: 5, None: 2}
+    keys = [(key,) for key, count in copies.items() for _ in range(count)]
+    rows = spark.createDataFrame(keys, "key bigint")
+    single, marked = repeats.split_repeats(rows, "key", repeats.repeat_bitmap(rows, "key"))
+    assert {None, 1} <= {key for (key,) in single.collect()} <= {None, 1, 71}
+    assert_same_rows(single.union(marked), keys)
+
+
+@pytest.fixture(scope="module")
+def one_repeat(tmp_path_factory):
+    """A thousand payables lines, one of which comes again with another amount."""
+    line = {"posting_date": "2026-01-10", "g_l_account_no": "21000", "document_no": "D"}
+    lines = [{**line, "entry_no": number, "amount": "1"} for number in range(1000)]
+    lines += [{**line, "entry_no": 7, "amount": "50"}, {**line, "amount": "200"}]
+    return write_landing(tmp_path_factory.mktemp("repeat"), gl_entries=lines)
+
+
+@pytest.fixture
+def contested(monkeypatch):
+    """The number of rows that went into each choice of first deliveries."""
+    counts = []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr("saldomart.plans.entries.first_per_key", counting)
+    return counts
+
+
+def test_a_mart_build_shuffles_only_repeats_by_entry_number(spark, one_repeat, contested):
+    warehouse = Warehouse(spark)
+    staging.load_staging(Landing(spark, one_repeat), warehouse)
+    fact = mart.build_mart(warehouse).read(FACT_GL.name)
+    assert_same_rows(fact.selectExpr("count(*)", "sum(amount)"), [(1000, 1000)])
+    assert sum(contested) == 2
