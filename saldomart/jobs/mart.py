@@ -61,19 +61,22 @@ def write_mart(
         if on_written:
             on_written(table.name)
 
-    def write_paths() -> None:
+    def write_paths_and_accounts() -> None:
         if schema.DIM_PNL_STRUCTURE in outdated:
             write(schema.DIM_PNL_STRUCTURE)
         books.account_path_ids()
+        if schema.DIM_GL_ACCOUNT in outdated:
+            write(schema.DIM_GL_ACCOUNT)
 
-    # Accounts and facts wait for the path ids, and facts for displaced members and hot documents.
-    waiting = [table for table in (schema.DIM_GL_ACCOUNT, *schema.FACTS) if table in outdated]
-    search = partial(facts.prepare, books, [fact for fact in schema.FACTS if fact in outdated])
-    pathless = [table for table in outdated if table not in (schema.DIM_PNL_STRUCTURE, *waiting)]
-    ready = [search, write_paths, *(partial(write, table) for table in pathless)]
+    # Facts wait for the path ids, displaced members, repeats and hot documents.
+    with_paths = (schema.DIM_PNL_STRUCTURE, schema.DIM_GL_ACCOUNT, *schema.FACTS)
+    ready = [write_paths_and_accounts, books.hot_documents]
+    ready += [partial(write, table) for table in outdated if table not in with_paths]
     ready += [partial(books.find_repeats, ledger) for ledger in LEDGERS]
-    displaced, *_ = side_by_side(draft.spark, ready)
-    side_by_side(draft.spark, (partial(write, table, displaced) for table in waiting))
+    side_by_side(draft.spark, ready)
+    displaced = facts.displaced_in(draft)
+    waiting = [fact for fact in schema.FACTS if fact in outdated]
+    side_by_side(draft.spark, (partial(write, fact, displaced) for fact in waiting))
     draft.marks[_BUILT_MARK] = draft.number
 
 

@@ -35,12 +35,17 @@ def crowded_dimensions(members: DataFrame) -> set[str]:
     return {name for (name,) in hashes.where("count > 1").select("dimension").distinct().collect()}
 
 
+def is_displaced(key: str, id_column: str) -> Column:
+    """Whether a member's id is another than the one that follows from its number."""
+    return F.col(id_column) != _first_id(key)
+
+
 def displaced_members(dimension: DataFrame, key: str, id_column: str) -> DataFrame:
     """The members whose id does not follow from their number.
 
     They are written out, so that Spark plans their lookup by their true size.
     """
-    return materialize(dimension.where(F.col(id_column) != _first_id(key)).select(key, id_column))
+    return materialize(dimension.where(is_displaced(key, id_column)).select(key, id_column))
 
 
 def attach_member_id(

@@ -342,5 +342,9 @@ class RevisedBooks(StagedBooks):
     def with_members(self, gl_entries: DataFrame) -> DataFrame:
         return gl_entries
 
+    def hot_documents(self) -> dict[str, int]:
+        """None matter, because no entry is joined to its document again."""
+        return {}
+
     def party_entries(self, party: str) -> DataFrame:
         return self._before.party_entries(party)

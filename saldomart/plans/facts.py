@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from saldomart.functions import calendar
 from saldomart.operators.joins import hot_among, lookup
-from saldomart.operators.member_ids import attach_member_id, crowded_dimensions, displaced_members
+from saldomart.operators.member_ids import (
+    attach_member_id,
+    crowded_dimensions,
+    displaced_members,
+    is_displaced,
+)
+from saldomart.operators.rows import union_all
 from saldomart.plans import schema
 from saldomart.plans.books import Books
 from saldomart.plans.schema import MartTable
 from saldomart.session import side_by_side
 from saldomart.storage.scratch import checkpoint
+from saldomart.storage.warehouse import Release
 
 Displaced = Mapping[MartTable, DataFrame]
 
@@ -42,6 +49,21 @@ def prepare(books: Books, facts: Sequence[MartTable]) -> Displaced:
     }
 
 
+def displaced_in(release: Release) -> Displaced:
+    """The same members, read from dimensions that are already written instead of the ledgers."""
+    keys = {table: (table.natural_key, table.primary_key) for table in schema.MEMBER_DIMENSIONS}
+    found = union_all(
+        release.read(table.name).where(is_displaced(*own)).select(F.lit(table.name).alias("name"))
+        for table, own in keys.items()
+    )
+    crowded = {name for (name,) in found.distinct().collect()}
+    return {
+        table: displaced_members(release.read(table.name), *own)
+        for table, own in keys.items()
+        if table.name in crowded
+    }
+
+
 def plan_fact(books: Books, fact: MartTable, displaced: Displaced) -> DataFrame:
     """A fact as it is stored: keyed to its dimensions and stamped with the load time."""
     rows = _unkeyed_rows(books, fact)

@@ -182,3 +182,11 @@ def test_the_staging_profile_shows_columns_that_nothing_feeds(spark, tmp_path):
     profile = spark.read.parquet(output).where("table_name = 'stg_customers'").drop("table_name")
     expected = [("customer_no", 2, 3, 2), ("customer_name", 0, 0, 0), ("phone_no", 1, 1, 1)]
     assert_same_rows(profile, expected)
+
+
+def test_a_rebuild_does_not_search_the_ledgers_for_members_twice(warehouse, monkeypatch):
+    monkeypatch.setattr("saldomart.plans.dimensions.member_numbers", lambda *_: pytest.fail())
+    release = revisions.retire_history(warehouse, date(2025, 1, 1))
+    keys = ["gl_account_id", "gl_account_no"]
+    keyed = release.read(FACT_GL.name).join(release.read("dim_gl_account"), keys)
+    assert_same_rows(keyed.select("source_entry_no"), [(2,), (3,)])
