@@ -35,6 +35,9 @@ _CLASSES = 2
 _END_OF_TEXT = 0
 # Stands in for a word that repeats the one before, so that stuttering looks alike for all words.
 _DITTO = "same as before"
+# Trained weights are fetched in pieces of this size. Spark copies a result several times on its way
+# to Python, and the heap that a large one has claimed is not given back.
+_PIECE_BYTES = 480 << 10
 
 
 @dataclass(frozen=True)
@@ -98,15 +101,22 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
             classes += batch["quality"].to_pylist()
             for rows in text_slices(batch["text"]):
                 examples += _bags(batch["text"][rows], settings)
-        for weights in _descend(examples, classes, settings):
-            yield pa.record_batch({"weights": [weights.tobytes()]})
+        packed = b"".join(layer.tobytes() for layer in _descend(examples, classes, settings))
+        for number, start in enumerate(range(0, len(packed), _PIECE_BYTES)):
+            piece = packed[start : start + _PIECE_BYTES]
+            yield pa.record_batch({"number": pa.array([number], pa.int32()), "piece": [piece]})
 
     sample = _training_sample(documents, labels, settings).coalesce(1)
-    learned = sample.mapInArrow(fit_sample, "weights binary").collect()
+    width = settings.dimensions
+    model_bytes = (settings.buckets + _CLASSES) * width * np.float32().itemsize
+    pieces = sample.mapInArrow(fit_sample, "number int, piece binary")
+    in_order = pieces.repartitionById(math.ceil(model_bytes / _PIECE_BYTES), "number")
+    learned = bytearray()
+    for row in in_order.toLocalIterator():
+        learned += row.piece
     if not learned:
         return QualityModel(settings, *_descend([], [], settings))
-    embeddings, output = (np.frombuffer(row.weights, np.float32) for row in learned)
-    width = settings.dimensions
+    embeddings, output = np.split(np.frombuffer(learned, np.float32), [settings.buckets * width])
     return QualityModel(settings, embeddings.reshape(-1, width), output.reshape(width, -1))
 
 

@@ -76,3 +76,21 @@ def test_without_labels_everything_scores_a_half(spark):
     scored = classifier.score_documents(documents(spark, odd_rows(100)), untrained)
     assert {row.score for row in scored.collect()} == {0.5}
     assert classifier.score_documents(documents(spark, []), untrained).collect() == []
+
+
+def test_the_weights_arrive_whole_in_small_pieces(spark, monkeypatch):
+    text, settings = prose(0, 30), classifier.Settings(steps=5)
+    table, sizes = documents(spark, [(1, text)]), []
+    fetch = type(table).toLocalIterator
+
+    def measuring(rows):
+        for row in fetch(rows):
+            sizes.append(len(row.piece))
+            yield row
+
+    monkeypatch.setattr(type(table), "toLocalIterator", measuring)
+    trained = classifier.train(table, labels(spark, [(1, 1)]), settings)
+    bags = classifier._bags(pa.array([text]), settings)
+    embeddings, output = classifier._descend(bags, [1], settings)
+    assert np.allclose(trained.embeddings, embeddings) and np.allclose(trained.output, output)
+    assert sum(sizes) == embeddings.nbytes + output.nbytes and max(sizes) < 1 << 19
