@@ -4,7 +4,7 @@
 ``PublishedBooks`` answers the same questions from a stored mart, where that work is already done.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cache
 
@@ -38,6 +38,9 @@ from saldomart.storage.warehouse import Release, Warehouse
 
 START_DATE_MARK = "start_date"
 
+# Adds columns by ``vendor_no`` and ``customer_no``, given rows and a number that spreads them out.
+PartyLabels = Callable[[DataFrame, str], DataFrame]
+
 _MASTERS = {
     schema.DIM_GL_ACCOUNT: PNL_LAYOUT,
     schema.DIM_VENDOR: VENDORS,
@@ -138,9 +141,16 @@ class Books:
         vendors, hot = self.document_vendors(), self.hot_documents()
         return salted_lookup(gl_entries, vendors, "document_no", "source_entry_no", hot)
 
-    def with_members(self, gl_entries: DataFrame) -> DataFrame:
-        """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``."""
+    def with_members(self, gl_entries: DataFrame, label: PartyLabels | None = None) -> DataFrame:
+        """Add ``vendor_no``, ``customer_no``, ``project_no`` and ``cost_center_code``.
+
+        What ``label`` adds is looked up per document, which spares the entries a shuffle per party.
+        """
         bridge = self.document_bridge(*SUBLEDGERS)
+        if label:
+            keys = {f"{party}_no": F.col(f"{party}_row.{party}_no") for party in SUBLEDGERS}
+            keys["document_hash"] = F.hash("document_no")
+            bridge = label(bridge.withColumns(keys), "document_hash").drop(*keys)
         return entries.attribute(gl_entries, bridge, self.hot_documents())
 
     def hot_documents(self) -> dict[str, int]:
@@ -294,8 +304,8 @@ class PublishedBooks(StagedBooks):
     def with_vendor(self, gl_entries: DataFrame) -> DataFrame:
         return gl_entries
 
-    def with_members(self, gl_entries: DataFrame) -> DataFrame:
-        return gl_entries
+    def with_members(self, gl_entries: DataFrame, label: PartyLabels | None = None) -> DataFrame:
+        return label(gl_entries, "source_entry_no") if label else gl_entries
 
     def hot_members(self, party: str | None = None) -> HotCodes:
         fact = schema.PARTY_FACTS[party] if party else schema.FACT_GL
@@ -339,8 +349,8 @@ class RevisedBooks(StagedBooks):
     def gl_entries(self) -> DataFrame:
         return self._before.gl_entries().drop(schema.DIM_PNL_STRUCTURE.primary_key)
 
-    def with_members(self, gl_entries: DataFrame) -> DataFrame:
-        return gl_entries
+    def with_members(self, gl_entries: DataFrame, label: PartyLabels | None = None) -> DataFrame:
+        return label(gl_entries, "source_entry_no") if label else gl_entries
 
     def hot_documents(self) -> dict[str, int]:
         """None matter, because no entry is joined to its document again."""

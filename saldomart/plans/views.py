@@ -62,7 +62,7 @@ def with_entry_labels(
     entries: DataFrame, books: Books, party: str, *tables: MartTable, ids: bool = False
 ) -> DataFrame:
     """The same, optionally with ids, for a party's entries; hot and null members are dealt out."""
-    return _join_labels(entries, *_prepare_labels(books, party, tables, ids))
+    return _join_labels(*_prepare_labels(books, party, tables, ids), entries)
 
 
 def _labels(books: Books, table: MartTable, ids: bool = False) -> DataFrame:
@@ -81,12 +81,14 @@ def _prepare_labels(
     return hot, labels
 
 
-def _join_labels(entries: DataFrame, hot: HotCodes, labels: list[DataFrame]) -> DataFrame:
-    entries = entries.drop(*(shown for table in labels for shown in table.columns[1:]))
+def _join_labels(
+    hot: HotCodes, labels: list[DataFrame], rows: DataFrame, row_id: str = "source_entry_no"
+) -> DataFrame:
+    rows = rows.drop(*(shown for table in labels for shown in table.columns[1:]))
     for table in labels:
         key = table.columns[0]
-        entries = salted_lookup(entries, table, key, "source_entry_no", hot[key])
-    return entries
+        rows = salted_lookup(rows, table, key, row_id, hot[key])
+    return rows
 
 
 def _gl_rows(books: Books) -> DataFrame:
@@ -98,8 +100,9 @@ def _gl_rows(books: Books) -> DataFrame:
         schema.DIM_COST_CENTER,
         schema.DIM_GL_ACCOUNT,
     )
-    hot, labels = _prepare_labels(books, None, tables)
-    labelled = _join_labels(books.with_members(books.gl_entries()), hot, labels)
+    hot, (customers, vendors, *others) = _prepare_labels(books, None, tables)
+    name_parties = partial(_join_labels, hot, [customers, vendors])
+    labelled = _join_labels(hot, others, books.with_members(books.gl_entries(), name_parties))
     posted = calendar.attributes(
         "posting_date", "quarter", "month", "month_name", prefix="posting_"
     )

@@ -221,7 +221,8 @@ def one_repeat(tmp_path_factory):
     line = {"posting_date": "2026-01-10", "g_l_account_no": "21000", "document_no": "D"}
     lines = [{**line, "entry_no": number, "amount": "1"} for number in range(1000)]
     lines += [{**line, "entry_no": 7, "amount": "50"}, {**line, "amount": "200"}]
-    return write_landing(tmp_path_factory.mktemp("repeat"), gl_entries=lines)
+    invoices = [{**line, "entry_no": 0, "vendor_no": "V1", "amount_lcy": "999"}]
+    return write_landing(tmp_path_factory.mktemp("once"), gl_entries=lines, vendor_ledger=invoices)
 
 
 @pytest.fixture
@@ -243,3 +244,15 @@ def test_a_mart_build_shuffles_only_repeats_by_entry_number(spark, one_repeat, c
     fact = mart.build_mart(warehouse).read(FACT_GL.name)
     assert_same_rows(fact.selectExpr("count(*)", "sum(amount)"), [(1000, 1000)])
     assert sum(contested) == 2
+
+
+def test_parties_are_named_per_document_rather_than_per_line(spark, one_repeat, monkeypatch):
+    joined = {}
+
+    def counting(rows, table, key, *others):
+        joined[key] = rows.count()
+        return salted_lookup(rows, table, key, *others)
+
+    monkeypatch.setattr("saldomart.plans.views.salted_lookup", counting)
+    JOBS["v_gl_entries"](spark, one_repeat)
+    assert (joined["customer_no"], joined["vendor_no"], joined["project_no"]) == (1, 1, 1000)
