@@ -61,21 +61,29 @@ def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 
     hot = hot_codes(entries.select(*{owner for owner, _ in CHOICE_HABITS.values()}))
     scored = entries
-    for (habit, key), learned in zip(keys.items(), side_by_side(spark, lessons)):
+    learned = dict(zip(keys, side_by_side(spark, lessons)))
+    # Ranking runs all that follows the last shuffle twice, once for a sample. Parties are the
+    # owners that outgrow a broadcast, so their habits come last.
+    for habit, key in sorted(keys.items(), key=lambda item: "party" in as_list(item[1])):
         bits = "bits" if habit in CHOICE_HABITS else _SIZE_BITS
-        points = f"round(greatest({bits} - {_ORDINARY_BITS}, 0), 3) as {habit}"
-        compared = salted_lookup(scored, learned, key, "source_entry_no", hot[as_list(key)[0]])
-        scored = compared.selectExpr(*scored.columns, points)
+        owner, points = as_list(key)[0], _points(f"{bits} - {_ORDINARY_BITS}")
+        compared = salted_lookup(scored, learned[habit], key, "source_entry_no", hot[owner])
+        scored = compared.selectExpr(*scored.columns, f"{points} as {habit}")
 
     claims = ", ".join(f"struct({habit} as points, '{habit}' as habit)" for habit in keys)
     summed = scored.selectExpr(
         *_SHOWN,
-        f"round({' + '.join(keys)}, 3) as anomaly_score",
+        f"{_points(' + '.join(keys))} as anomaly_score",
         f"if(anomaly_score > 0, greatest({claims}).habit, null) as main_reason",
     )
     return with_position(summed, "anomaly_rank", [F.desc("anomaly_score"), "source_entry_no"])
 
 
+def _points(value: str) -> str:
+    """SQL for a positive value to three places, else 0. Rounding is slow, and few rows need it."""
+    return f"if({value} > 0, round({value}, 3), 0)"
+
+
 def _usual_sizes(entries: DataFrame, owner: str) -> DataFrame:
     """The ``mean`` and ``spread`` of each owner's logarithmic sizes.
 

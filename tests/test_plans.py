@@ -256,3 +256,17 @@ def test_parties_are_named_per_document_rather_than_per_line(spark, one_repeat,
     monkeypatch.setattr("saldomart.plans.views.salted_lookup", counting)
     JOBS["v_gl_entries"](spark, one_repeat)
     assert (joined["customer_no"], joined["vendor_no"], joined["project_no"]) == (1, 1, 1000)
+
+
+def test_ranking_anomalies_repeats_no_join_but_that_by_party(spark, one_repeat, monkeypatch):
+    by_party = []
+
+    def noting(rows, table, key, *others):
+        by_party.append("party" in table.columns)
+        return salted_lookup(rows, table, key, *others)
+
+    monkeypatch.setattr("saldomart.models.anomalies.salted_lookup", noting)
+    scored = JOBS["posting_anomaly_scores"](spark, one_repeat)
+    ranks = scored.select("source_entry_no", "anomaly_score", "anomaly_rank")
+    assert_same_rows(ranks, [(number, 0.0, number + 1) for number in range(1000)])
+    assert by_party == [False, False, False, True, True]
