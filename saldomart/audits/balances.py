@@ -1,6 +1,7 @@
 """Do the books add up: within the general ledger, against the subledgers and across the layers?"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from saldomart.jobs.load import stored_mart
 from saldomart.operators.rows import constant_rows, union_all
 from saldomart.plans import views
 from saldomart.plans.books import books_of, open_books
+from saldomart.session import side_by_side
 from saldomart.sources.datasets import (
     COST_PLAN,
     CUSTOMER_LEDGER,
     GL_ENTRIES,
+    LEDGERS,
     VENDOR_LEDGER,
     Dataset,
 )
@@ -65,14 +68,15 @@ def check_subledger_vs_gl(
 ) -> DataFrame:
     """The documents on which a subledger and its control accounts differ, or that only one has."""
     books = open_books(spark, source)
+    # With the repeats known, nearly all lines on other accounts are dropped as they are read.
+    side_by_side(spark, (partial(books.find_repeats, ledger) for ledger in LEDGERS))
     account = F.col("gl_account_no")
     mirrored = F.array(
         F.when(account.isin(list(payables_accounts)), "vendor"),
         F.when(account.isin(list(receivables_accounts)), "customer"),
     )
-    control = books.gl_entries().select(
-        F.explode(mirrored).alias("ledger"), "document_no", "amount"
-    )
+    mirroring = books.gl_entries().where(account.isin([*payables_accounts, *receivables_accounts]))
+    control = mirroring.select(F.explode(mirrored).alias("ledger"), "document_no", "amount")
     lines = union_all(
         [
             control.where("ledger is not null").withColumn("in_gl", F.lit(True)),
@@ -116,8 +120,8 @@ def check_layer_totals(spark: SparkSession, source: str) -> DataFrame:
             parts.append(
                 rows.selectExpr(*about, f"{count} as n", f"sum({dataset.measure}) as amount")
             )
-    side_by_side = union_all(parts).groupBy("dataset").pivot("layer", list(layers))
-    totals = side_by_side.agg(F.sum("n").alias("rows"), money.total("amount").alias("amount"))
+    by_layer = union_all(parts).groupBy("dataset").pivot("layer", list(layers))
+    totals = by_layer.agg(F.sum("n").alias("rows"), money.total("amount").alias("amount"))
     return totals.fillna(0)
 
 

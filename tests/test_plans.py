@@ -270,3 +270,15 @@ def test_ranking_anomalies_repeats_no_join_but_that_by_party(spark, one_repeat,
     ranks = scored.select("source_entry_no", "anomaly_score", "anomaly_rank")
     assert_same_rows(ranks, [(number, 0.0, number + 1) for number in range(1000)])
     assert by_party == [False, False, False, True, True]
+
+
+def test_the_subledger_check_sorts_only_repeats_whatever_their_account(spark, tmp_path, contested):
+    deliveries = [(1, "60"), (1, "21000"), (2, "21000"), (2, "60"), (3, "21000"), (4, "60")]
+    line = {"posting_date": "2026-01-10", "document_no": "D"}
+    lines = [
+        {**line, "entry_no": number, "g_l_account_no": account, "amount": str(number)}
+        for number, account in deliveries
+    ]
+    differences = JOBS["check_subledger_vs_gl"](spark, write_landing(tmp_path, gl_entries=lines))
+    assert_same_rows(differences, [("vendor", "D", 0, 2, 0, 5, -5)])
+    assert sum(contested) == 4
