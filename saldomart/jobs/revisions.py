@@ -35,24 +35,35 @@ from saldomart.sources.landing import Landing
 from saldomart.sources.sheets import sheet_records
 from saldomart.storage.warehouse import Draft, Release, Warehouse
 
-# The mart tables that depend on each sheet. Both bring paths; the plan also days and vendors.
-_WITH_PATHS = (schema.DIM_PNL_STRUCTURE, schema.DIM_GL_ACCOUNT, schema.FACT_GL, schema.FACT_PLAN)
+# The mart tables that are built from each sheet. Both bring paths; the plan also days and vendors.
+_WITH_PATHS = (schema.DIM_PNL_STRUCTURE, schema.DIM_GL_ACCOUNT, schema.FACT_PLAN)
 _DEPENDENTS = {
     PNL_LAYOUT: _WITH_PATHS,
-    COST_PLAN: (*_WITH_PATHS, schema.DIM_DATE, schema.DIM_VENDOR, schema.FACT_VENDOR),
+    COST_PLAN: (*_WITH_PATHS, schema.DIM_DATE, schema.DIM_VENDOR),
+}
+# Ledger facts depend on the sheets only through the ids that they take from these dimensions.
+_ID_HOLDERS = {
+    schema.DIM_GL_ACCOUNT: (schema.FACT_GL,),
+    schema.DIM_VENDOR: (schema.FACT_GL, schema.FACT_VENDOR),
 }
 
 
 def replace_sheet(warehouse: Warehouse, sheet: Dataset, rows: DataFrame) -> Release:
     """Make cleaned ``rows`` the staged layout or plan, and rewrite the tables that depend on it.
 
-    If the mart may lag behind staging, as after a stopped load, all of it is rebuilt.
+    A ledger fact keeps its files unless an id that it may hold has changed. If the mart may lag
+    behind staging, as after a stopped load, all of it is rebuilt.
     """
     draft = warehouse.draft()
     before = warehouse.release(draft.number - 1)
     staging.replace_table(draft, sheet, rows)
     if follows_staging(before):
-        write_mart(draft, RevisedBooks(draft, before), _DEPENDENTS[sheet])
+        books = RevisedBooks(draft, before)
+        write_mart(draft, books, _DEPENDENTS[sheet])
+        rebuilt = [table for table in _ID_HOLDERS if table in _DEPENDENTS[sheet]]
+        shifted = [table for table in rebuilt if _ids_changed(before, draft, table)]
+        if shifted:
+            write_mart(draft, books, {fact for table in shifted for fact in _ID_HOLDERS[table]})
     else:
         write_mart(draft, StagedBooks(draft))
     return publish_mart(draft)
@@ -147,6 +158,14 @@ def move_start_date(
     return before.unionByName(_history_totals(retire_history(warehouse, start_date), "after"))
 
 
+def _ids_changed(before: Release, after: Release, dimension: schema.MartTable) -> bool:
+    """Whether a member of both releases, as all that are posted to are, has a new id or path id."""
+    ids = f"struct({', '.join([dimension.primary_key, *dimension.foreign_keys])})"
+    old = before.read(dimension.name).selectExpr(dimension.natural_key, f"{ids} as old")
+    new = after.read(dimension.name).selectExpr(dimension.natural_key, f"{ids} as new")
+    return not old.join(new, dimension.natural_key).where("not old <=> new").isEmpty()
+
+
 def _amounts_by_path(release: Release, amount: str) -> DataFrame:
     """The rows of the ledger view and the plan view, without the joins for their labels."""
     books = PublishedBooks(release)

@@ -190,3 +190,12 @@ def test_a_rebuild_does_not_search_the_ledgers_for_members_twice(warehouse, monk
     keys = ["gl_account_id", "gl_account_no"]
     keyed = release.read(FACT_GL.name).join(release.read("dim_gl_account"), keys)
     assert_same_rows(keyed.select("source_entry_no"), [(2,), (3,)])
+
+
+def test_budget_sheets_that_shift_no_id_leave_the_ledger_facts(spark, small_company, warehouse):
+    before = warehouse.current()
+    revisions.load_budget_sheets(spark, small_company, warehouse.root)
+    after = warehouse.current()
+    assert after.read("dim_vendor").count() > before.read("dim_vendor").count()
+    assert all(after.tables[own.name] == before.tables[own.name] for own in (FACT_GL, FACT_VENDOR))
+    assert load.check_mart_keys(spark, warehouse.root).where("violating_rows > 0").isEmpty()
