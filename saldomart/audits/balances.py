@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from saldomart.functions import calendar, money
 from saldomart.jobs.load import stored_mart
+from saldomart.operators.repeats import repeat_bitmap, split_repeats
 from saldomart.operators.rows import constant_rows, union_all
 from saldomart.plans import views
 from saldomart.plans.books import books_of, open_books
@@ -131,7 +132,10 @@ def _dropped(staged: DataFrame, dataset: Dataset) -> DataFrame:
     if dataset is COST_PLAN:
         return staged.where(f"{measure} is null").selectExpr("1L as row_count", measure)
     first = f"min_by({measure}, struct({', '.join(load_order(staged))}))"
-    return staged.groupBy("entry_no").agg(
+    # Choosing the first takes a sort, which an entry that came only once can be spared.
+    _, marked = split_repeats(staged, "entry_no", repeat_bitmap(staged, "entry_no"))
+    in_doubt = marked.unionByName(staged.where("entry_no is null"))
+    return in_doubt.groupBy("entry_no").agg(
         F.expr("count(*) - if(entry_no is null, 0, 1) as row_count"),
         F.expr(f"sum({measure}) - if(entry_no is null, 0, zeroifnull({first})) as {measure}"),
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from saldomart.audits import balances
 from saldomart.catalog import JOBS
 from saldomart.jobs import mart, staging
 from saldomart.operators import repeats
@@ -15,6 +16,7 @@ from saldomart.plans.books import open_books
 from saldomart.plans.facts import plan_fact, prepare
 from saldomart.plans.schema import FACT_GL
 from saldomart.reports.pnl import pnl_matrix
+from saldomart.sources.datasets import GL_ENTRIES
 from saldomart.sources.landing import Landing
 from saldomart.sources.pages import distinct_pages
 from saldomart.storage.warehouse import Warehouse
@@ -282,3 +284,8 @@ def test_the_subledger_check_sorts_only_repeats_whatever_their_account(spark, tm
     differences = JOBS["check_subledger_vs_gl"](spark, write_landing(tmp_path, gl_entries=lines))
     assert_same_rows(differences, [("vendor", "D", 0, 2, 0, 5, -5)])
     assert sum(contested) == 4
+
+
+def test_dropped_rows_are_measured_without_grouping_single_entries(spark, one_repeat):
+    dropped = balances._dropped(Landing(spark, one_repeat).staged(GL_ENTRIES), GL_ENTRIES)
+    assert_same_rows(dropped, [(7, 1, 50), (None, 1, 200)])
